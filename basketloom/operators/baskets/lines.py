@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from basketloom.functions.parsing import is_blank, parse_id, parse_year
+from basketloom.operators.common.columns import with_columns_once
 
 
 def _year(lines: DataFrame, date_col: str) -> Column:
@@ -25,9 +26,7 @@ def prepare_lines(lines: DataFrame, on_invalid: str = "error", date_col: str = "
     """
     if on_invalid not in ("error", "drop", "keep"):
         raise ValueError(f"on_invalid must be 'error', 'drop' or 'keep', got {on_invalid!r}")
-    fields = F.struct(parse_id(F.col("record_id").cast("string")).alias("id"), _year(lines, date_col).alias("year"))
-    # Behind a generator the fields are parsed once; as plain columns every filter would parse them again.
-    parsed = lines.select("*", F.inline(F.array(fields)))
+    parsed = with_columns_once(lines, id=parse_id(F.col("record_id").cast("string")), year=_year(lines, date_col))
     problem = F.when(F.isnull("id"), "id").when(F.isnull("year"), "date")
     if on_invalid == "keep":
         return parsed.withColumn("problem", problem)

@@ -82,16 +82,30 @@ class Crowds:
         )
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size, as Spark derives it from its files, is within the session's broadcast threshold."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", uses: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    uses: str | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with at most a few rows per key, splitting the keys that many rows ask for.
+    """Join ``rows`` to a ``table`` with at most a few rows per key.
 
-    ``uses`` names a column of ``table`` that tells how many rows have its key, which saves counting them.
+    A small table is broadcast. Otherwise both are shuffled, and the keys that many rows ask for are split. ``uses``
+    names a column of ``table`` that tells how many rows have its key, which saves counting them.
     """
+    if may_broadcast and _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     counts = table.select(*on, F.col(uses).alias("count")) if uses else rows.groupBy(*on).count()
     crowds = Crowds.find(counts, on, settings.LOOKUP_LANE_ROWS.get(rows.sparkSession))
-    return crowds.join(rows, table, how)
+    return crowds.join(rows, table if may_broadcast else table.hint("merge"), how)
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str], counts: DataFrame | None = None) -> DataFrame:

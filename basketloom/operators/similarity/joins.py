@@ -68,7 +68,7 @@ def similarity_join(
     keys = {"year": across, "id": id_col} if across else {"id": id_col}
     rows = baskets.select(
         *(F.col(column).alias(key) for key, column in keys.items()),
-        (F.explode(items_col) if is_array else F.col(items_col)).alias("item"),
+        (F.explode_outer(items_col) if is_array else F.col(items_col)).alias("item"),
     )
     collection = collect_sets(rows, list(keys), ["year"] if across else [])
     return unique_pairs(matching_pairs(collection, measure))

@@ -37,8 +37,8 @@ def basket_prefixes(encoded: DataFrame, threshold: float) -> DataFrame:
 def prefix_index(prefixed: DataFrame) -> DataFrame:
     """One narrow row per prefix ``token``, with its ``pos`` from 0 and the ``rest`` of the set from there on."""
     rest = F.expr("rests[pos]" if "rests" in prefixed.columns else "size(tokens) - pos")
-    postings = prefixed.select("*", F.posexplode("prefix").alias("pos", "token")).withColumn("rest", rest)
-    return postings.drop("tokens", "leading", "prefix", "weights", "rests", "set_key")
+    exploded = prefixed.select("*", F.posexplode_outer("prefix").alias("pos", "token")).where(F.isnotnull("token"))
+    return exploded.withColumn("rest", rest).drop("tokens", "leading", "prefix", "weights", "rests", "set_key")
 
 
 def sizes_allow(measure: Measure) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketloom import settings
 from basketloom.functions.text import score_text
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
+from basketloom.operators.common.columns import with_columns_once
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.similarity.measures import Jaccard, jaccard_similarity
@@ -56,7 +57,7 @@ def with_overlap(
     is_long = F.col("size") > settings.LONG_SET_ITEMS.get(pairs.sparkSession)
     if similar_sizes or all(table.where(is_long).isEmpty() for table in {left, right}):
         overlap = F.expr(_SHARED_WEIGHT if "weights" in left.columns else _SHARED_ITEMS)
-        return attach_sides(pairs, left, right, keys, how, uses).withColumn("overlap", overlap)
+        return with_columns_once(attach_sides(pairs, left, right, keys, how, uses), overlap=overlap)
 
     short = [table.withColumn("tokens", F.when(~is_long, F.col("tokens"))) for table in (left, right)]
     scored = attach_sides(pairs, *short, keys, how, uses).withColumn("overlap", F.expr(_SHARED_ITEMS))

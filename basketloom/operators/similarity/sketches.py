@@ -52,8 +52,10 @@ def approx_frequent_items(lines: DataFrame, min_share: float) -> DataFrame:
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("lines"))
     )
+    # With a key, even a constant one, a task without rows makes no empty sketch, which Spark could not merge.
     return (
-        grouped.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("lines"))
+        grouped.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("lines"))
         .selectExpr("lines", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))")
         .where(F.col("count") >= 0.75 * min_share * F.col("lines"))
         .select("item", F.col("count").alias("estimate"))

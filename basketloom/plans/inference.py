@@ -32,26 +32,54 @@ def answer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenizing.answer_accuracy(replies, load_table(spark, data_dir, "image_prompts"))
 
 
-def pad_and_mask_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model outputs as left-padded, labelled batches of eight, for a model that pads with its end id."""
-    pad_id = DEFAULT_MARKERS["</s>"]
+def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model outputs as sequences of ids, in batches of eight and steps of two by rising ``output_id``."""
     input_ids = F.coalesce(F.array_compact("token_ids"), F.array()).alias("input_ids")
     sequences = _outputs(spark, data_dir).select("output_id", input_ids)
     slots = batching.shard_examples(sequences, num_shards=1, shuffle=False, id_col="output_id", by=())
-    padded = batching.pad_batches(batching.assign_batches(slots), pad_id, "left", by=["batch_id"])
-    labelled = batching.mask_labels(padded, pad_id)
-    return labelled.select("output_id", "batch_id", "step", "input_ids", "attention_mask", "labels")
-
-
-PAD_AND_MASK_BATCHES_SQL = """
-WITH sequences AS (
-    SELECT output_id, [id FOR id IN coalesce(token_ids, []) IF id IS NOT NULL] AS ids,
-        (row_number() OVER (ORDER BY output_id) - 1) // 8 AS batch_id
-    FROM (SELECT DISTINCT * FROM model_outputs)
-), gaps AS (
-    SELECT *, max(len(ids)) OVER (PARTITION BY batch_id) - len(ids) AS gap FROM sequences
-)
-SELECT output_id, batch_id, batch_id // 2 AS step, repeat([2], gap) || ids AS input_ids,
+    return batching.assign_batches(slots).select("output_id", "batch_id", "step", "input_ids")
+
+
+ASSIGN_BATCHES_SQL = """
+SELECT output_id, (row_number() OVER (ORDER BY output_id) - 1) // 8 AS batch_id, batch_id // 2 AS step,
+    [id FOR id IN coalesce(token_ids, []) IF id IS NOT NULL] AS input_ids
+FROM (SELECT DISTINCT * FROM model_outputs)"""
+
+_WITH_GAPS = f"""
+WITH gaps AS (
+    SELECT output_id, batch_id, step, input_ids AS ids, max(len(ids)) OVER (PARTITION BY batch_id) - len(ids) AS gap
+    FROM ({ASSIGN_BATCHES_SQL})
+)"""
+
+
+def pad_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those batches padded on the right with the vocabulary's own pad id, with their attention masks."""
+    return batching.pad_batches(assign_batches(spark, data_dir), DEFAULT_MARKERS["<pad>"], by=["batch_id"])
+
+
+PAD_BATCHES_SQL = f"""{_WITH_GAPS}
+SELECT output_id, batch_id, step, ids || repeat([32001], gap) AS input_ids,
+    repeat([1], len(ids)) || repeat([0], gap) AS attention_mask
+FROM gaps"""
+
+
+def mask_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The right-padded batches with labels in which the pad id is ignored, while the end id is still learnt."""
+    return batching.mask_labels(pad_batches(spark, data_dir), DEFAULT_MARKERS["<pad>"])
+
+
+MASK_LABELS_SQL = f"SELECT *, [if(id = 32001, -100, id) FOR id IN input_ids] AS labels FROM ({PAD_BATCHES_SQL})"
+
+
+def pad_and_mask_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model outputs as left-padded, labelled batches of eight, for a model that pads with its end id."""
+    pad_id = DEFAULT_MARKERS["</s>"]
+    padded = batching.pad_batches(assign_batches(spark, data_dir), pad_id, "left", by=["batch_id"])
+    return batching.mask_labels(padded, pad_id)
+
+
+PAD_AND_MASK_BATCHES_SQL = f"""{_WITH_GAPS}
+SELECT output_id, batch_id, step, repeat([2], gap) || ids AS input_ids,
     repeat([0], gap) || repeat([1], len(ids)) AS attention_mask,
     repeat([-100], gap) || [if(id = 2, -100, id) FOR id IN ids] AS labels
 FROM gaps"""

@@ -87,6 +87,33 @@ def threshold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_PAIRS_SQL = f"{_WITH_REVIEWS} SELECT review_id, similarity, is_repeat FROM reviews WHERE similarity >= 0.5"
 
 
+def unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of receipt numbers that people judged a repeat, once and with its highest score."""
+    repeats = _scored(spark, data_dir).where("is_repeat = 1 AND id1 != id2 AND similarity IS NOT NULL")
+    return scoring.unique_pairs(repeats)
+
+
+UNIQUE_PAIRS_SQL = f"""{_WITH_REVIEWS}
+SELECT least(id1, id2) AS id1, greatest(reviews.id1, id2) AS id2, max(similarity) AS similarity
+FROM reviews WHERE is_repeat = 1 AND id1 <> id2 AND similarity IS NOT NULL GROUP BY 1, 2"""
+
+
+def sort_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judged repeats in the numeric order of a similarity report."""
+    return scoring.sort_pairs(unique_pairs(spark, data_dir))
+
+
+SORT_PAIRS_SQL = f"{UNIQUE_PAIRS_SQL} ORDER BY 1, 2"
+
+
+def format_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judged repeats as report lines, to compare with a report of the join."""
+    return scoring.format_pairs(sort_pairs(spark, data_dir))
+
+
+FORMAT_PAIRS_SQL = f"SELECT concat('(', id1, ',', id2, '):', similarity) AS value FROM ({SORT_PAIRS_SQL})"
+
+
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each threshold, in steps of five percent, agrees with people's verdicts."""
     return judgements.tune_threshold(_scored(spark, data_dir), range(5, 101, 5))

@@ -35,7 +35,7 @@ class KeyedTable:
     def _store(self, kind: str, version: int, rows: DataFrame) -> None:
         name = f"{kind}-{version:09d}-{uuid.uuid4().hex}"
         rows.withColumn("_version", F.lit(version)).to(self._stored).write.parquet(f"{self._path}/{name}")
-        files.create_text(self._spark, f"{self._path}/_finished/{name}")
+        files.create_file(self._spark, f"{self._path}/_finished/{name}")
 
     @property
     def version(self) -> int:

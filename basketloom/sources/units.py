@@ -32,7 +32,7 @@ class UnitOutput:
         self.finished: dict[Unit, str] = {}
         for attempt in files.list_names(spark, f"{path}/_finished"):
             try:
-                record = json.loads(files.read_text(spark, f"{path}/_finished/{attempt}"))
+                record = json.loads(files.read_file(spark, f"{path}/_finished/{attempt}"))
             except json.JSONDecodeError:
                 # The run stopped within the record itself, so its units are not finished.
                 continue
@@ -48,7 +48,7 @@ class UnitOutput:
             rows = rows.sortWithinPartitions(*self._keys, "attempt", *self._order)
         rows.write.mode("append").partitionBy(*self._keys, "attempt").parquet(self._path)
         record = json.dumps({"settings": self._settings, "units": list(units)})
-        files.create_text(self._spark, f"{self._path}/_finished/{attempt}", record)
+        files.create_file(self._spark, f"{self._path}/_finished/{attempt}", record.encode())
         self.finished.update((unit, attempt) for unit in units)
 
     def complete(
