@@ -80,6 +80,16 @@ def shard_manifest(batches: DataFrame) -> DataFrame:
     )
 
 
+def _exported(spark: SparkSession, path: str, collation: Collation) -> UnitOutput:
+    settings = f"{collation} {hashlib.sha256(collation.vocabulary.model).hexdigest()}"
+    return UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA, settings, order=["shard_pos"])
+
+
+def read_exported_shards(spark: SparkSession, path: str, collation: Collation) -> DataFrame:
+    """The rows of the shards that an export with these settings has finished."""
+    return _exported(spark, path, collation).read().fillna({"split": ""})
+
+
 def export_shards(
     examples: DataFrame,
     image_files: DataFrame,
@@ -93,8 +103,7 @@ def export_shards(
     ``max_jobs`` ends the run early, to fit it into a time slot. While shards are missing there is no manifest.
     """
     spark = examples.sparkSession
-    settings = f"{collation} {hashlib.sha256(collation.vocabulary.model).hexdigest()}"
-    output = UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA, settings, order=["shard_pos"])
+    output = _exported(spark, path, collation)
     splits = sorted(row["split"] for row in examples.select("split").distinct().collect())
 
     def collate(wave: Sequence[Unit]) -> DataFrame:
@@ -106,5 +115,5 @@ def export_shards(
         return None
     manifest = KeyedTable(spark, f"{path}/manifest", _SHARD_KEYS, _MANIFEST_SCHEMA)
     if not manifest.version:
-        manifest.commit(shard_manifest(output.read().fillna({"split": ""})))
+        manifest.commit(shard_manifest(read_exported_shards(spark, path, collation)))
     return manifest.read()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom import settings
+from basketloom.operators.common.tuning import fits_broadcast
 
 MAX_CROWDS = 100_000
 
@@ -82,12 +83,6 @@ class Crowds:
         )
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as Spark derives it from its files, is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -101,7 +96,7 @@ def lookup(
     A small table is broadcast. Otherwise both are shuffled, and the keys that many rows ask for are split. ``uses``
     names a column of ``table`` that tells how many rows have its key, which saves counting them.
     """
-    if may_broadcast and _fits_broadcast(table):
+    if may_broadcast and fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     counts = table.select(*on, F.col(uses).alias("count")) if uses else rows.groupBy(*on).count()
     crowds = Crowds.find(counts, on, settings.LOOKUP_LANE_ROWS.get(rows.sparkSession))

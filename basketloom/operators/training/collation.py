@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.pixels import ImageSpec, crop_image, normalize_crop
 from basketloom.functions.tokens import Vocabulary
+from basketloom.operators.common.tuning import spread_if_small
 from basketloom.operators.training.batching import IGNORE_INDEX, assign_batches, mask_labels, pad_batches, shard_examples
 from basketloom.operators.training.chat import STANDARD_TEMPLATE, ChatTemplate, render_chat
 from basketloom.operators.training.images import attach_image, pair_first_image
@@ -50,17 +51,18 @@ def collate_examples(
     slots = assign_batches(slots, collation.batch_size, collation.accumulation)
     if shards is not None:
         slots = slots.where(shards)
+        examples = examples.join(slots, [*split, id_col], "left_semi")
 
-    rows = render_chat(examples.join(slots, [*split, id_col]), collation.template)
+    rows = tokenize_texts(render_chat(spread_if_small(examples, id_col), collation.template), collation.vocabulary)
     if image_files is not None:
-        rows = pair_first_image(rows).select(*slots.columns, "text", "image_path")
+        rows = pair_first_image(rows).select(*split, id_col, "input_ids", "image_path")
         rows = attach_image(rows, image_files, crop=crop_image(F.col("content"), collation.image))
 
-    # One shuffle of text and bytes gathers the batches and orders the output. Ids, masks and floats, which are
-    # several times larger, are made after it.
+    # One range shuffle both gathers the batches and orders the output; masks, labels and floats are made after it.
+    # It samples its input first, which the shuffled join before it keeps from repeating the work above.
     batch = [*split, "shard", "batch_id"]
     pad_id = collation.vocabulary.pad_id
-    rows = tokenize_texts(rows.repartitionByRange(*batch), collation.vocabulary)
+    rows = rows.join(slots.hint("merge"), [*split, id_col]).repartitionByRange(*batch)
     rows = mask_labels(pad_batches(rows, pad_id, collation.padding_side, batch), pad_id, collation.ignore_index)
     columns = [*split, "shard", "shard_pos", id_col, "batch_id", "step", "input_ids", "attention_mask", "labels"]
     if "crop" in rows.columns:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.pixels import ImageSpec, crop_image, crop_samples, decode_image, normalize_crop
 from basketloom.operators.common.skew import lookup
+from basketloom.operators.common.tuning import spread_if_small
 
 
 def decode_images(files: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def attach_image(rows: DataFrame, files: DataFrame, **columns: Column) -> DataFr
     A file is worked on once however many rows name it, and not at all if none does.
     """
     files = files.select(F.col("path").alias("image_path"), "content")
-    named = files.join(rows.select("image_path").distinct(), "image_path", "left_semi")
+    named = spread_if_small(files.join(rows.select("image_path").distinct(), "image_path", "left_semi"), "image_path")
     # Pixels can be far larger than the files from which Spark estimates their size, so they are never broadcast.
     return lookup(rows, named.withColumns(columns).drop("content"), ["image_path"], "left", may_broadcast=False)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.text import distinct_words
 from basketloom.operators.baskets.lines import with_year
+from basketloom.operators.common.tuning import spread_if_small
 from basketloom.operators.similarity import counting, joins, neighbours, scoring
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.names import cleaned_dictionary
@@ -19,7 +20,7 @@ from basketloom.plans.purchase_log import (
 )
 from basketloom.sources import reports
 from basketloom.sources.scratch import scratch_path
-from basketloom.sources.tables import load_table, spread_small_scan
+from basketloom.sources.tables import load_table
 
 
 def similarity_join(spark: SparkSession, data_dir: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -90,7 +91,7 @@ GROUP BY a.id, b.id, a.size, b.size HAVING similarity >= 0.5"""
 
 def document_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share at least four fifths of all their distinct words."""
-    documents = spread_small_scan(load_table(spark, data_dir, "documents"), "doc_id")
+    documents = spread_if_small(load_table(spark, data_dir, "documents"), "doc_id")
     words = documents.select("doc_id", distinct_words(F.col("text")).alias("words"))
     return joins.similarity_join(words, 0.8, id_col="doc_id", items_col="words", across=None)
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from basketloom.functions.pixels import ImageSpec
 from basketloom.functions.tokens import Vocabulary
 from basketloom.jobs.training_data import export_shards, write_batches
+from basketloom.operators.common.tuning import spread_if_small
 from basketloom.operators.training import batching, chat, collation, images, tokenizing
 from basketloom.operators.training.collation import Collation
 from basketloom.sources.scratch import scratch_path
-from basketloom.sources.tables import load_table, spread_small_scan
+from basketloom.sources.tables import load_table
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_scan(load_table(spark, data_dir, "image_files"), "path")
+    return load_table(spark, data_dir, "image_files")
 
 
 def build_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +61,18 @@ FROM chat_examples LEFT JOIN dialogues USING (example_id)"""
 
 def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, whole, as model input ids."""
-    documents = spread_small_scan(load_table(spark, data_dir, "documents"), "doc_id")
+    documents = spread_if_small(load_table(spark, data_dir, "documents"), "doc_id")
     return tokenizing.tokenize_texts(documents, Vocabulary.installed()).select("doc_id", "input_ids", "n_tokens")
 
 
 def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image file as normalised pixel values of a 16 by 16 square."""
-    return images.preprocess_images(image_files(spark, data_dir))
+    return images.preprocess_images(spread_if_small(image_files(spark, data_dir), "path"))
 
 
 def resize_images_bicubic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image file as a smoothly resampled 16 by 16 square."""
-    return images.resize_images(image_files(spark, data_dir), ImageSpec(resample="bicubic"))
+    return images.resize_images(spread_if_small(image_files(spark, data_dir), "path"), ImageSpec(resample="bicubic"))
 
 
 def pair_first_image(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ FROM slots JOIN ordered ON ordered.split = slots.split AND place = slot % n"""
 
 def padding_by_batch_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """What batch sizes from 1 to 32 would cost in padding and in their largest batch."""
-    texts = chat.render_chat(spread_small_scan(_examples(spark, data_dir), "example_id"))
+    texts = chat.render_chat(spread_if_small(_examples(spark, data_dir), "example_id"))
     lengths = tokenizing.tokenize_texts(texts, Vocabulary.installed()).select("example_id", "n_tokens")
     slots = shard_examples(spark, data_dir).join(lengths, "example_id")
     return batching.padding_by_batch_size(slots, (1, 2, 4, 8, 16, 32))

@@ -23,9 +23,3 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, with its declared schema where there is one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan over all cores ahead of costly per-row work. A scan with more splits than cores stays put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _TEXT, _INT, _LONG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC")
-_MESSAGES = pa.list_(pa.struct({"role": _TEXT, "content": pa.list_(pa.struct({"type": _TEXT, "text": _TEXT}))}))
+_CONTENT = pa.list_(pa.struct({"type": _TEXT, "text": _TEXT}))
+_MESSAGES = pa.list_(pa.struct({"role": _TEXT, "content": _CONTENT}))
 _SCHEMAS = {
     "purchase_lines": dict(
         record_id=_TEXT, item=_TEXT, quantity=_INT, date_text=_TEXT, price=pa.float64(), loaded_at=_TIME
@@ -25,6 +26,7 @@ _SCHEMAS = {
     "documents": dict(doc_id=_LONG, text=_TEXT),
     "conversations": dict(conv_id=_LONG, turn=_LONG, role=_TEXT, text=_TEXT),
     "chat_examples": dict(example_id=_LONG, split=_TEXT, messages=_MESSAGES, images=pa.list_(_TEXT)),
+    "chat_log": dict(entry_id=_LONG, chat_id=_LONG, turn=_INT, role=_TEXT, content=_CONTENT, written_at=_TIME),
     "image_files": dict(path=_TEXT, content=pa.binary()),
     "image_prompts": dict(prompt_id=_LONG, image_path=_TEXT, prompt=_TEXT, human_replies=pa.list_(_TEXT)),
     "model_outputs": dict(output_id=_LONG, prompt_id=_LONG, model_name=_TEXT, token_ids=pa.list_(_INT)),
