@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from basketloom.functions.parsing import is_blank, parse_id, parse_year
-from basketloom.operators.common.columns import with_columns_once
+from basketloom.operators.common.tuning import with_columns_once
 
 
 def _year(lines: DataFrame, date_col: str) -> Column:

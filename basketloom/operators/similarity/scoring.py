@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from basketloom import settings
 from basketloom.functions.text import score_text
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
-from basketloom.operators.common.columns import with_columns_once
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import lookup
+from basketloom.operators.common.tuning import with_columns_once
 from basketloom.operators.similarity.measures import Jaccard, jaccard_similarity
 from basketloom.sources.scratch import materialize
 
