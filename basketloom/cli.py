@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from basketloom.functions.pixels import ImageSpec
 from basketloom.functions.tokens import Vocabulary
 from basketloom.jobs.similarity_report import run_similarity_job
-from basketloom.jobs.training_data import collate_saved_datasets, import_examples
+from basketloom.jobs.training_data import collate_saved_datasets, read_examples
 from basketloom.operators.baskets.lines import audit_files
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.training.chat import COMPACT_TEMPLATE, STANDARD_TEMPLATE
@@ -44,7 +44,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load saved datasets into one Parquet table of examples."""
-    import_examples(spark, dict(args.split), args.output)
+    read_examples(spark, dict(args.split), args.output)
 
 
 def _collate(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from basketloom.functions.pixels import ImageSpec
 from basketloom.functions.tokens import Vocabulary
 from basketloom.operators.training.collation import prepare_inference_inputs
-from basketloom.operators.training.generation import ModelLoader, generate_answers
+from basketloom.operators.training.generation import ModelLoader, generate_replies
 from basketloom.sources.scratch import write_table
 
 
-def answer_prompts(
+def generate_answers(
     prompts: DataFrame,
     image_files: DataFrame,
     load_model: ModelLoader,
@@ -20,4 +20,4 @@ def answer_prompts(
 ) -> DataFrame:
     """Run a model over every prompt and its picture, store the decoded replies as a new table and return it."""
     inputs = prepare_inference_inputs(prompts, image_files, vocabulary, image)
-    return write_table(generate_answers(inputs, load_model, vocabulary, image, max_new_tokens), output_path)
+    return write_table(generate_replies(inputs, load_model, vocabulary, image, max_new_tokens), output_path)

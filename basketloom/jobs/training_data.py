@@ -31,7 +31,7 @@ def _readable(unpacked: DataFrame, report_path: str) -> DataFrame:
     return unpacked.where(F.isnull("error")).drop("error")
 
 
-def import_examples(spark: SparkSession, folders: Mapping[str, str], output_path: str) -> DataFrame:
+def read_examples(spark: SparkSession, folders: Mapping[str, str], output_path: str) -> DataFrame:
     """Load the saved dataset of each split into the table ``examples``; list damaged files in ``unreadable``."""
     unpacked = materialize(unpack_examples(read_dataset_files(spark, folders)), "examples")
     return write_table(_readable(unpacked, f"{output_path}/unreadable"), f"{output_path}/examples")

@@ -62,7 +62,7 @@ def _continue_greedily(
     return replies
 
 
-def generate_answers(
+def generate_replies(
     inputs: DataFrame,
     load_model: ModelLoader,
     vocabulary: Vocabulary,

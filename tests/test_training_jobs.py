@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketloom.cli import main
-from basketloom.jobs.training_data import import_examples
+from basketloom.jobs.training_data import read_examples
 from basketloom.sources.images import read_images
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of
@@ -46,7 +46,7 @@ def test_dataset_files_are_matched_by_field_name_and_damaged_ones_reported(spark
     }
     expected = [("whole.arrow", "train", number, *example) for number, example in enumerate(examples)]
     expected.append(("deep/other.arrow", "eval", 0, [message("user", "Hi")], [(b"x", "b.png")]))
-    assert_rows(import_examples(spark, folders, str(tmp_path / "out")), expected)
+    assert_rows(read_examples(spark, folders, str(tmp_path / "out")), expected)
     reported = rows_of(spark.read.parquet(str(tmp_path / "out" / "unreadable")))
     assert [row[:2] for row in reported] == [("train", "cut.arrow"), ("train", "empty.arrow")]
 

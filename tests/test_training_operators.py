@@ -8,7 +8,7 @@ from basketloom.functions.png import decode_rgb
 from basketloom.functions.tokens import Vocabulary
 from basketloom.operators.training.batching import assign_batches, mask_labels, pad_batches, shard_examples
 from basketloom.operators.training.chat import ChatTemplate, RoleStyle, render_chat
-from basketloom.operators.training.generation import generate_answers
+from basketloom.operators.training.generation import generate_replies
 from basketloom.operators.training.images import preprocess_images
 from basketloom.operators.training.tokenizing import decode_tokens, tokenize_texts
 from basketloom.sources.tables import MESSAGES_TYPE
@@ -108,4 +108,4 @@ def test_batched_generation_equals_answering_each_prompt_alone(spark, vocabulary
         expected.append((key, reply, brute_force.decode(reply), finish) if pixels else (key, None, None, "no_image"))
     assert {row[-1] for row in expected} == {"end", "length", "no_image"}
     inputs = spark.createDataFrame(prompts, "prompt_id long, input_ids array<int>, pixel_values array<float>").coalesce(2)
-    assert_rows(generate_answers(inputs, lambda: scores, vocabulary, ImageSpec(size=1), max_new_tokens=6, batch_size=8), expected)
+    assert_rows(generate_replies(inputs, lambda: scores, vocabulary, ImageSpec(size=1), max_new_tokens=6, batch_size=8), expected)
