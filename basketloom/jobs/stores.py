@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import lookup
+from basketloom.operators.common.tuning import narrowed
 from basketloom.operators.similarity.joins import PAIR_KEYS, matching_pairs, unfold_pairs
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.search import BasketSearch
 from basketloom.operators.similarity.sets import collect_sets
 from basketloom.sources.keyed import KeyedTable
-from basketloom.sources.scratch import materialize
+from basketloom.sources.scratch import materialize, scratch_scope
 
 PAIRS_SCHEMA = "year1 int, id1 bigint, year2 int, id2 bigint, similarity double"
 
@@ -23,18 +24,24 @@ class BasketStore:
     """The non-empty baskets of all lines merged so far. Merging is a union of sets, so repeating it is harmless."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.table = KeyedTable(spark, path, BASKET_KEYS, "year int, id bigint, basket array<string>, gained int")
 
     def merge(self, lines: DataFrame) -> int:
         """Add prepared lines, writing only the baskets that gain items. Returns the store's new version."""
-        merged = (
-            build_baskets(lines)
-            .join(self.table.read().select(*BASKET_KEYS, F.col("basket").alias("stored")), list(BASKET_KEYS), "left")
-            .withColumn("stored", F.coalesce("stored", F.array()))
-            .withColumn("basket", F.sort_array(F.array_union("stored", "basket")))
-            .withColumn("gained", F.size("basket") - F.size("stored"))
-        )
-        return self.table.commit(merged.where("gained > 0"))
+        arriving = build_baskets(lines.where(F.isnotnull("item")))
+        if not self.table.version:
+            return self.table.commit(arriving.withColumnRenamed("size", "gained"))
+        with scratch_scope(self._spark):
+            arriving = materialize(arriving, "arriving")
+            stored = narrowed(self.table.read(), arriving.select(*BASKET_KEYS))
+            merged = (
+                arriving.join(stored.selectExpr(*BASKET_KEYS, "basket AS stored"), list(BASKET_KEYS), "left")
+                .withColumn("stored", F.coalesce("stored", F.array()))
+                .withColumn("basket", F.sort_array(F.array_union("stored", "basket")))
+                .withColumn("gained", F.size("basket") - F.size("stored"))
+            )
+            return self.table.commit(merged.where("gained > 0"))
 
     def report(self, version: int) -> DataFrame:
         """All baskets of a version, with the ``change`` that its merge made and the number of items ``gained``."""
@@ -54,7 +61,7 @@ def _possible_partners(baskets: DataFrame, changed: DataFrame, measure: Jaccard)
         return table.select(*BASKET_KEYS, F.size("basket").alias("size"), F.explode("basket").alias("item"))
 
     wanted = materialize(holdings(changed).select("item").distinct(), "items")
-    counts = materialize(holdings(baskets).join(wanted, "item", "left_semi").groupBy("item").count(), "counts")
+    counts = materialize(lookup(holdings(baskets), wanted, ["item"]).groupBy("item").count(), "counts")
     rest = F.row_number().over(Window.partitionBy(*BASKET_KEYS).orderBy(F.desc("count"), "item"))
     probes = (
         lookup(holdings(changed), counts, ["item"], "left")
@@ -63,7 +70,7 @@ def _possible_partners(baskets: DataFrame, changed: DataFrame, measure: Jaccard)
         .groupBy("item")
         .agg(F.max(F.col("rest") - measure.needed_overlap(F.col("size"), F.lit(0))).alias("room"))
     )
-    hits = holdings(baskets).join(materialize(probes, "probes"), "item")
+    hits = lookup(holdings(baskets), materialize(probes, "probes"), ["item"])
     hits = hits.where(measure.needed_overlap(F.lit(0), F.col("size")) <= F.col("room")).select(*BASKET_KEYS).distinct()
     return baskets.join(materialize(hits, "partners"), list(BASKET_KEYS), "left_semi")
 
@@ -76,7 +83,7 @@ class MatchStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float):
-        self._measure = Jaccard(threshold)
+        self._spark, self._measure = spark, Jaccard(threshold)
         self.baskets = BasketStore(spark, f"{path}/baskets")
         self.pairs = KeyedTable(spark, f"{path}/pairs-{float(threshold)}", PAIR_KEYS, PAIRS_SCHEMA)
 
@@ -84,7 +91,8 @@ class MatchStore:
         """Add prepared lines and redo the matches of the baskets that they change. Returns the new version."""
         latest = self.baskets.merge(lines)
         for version in range(self.pairs.version + 1, latest + 1):
-            self._update_pairs(version)
+            with scratch_scope(self._spark):
+                self._update_pairs(version)
         return latest
 
     def _update_pairs(self, version: int) -> None:

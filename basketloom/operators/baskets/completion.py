@@ -1,5 +1,7 @@
 """Predicting the missing item of a basket from the items that went together in others."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ _PART_ITEMS = 24
 # Baskets added to every item's count, so that a rule seen in two baskets out of two is not taken as certain.
 _PRIOR_BASKETS = 2
 
+# Confidences are whole millionths. These add up alike in any order, which keeps ties and results repeatable.
+_CERTAIN = 1_000_000
+
 
 def hide_one_item(baskets: DataFrame) -> DataFrame:
     """Take the item with the smallest MD5 out of each ``basket`` and name it ``hidden``."""
@@ -21,46 +26,61 @@ def hide_one_item(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("hidden", hidden).withColumn("basket", F.array_remove("basket", F.col("hidden")))
 
 
-def learn_rules(baskets: DataFrame, min_together: int = 2, min_confidence: float = 0.02) -> DataFrame:
-    """Association rules ``(item, suggestion, confidence)``: how often baskets with one item also held the other."""
-    shuffled = F.expr("sort_array(transform(basket, item -> struct(xxhash64(item, year, id), xxhash64(item) AS key))).key")
-    together = (
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    """``(key1, key2, count)`` for the hashed items that meet in a basket or in a part of a large one."""
+    shuffled = "sort_array(transform(basket, item -> struct(xxhash64(item, year, id), xxhash64(item) AS key))).key"
+    return (
         baskets.where("size > 1")
-        .select(shuffled.alias("keys"))
+        .selectExpr(f"{shuffled} AS keys")
         .selectExpr("keys", f"explode(sequence(1, size(keys), {_PART_ITEMS})) AS start")
         .selectExpr(f"sort_array(slice(keys, start, {_PART_ITEMS})) AS part")
-        .selectExpr("part", "posexplode(part) AS (earlier, key2)")
+        .selectExpr("part", "posexplode_outer(part) AS (earlier, key2)")
         .selectExpr("explode(slice(part, 1, earlier)) AS key1", "key2")
         .groupBy("key1", "key2")
         .count()
-        .where(F.col("count") >= min_together)
-        .selectExpr("stack(2, key1, key2, key2, key1) AS (key, suggested_key)", "count AS together")
-    )
-    items = baskets.select(F.explode("basket").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
-    items = materialize(items.select(F.xxhash64("item").alias("key"), "item", "freq"), "items")
-    rules = (
-        lookup(together, items, ["key"], uses="freq")
-        .select("item", "suggested_key", (F.col("together") / (F.col("freq") + _PRIOR_BASKETS)).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
     )
-    named = lookup(rules, items.toDF("suggested_key", "suggestion", "freq"), ["suggested_key"], uses="freq")
-    return materialize(named.select("item", "suggestion", "confidence"), "rules")
-
-
-def suggest_items(baskets: DataFrame, rules: DataFrame, count: int) -> DataFrame:
-    """Add up to ``count`` ``suggestions`` to each basket: the items it lacks with the highest summed confidence."""
-    known = baskets.select(*BASKET_KEYS, F.explode("basket").alias("item"))
-    votes = lookup(known, rules, ["item"]).select(*BASKET_KEYS, "suggestion", "confidence", F.lit(False).alias("held"))
-    scores = (
-        votes.union(known.select(*BASKET_KEYS, "item", F.lit(0.0), F.lit(True)))
-        .groupBy(*BASKET_KEYS, "suggestion")
-        # Decimals add up alike in any order, which keeps ties, and so the result, repeatable.
-        .agg(F.sum(F.col("confidence").cast("decimal(8,7)")).alias("score"), F.bool_or("held").alias("held"))
-        .where("NOT held")
-    )
-    lists = (
-        first_rows(scores, count, BASKET_KEYS, [F.desc("score"), "suggestion"])
-        .groupBy(*BASKET_KEYS)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "suggestion")))["suggestion"].alias("suggestions"))
-    )
-    return baskets.join(lists, list(BASKET_KEYS), "left").withColumn("suggestions", F.coalesce("suggestions", F.array()))
+
+
+@dataclass(frozen=True)
+class AssociationRules:
+    """How often baskets with one item also held another. Both tables grow with the range and stay distributed.
+
+    ``items`` has ``(key, item, freq)``, where the key is a hash of the name. ``rules`` has ``(key, suggested,
+    confidence)``.
+    """
+
+    items: DataFrame
+    rules: DataFrame
+
+    @classmethod
+    def learn(cls, baskets: DataFrame, min_together: int = 2, min_confidence: float = 0.02) -> "AssociationRules":
+        items = baskets.select(F.explode("basket").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
+        items = materialize(items.select(F.xxhash64("item").alias("key"), "item", "freq"), "items")
+        pairs = _pair_counts(baskets).where(F.col("count") >= min_together)
+        pairs = pairs.selectExpr("stack(2, key1, key2, key2, key1) AS (key, suggested)", "count")
+        rules = (
+            lookup(pairs, items.drop("item"), ["key"], uses="freq")
+            .selectExpr("key", "suggested", f"count * {_CERTAIN} div (freq + {_PRIOR_BASKETS}) AS confidence")
+            .where(F.col("confidence") >= min_confidence * _CERTAIN)
+        )
+        return cls(items, materialize(rules, "rules"))
+
+    def suggest(self, baskets: DataFrame, count: int) -> DataFrame:
+        """Add up to ``count`` ``suggestions`` to each basket: the items it lacks with the most summed confidence."""
+        known = baskets.select(*BASKET_KEYS, F.explode_outer("basket").alias("item"))
+        known = materialize(known.select(*BASKET_KEYS, F.xxhash64("item").alias("key")), "known")
+        votes = lookup(known, self.rules, ["key"]).selectExpr(*BASKET_KEYS, "suggested", "confidence", "false AS held")
+        scores = (
+            votes.union(known.selectExpr(*BASKET_KEYS, "key", "0", "true"))
+            .groupBy(*BASKET_KEYS, F.col("suggested").alias("key"))
+            .agg(F.sum("confidence").alias("score"), F.bool_or("held").alias("held"))
+            .where("NOT held")
+        )
+        best = first_rows(scores, count, BASKET_KEYS, [F.desc("score"), "key"])
+        lists = (
+            lookup(best, self.items, ["key"], uses="freq")
+            .groupBy(*BASKET_KEYS)
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "item")))["item"].alias("suggestions"))
+        )
+        suggested = baskets.join(lists, list(BASKET_KEYS), "left")
+        return suggested.withColumn("suggestions", F.coalesce("suggestions", F.array()))

@@ -1,65 +1,56 @@
 """Broad shopping segments, learnt from what baskets hold."""
 
-import itertools
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.text import distinct_words
 from basketloom.operators.baskets.building import BASKET_KEYS
+from basketloom.operators.common.tuning import spread_if_small
 from basketloom.sources.scratch import materialize
 
 _KEYWORDS = 5
-_CENTRES_PER_SEGMENT = 4
-
-# No name has this word. Every basket gets it, faintly, so that one without any known word still has a direction.
-_ANY_BASKET = " "
-
+_CENTRES_PER_SEGMENT = 8
 
-def _merge_centres(sums: np.ndarray, segments: int) -> list[list[int]]:
-    """Group clusters, given as their summed unit vectors, by merging the two that lose least, largest group first."""
-    groups = [[index] for index in range(len(sums))]
 
-    def cohesion(group: list[int]) -> float:
-        return np.linalg.norm(sums[group].sum(axis=0))
+def _merge_clusters(sums: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each cluster, given as its summed unit vectors. The two that lose least cohesion merge first."""
+    products, labels = sums @ sums.T, np.arange(len(sums))
+    for count in range(len(sums), segments, -1):
+        members = np.eye(count)[labels]
+        joint = members.T @ products @ members
+        lengths = np.sqrt(joint.diagonal())
+        loss = lengths + lengths[:, None] - np.sqrt(lengths**2 + lengths[:, None] ** 2 + 2 * joint)
+        np.fill_diagonal(loss, np.inf)
+        kept, merged = np.unravel_index(loss.argmin(), loss.shape)
+        labels = np.unique(np.where(labels == merged, kept, labels), return_inverse=True)[1]
+    return labels
 
-    while len(groups) > segments:
-        one, other = min(itertools.combinations(groups, 2), key=lambda two: sum(map(cohesion, two)) - cohesion(two[0] + two[1]))
-        groups.remove(other)
-        one += other
-    return sorted(groups, key=cohesion, reverse=True)
 
-
-def basket_segments(baskets: DataFrame, segments: int = 8, vocabulary_size: int = 512, seed: int = 0) -> DataFrame:
+def basket_segments(baskets: DataFrame, segments: int = 8, vocabulary_size: int = 4_096, seed: int = 0) -> DataFrame:
     """``(year, id, segment, keywords)`` for every non-empty basket, by spherical k-means.
 
-    A basket is described by the commonest words of item names, weighted by rarity. Words carry over between articles,
-    so the segments stay broad and the model keeps its size as the range grows. More centres than segments are fitted
+    A basket is described by the words of its item names, weighted by rarity. Words carry over between articles, so
+    the segments stay broad and the model keeps its size as the range grows. More centres than segments are fitted
     and then merged, which makes a poor start harmless. ``keywords`` are the heaviest words of the segment.
     """
-    words = F.array_append(distinct_words(F.lower(F.array_join("basket", " "))), _ANY_BASKET)
-    described = materialize(baskets.where("size > 0").select(*BASKET_KEYS, words.alias("words")), "words")
-    counts = described.select(F.explode("words").alias("word")).groupBy("word").count()
-    counts = dict(counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).collect())
-    if len(counts) < 2:
-        return described.selectExpr(*BASKET_KEYS, "0 AS segment", "slice(words, 1, 0) AS keywords")
-
-    vocabulary = list(counts)
-    rarity = np.log(max(counts.values()) / np.array(list(counts.values()))) + 0.001
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(described)
-    vectors = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features").transform(counted)
-    model = KMeans(k=_CENTRES_PER_SEGMENT * segments, distanceMeasure="cosine", maxIter=8, seed=seed).fit(vectors)
-
-    centres = np.array(model.clusterCenters())
-    sums = centres * np.array(model.summary.clusterSizes[: len(centres)])[:, None]
-    labels = []
-    for segment, group in enumerate(_merge_centres(sums, segments)):
-        heaviest = (vocabulary[index] for index in np.argsort(-sums[group].sum(axis=0)))
-        keywords = [word for word in heaviest if word != _ANY_BASKET][:_KEYWORDS]
-        labels += [(centre, segment, keywords) for centre in group]
-    label = F.array(*(F.struct(F.lit(segment).alias("segment"), F.lit(keywords).alias("keywords")) for _, segment, keywords in sorted(labels)))
-    return model.transform(vectors).withColumn("label", label[F.col("prediction")]).select(*BASKET_KEYS, "label.*")
+    words = F.array_remove(F.split(F.lower(F.array_join("basket", " ")), " "), "").alias("words")
+    described = materialize(spread_if_small(baskets.where("size > 0"), "id").select(*BASKET_KEYS, words), "words")
+    if described.where("size(words) > 0").isEmpty():
+        return described.selectExpr(*BASKET_KEYS, "0 AS segment", "words AS keywords")
+
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary_size).fit(described)
+    counted = counter.transform(described)
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    # A faint constant gives a direction even to a basket none of whose words is in the vocabulary.
+    assembler = VectorAssembler(inputCols=["weights", "constant"], outputCol="features")
+    vectors = assembler.transform(weighted.withColumn("constant", F.lit(0.001)))
+    model = KMeans(k=_CENTRES_PER_SEGMENT * segments, distanceMeasure="cosine", maxIter=5, seed=seed).fit(vectors)
+
+    sums = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
+    labels, vocabulary = _merge_clusters(sums, segments), np.array(counter.vocabulary)
+    heaviest = (np.argsort(-sums[labels == label, :-1].sum(axis=0))[:_KEYWORDS] for label in np.unique(labels))
+    keywords = F.array(*(F.lit(vocabulary[indexes].tolist()) for indexes in heaviest))
+    segment = F.lit(labels.tolist())[F.col("prediction")]
+    return model.transform(vectors).select(*BASKET_KEYS, segment.alias("segment"), keywords[segment].alias("keywords"))

@@ -88,25 +88,25 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    uses: str | None = None,
+    uses: str | DataFrame | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most a few rows per key.
 
-    A small table is broadcast. Otherwise both are shuffled, and the keys that many rows ask for are split. ``uses``
-    names a column of ``table`` that tells how many rows have its key, which saves counting them.
+    A small table is broadcast. Otherwise both are shuffled, and the keys that many rows ask for are split. To find
+    these, ``uses`` may name a column of ``table`` that counts them, or give a cheaper table with the keys of ``rows``.
     """
     if may_broadcast and fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    counts = table.select(*on, F.col(uses).alias("count")) if uses else rows.groupBy(*on).count()
+    if isinstance(uses, str):
+        counts = table.select(*on, F.col(uses).alias("count"))
+    else:
+        counts = (rows if uses is None else uses).groupBy(*on).count()
     crowds = Crowds.find(counts, on, settings.LOOKUP_LANE_ROWS.get(rows.sparkSession))
     return crowds.join(rows, table if may_broadcast else table.hint("merge"), how)
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
-    """Inner join in which a row may meet very many ``partners``; no task gives it more than a lane of them.
-
-    ``counts`` has the ``on`` columns and the ``count`` of partners, if that is already known.
-    """
-    counts = partners.groupBy(*on).count() if counts is None else counts
-    return Crowds.find(counts, on, settings.PAIR_LANE_ROWS.get(rows.sparkSession)).join(partners, rows)
+def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join in which a row may meet very many ``partners``. These are split into lanes of bounded size."""
+    lane_rows = settings.PAIR_LANE_ROWS.get(rows.sparkSession)
+    return Crowds.find(partners.groupBy(*on).count(), on, lane_rows).join(partners, rows)

@@ -16,6 +16,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a large table down to the rows with these keys ahead of a shuffle, if the keys are few enough to broadcast.
+
+    Otherwise the table is returned whole, so the caller must go on to join on the keys in any case.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table over all cores ahead of costly per-row work. A large one is spread already and stays put."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -7,88 +7,92 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets.building import BASKET_KEYS
+from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
 from basketloom.operators.common.sides import both_ways
 from basketloom.operators.similarity.counting import totals_by_percent, with_pair_counts
 from basketloom.operators.similarity.joins import PAIR_KEYS, matching_pairs, similar_sets
 from basketloom.operators.similarity.measures import Jaccard, jaccard_percent
 from basketloom.operators.similarity.search import BasketSearch
-from basketloom.operators.similarity.sets import SetCollection, collect_sets, fold_copies
+from basketloom.operators.similarity.sets import SetCollection, collect_sets, first_token, fold_copies, with_tokens
 from basketloom.sources.scratch import materialize
 
-# An item is common if it is in _COMMON_HITS of the sets of a 1-in-_COMMON_SAMPLE sample.
-_COMMON_SAMPLE = 16
-_COMMON_HITS = 16
-_MAX_COMMON = 4_096
+# Items in about _COMMON_FROM baskets or more are common. They are spotted in a sample of the baskets.
+_COMMON_FROM = 256
+_COMMON_SAMPLE_RATE = 1 / 16
+_MAX_COMMON = 500_000
 
-_SAMPLE_SLOTS = 1 << 30
 
+def _sample_baskets(lines: DataFrame, rate: float) -> DataFrame:
+    """The lines of a share of the baskets, chosen by hash and so the same in any row order."""
+    slots = 1 << 30
+    return lines.where(F.isnotnull("item") & (F.pmod(F.xxhash64(*BASKET_KEYS), slots) < rate * slots))
 
-def _hashed_sets(rows: DataFrame, keys: Sequence[str], apart: Sequence[str]) -> SetCollection:
-    """A collection whose tokens are 64-bit hashes of the items, which spares the dictionary and the join to it."""
-    tokens = F.sort_array(F.collect_set(F.xxhash64("item"))).alias("tokens")
-    encoded = rows.where(F.isnotnull("item")).groupBy(*keys).agg(tokens).withColumn("size", F.size("tokens"))
-    return fold_copies(encoded, keys, apart)
 
+def _common_items(lines: DataFrame) -> DataFrame:
+    """A dictionary ``(hash, token)`` of bounded size for the items that are too common to search by."""
+    sample = _sample_baskets(lines, _COMMON_SAMPLE_RATE).select(*BASKET_KEYS, F.xxhash64("item").alias("hash"))
+    counts = sample.distinct().groupBy("hash").agg((F.count("*") / _COMMON_SAMPLE_RATE).alias("uses"))
+    common = counts.where(F.col("uses") >= _COMMON_FROM).orderBy(F.desc("uses"), "hash").limit(_MAX_COMMON)
+    return materialize(with_tokens(common).drop("uses"), "common-items")
 
-def _common_tokens(sets: DataFrame) -> list[int]:
-    """The tokens that are too common to search by, the commonest first."""
-    sample = sets.where(F.pmod(F.xxhash64("set_key"), _COMMON_SAMPLE) == 0)
-    counts = sample.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    common = counts.where(F.col("count") >= _COMMON_HITS).orderBy(F.desc("count"), "token").limit(_MAX_COMMON)
-    return [row.token for row in common.collect()]
+
+def _hashed_sets(rows: DataFrame, keys: Sequence[str], apart: Sequence[str], common: DataFrame) -> SetCollection:
+    """A collection in which all but the common items go by a hash, which spares counting and looking them up."""
+    lowest, beyond = first_token(F.lit(2)), first_token(F.lit(_COMMON_FROM))
+    tokens = (
+        rows.where(F.isnotnull("item"))
+        .select(*keys, F.xxhash64("item").alias("hash"))
+        .join(F.broadcast(common), "hash", "left")
+        .withColumn("token", F.coalesce("token", lowest + F.pmod("hash", beyond - lowest)))
+    )
+    return fold_copies(build_baskets(tokens, keys, "token").withColumnRenamed("basket", "tokens"), keys, apart, common)
 
 
-def _with_min_hashes(collection: SetCollection, common: list[int], measure: Jaccard, miss_rate: float) -> SetCollection:
-    """Index each set under its few smallest hashes only (Broder, 1997), with common items last.
+def _with_min_hashes(collection: SetCollection, measure: Jaccard, miss_rate: float) -> SetCollection:
+    """Index each set under its few smallest hashes only (Broder, 1997).
 
     At most ``unshared`` of a set's ``ordinary`` items are missing from a match. Hashes order these at random, so the
     first ``k`` are all missing with a chance of at most ``(unshared / ordinary) ** k``. Each side of a pair takes
     the least ``k`` that brings this down to half the ``miss_rate``: a handful, however large the set is.
     """
-    listed = ", ".join(f"{token}L" for token in common or [0])
-    ordinary = F.expr(f"filter(tokens, token -> token NOT IN ({listed}))")
-    commonest_last = F.expr(
-        f"""sort_array(transform(
-                filter(tokens, token -> token IN ({listed})),
-                token -> struct(array_position(array({listed}), token) AS place, token)), false).token"""
-    )
+    if not 0 < miss_rate < 1:
+        raise ValueError(f"miss_rate must be in (0, 1), got {miss_rate}")
+    ordinary = F.size(F.filter("tokens", lambda token: ~collection.may_recur(token, _COMMON_FROM)))
     unshared = F.col("size") - F.ceil(measure.least_overlap(F.col("size")))
-    enough = F.ceil(math.log(miss_rate / 2) / F.log(unshared / F.size(ordinary)))
+    enough = F.ceil(math.log(miss_rate / 2) / F.log(unshared / F.col("ordinary")))
     # Missing a set with copies would lose many pairs at once, so it keeps its whole prefix.
-    may_miss = (unshared > 0) & (unshared < F.size(ordinary)) & (F.col("copies") == 1)
-    length = F.least(F.when(may_miss, enough), F.col("size")).cast("int")
-    leading = F.slice(F.concat(ordinary, commonest_last), 1, length)
-    return replace(collection, sets=collection.sets.withColumn("leading", leading))
+    may_miss = (unshared > 0) & (unshared < F.col("ordinary")) & (F.col("copies") == 1)
+    sets = collection.sets.withColumn("ordinary", ordinary).withColumn("min_hashes", F.when(may_miss, enough))
+    return replace(collection, sets=sets)
 
 
 def approx_similarity_join(lines: DataFrame, threshold: float, miss_rate: float = 0.04) -> DataFrame:
     """Cross-year matches with their exact scores. Each is missed with a chance of at most ``miss_rate``.
 
-    Equal baskets are always found, and the same input gives the same rows.
+    The lines are shuffled once instead of twice, and a large basket costs the index no more than a small one. Equal
+    baskets are always found, and the same input gives the same rows. Two names pass for one with a chance of 1e-18.
     """
     measure = Jaccard(threshold)
-    baskets = _hashed_sets(lines, BASKET_KEYS, ["year"])
-    baskets = _with_min_hashes(baskets, _common_tokens(baskets.sets), measure, miss_rate)
-    return matching_pairs(baskets, measure).select(*PAIR_KEYS, "similarity")
+    baskets = _hashed_sets(lines, BASKET_KEYS, ["year"], _common_items(lines))
+    return matching_pairs(_with_min_hashes(baskets, measure, miss_rate), measure).select(*PAIR_KEYS, "similarity")
 
 
 def approx_neighbours(
     carts: DataFrame, lines: DataFrame, count: int, threshold: float, miss_rate: float = 0.08
 ) -> DataFrame:
-    """Up to ``count`` similar baskets per cart. Each true neighbour is missed with a chance of at most ``miss_rate``."""
-    measure = Jaccard(threshold)
-    baskets = _hashed_sets(lines, BASKET_KEYS, [])
-    queries = _hashed_sets(carts.select("cart_id", F.explode("cart_items").alias("item")), ["cart_id"], [])
-    common = _common_tokens(baskets.sets)
-    baskets, queries = (_with_min_hashes(side, common, measure, miss_rate) for side in (baskets, queries))
+    """Up to ``count`` similar baskets per cart. Each neighbour is missed with a chance of at most ``miss_rate``."""
+    measure, common = Jaccard(threshold), _common_items(lines)
+    baskets = _hashed_sets(lines, BASKET_KEYS, [], common)
+    queries = _hashed_sets(carts.select("cart_id", F.explode("cart_items").alias("item")), ["cart_id"], [], common)
+    baskets, queries = (_with_min_hashes(side, measure, miss_rate) for side in (baskets, queries))
     found = BasketSearch(baskets, measure).closest(queries, count)
     return found.selectExpr("cart_id1 AS cart_id", "year2 AS year", "id2 AS id", "similarity")
 
 
 def _sampled_pair_counts(lines: DataFrame, percents: Sequence[int], rate: float) -> DataFrame:
     """``(percent, estimate, variance)`` from the exact join over a hash sample of the baskets."""
-    sample = collect_sets(lines.where(F.pmod(F.xxhash64(*BASKET_KEYS), _SAMPLE_SLOTS) < rate * _SAMPLE_SLOTS))
+    hashed = _sample_baskets(lines, rate).select(*BASKET_KEYS, F.xxhash64("item").alias("item"))
+    sample = collect_sets(materialize(hashed, "sample"))
     links = with_pair_counts(sample, similar_sets(sample, Jaccard(min(percents) / 100)))
     ends = both_ways(links.select("set_key1", "set_key2", "copies1", "copies2", jaccard_percent().alias("level"), "pairs"))
     # Two pairs that meet in a basket are sampled together, which widens the error. ``meetings`` counts such

@@ -75,13 +75,14 @@ def pruning_funnel(collection: SetCollection, percents: Sequence[int]) -> DataFr
     index = postings(collection.sets, Jaccard(lowest).least_overlap(F.col("size")))
     first_shared = (
         TokenIndex(collection, index)
-        .matches(index.hint("merge"), F.lit(True))
+        .matches(index, F.lit(True))
         .where("node1 < node2")
         .groupBy("node1", "node2", "size1", "size2", "copies1", "copies2", F.expr("year1 != year2 AS cross_year"))
         .agg(F.max("rest1").alias("rest1"), F.max("rest2").alias("rest2"))
     )
     nodes = collection.sets.select("set_key", "node")
-    shared_ids = attach_sides(_shared_ids(collection), nodes, nodes, ["set_key"]).select("node1", "node2", "shared_ids")
+    shared_ids = attach_sides(_shared_ids(collection), nodes, nodes, ["set_key"], stored=False)
+    shared_ids = materialize(shared_ids.select("node1", "node2", "shared_ids"), "shared-ids")
 
     def stages(percent: int) -> Column:
         measure = Jaccard(percent / 100)
@@ -98,7 +99,7 @@ def pruning_funnel(collection: SetCollection, percents: Sequence[int]) -> DataFr
         )
 
     between_sets = (
-        first_shared.join(materialize(shared_ids, "twins"), ["node1", "node2"], "left")
+        first_shared.join(shared_ids, ["node1", "node2"], "left")
         .agg(F.array(*map(stages, percents)).alias("stages"))
         .select(F.inline("stages"))
     )

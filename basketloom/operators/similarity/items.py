@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from basketloom import settings
 from basketloom.operators.common.ranking import first_rows
-from basketloom.operators.common.sides import orient
+from basketloom.operators.common.sides import as_side, orient
 from basketloom.operators.common.skew import fan_out, lookup
-from basketloom.operators.similarity.scoring import attach_sides
 from basketloom.operators.similarity.sets import SetCollection
 from basketloom.sources.scratch import materialize
 
@@ -71,13 +70,14 @@ def co_occurrences(collection: SetCollection, counts: DataFrame, min_together: i
     # A pair that is in no ordinary basket needs two items that large baskets alone could carry over the bar.
     large = _holdings(collection.sets.where(is_large))
     mostly_large = counts.where((F.col("in_large") >= min_together) & (F.expr("in_large / freq") >= min_similarity))
-    unlisted = _pairs_of_large_baskets(large.join(mostly_large, "token", "left_semi"), min_together)
+    unlisted = _pairs_of_large_baskets(lookup(large, mostly_large, ["token"], uses="in_large"), min_together)
 
     pair = ["token1", "token2"]
     met = listed.union(unlisted.withColumn("copies", F.lit(0))).groupBy(*pair).agg(F.sum("copies").alias("listed"))
     unknown = F.least("in_large1", "in_large2")
-    candidates = attach_sides(met, counts, counts, ["token"], uses="freq").where(qualifies(F.col("listed") + unknown))
-    candidates = materialize(candidates, "candidates")
+    for side in (1, 2):
+        met = lookup(met, as_side(counts, side), [f"token{side}"], uses=f"freq{side}")
+    candidates = materialize(met.where(qualifies(F.col("listed") + unknown)), "candidates")
     found = _holding_both(large, candidates.where(unknown > 0)).groupBy(*pair).agg(F.sum("copies").alias("found"))
     together = F.col("listed") + F.coalesce("found", F.lit(0))
     return (
@@ -104,7 +104,7 @@ def frequent_itemsets(collection: SetCollection, min_support: int) -> DataFrame:
     counts = item_counts(collection, min_support)
     pairs = materialize(co_occurrences(collection, counts, min_support), "pairs")
     itemsets = (
-        _holding_both(_holdings(collection.sets).join(counts, "token", "left_semi"), pairs)
+        _holding_both(_holdings(collection.sets).where(collection.may_recur(F.col("token"), min_support)), pairs)
         .groupBy("node", "year", "copies", "token1")
         .agg(F.sort_array(F.collect_list("token2")).alias("partners"))
         .selectExpr("*", "posexplode(partners) AS (earlier, token2)")

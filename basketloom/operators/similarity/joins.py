@@ -22,16 +22,21 @@ from basketloom.sources.scratch import materialize
 PAIR_KEYS = ("year1", "id1", "year2", "id2")
 
 
-def verify(matches: DataFrame, left: DataFrame, right: DataFrame, measure: Measure) -> DataFrame:
-    """Score each candidate among the token matches once, and keep those that the measure accepts."""
-    candidates = signature_filter(matches, measure).select("node1", "node2").distinct()
-    scored = with_overlap(candidates, left, right, ["node"], similar_sizes=measure.bounds_sizes)
+def candidate_sets(matches: DataFrame, measure: Measure) -> DataFrame:
+    """``(node1, node2)`` for the pairs of sets that are worth scoring, each once however many tokens matched."""
+    return signature_filter(matches, measure).select("node1", "node2").distinct()
+
+
+def verify(candidates: DataFrame, left: DataFrame, right: DataFrame, measure: Measure) -> DataFrame:
+    """Score the candidates on their whole sets, and keep those that the measure accepts."""
+    scored = with_overlap(candidates, left, right, ["node"], stored=False, similar_sizes=measure.bounds_sizes)
     return scored.where(measure.accepts()).withColumn("similarity", jaccard_similarity())
 
 
 def similar_sets(collection: SetCollection, measure: Measure) -> DataFrame:
     """Every matching pair of the collection's sets, once, with both sets' columns, ``overlap`` and ``similarity``."""
-    return verify(token_matches(collection, measure), collection.sets, collection.sets, measure)
+    candidates = candidate_sets(token_matches(collection, measure), measure)
+    return verify(candidates, collection.sets, collection.sets, measure)
 
 
 def unfold_pairs(collection: SetCollection, set_pairs: DataFrame) -> DataFrame:
@@ -88,7 +93,8 @@ def candidate_pairs(encoded: DataFrame, threshold: float) -> DataFrame:
     collection = fold_copies(encoded)
     candidates = token_matches(collection, Jaccard(threshold)).select("node1", "node2").distinct()
     sets = collection.sets.select("node", "set_key", "size")
-    return unfold_pairs(collection, attach_sides(candidates, sets, sets, ["node"])).select(*PAIR_KEYS, "size1", "size2")
+    set_pairs = attach_sides(candidates, sets, sets, ["node"], stored=False)
+    return unfold_pairs(collection, set_pairs).select(*PAIR_KEYS, "size1", "size2")
 
 
 def overlap_join(collection: SetCollection, min_overlap: int) -> DataFrame:

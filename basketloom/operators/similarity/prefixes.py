@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketloom import settings
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import Crowds
+from basketloom.operators.common.tuning import narrowed
 from basketloom.operators.similarity.measures import Jaccard, Measure
 from basketloom.operators.similarity.sets import SetCollection
 
@@ -20,13 +21,15 @@ _SIZE_BANDS_PER_DOUBLING = 2
 def _with_prefix(sets: DataFrame, overlap: Column) -> DataFrame:
     """Add the ``prefix``: the tokens from which on a set still has ``overlap`` to share.
 
-    A set may offer ``leading`` tokens to take the prefix from instead.
+    In an approximate join it is cut to the number of ``min_hashes`` that the set gives.
     """
     if "rests" in sets.columns:
         length = F.size(F.filter("rests", lambda rest: rest >= overlap))
     else:
         length = F.greatest(F.size("tokens") - F.ceil(overlap).cast("int") + 1, F.lit(0))
-    return sets.withColumn("prefix", F.slice("leading" if "leading" in sets.columns else "tokens", 1, length))
+    if "min_hashes" in sets.columns:
+        length = F.least(length, "min_hashes").cast("int")
+    return sets.withColumn("prefix", F.slice("tokens", 1, length))
 
 
 def basket_prefixes(encoded: DataFrame, threshold: float) -> DataFrame:
@@ -38,7 +41,7 @@ def prefix_index(prefixed: DataFrame) -> DataFrame:
     """One narrow row per prefix ``token``, with its ``pos`` from 0 and the ``rest`` of the set from there on."""
     rest = F.expr("rests[pos]" if "rests" in prefixed.columns else "size(tokens) - pos")
     exploded = prefixed.select("*", F.posexplode_outer("prefix").alias("pos", "token")).where(F.isnotnull("token"))
-    return exploded.withColumn("rest", rest).drop("tokens", "leading", "prefix", "weights", "rests", "set_key")
+    return exploded.withColumn("rest", rest).drop("tokens", "prefix", "weights", "rests", "set_key")
 
 
 def sizes_allow(measure: Measure) -> Column:
@@ -106,13 +109,15 @@ class TokenIndex:
         )
         self._crowds = Crowds.find(groups, ["token"], lane_rows, traits)
 
-    def matches(self, probes: DataFrame, allowed: Column) -> DataFrame:
+    def matches(self, probes: DataFrame, allowed: Column, few_probes: bool = False) -> DataFrame:
         """One row per probe and posting with the same token for which ``allowed`` holds.
 
         ``allowed`` may read ``year2``, and must not turn false as ``size2`` falls or ``rest2`` rises.
         """
-        probes = as_side(probes, 1).withColumnRenamed("token1", "token")
-        return self._crowds.join(self._postings, probes, may_match=allowed).where(allowed)
+        indexed = narrowed(self._postings, probes.select("token")) if few_probes else self._postings
+        # Spark sizes postings by the table they were exploded from, and would broadcast more than it thinks.
+        probes = as_side(probes, 1).withColumnRenamed("token1", "token").hint("merge")
+        return self._crowds.join(indexed, probes, may_match=allowed).where(allowed)
 
 
 def token_matches(collection: SetCollection, measure: Measure) -> DataFrame:
@@ -127,6 +132,4 @@ def token_matches(collection: SetCollection, measure: Measure) -> DataFrame:
     allowed = positions_allow(measure)
     if collection.cross_year:
         allowed = (F.col("year1") != F.col("year2")) & allowed
-    # Spark sizes postings by the table they were exploded from, and would broadcast more than it thinks.
-    matches = index.matches(probes.hint("merge"), allowed)
-    return matches.where("size1 > size2 OR (size1 = size2 AND node1 > node2)")
+    return index.matches(probes, allowed).where("size1 > size2 OR (size1 = size2 AND node1 > node2)")

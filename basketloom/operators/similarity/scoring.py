@@ -10,7 +10,7 @@ from basketloom.functions.text import score_text
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import lookup
-from basketloom.operators.common.tuning import with_columns_once
+from basketloom.operators.common.tuning import narrowed, with_columns_once
 from basketloom.operators.similarity.measures import Jaccard, jaccard_similarity
 from basketloom.sources.scratch import materialize
 
@@ -27,17 +27,18 @@ _SHARED_WEIGHT = """
 
 
 def attach_sides(
-    pairs: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", uses: str | None = None
+    pairs: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = True
 ) -> DataFrame:
-    """Add the columns of ``left`` to side 1 of the pairs and those of ``right`` to side 2.
+    """Add the columns of the stored table ``left`` to side 1 of the pairs, and those of ``right`` to side 2.
 
-    Keys that many pairs name are split by their ``uses`` if the tables have such a column, and else by Spark's
-    adaptive skew join, which applies as long as both tables are stored ones.
+    Keys that many pairs name are counted and split. If the pairs are not ``stored`` and so too costly to read twice,
+    the splitting is left to Spark's adaptive skew join.
     """
+    attached = pairs
     for side, table in ((1, left), (2, right)):
         on, table = [f"{key}{side}" for key in keys], as_side(table, side)
-        pairs = lookup(pairs, table, on, how, f"{uses}{side}") if uses else pairs.join(table, on, how)
-    return pairs
+        attached = lookup(attached, table, on, how, uses=pairs) if stored else attached.join(table, on, how)
+    return attached
 
 
 def with_overlap(
@@ -46,7 +47,7 @@ def with_overlap(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    uses: str | None = None,
+    stored: bool = True,
     similar_sizes: bool = False,
 ) -> DataFrame:
     """Attach both sets to each pair, as :func:`attach_sides` does, and add their ``overlap``.
@@ -57,10 +58,10 @@ def with_overlap(
     is_long = F.col("size") > settings.LONG_SET_ITEMS.get(pairs.sparkSession)
     if similar_sizes or all(table.where(is_long).isEmpty() for table in {left, right}):
         overlap = F.expr(_SHARED_WEIGHT if "weights" in left.columns else _SHARED_ITEMS)
-        return with_columns_once(attach_sides(pairs, left, right, keys, how, uses), overlap=overlap)
+        return with_columns_once(attach_sides(pairs, left, right, keys, how, stored), overlap=overlap)
 
     short = [table.withColumn("tokens", F.when(~is_long, F.col("tokens"))) for table in (left, right)]
-    scored = attach_sides(pairs, *short, keys, how, uses).withColumn("overlap", F.expr(_SHARED_ITEMS))
+    scored = attach_sides(pairs, *short, keys, how, stored).withColumn("overlap", F.expr(_SHARED_ITEMS))
     scored = materialize(scored.drop("tokens1", "tokens2"), "scored")
     on = {side: [f"{key}{side}" for key in keys] for side in (1, 2)}
     tables = {1: left, 2: right}
@@ -92,10 +93,10 @@ def jaccard_scores(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     No threshold applies and every pair stays; what depends on a basket that ``lines`` does not have is null.
     """
     names = F.expr("inline(array(struct(year1 AS year, id1 AS id), struct(year2 AS year, id2 AS id)))")
-    named = pairs.select(names).groupBy(*BASKET_KEYS).agg(F.count("*").alias("uses"))
-    baskets = build_baskets(lines.where(F.isnotnull("item"))).withColumnRenamed("basket", "tokens")
+    named = pairs.select(names).distinct()
+    baskets = build_baskets(narrowed(lines.where(F.isnotnull("item")), named)).withColumnRenamed("basket", "tokens")
     baskets = materialize(baskets.join(named, list(BASKET_KEYS)), "baskets")
-    scored = with_overlap(pairs, baskets, baskets, BASKET_KEYS, "left", uses="uses")
+    scored = with_overlap(pairs, baskets, baskets, BASKET_KEYS, "left")
     return scored.select(*pairs.columns, "size1", "size2", "overlap", jaccard_similarity().alias("similarity"))
 
 

@@ -1,16 +1,17 @@
 """Joining two collections: looking up queries, such as open carts, among past baskets."""
 
-from functools import cached_property
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.common.ranking import first_rows
 from basketloom.operators.common.sides import as_side
-from basketloom.operators.similarity.joins import verify
+from basketloom.operators.common.tuning import fits_broadcast, narrowed
+from basketloom.operators.similarity.joins import candidate_sets, verify
 from basketloom.operators.similarity.measures import Measure
 from basketloom.operators.similarity.prefixes import TokenIndex, positions_allow, postings
-from basketloom.operators.similarity.sets import SetCollection
+from basketloom.operators.similarity.sets import SetCollection, collect_queries
 from basketloom.sources.scratch import materialize
 
 
@@ -21,52 +22,66 @@ class BasketSearch:
     """
 
     def __init__(self, baskets: SetCollection, measure: Measure):
-        self.baskets = baskets
+        self._baskets = baskets
         self._measure = measure
         self._index = TokenIndex(baskets, postings(baskets.sets, measure.least_overlap(F.col("size"), 2)))
 
     def similar_sets(self, query_sets: DataFrame, years: Column | None = None) -> DataFrame:
-        """The matches between distinct query sets and distinct basket sets. ``years`` may compare their years."""
-        allowed = positions_allow(self._measure)
+        """The matches between distinct query sets and distinct basket sets. ``years`` may compare their years.
+
+        For a few queries among many baskets, only the baskets that they touch are shuffled.
+        """
+        basket_sets, allowed = self._baskets.sets, positions_allow(self._measure)
+        few_queries = fits_broadcast(query_sets) and not fits_broadcast(basket_sets)
         probes = postings(query_sets, self._measure.least_overlap(F.col("size"), 1))
-        matches = self._index.matches(probes, allowed if years is None else years & allowed)
-        return verify(matches, query_sets, self.baskets.sets, self._measure)
+        matches = self._index.matches(probes, allowed if years is None else years & allowed, few_queries)
+        candidates = candidate_sets(matches, self._measure)
+        if few_queries:
+            candidates = materialize(candidates, "candidates")
+            basket_sets = narrowed(basket_sets, candidates.selectExpr("node2 AS node"))
+        return verify(candidates, query_sets, basket_sets, self._measure)
 
     def all_matches(self, queries: SetCollection) -> DataFrame:
         """One row per query and basket that match, with their sizes, ``overlap`` and ``similarity``."""
-        found = self.similar_sets(queries.sets).select("set_key1", "set_key2", "size1", "size2", "overlap", "similarity")
-        return self.baskets.unfold(queries.unfold(found, 1), 2)
+        found = self.similar_sets(queries.sets)
+        found = found.select("set_key1", "set_key2", "size1", "size2", "overlap", "similarity")
+        return self._baskets.unfold(queries.unfold(found, 1), 2)
 
     def closest(self, queries: SetCollection, count: int) -> DataFrame:
         """Each query's ``count`` most similar matches, ties to the smallest year and id."""
-        heads = materialize(first_rows(self.baskets.members, count, ["set_key"], ["year", "id"]).drop("rank"), "heads")
+        heads = first_rows(self._baskets.members, count, ["set_key"], ["year", "id"]).drop("rank")
         found = self.similar_sets(queries.sets).select("set_key1", "set_key2", "similarity")
-        order = [F.desc("similarity"), "year2", "id2"]
-        return queries.unfold(first_rows(found.join(as_side(heads, 2), "set_key2"), count, ["set_key1"], order), 1)
-
-    @cached_property
-    def _latest_members(self) -> DataFrame:
-        latest = self.baskets.members.groupBy("set_key").agg(F.max(F.struct("year", "id")).alias("latest"))
-        return as_side(materialize(latest, "latest"), 2)
-
-    def best_matches(self, queries: SetCollection) -> DataFrame:
-        """Every query with its number of ``matches`` and the most similar of them, ties to the greatest year and id."""
-        best = (
-            self.similar_sets(queries.sets)
-            .join(self._latest_members, "set_key2")
-            .groupBy("set_key1")
-            .agg(F.sum("copies2").alias("matches"), F.max(F.struct("similarity", "latest2")).alias("best"))
-            .selectExpr("set_key1", "matches", "best.latest2.year AS year2", "best.latest2.id AS id2", "best.similarity")
-        )
-        return queries.unfold(best, 1, "left").fillna({"matches": 0})
+        options = found.join(as_side(materialize(heads, "heads"), 2), "set_key2")
+        return queries.unfold(first_rows(options, count, ["set_key1"], [F.desc("similarity"), "year2", "id2"]), 1)
 
     def recommendations(self, queries: SetCollection, count: int) -> DataFrame:
-        """For each query, the ``count`` items that it lacks and that most of its matches hold, with their ``votes``."""
+        """For each query, the ``count`` items that it lacks and most of its matches hold, with their ``votes``."""
         votes = (
             self.similar_sets(queries.sets)
             .select("set_key1", "copies2", F.explode(F.array_except("tokens2", "tokens1")).alias("token"))
             .groupBy("set_key1", "token")
             .agg(F.sum("copies2").alias("votes"))
         )
-        best = first_rows(self.baskets.with_items(votes), count, ["set_key1"], [F.desc("votes"), "item"])
+        best = first_rows(self._baskets.with_items(votes), count, ["set_key1"], [F.desc("votes"), "item"])
         return queries.unfold(best.drop("token"), 1)
+
+
+class CartMatcher:
+    """Finds the most similar past basket of carts. The baskets are prepared once for any number of batches."""
+
+    def __init__(self, baskets: SetCollection, measure: Measure):
+        latest = baskets.members.groupBy("set_key").agg(F.max(F.struct("year", "id")).alias("latest"))
+        sets = materialize(baskets.sets.join(latest, "set_key"), "sets")
+        self._search = BasketSearch(replace(baskets, sets=sets), measure)
+        self._dictionary = baskets.dictionary
+
+    def best_matches(self, carts: DataFrame) -> DataFrame:
+        """Every cart with its number of ``matches`` and the most similar of them, ties to the greatest year and id."""
+        queries = collect_queries(carts, "cart_id", "cart_items", self._dictionary)
+        best = (
+            self._search.similar_sets(queries.sets)
+            .groupBy(F.col("set_key1").alias("set_key"))
+            .agg(F.sum("copies2").alias("matches"), F.max(F.struct("similarity", "latest2")).alias("best"))
+        )
+        matched = queries.unfold(best, how="left").fillna({"matches": 0})
+        return matched.select("cart_id", "matches", "best.latest2.year", "best.latest2.id", "best.similarity")

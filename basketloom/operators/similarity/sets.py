@@ -5,7 +5,6 @@ numbers instead of names. And equal sets are folded into one row with a count of
 once for a basket that was bought a billion times.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom import settings
-from basketloom.operators.baskets.building import BASKET_KEYS
+from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import Crowds, lookup
 from basketloom.sources.scratch import materialize
@@ -24,6 +23,11 @@ _CLASSES_PER_DOUBLING = 8
 _SERIAL_BITS = 54
 
 
+def first_token(uses: Column) -> Column:
+    """The lowest token that an item with this many uses can get."""
+    return F.shiftleft(F.floor(F.log2(uses) * _CLASSES_PER_DOUBLING), _SERIAL_BITS)
+
+
 @dataclass(frozen=True)
 class SetCollection:
     """Distinct sets, and the members (baskets, carts, documents) that hold them.
@@ -47,7 +51,7 @@ class SetCollection:
         """False for tokens that are known to be in fewer than ``times`` members."""
         if self.dictionary is None:
             return F.lit(True)
-        return token >= math.floor(_CLASSES_PER_DOUBLING * math.log2(times) - 1e-6) << _SERIAL_BITS
+        return token >= first_token(F.lit(times))
 
     @cached_property
     def _crowds(self) -> Crowds:
@@ -79,8 +83,7 @@ def with_tokens(counts: DataFrame) -> DataFrame:
     Pruning is exact under any fixed order of items and merely works best with the rarest first, so rough classes
     of frequency are enough and no global sort is needed.
     """
-    rarity = F.floor(F.log2("uses") * _CLASSES_PER_DOUBLING)
-    return counts.withColumn("token", F.shiftleft(rarity, _SERIAL_BITS) + F.monotonically_increasing_id())
+    return counts.withColumn("token", first_token(F.col("uses")) + F.monotonically_increasing_id())
 
 
 def item_dictionary(rows: DataFrame) -> DataFrame:
@@ -108,6 +111,12 @@ def fold_copies(
     return SetCollection(materialize(sets, "sets"), members.select("set_key", "node", *keys), apart, dictionary)
 
 
+def encode_sets(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    """``(*keys, size, tokens)`` from ``(*keys, item)`` rows. Repeats and items that have no token do not count."""
+    tokens = lookup(rows.select(*keys, "item"), dictionary, ["item"], uses="uses")
+    return build_baskets(tokens, keys, "token").withColumnRenamed("basket", "tokens")
+
+
 def collect_sets(
     rows: DataFrame,
     keys: Sequence[str] = BASKET_KEYS,
@@ -116,13 +125,7 @@ def collect_sets(
 ) -> SetCollection:
     """Make a collection of ``(*keys, item)`` rows. Repeats and null items do not count, and no set is empty."""
     dictionary = item_dictionary(rows) if dictionary is None else dictionary
-    encoded = (
-        lookup(rows.select(*keys, "item"), dictionary, ["item"], uses="uses")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-        .withColumn("size", F.size("tokens"))
-    )
-    return fold_copies(encoded, keys, apart, dictionary)
+    return fold_copies(encode_sets(rows, keys, dictionary), keys, apart, dictionary)
 
 
 def collect_weighted_sets(weights: DataFrame, dictionary: DataFrame) -> SetCollection:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import build_baskets
-from basketloom.operators.baskets.completion import hide_one_item, learn_rules, suggest_items
+from basketloom.operators.baskets.completion import AssociationRules, hide_one_item
 from basketloom.operators.similarity import items, names
 from basketloom.plans.purchase_log import WITH_BASKETS, basket_collection, purchase_lines, valid_lines
 from basketloom.sources.scratch import materialize
@@ -66,6 +66,6 @@ GROUP BY own.item, own.lines"""
 def complete_baskets(spark: SparkSession, data_dir: str, first_test_year: int = 2023) -> DataFrame:
     """Ten guesses at an item hidden from each recent basket, by rules learnt from the years before."""
     baskets = materialize(build_baskets(valid_lines(spark, data_dir)), "baskets")
-    rules = learn_rules(baskets.where(F.col("year") < first_test_year))
+    rules = AssociationRules.learn(baskets.where(F.col("year") < first_test_year))
     tested = hide_one_item(baskets.where((F.col("year") >= first_test_year) & (F.col("size") >= 3)))
-    return suggest_items(tested, rules, 10).select("year", "id", "hidden", "suggestions")
+    return rules.suggest(tested, 10).select("year", "id", "hidden", "suggestions")

@@ -9,7 +9,7 @@ from basketloom.operators.common.tuning import spread_if_small
 from basketloom.operators.similarity import counting, joins, neighbours, scoring
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.names import cleaned_dictionary
-from basketloom.operators.similarity.sets import collect_sets, item_dictionary
+from basketloom.operators.similarity.sets import collect_sets, encode_sets, fold_copies, item_dictionary
 from basketloom.plans.purchase_log import (
     MATCH_THRESHOLD,
     WITH_BASKETS,
@@ -73,8 +73,10 @@ def order_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse orders from different years whose sets of parts are at least half alike."""
     orders = with_year(load_table(spark, data_dir, "orders"), "o_orderdate").where(F.isnotnull("year"))
     lines = load_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS id", "l_partkey AS item")
-    dated = lines.join(orders.selectExpr("o_orderkey AS id", "year"), "id")
-    pairs = joins.matching_pairs(collect_sets(dated, dictionary=item_dictionary(lines)), Jaccard(MATCH_THRESHOLD))
+    dictionary = item_dictionary(lines)
+    # Lines are grouped before they meet their order, so that an order with very many lines is no hot join key.
+    dated = encode_sets(lines, ["id"], dictionary).join(orders.selectExpr("o_orderkey AS id", "year"), "id")
+    pairs = joins.matching_pairs(fold_copies(dated, dictionary=dictionary), Jaccard(MATCH_THRESHOLD))
     return pairs.select("id1", "id2", "similarity")
 
 

@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that they work on whatever storage the session can reach."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +29,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listed_uris(scan: DataFrame) -> list[str]:
+    """The same as ``scan.inputFiles()``, but fetched from the JVM in one call rather than one per file."""
+    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a new small file. Fails if it exists."""
     system, location = _locate(spark, path)
@@ -46,10 +53,18 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application ends. Fails if it exists."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder with a random name under ``parent``, removed at the latest when the application ends.
+
+    Such folders are the only thing that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/basketloom-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

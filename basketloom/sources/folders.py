@@ -24,7 +24,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
     scan = scan.select(F.col("_metadata.file_path").alias("path"), "content")
     # Spark lists empty files but makes no row for them. They are what its listing has and a scan of names lacks.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.listed_uris(scan), pa.string())}))
     path = _relative(F.col("path"), root).alias("path")
     empty = listed.select(path).join(scan.select(path), "path", "left_anti").withColumn("content", F.lit(b""))
     return scan.select(path, "content").union(empty)

@@ -6,12 +6,16 @@ executor, fixes generated ids for good, and gives Spark a measured size from whi
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.sources import files
+from basketloom.sources.files import TemporaryFolder
 
-_run_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,20 +27,35 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own folder, which is removed when the application ends."""
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_folder.get():
+        return scoped
     shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        folder = f"{shared}/basketloom-{uuid.uuid4().hex}"
-        files.create_temporary_folder(spark, folder)
-        _run_folders[shared] = folder
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+    if shared not in _application_folders:
+        _application_folders[shared] = TemporaryFolder(spark, shared)
+    return _application_folders[shared]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within the block at its end, so that a long stream does not pile them up."""
+    folder = TemporaryFolder(spark, _current_folder(spark).path)
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the end of the enclosing scope, or else of the application."""
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now and return it as a stored table."""
-    path = scratch_path(df.sparkSession, label)
-    return write_table(df, path)
+    return write_table(df, scratch_path(df.sparkSession, label))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketloom.functions.pixels import ImageSpec
 from basketloom.operators.training.images import preprocess_images
 from basketloom.sources.keyed import KeyedTable
-from basketloom.sources.scratch import materialize
+from basketloom.sources.scratch import materialize, scratch_scope
 from basketloom.sources.tables import CONTENT_TYPE
 from basketloom.streaming.runner import Schedule
 
@@ -39,15 +39,16 @@ class ConversationStream:
 
     def _upsert(self, changed_turns: DataFrame, _batch_id: int) -> None:
         """Rebuild the chats with changed turns. Turns arrive with their totals, so a repeat changes nothing."""
-        changed = materialize(changed_turns, "turns")
-        unchanged = (
-            self.table.read()
-            .join(changed, "chat_id", "left_semi")
-            .select("chat_id", F.inline("turns"))
-            .join(changed, ["chat_id", "turn"], "left_anti")
-        )
-        turns = F.sort_array(F.collect_list(F.struct("turn", "entries", "message"))).alias("turns")
-        self.table.commit(unchanged.unionByName(changed).groupBy("chat_id").agg(turns))
+        with scratch_scope(self._spark):
+            changed = materialize(changed_turns, "turns")
+            unchanged = (
+                self.table.read()
+                .join(changed.select("chat_id").distinct(), "chat_id", "left_semi")
+                .select("chat_id", F.inline("turns"))
+                .join(changed, ["chat_id", "turn"], "left_anti")
+            )
+            turns = F.sort_array(F.collect_list(F.struct("turn", "entries", "message"))).alias("turns")
+            self.table.commit(unchanged.unionByName(changed).groupBy("chat_id").agg(turns))
 
     def read(self) -> DataFrame:
         """``(chat_id, n_messages, edits, messages)``, where ``edits`` counts the entries that lost."""

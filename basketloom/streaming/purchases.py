@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from basketloom.jobs.stores import MatchStore
 from basketloom.operators.baskets.building import BASKET_KEYS, basket_items
 from basketloom.operators.baskets.lines import prepare_lines
-from basketloom.operators.similarity.search import BasketSearch
-from basketloom.operators.similarity.sets import collect_queries
+from basketloom.operators.similarity.search import CartMatcher
 from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.purchases import CSV_SCHEMA
+from basketloom.sources.scratch import scratch_scope
 from basketloom.sources.units import UnitOutput
 from basketloom.streaming.runner import Schedule
 
@@ -80,8 +80,8 @@ class SimilarityStream:
 class CartMatchStream:
     """Appends each arriving cart with its number of matches among fixed baskets, and the best of them."""
 
-    def __init__(self, spark: SparkSession, path: str, search: BasketSearch):
-        self._spark, self._path, self._search = spark, path, search
+    def __init__(self, spark: SparkSession, path: str, matcher: CartMatcher):
+        self._spark, self._path, self._matcher = spark, path, matcher
 
     def _output(self) -> UnitOutput:
         schema = "batch bigint, cart_id bigint, matches bigint, year int, id bigint, similarity double"
@@ -93,9 +93,8 @@ class CartMatchStream:
         def append(batch: DataFrame, batch_id: int) -> None:
             if (batch_id,) in output.finished:
                 return
-            best = self._search.best_matches(collect_queries(batch, "cart_id", "cart_items", self._search.baskets.dictionary))
-            best = best.withColumnsRenamed({"cart_id1": "cart_id", "year2": "year", "id2": "id"})
-            output.write([(batch_id,)], best.withColumn("batch", F.lit(batch_id)))
+            with scratch_scope(self._spark):
+                output.write([(batch_id,)], self._matcher.best_matches(batch).withColumn("batch", F.lit(batch_id)))
 
         return schedule.start(self._spark, carts.writeStream.foreachBatch(append), f"{self._path}/progress")
 

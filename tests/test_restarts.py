@@ -16,7 +16,8 @@ from basketloom.jobs.stores import BasketStore, MatchStore
 from basketloom.jobs.training_data import export_shards, read_exported_shards
 from basketloom.operators.baskets.lines import prepare_lines
 from basketloom.operators.similarity.measures import Jaccard
-from basketloom.operators.similarity.search import BasketSearch
+from basketloom.operators.similarity.search import CartMatcher
+from basketloom.operators.similarity.sets import collect_sets
 from basketloom.operators.training.collation import Collation
 from basketloom.plans.purchase_log import MATCHES_SQL, WITH_BASKETS, basket_collection, valid_lines
 from basketloom.plans.upkeep import RESUME_YEAR_BACKFILL_SQL
@@ -81,12 +82,18 @@ def test_a_small_delivery_is_joined_with_its_neighbourhood_only(spark, tmp_path)
     earlier = made_up.awkward_purchases()
     later = made_up.receipt(7000, 2024, ["bag", "item 3"]) + made_up.receipt(3010, 2010, ["new a", "new b", "drift 9"])
     data_dir = made_up.write_tables(tmp_path, purchase_lines=earlier + later)
-    earlier, later = (prepare_lines(spark.createDataFrame(rows, SCHEMAS["purchase_lines"]), "drop") for rows in (earlier, later))
-    store = MatchStore(spark, str(tmp_path / "store"), 0.5)
+    schema = SCHEMAS["purchase_lines"]
+    earlier, later = (prepare_lines(spark.createDataFrame(rows, schema), "drop") for rows in (earlier, later))
+    store, joined_rows = MatchStore(spark, str(tmp_path / "store"), 0.5), []
     store.merge(earlier)
-    with mock.patch.object(stores, "collect_sets", wraps=stores.collect_sets) as collected:
+
+    def count_and_collect(rows, *keys):
+        joined_rows.append(rows.count())
+        return collect_sets(rows, *keys)
+
+    with mock.patch.object(stores, "collect_sets", count_and_collect):
         changes = store.report(store.merge(later))
-    assert collected.call_args.args[0].count() < earlier.count() / 3
+    assert 0 < sum(joined_rows) < earlier.count() / 3
     assert {row[-1] for row in rows_of(changes)} == {"inserted", "updated", "deleted"}
     assert_matches_sql(store.pairs.read(), MATCHES_SQL, data_dir)
     assert store.pairs.changes(store.merge(later)).isEmpty()
@@ -174,8 +181,8 @@ def test_similarity_stream_stopped_between_its_two_tables(spark, awkward_tables,
 
 
 def test_cart_match_stream(spark, awkward_tables, tmp_path):
-    search = BasketSearch(basket_collection(spark, awkward_tables, apart=()), Jaccard(0.5))
-    job = CartMatchStream(spark, str(tmp_path / "out"), search)
+    matcher = CartMatcher(basket_collection(spark, awkward_tables, apart=()), Jaccard(0.5))
+    job = CartMatchStream(spark, str(tmp_path / "out"), matcher)
     carts, baskets, expected = made_up.awkward_tables()["open_carts"], brute_force.baskets(awkward_tables), []
     Landing(spark, tmp_path, "open_carts", job).run_with_stops(carts)
     for cart_id, items in carts:
