@@ -1,7 +1,5 @@
 """The matches of a whole history, computed year by year in a run that can be stopped and resumed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from basketloom.operators.similarity.joins import unfold_pairs
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.search import BasketSearch
 from basketloom.operators.similarity.sets import SetCollection
-from basketloom.sources.units import Unit, UnitOutput
+from basketloom.sources.units import UnitOutput
 
 
 def backfill_years(
@@ -19,19 +17,18 @@ def backfill_years(
 ) -> DataFrame:
     """Store each year's matches with all earlier years under ``year2=<year>``, and return what is stored.
 
-    Years that an earlier run finished are kept. ``max_jobs`` ends the run early, to fit it into a time slot.
+    Years that an earlier run finished are kept, so it must have had the same baskets for them. ``max_jobs`` ends the
+    run early, to fit it into a time slot.
     """
     measure = Jaccard(threshold)
     output = UnitOutput(baskets.sets.sparkSession, path, ["year2"], PAIRS_SCHEMA, settings=repr(measure))
     years = sorted(tuple(row) for row in baskets.sets.select("year").distinct().collect())
     search = BasketSearch(baskets, measure)
-
-    def matches(wave: Sequence[Unit]) -> DataFrame:
-        later = baskets.sets.where(F.col("year").isin([year for (year,) in wave]))
+    for units in output.pending(years, years_per_job)[:max_jobs]:
+        later = [year for (year,) in units]
         # The second bound follows from the first, but it alone can be pushed down to the scan of the index.
-        earlier = (F.col("year2") < F.col("year1")) & (F.col("year2") < wave[-1][0])
-        found = search.similar_sets(later, earlier).select("set_key1", "set_key2", "similarity")
-        return orient(unfold_pairs(baskets, found), F.col("year1") < F.col("year2"))
-
-    output.complete(years, matches, years_per_job, max_jobs)
-    return output.read()
+        is_earlier = F.expr(f"year2 < year1 AND year2 < {max(later)}")
+        found = search.similar_sets(baskets.sets.where(F.col("year").isin(later)), is_earlier)
+        pairs = unfold_pairs(baskets, found.select("set_key1", "set_key2", "similarity"))
+        output.write(units, orient(pairs, F.col("year1") < F.col("year2")))
+    return output.read().drop("attempt")

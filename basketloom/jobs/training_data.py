@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from basketloom.operators.training.collation import Collation, collate_examples
 from basketloom.sources.datasets import read_dataset_files, unpack_examples
 from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.scratch import materialize, write_table
-from basketloom.sources.units import Unit, UnitOutput
+from basketloom.sources.units import UnitOutput
 
 _log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ _SHARD_KEYS = ("split", "shard")
 _BATCHES_SCHEMA = """split string, shard int, shard_pos bigint, example_id bigint, batch_id bigint, step bigint,
     input_ids array<int>, attention_mask array<int>, labels array<int>, pixel_values array<float>"""
 _MANIFEST_SCHEMA = """split string, shard int, examples bigint, batches bigint, steps bigint, tokens bigint,
-    padding bigint, without_image bigint"""
+    padding bigint, without_image bigint, attempt string"""
 
 
 def _readable(unpacked: DataFrame, report_path: str) -> DataFrame:
@@ -50,7 +50,9 @@ def write_batches(batches: DataFrame, path: str) -> DataFrame:
     return batches.sparkSession.read.schema(batches.schema).parquet(path).select(*batches.columns).fillna({"split": ""})
 
 
-def collate_saved_datasets(spark: SparkSession, folders: Mapping[str, str], output_path: str, collation: Collation) -> DataFrame:
+def collate_saved_datasets(
+    spark: SparkSession, folders: Mapping[str, str], output_path: str, collation: Collation
+) -> DataFrame:
     """Collate the saved dataset of each split into ``batches``; list damaged files in ``unreadable``.
 
     An example goes by its ``example_key``: the path of its file within the split's folder, ``#`` and its row.
@@ -63,16 +65,16 @@ def collate_saved_datasets(spark: SparkSession, folders: Mapping[str, str], outp
     return write_batches(collate_examples(examples, collation, id_col="example_key"), f"{output_path}/batches")
 
 
-def shard_manifest(batches: DataFrame) -> DataFrame:
-    """What each shard holds, for a trainer to plan with and to check its input against."""
+def _manifest(batches: DataFrame) -> DataFrame:
+    """What each shard holds and in which ``attempt`` folder, for a trainer to find and check its input."""
     tokens = F.size(F.array_remove("attention_mask", 0))
-    per_batch = batches.groupBy(*_SHARD_KEYS, "step", "batch_id").agg(
+    per_batch = batches.groupBy(*_SHARD_KEYS, "attempt", "step", "batch_id").agg(
         F.count("*").alias("examples"),
         F.sum(tokens).alias("tokens"),
         F.sum(F.size("attention_mask") - tokens).alias("padding"),
         F.count_if(F.isnull("pixel_values")).alias("without_image"),
     )
-    return per_batch.groupBy(*_SHARD_KEYS).agg(
+    return per_batch.groupBy(*_SHARD_KEYS, "attempt").agg(
         F.sum("examples").alias("examples"),
         F.count("*").alias("batches"),
         F.count_distinct("step").alias("steps"),
@@ -82,7 +84,7 @@ def shard_manifest(batches: DataFrame) -> DataFrame:
 
 def _exported(spark: SparkSession, path: str, collation: Collation) -> UnitOutput:
     settings = f"{collation} {hashlib.sha256(collation.vocabulary.model).hexdigest()}"
-    return UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA, settings, order=["shard_pos"])
+    return UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA, settings)
 
 
 def read_exported_shards(spark: SparkSession, path: str, collation: Collation) -> DataFrame:
@@ -105,15 +107,13 @@ def export_shards(
     spark = examples.sparkSession
     output = _exported(spark, path, collation)
     splits = sorted(row["split"] for row in examples.select("split").distinct().collect())
-
-    def collate(wave: Sequence[Unit]) -> DataFrame:
-        wanted = F.concat_ws(":", "shard", "split").isin([f"{shard}:{split}" for split, shard in wave])
-        return collate_examples(examples, collation, image_files, shards=wanted)
-
-    units = [(split, shard) for split in splits for shard in range(collation.num_shards)]
-    if not output.complete(units, collate, shards_per_job, max_jobs):
+    shards = [(split, shard) for split in splits for shard in range(collation.num_shards)]
+    for units in output.pending(shards, shards_per_job)[:max_jobs]:
+        wanted = F.concat_ws(":", "shard", "split").isin([f"{shard}:{split}" for split, shard in units])
+        output.write(units, collate_examples(examples, collation, image_files, shards=wanted), order=["shard_pos"])
+    if output.pending(shards, shards_per_job):
         return None
     manifest = KeyedTable(spark, f"{path}/manifest", _SHARD_KEYS, _MANIFEST_SCHEMA)
     if not manifest.version:
-        manifest.commit(shard_manifest(read_exported_shards(spark, path, collation)))
+        manifest.commit(_manifest(read_exported_shards(spark, path, collation)))
     return manifest.read()

@@ -22,6 +22,11 @@ def basket_items(lines: DataFrame) -> DataFrame:
     return lines.select(*BASKET_KEYS, "item").where(F.isnotnull("item")).distinct()
 
 
+def unpack_baskets(baskets: DataFrame) -> DataFrame:
+    """The same rows as :func:`basket_items`, from baskets that are built already."""
+    return baskets.select(*BASKET_KEYS, F.explode("basket").alias("item"))
+
+
 def item_frequencies(items: DataFrame) -> DataFrame:
     """``(item, freq)``: the number of baskets that hold each item, from :func:`basket_items`."""
     return items.groupBy("item").agg(F.count("*").alias("freq"))

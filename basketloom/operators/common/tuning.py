@@ -35,7 +35,7 @@ def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
 def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns so that each is evaluated once per row.
 
-    Spark copies a plain column's expression into every filter on it. It does not look through a generator.
+    Spark copies a plain column's expression into every filter and lambda that reads it, but not past a generator.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(fields)))

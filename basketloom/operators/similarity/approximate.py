@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
 from basketloom.operators.common.sides import both_ways
-from basketloom.operators.similarity.counting import totals_by_percent, with_pair_counts
-from basketloom.operators.similarity.joins import PAIR_KEYS, matching_pairs, similar_sets
-from basketloom.operators.similarity.measures import Jaccard, jaccard_percent
+from basketloom.operators.similarity.counting import counted_links, totals_by_percent
+from basketloom.operators.similarity.joins import PAIR_KEYS, matching_pairs
+from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.search import BasketSearch
 from basketloom.operators.similarity.sets import SetCollection, collect_sets, first_token, fold_copies, with_tokens
 from basketloom.sources.scratch import materialize
@@ -93,8 +93,7 @@ def _sampled_pair_counts(lines: DataFrame, percents: Sequence[int], rate: float)
     """``(percent, estimate, variance)`` from the exact join over a hash sample of the baskets."""
     hashed = _sample_baskets(lines, rate).select(*BASKET_KEYS, F.xxhash64("item").alias("item"))
     sample = collect_sets(materialize(hashed, "sample"))
-    links = with_pair_counts(sample, similar_sets(sample, Jaccard(min(percents) / 100)))
-    ends = both_ways(links.select("set_key1", "set_key2", "copies1", "copies2", jaccard_percent().alias("level"), "pairs"))
+    ends = both_ways(counted_links(sample, min(percents) / 100))
     # Two pairs that meet in a basket are sampled together, which widens the error. ``meetings`` counts such
     # couples, each at the lower level of the two.
     above = "sum(ends) OVER (PARTITION BY set_key1 ORDER BY level DESC)"

@@ -5,31 +5,31 @@ Pairs of baskets are counted from the copies of their sets and never listed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.common.sides import as_side, both_ways, orient
+from basketloom.operators.similarity.joins import LINK_COLUMNS, similar_sets
 from basketloom.operators.similarity.measures import Jaccard, jaccard_percent
-from basketloom.operators.similarity.neighbours import nearest, set_links
 from basketloom.operators.similarity.prefixes import TokenIndex, positions_allow, postings, sizes_allow
 from basketloom.operators.similarity.scoring import attach_sides
 from basketloom.operators.similarity.sets import SetCollection
 from basketloom.sources.scratch import materialize
 
+_BASKET_PAIRS = "copies1 * copies2 - coalesce(shared_ids, 0)"
+
+
+def _sums(rows: DataFrame, key: str) -> DataFrame:
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name != key)
+    return rows.groupBy(key).agg(*sums)
+
 
 def totals_by_percent(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
     """For each ``percent``, the sums of all other columns over the rows whose ``level`` reaches it; 0 without any."""
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name != "level"]
     nothing = rows.sparkSession.range(1, numPartitions=1).select(F.lit(max(percents)).alias("level"))
-    return (
-        rows.groupBy("level")
-        .agg(*sums)
-        .unionByName(nothing, allowMissingColumns=True)
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .where("percent <= level")
-        .groupBy("percent")
-        .agg(*sums)
-    )
+    levels = _sums(rows, "level").unionByName(nothing, allowMissingColumns=True)
+    reached = levels.withColumn("percent", F.explode(F.lit(list(percents)))).where("percent <= level")
+    return _sums(reached.drop("level"), "percent")
 
 
 def year_pairs(years: DataFrame) -> DataFrame:
@@ -42,28 +42,78 @@ def year_pairs(years: DataFrame) -> DataFrame:
 
 
 def _shared_ids(collection: SetCollection) -> DataFrame:
-    """How many ids two sets have in common, for both orders of the sets. These are the pairs that never match."""
+    """For both orders of two sets, how many ids they have in common and one of these. An id never matches itself."""
     members = collection.members.select("set_key", "id")
-    twins = as_side(members, 1).join(as_side(members, 2), F.expr("id1 = id2 AND set_key1 != set_key2"))
-    return twins.groupBy("set_key1", "set_key2").agg(F.count("*").alias("shared_ids"))
+    return (
+        as_side(members, 1)
+        .join(as_side(members, 2), F.expr("id1 = id2 AND set_key1 != set_key2"))
+        .groupBy("set_key1", "set_key2")
+        .agg(F.count("*").alias("shared_ids"), F.min("id1").alias("shared_id"))
+    )
 
 
-def _basket_pairs() -> Column:
-    return F.expr("copies1 * copies2 - coalesce(shared_ids, 0)")
+def counted_links(collection: SetCollection, threshold: float) -> DataFrame:
+    """The matching pairs of sets with their ``level`` in percent and the ``pairs`` of baskets that they stand for."""
+    links = similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS)
+    counted = links.join(_shared_ids(collection), ["set_key1", "set_key2"], "left")
+    return counted.withColumns({"level": jaccard_percent(), "pairs": F.expr(_BASKET_PAIRS)})
 
 
-def with_pair_counts(collection: SetCollection, links: DataFrame) -> DataFrame:
-    """Add to each pair of sets the number of ``pairs`` of baskets with different ids that it stands for."""
-    counted = links.join(_shared_ids(collection), ["set_key1", "set_key2"], "left")
-    return counted.withColumn("pairs", _basket_pairs()).drop("shared_ids")
+def _best_levels(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, level, baskets)``: how many baskets of each set on side 1 have their best match at each level.
+
+    A link serves all copies of a set, unless its partner is a single basket with the id of one of them. That copy
+    is left out, and falls back on the best link that does not leave it out.
+    """
+    left_out = F.expr("if(copies2 = 1, shared_id, NULL) AS left_out")
+    best_first = Window.partitionBy("set_key1", *by).orderBy(F.desc("level"), "left_out")
+    place, missing = F.row_number().over(best_first), F.isnotnull("left_out").cast("int")
+    baskets = F.when(place == 1, F.col("copies1") - missing).when(place == 2, F.lag(missing).over(best_first))
+    best = links.groupBy("set_key1", "copies1", *by, left_out).agg(F.max("level").alias("level"))
+    return best.select(*by, "level", baskets.alias("baskets"))
 
 
 def threshold_sweep(collection: SetCollection, percents: Sequence[int]) -> DataFrame:
     """The matching ``pairs``, and the ``baskets`` in any of them, at each threshold. One join serves all."""
-    links = set_links(collection, min(percents) / 100).withColumn("similarity", jaccard_percent())
-    pairs = with_pair_counts(collection, links).selectExpr("similarity AS level", "pairs", "0 AS baskets")
-    baskets = nearest(collection, both_ways(links), 1).selectExpr("similarity AS level", "0 AS pairs", "1 AS baskets")
-    return totals_by_percent(pairs.union(baskets), percents)
+    links = materialize(counted_links(collection, min(percents) / 100), "links")
+    counts = links.select("level", "pairs").unionByName(_best_levels(both_ways(links)), allowMissingColumns=True)
+    return totals_by_percent(counts, percents)
+
+
+def repeat_rate_by_year(collection: SetCollection, threshold: float) -> DataFrame:
+    """For every two years, their matches and the share of the later year's baskets that repeat an earlier basket."""
+    links = materialize(counted_links(collection, threshold), "links")
+    later_first = orient(links, F.col("year1") > F.col("year2"))
+    links = later_first.withColumnsRenamed({"year1": "later_year", "year2": "earlier_year"})
+    years = ["earlier_year", "later_year"]
+    matches = links.groupBy(*years).agg(
+        F.sum("pairs").alias("pairs"), F.expr("try_divide(sum(pairs * similarity), sum(pairs)) AS mean_similarity")
+    )
+    repeated = _best_levels(links, years).groupBy(*years).agg(F.sum("baskets").alias("repeated"))
+    baskets = collection.sets.groupBy(F.col("year").alias("later_year")).agg(F.sum("copies").alias("baskets"))
+    return (
+        year_pairs(collection.sets)
+        .toDF(*years)
+        .join(baskets, "later_year")
+        .join(matches, years, "left")
+        .join(repeated, years, "left")
+        .fillna({"pairs": 0, "repeated": 0})
+        .selectExpr(*years, "pairs", "mean_similarity", "baskets", "repeated", "repeated / baskets AS repeat_rate")
+    )
+
+
+def _funnel_stages(percent: int) -> Column:
+    """The counts after each filter, as one aggregate over pairs of sets at their first shared token."""
+    measure = Jaccard(percent / 100)
+    in_prefix1, in_prefix2 = (F.col(f"rest{side}") >= measure.least_overlap(F.col(f"size{side}")) for side in (1, 2))
+    pairs = F.when(in_prefix1 & in_prefix2 & F.col("cross_year"), F.expr(_BASKET_PAIRS))
+    return F.struct(
+        F.lit(percent).alias("percent"),
+        F.sum(F.when(in_prefix1 & in_prefix2, F.expr("copies1 * copies2"))).alias("after_prefix"),
+        F.sum(pairs).alias("after_year"),
+        F.sum(F.when(sizes_allow(measure), pairs)).alias("after_length"),
+        F.sum(F.when(positions_allow(measure), pairs)).alias("after_position"),
+    )
 
 
 def pruning_funnel(collection: SetCollection, percents: Sequence[int]) -> DataFrame:
@@ -73,62 +123,23 @@ def pruning_funnel(collection: SetCollection, percents: Sequence[int]) -> DataFr
     """
     lowest = min(percents) / 100
     index = postings(collection.sets, Jaccard(lowest).least_overlap(F.col("size")))
-    first_shared = (
-        TokenIndex(collection, index)
-        .matches(index, F.lit(True))
-        .where("node1 < node2")
-        .groupBy("node1", "node2", "size1", "size2", "copies1", "copies2", F.expr("year1 != year2 AS cross_year"))
-        .agg(F.max("rest1").alias("rest1"), F.max("rest2").alias("rest2"))
-    )
     nodes = collection.sets.select("set_key", "node")
     shared_ids = attach_sides(_shared_ids(collection), nodes, nodes, ["set_key"], stored=False)
     shared_ids = materialize(shared_ids.select("node1", "node2", "shared_ids"), "shared-ids")
-
-    def stages(percent: int) -> Column:
-        measure = Jaccard(percent / 100)
-        in_prefixes = (F.col("rest1") >= measure.least_overlap(F.col("size1"))) & (
-            F.col("rest2") >= measure.least_overlap(F.col("size2"))
-        )
-        pairs = F.when(in_prefixes & F.col("cross_year"), _basket_pairs())
-        return F.struct(
-            F.lit(percent).alias("percent"),
-            F.sum(F.when(in_prefixes, F.col("copies1") * F.col("copies2"))).alias("after_prefix"),
-            F.sum(pairs).alias("after_year"),
-            F.sum(F.when(sizes_allow(measure), pairs)).alias("after_length"),
-            F.sum(F.when(positions_allow(measure), pairs)).alias("after_position"),
-        )
-
+    # All but the rests are the same at every token of a pair, and the rests are greatest at its first.
+    at_first_token = ("rest1", "rest2", "size1", "size2", "copies1", "copies2", "cross_year")
     between_sets = (
-        first_shared.join(shared_ids, ["node1", "node2"], "left")
-        .agg(F.array(*map(stages, percents)).alias("stages"))
+        TokenIndex(collection, index)
+        .matches(index, F.lit(True))
+        .where("node1 < node2")
+        .withColumn("cross_year", F.expr("year1 != year2"))
+        .groupBy("node1", "node2")
+        .agg(*(F.max(name).alias(name) for name in at_first_token))
+        .join(shared_ids, ["node1", "node2"], "left")
+        .agg(F.array(*map(_funnel_stages, percents)).alias("stages"))
         .select(F.inline("stages"))
     )
     within_sets = collection.sets.selectExpr("100 AS level", "copies * (copies - 1) div 2 AS after_prefix")
-    matches = with_pair_counts(collection, set_links(collection, lowest))
-    matches = matches.select(jaccard_percent().alias("level"), F.col("pairs").alias("matches"))
+    matches = counted_links(collection, lowest).selectExpr("level", "pairs AS matches")
     others = totals_by_percent(within_sets.unionByName(matches, allowMissingColumns=True), percents)
-    counts = between_sets.unionByName(others, allowMissingColumns=True)
-    return counts.groupBy("percent").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns[1:]))
-
-
-def repeat_rate_by_year(collection: SetCollection, threshold: float) -> DataFrame:
-    """For every two years, their matches and the share of the later year's baskets that repeat an earlier basket."""
-    links = orient(set_links(collection, threshold), F.col("year1") > F.col("year2"))
-    years = [F.col("year2").alias("earlier_year"), F.col("year1").alias("later_year")]
-    matches = (
-        with_pair_counts(collection, links)
-        .groupBy(*years)
-        .agg(F.sum("pairs").alias("pairs"), F.expr("try_divide(sum(pairs * similarity), sum(pairs)) AS mean_similarity"))
-    )
-    repeated = nearest(collection, links, 1, per=["year2"]).groupBy(*years).agg(F.count("*").alias("repeated"))
-    baskets = collection.sets.groupBy(F.col("year").alias("later_year")).agg(F.sum("copies").alias("baskets"))
-    on = ["earlier_year", "later_year"]
-    return (
-        year_pairs(collection.sets)
-        .toDF(*on)
-        .join(baskets, "later_year")
-        .join(matches, on, "left")
-        .join(repeated, on, "left")
-        .fillna({"pairs": 0, "repeated": 0})
-        .selectExpr(*on, "pairs", "mean_similarity", "baskets", "repeated", "repeated / baskets AS repeat_rate")
-    )
+    return _sums(between_sets.unionByName(others, allowMissingColumns=True), "percent")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketloom.operators.baskets.building import BASKET_KEYS, basket_items
+from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets, unpack_baskets
 from basketloom.operators.common.sides import orient
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.similarity.measures import Jaccard, Measure, Overlap, jaccard_similarity
@@ -21,6 +21,13 @@ from basketloom.sources.scratch import materialize
 
 PAIR_KEYS = ("year1", "id1", "year2", "id2")
 
+# What analyses need to know of a matching pair of sets from different years.
+LINK_COLUMNS = (
+    *(f"{name}{side}" for side in (1, 2) for name in ("set_key", "year", "size", "copies")),
+    "overlap",
+    "similarity",
+)
+
 
 def candidate_sets(matches: DataFrame, measure: Measure) -> DataFrame:
     """``(node1, node2)`` for the pairs of sets that are worth scoring, each once however many tokens matched."""
@@ -80,7 +87,7 @@ def similarity_join(
 
 
 def any_year_join(collection: SetCollection, threshold: float) -> DataFrame:
-    """Similar id pairs of a collection that does not keep years apart, and whether any match is in the ``same_year``."""
+    """Similar id pairs of a collection that does not keep years apart, and whether they match in the same year."""
     return (
         matching_pairs(collection, Jaccard(threshold))
         .groupBy("id1", "id2")
@@ -122,10 +129,11 @@ def quantity_weighted_join(lines: DataFrame, threshold: float, dictionary: DataF
 def rarity_weighted_join(lines: DataFrame, threshold: float) -> DataFrame:
     """Pairs of baskets that are alike when an item in ``f`` of all ``N`` baskets weighs ``ln(1 + N / f)``."""
     measure = Jaccard(threshold)
-    items = materialize(basket_items(lines), "items")
-    baskets = items.select(*BASKET_KEYS).distinct().count()
+    baskets = materialize(build_baskets(lines).where("size > 0"), "baskets")
+    items = unpack_baskets(baskets)
     dictionary = item_dictionary(items)
-    weights = lookup(items, dictionary, ["item"], uses="uses").withColumn("weight", F.log(1 + baskets / F.col("uses")))
+    weight = F.log(1 + baskets.count() / F.col("uses"))
+    weights = lookup(items, dictionary, ["item"], uses="uses").withColumn("weight", weight)
     return matching_pairs(collect_weighted_sets(weights, dictionary), measure).select(*PAIR_KEYS, "similarity")
 
 

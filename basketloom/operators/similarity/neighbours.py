@@ -1,14 +1,12 @@
 """The best matches of each basket and of the whole log, found without listing the pairs among copies."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.common.ranking import first_rows
 from basketloom.operators.common.sides import as_side, both_ways, orient
 from basketloom.operators.common.skew import lookup
-from basketloom.operators.similarity.joins import PAIR_KEYS, similar_sets
+from basketloom.operators.similarity.joins import LINK_COLUMNS, PAIR_KEYS, similar_sets
 from basketloom.operators.similarity.measures import Jaccard, Overlap
 from basketloom.operators.similarity.prefixes import cross_year_filter
 from basketloom.operators.similarity.scoring import attach_sides
@@ -21,8 +19,7 @@ _WIDENING = (Jaccard(0.9), Jaccard(0.75), Jaccard(0.5), Jaccard(0.25), Jaccard(0
 
 def set_links(collection: SetCollection, threshold: float) -> DataFrame:
     """The matching pairs of sets of a cross-year collection, without their tokens, as a stored table."""
-    sides = [f"{name}{side}" for side in (1, 2) for name in ("set_key", "year", "size", "copies")]
-    return materialize(similar_sets(collection, Jaccard(threshold)).select(*sides, "overlap", "similarity"), "links")
+    return materialize(similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS), "links")
 
 
 def nearest(
@@ -30,31 +27,29 @@ def nearest(
     links: DataFrame,
     count: int,
     years: Column | None = None,
-    per: Sequence[str] = (),
     targets: DataFrame | None = None,
 ) -> DataFrame:
     """For every basket of a set on side 1 of ``links``, its ``count`` best partners with another id, by ``rank``.
 
     Partners are the baskets of the linked sets, or the ``targets`` among them. They are ordered by falling
-    ``similarity``, then by ``years`` (rising ``year2`` by default), then by id; with ``per``, once for each value of
-    those columns. All copies of a set share one shortlist, long enough that each can strike out its own id.
+    ``similarity``, then by ``years`` (rising ``year2`` by default), then by id. All copies of a set share one
+    shortlist, long enough that each can strike out its own id.
     """
     targets = collection.members if targets is None else targets
     heads = first_rows(targets, count + 1, ["set_key"], ["id"]).drop("rank")
     options = lookup(links.select("set_key1", "set_key2", "similarity"), as_side(heads, 2), ["set_key2"])
     order = [F.desc("similarity"), F.col("year2") if years is None else years, "id2"]
-    if "year2" not in per:
-        # An id may recur in every year. With at most ``count`` rows per id, twice as many rows are enough.
-        options = first_rows(options, count, ["set_key1", *per, "id2"], order)
+    # An id may recur in every year. With at most ``count`` rows per id, twice as many rows are enough.
+    options = first_rows(options, count, ["set_key1", "id2"], order)
     partner = F.struct("set_key2", "node2", "year2", "id2", "similarity").alias("partner")
     shortlists = (
-        first_rows(options, 2 * count, ["set_key1", *per], order)
-        .groupBy("set_key1", *per)
+        first_rows(options, 2 * count, ["set_key1"], order)
+        .groupBy("set_key1")
         .agg(F.sort_array(F.collect_list(F.struct("rank", partner)))["partner"].alias("shortlist"))
     )
     others = F.slice(F.filter("shortlist", lambda other: other["id2"] != F.col("id1")), 1, count)
     return (
-        collection.unfold(shortlists.drop(*per), 1)
+        collection.unfold(shortlists, 1)
         .select("*", F.posexplode(others).alias("place", "partner"))
         .select("set_key1", "node1", "year1", "id1", (F.col("place") + 1).alias("rank"), "partner.*")
     )
@@ -63,7 +58,9 @@ def nearest(
 def nearest_baskets(collection: SetCollection, count: int, threshold: float) -> DataFrame:
     """Each basket's ``count`` most similar baskets with another year and id, among those that reach the threshold."""
     found = nearest(collection, both_ways(set_links(collection, threshold)), count)
-    return found.selectExpr("year1 AS year", "id1 AS id", "rank", "year2 AS other_year", "id2 AS other_id", "similarity")
+    return found.selectExpr(
+        "year1 AS year", "id1 AS id", "rank", "year2 AS other_year", "id2 AS other_id", "similarity"
+    )
 
 
 def top_pairs(collection: SetCollection, count: int) -> DataFrame:

@@ -78,10 +78,14 @@ def signature_filter(matches: DataFrame, measure: Measure) -> DataFrame:
     """
 
     def at_most(own: int, other: int) -> Column:
-        weight = f"lightest{own}" if "lightest1" in matches.columns else "1"
-        return F.expr(f"size{own} - {weight} * bit_count(signature{own} & ~signature{other})")
-
-    return matches.where(F.least(at_most(1, 2), at_most(2, 1)) >= measure.needed_overlap(F.col("size1"), F.col("size2")))
+        lost = f"bit_count(signature{own} & ~signature{other})"
+        if "lightest1" in matches.columns:
+            heavy_lost = f"bit_count(heavy_signature{own} & ~signature{other})"
+            lost = f"lightest{own} * ({lost} - {heavy_lost}) + heavy{own} * {heavy_lost}"
+        return F.expr(f"size{own} - ({lost})")
+
+    needed = measure.needed_overlap(F.col("size1"), F.col("size2"))
+    return matches.where(F.least(at_most(1, 2), at_most(2, 1)) >= needed)
 
 
 def postings(sets: DataFrame, overlap: Column) -> DataFrame:

@@ -92,6 +92,11 @@ def item_dictionary(rows: DataFrame) -> DataFrame:
     return materialize(with_tokens(counts), "dictionary")
 
 
+def _signature(tokens: str) -> str:
+    """SQL for 64 bits of which each of the tokens sets one."""
+    return f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, hash(token) & 63))"
+
+
 def fold_copies(
     encoded: DataFrame,
     keys: Sequence[str] = BASKET_KEYS,
@@ -106,7 +111,7 @@ def fold_copies(
     sets = (
         members.groupBy("set_key", *content)
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-        .withColumn("signature", F.expr("aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, hash(token) & 63))"))
+        .withColumn("signature", F.expr(_signature("tokens")))
     )
     return SetCollection(materialize(sets, "sets"), members.select("set_key", "node", *keys), apart, dictionary)
 
@@ -131,14 +136,20 @@ def collect_sets(
 def collect_weighted_sets(weights: DataFrame, dictionary: DataFrame) -> SetCollection:
     """Make a collection of distinct ``(year, id, token)`` rows with a positive ``weight``.
 
-    A weighted set's ``size`` is its total weight, and ``rests`` holds the weight from each token to the end.
+    A weighted set's ``size`` is its total weight, and ``rests`` holds the weight from each token to the end. The
+    tokens of mean weight or more have a signature of their own, and weigh at least ``heavy``.
     """
     from_the_end = Window.partitionBy(*BASKET_KEYS).orderBy(F.desc("token"))
     entries = (
         weights.select(*BASKET_KEYS, "token", F.col("weight").cast("double"))
         .withColumn("rest", F.sum("weight").over(from_the_end))
         .groupBy(*BASKET_KEYS)
-        .agg(F.sort_array(F.collect_list(F.struct("token", "weight", "rest"))).alias("entries"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("token", "weight", "rest"))).alias("entries"),
+            F.min("weight").alias("lightest"),
+            F.avg("weight").alias("mean"),
+        )
+        .withColumn("heavier", F.expr("filter(entries, entry -> entry.weight >= mean)"))
     )
     encoded = entries.selectExpr(
         *BASKET_KEYS,
@@ -146,7 +157,9 @@ def collect_weighted_sets(weights: DataFrame, dictionary: DataFrame) -> SetColle
         "entries.token AS tokens",
         "entries.weight AS weights",
         "entries.rest AS rests",
-        "array_min(entries.weight) AS lightest",
+        "lightest",
+        "coalesce(array_min(heavier.weight), lightest) AS heavy",
+        f"{_signature('heavier.token')} AS heavy_signature",
     )
     return fold_copies(encoded, dictionary=dictionary)
 

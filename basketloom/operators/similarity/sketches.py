@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS
 from basketloom.operators.common.ranking import first_rows
+from basketloom.operators.common.tuning import with_columns_once
 from basketloom.operators.similarity.counting import year_pairs
 from basketloom.operators.similarity.scoring import attach_sides
 
@@ -35,7 +36,7 @@ def estimate_jaccard_scores(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     horizon = "coalesce(least(if(full1, array_max(hashes1), NULL), if(full2, array_max(hashes2), NULL)), 2147483647)"
     shared = "array_size(array_intersect(hashes1, hashes2))"
     united = "array_size(filter(array_union(hashes1, hashes2), hash -> hash <= horizon))"
-    both = attach_sides(pairs, sketches, sketches, BASKET_KEYS, "left").withColumn("horizon", F.expr(horizon))
+    both = with_columns_once(attach_sides(pairs, sketches, sketches, BASKET_KEYS, "left"), horizon=F.expr(horizon))
     return both.select(*pairs.columns, F.expr(f"{shared} / {united}").alias("estimate"))
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.operators.baskets.building import basket_items, encode_baskets, item_frequencies, rank_items
+from basketloom.operators.baskets import building
 from basketloom.operators.baskets.lines import prepare_lines
 from basketloom.operators.similarity.sets import SetCollection, collect_sets, item_dictionary
 from basketloom.sources.scratch import materialize
@@ -31,8 +31,9 @@ def basket_collection(spark: SparkSession, data_dir: str, apart: Sequence[str] =
 
 def ranked_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All non-empty baskets, written in the exact ranks of their items."""
-    items = materialize(basket_items(valid_lines(spark, data_dir)), "items")
-    return encode_baskets(items, rank_items(item_frequencies(items)))
+    items = building.unpack_baskets(materialize(building.build_baskets(valid_lines(spark, data_dir)), "baskets"))
+    ranks = materialize(building.rank_items(building.item_frequencies(items)), "ranks")
+    return building.encode_baskets(items, ranks)
 
 
 def integer_sql(text: str, sql_type: str = "BIGINT") -> str:

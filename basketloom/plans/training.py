@@ -133,4 +133,4 @@ def resume_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, files = _examples(spark, data_dir), image_files(spark, data_dir)
     path, settings = scratch_path(spark, "export"), Collation(Vocabulary.installed())
     export_shards(examples, files, path, settings, shards_per_job=3, max_jobs=1)
-    return export_shards(examples, files, path, settings)
+    return export_shards(examples, files, path, settings).drop("attempt")

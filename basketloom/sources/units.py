@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,12 @@ class UnitOutput:
     ``_finished``. Readers follow the records. What a stopped write left behind is thereby replaced by the next
     attempt without anything being renamed or removed, which also holds on object stores.
 
-    ``settings`` describes how the rows are made. Resuming under other settings is refused, not mixed in. ``order``
-    sorts the rows of each file.
+    ``settings`` describes how the rows are made. Resuming under other settings is refused, not mixed in.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, settings: str = "", order: Sequence[str] = ()
-    ):
-        self._spark, self._path, self._keys, self._settings, self._order = spark, path, keys, settings, order
-        self._schema = StructType.fromDDL(schema)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, settings: str = ""):
+        self._spark, self._path, self._keys, self._settings = spark, path, keys, settings
+        self._schema = StructType.fromDDL(f"{schema}, attempt string")
         self.finished: dict[Unit, str] = {}
         for attempt in files.list_names(spark, f"{path}/_finished"):
             try:
@@ -40,34 +37,27 @@ class UnitOutput:
                 raise ValueError(f"{path} was begun with other settings: {record['settings']}")
             self.finished.update((tuple(unit), attempt) for unit in record["units"])
 
-    def write(self, units: Sequence[Unit], rows: DataFrame) -> None:
-        """Store all rows of these units, of which some may have none, and record the units as finished."""
+    def write(self, units: Sequence[Unit], rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Store all rows of these units, each file in ``order``, and record the units as finished, even empty ones."""
         attempt = uuid.uuid4().hex
-        rows = rows.to(self._schema).withColumn("attempt", F.lit(attempt))
-        if self._order:
-            rows = rows.sortWithinPartitions(*self._keys, "attempt", *self._order)
+        rows = rows.withColumn("attempt", F.lit(attempt)).to(self._schema)
+        if order:
+            rows = rows.sortWithinPartitions(*self._keys, "attempt", *order)
         rows.write.mode("append").partitionBy(*self._keys, "attempt").parquet(self._path)
         record = json.dumps({"settings": self._settings, "units": list(units)})
         files.create_file(self._spark, f"{self._path}/_finished/{attempt}", record.encode())
         self.finished.update((unit, attempt) for unit in units)
 
-    def complete(
-        self,
-        units: Sequence[Unit],
-        compute: Callable[[Sequence[Unit]], DataFrame],
-        units_per_job: int,
-        max_jobs: int | None = None,
-    ) -> bool:
-        """Write the units that are not finished, a few per Spark job. Returns whether none is left."""
-        pending = [unit for unit in units if unit not in self.finished]
-        for start in range(0, len(pending), units_per_job)[:max_jobs]:
-            wave = pending[start : start + units_per_job]
-            self.write(wave, compute(wave))
-        return all(unit in self.finished for unit in units)
+    def pending(self, units: Sequence[Unit], units_per_job: int) -> list[list[Unit]]:
+        """The units that are not finished, in groups that are each to be written by one Spark job."""
+        if units_per_job < 1:
+            raise ValueError(f"a job must write at least one unit, got {units_per_job}")
+        left = [unit for unit in units if unit not in self.finished]
+        return [left[start : start + units_per_job] for start in range(0, len(left), units_per_job)]
 
     def read(self) -> DataFrame:
-        """The rows of the finished units."""
+        """The rows of the finished units, with the ``attempt`` that wrote them."""
         if not self.finished:
             return self._spark.createDataFrame([], self._schema)
-        stored = self._spark.read.schema(StructType(list(self._schema)).add("attempt", "string")).parquet(self._path)
+        stored = self._spark.read.schema(self._schema).parquet(self._path)
         return stored.where(F.col("attempt").isin(set(self.finished.values()))).select(*self._schema.names)

@@ -99,4 +99,4 @@ class CartMatchStream:
         return schedule.start(self._spark, carts.writeStream.foreachBatch(append), f"{self._path}/progress")
 
     def read(self) -> DataFrame:
-        return self._output().read().drop("batch")
+        return self._output().read().drop("batch", "attempt")

@@ -136,7 +136,11 @@ def test_export_resumes_to_the_rows_of_an_uninterrupted_run(spark, awkward_table
     with stopped("manifest"):
         run()
     manifest, complete = rows_of(run()), stored_files(tmp_path)
-    assert_rows(read_exported_shards(spark, str(tmp_path), collation), brute_force.collated_examples(awkward_tables), 1e-6)
+    exported = read_exported_shards(spark, str(tmp_path), collation).drop("attempt")
+    assert_rows(exported, brute_force.collated_examples(awkward_tables), 1e-6)
+    for split, shard, count, *_, attempt in manifest:
+        parts = sorted(tmp_path.glob(f"shards/split={split}/shard={shard}/attempt={attempt}/part-*"))
+        assert [row["shard_pos"] for part in parts for row in pq.read_table(part).to_pylist()] == list(range(count))
     assert [row[2] for row in manifest] == [1] * 4 + [19] * 4
     assert len(list(tmp_path.glob("shards/split=eval/shard=0/attempt=*"))) == 1
     assert rows_of(run()) == manifest and stored_files(tmp_path) == complete
