@@ -1,4 +1,4 @@
-"""The command line. Spark's own settings, such as the master and ``spark.checkpoint.dir``, come from ``spark-submit``."""
+"""The command line. Spark's own settings, such as ``spark.checkpoint.dir``, come from ``spark-submit``."""
 
 import argparse
 from collections.abc import Sequence

@@ -14,7 +14,8 @@ def parse_id(text: Column) -> Column:
 
 def parse_year(date_text: Column) -> Column:
     """The third ``/`` field before the first space, as written. Day and month are not looked at."""
-    return F.regexp_extract(date_text, _THIRD_DATE_FIELD, 1).try_cast("int")
+    # A cast that fails costs an exception, which a file of ISO dates would pay on every line.
+    return F.nullif(F.regexp_extract(date_text, _THIRD_DATE_FIELD, 1), F.lit("")).try_cast("int")
 
 
 def is_blank(text: Column) -> Column:

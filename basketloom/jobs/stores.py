@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
+from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets, unpack_baskets
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.common.tuning import narrowed
@@ -48,7 +48,8 @@ class BasketStore:
         changed = self.table.changes(version)
         unchanged = self.table.read(version - 1).join(changed, list(BASKET_KEYS), "left_anti")
         change = "CASE gained WHEN 0 THEN 'unchanged' WHEN size(basket) THEN 'inserted' ELSE 'updated' END AS change"
-        return changed.unionByName(unchanged.withColumn("gained", F.lit(0))).selectExpr(*BASKET_KEYS, "basket", change, "gained")
+        baskets = changed.unionByName(unchanged.withColumn("gained", F.lit(0)))
+        return baskets.selectExpr(*BASKET_KEYS, "basket", change, "gained")
 
 
 def _possible_partners(baskets: DataFrame, changed: DataFrame, measure: Jaccard) -> DataFrame:
@@ -113,7 +114,7 @@ class MatchStore:
         """The matches with at least one changed basket. Unchanged baskets are never compared with each other."""
 
         def items(baskets: DataFrame, is_changed: bool) -> DataFrame:
-            return baskets.select(*BASKET_KEYS, F.lit(is_changed).alias("changed"), F.explode("basket").alias("item"))
+            return unpack_baskets(baskets).withColumn("changed", F.lit(is_changed))
 
         if version == 1:
             return matching_pairs(collect_sets(items(changed, True)), self._measure)
@@ -121,7 +122,8 @@ class MatchStore:
         others = before.join(changed.select(*BASKET_KEYS), list(BASKET_KEYS), "left_anti")
         if changed.count() < _NARROW_BELOW * before.count():
             others = materialize(_possible_partners(others, changed, self._measure), "partners")
-        collection = collect_sets(items(changed, True).union(items(others, False)), [*BASKET_KEYS, "changed"], ["year", "changed"])
+        rows = items(changed, True).union(items(others, False))
+        collection = collect_sets(rows, [*BASKET_KEYS, "changed"], ["year", "changed"])
         search = BasketSearch(collection, self._measure)
         found = search.similar_sets(collection.sets.where("changed"), F.col("year1") != F.col("year2"))
         found = found.where("NOT changed2 OR node1 < node2").select("set_key1", "set_key2", "similarity")
@@ -136,6 +138,7 @@ class MatchStore:
             .join(self.pairs.changes(version), ["id1", "id2"], "left_semi")
             .groupBy("id1", "id2")
             .agg(F.max("old").alias("old_similarity"), F.max("new").alias("new_similarity"))
+            .where("old_similarity IS DISTINCT FROM new_similarity")
         )
         change = F.when(F.isnull("old_similarity"), "inserted").when(F.isnull("new_similarity"), "deleted")
-        return scores.where("old_similarity IS DISTINCT FROM new_similarity").withColumn("change", change.otherwise("updated"))
+        return scores.withColumn("change", change.otherwise("updated"))

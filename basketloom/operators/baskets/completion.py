@@ -45,15 +45,15 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
 class AssociationRules:
     """How often baskets with one item also held another. Both tables grow with the range and stay distributed.
 
-    ``items`` has ``(key, item, freq)``, where the key is a hash of the name. ``rules`` has ``(key, suggested,
-    confidence)``.
+    ``items`` has ``(key, item, freq)``, where the key is a hash of the name. ``rules`` has, for each ``key``,
+    its ``votes``: the other keys with their ``confidence``. The least confidence bounds how many these can be.
     """
 
     items: DataFrame
     rules: DataFrame
 
     @classmethod
-    def learn(cls, baskets: DataFrame, min_together: int = 2, min_confidence: float = 0.02) -> "AssociationRules":
+    def learn(cls, baskets: DataFrame, min_together: int = 2, min_confidence: float = 0.05) -> "AssociationRules":
         items = baskets.select(F.explode("basket").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
         items = materialize(items.select(F.xxhash64("item").alias("key"), "item", "freq"), "items")
         pairs = _pair_counts(baskets).where(F.col("count") >= min_together)
@@ -62,6 +62,8 @@ class AssociationRules:
             lookup(pairs, items.drop("item"), ["key"], uses="freq")
             .selectExpr("key", "suggested", f"count * {_CERTAIN} div (freq + {_PRIOR_BASKETS}) AS confidence")
             .where(F.col("confidence") >= min_confidence * _CERTAIN)
+            .groupBy("key")
+            .agg(F.collect_list(F.expr("struct(suggested AS key, confidence)")).alias("votes"))
         )
         return cls(items, materialize(rules, "rules"))
 
@@ -69,11 +71,15 @@ class AssociationRules:
         """Add up to ``count`` ``suggestions`` to each basket: the items it lacks with the most summed confidence."""
         known = baskets.select(*BASKET_KEYS, F.explode_outer("basket").alias("item"))
         known = materialize(known.select(*BASKET_KEYS, F.xxhash64("item").alias("key")), "known")
-        votes = lookup(known, self.rules, ["key"]).selectExpr(*BASKET_KEYS, "suggested", "confidence", "false AS held")
+        # A known item casts one more vote, for itself and without a confidence, which rules it out.
+        votes = F.expr("concat(array(struct(key, NULL AS confidence)), coalesce(votes, array()))")
         scores = (
-            votes.union(known.selectExpr(*BASKET_KEYS, "key", "0", "true"))
-            .groupBy(*BASKET_KEYS, F.col("suggested").alias("key"))
-            .agg(F.sum("confidence").alias("score"), F.bool_or("held").alias("held"))
+            lookup(known, self.rules, ["key"], "left")
+            # Votes cross the shuffle as lists, and are summed and ranked without another.
+            .repartition(*BASKET_KEYS)
+            .select(*BASKET_KEYS, F.inline(votes))
+            .groupBy(*BASKET_KEYS, "key")
+            .agg(F.sum("confidence").alias("score"), F.bool_or(F.isnull("confidence")).alias("held"))
             .where("NOT held")
         )
         best = first_rows(scores, count, BASKET_KEYS, [F.desc("score"), "key"])

@@ -26,7 +26,8 @@ def _clusters(collection: SetCollection, links: DataFrame, members: DataFrame) -
     The graph does not hold every match. A few delegates of each set carry all its links, and the other copies hang
     on to one match each, which connects exactly the same baskets.
     """
-    delegates = materialize(first_rows(members, _DELEGATES, ["set_key"], ["id"]).select("set_key", "node", "id"), "heads")
+    delegates = first_rows(members, _DELEGATES, ["set_key"], ["id"])
+    delegates = materialize(delegates.select("set_key", "node", "id"), "delegates")
     links = attach_sides(links.select("set_key1", "set_key2", "copies1", "copies2"), delegates, delegates, ["set_key"])
     partner = F.struct("id2", "node2")
     anchors = (
@@ -63,7 +64,8 @@ def dense_basket_clusters(collection: SetCollection, threshold: float, min_match
     links = set_links(collection, threshold)
     cores = nearest(collection, both_ways(links), min_matches).where(F.col("rank") == min_matches)
     cores = materialize(cores.selectExpr(*(f"{name}1 AS {name}" for name in collection.members.columns)), "cores")
-    clustered = materialize(_clusters(collection, links, cores).select("node", "cluster_year", "cluster_id"), "clustered")
+    clustered = _clusters(collection, links, cores).select("node", "cluster_year", "cluster_id")
+    clustered = materialize(clustered, "clustered")
     closest = nearest(collection, both_ways(links), 1, targets=cores).selectExpr("node1 AS node", "node2 AS core")
     attached = (
         closest.join(cores, "node", "left_anti")
@@ -120,8 +122,8 @@ def representative_baskets(collection: SetCollection, threshold: float) -> DataF
     placed = collection.sets.join(firsts, "set_key").selectExpr("* EXCEPT (first)", "struct(-size, first.*) AS place")
     sets = materialize(placed, "sets")
     close = orient(similar_sets(replace(collection, sets=sets), Jaccard(threshold)), F.col("place1") < F.col("place2"))
-    edges = close.selectExpr("node1 AS earlier", "node2 AS later", "place2 AS place", "struct(place1, similarity) AS offer")
-    edges = materialize(edges, "edges")
+    offer = "struct(place1, similarity) AS offer"
+    edges = materialize(close.selectExpr("node1 AS earlier", "node2 AS later", "place2 AS place", offer), "edges")
     offers = (
         edges.join(greedily_covered(edges).toDF("earlier"), "earlier", "left_anti")
         .groupBy(F.col("later").alias("node"))

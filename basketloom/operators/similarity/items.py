@@ -50,7 +50,9 @@ def item_counts(collection: SetCollection, min_baskets: int) -> DataFrame:
     return materialize(counts.where(F.col("freq") >= min_baskets), "item-counts")
 
 
-def co_occurrences(collection: SetCollection, counts: DataFrame, min_together: int, min_similarity: float = 0) -> DataFrame:
+def co_occurrences(
+    collection: SetCollection, counts: DataFrame, min_together: int, min_similarity: float = 0
+) -> DataFrame:
     """Pairs ``token1 < token2`` of the items in ``counts`` that are ``together`` in enough of their baskets."""
 
     def similarity(together: Column) -> Column:

@@ -50,8 +50,8 @@ def repeat_classifier(scored: DataFrame, trainable: Column) -> DataFrame:
 
     Pairs that name a missing basket are left out. Without both labels to learn from, the similarity stands in.
     """
-    pairs = scored.where(F.isnotnull("overlap"))
-    pairs = materialize(pairs.withColumn("trains", (trainable & F.col("is_repeat").isin(0, 1)).eqNullSafe(True)), "pairs")
+    trains = (trainable & F.col("is_repeat").isin(0, 1)).eqNullSafe(True)
+    pairs = materialize(scored.where(F.isnotnull("overlap")).withColumn("trains", trains), "pairs")
     features = array_to_vector(F.array(*(F.expr(feature).cast("double") for feature in _FEATURES)))
     training, rest = (pairs.where(part).withColumn("features", features) for part in ("trains", "NOT trains"))
     labels, examples = training.agg(F.count_distinct("is_repeat"), F.count("*")).first()

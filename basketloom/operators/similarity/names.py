@@ -33,8 +33,8 @@ def cleaned_dictionary(lines: DataFrame) -> DataFrame:
 def canonical_item_names(lines: DataFrame, threshold: float) -> DataFrame:
     """Map every item to the commonest name among those that chains of similar word sets connect it to."""
     # A name without words gets one that no other name can have, and so stays alone.
-    words = F.expr("if(cleaned = '', array(concat(' ', item)), split(cleaned, ' '))")
-    rows = _spellings(lines).select(F.col("item").alias("name"), F.col("uses").alias("lines"), F.explode(words).alias("item"))
+    words = "if(cleaned = '', array(concat(' ', item)), split(cleaned, ' '))"
+    rows = _spellings(lines).selectExpr("item AS name", "uses AS lines", f"explode({words}) AS item")
     collection = collect_sets(rows, ["name", "lines"], apart=())
 
     components = connected_components(similar_sets(collection, Jaccard(threshold)))

@@ -39,7 +39,8 @@ def shard_examples(
     return (
         with_position(examples, [*shuffled, id_col], by)
         .withColumn("_slot", F.expr(f"explode(sequence(position, {last_slot}, total))"))
-        .select(*examples.columns, F.expr(f"int(_slot % {num_shards}) AS shard"), F.expr(f"_slot div {num_shards} AS shard_pos"))
+        .withColumns({"shard": F.expr(f"int(_slot % {num_shards})"), "shard_pos": F.expr(f"_slot div {num_shards}")})
+        .select(*examples.columns, "shard", "shard_pos")
     )
 
 
@@ -64,7 +65,8 @@ def pad_batches(
 
     return (
         sequences.withColumn("_missing", F.max(length).over(Window.partitionBy(*by)) - length)
-        .withColumns({"input_ids": padded(F.col("input_ids"), pad_id), "attention_mask": padded(F.array_repeat(F.lit(1), length), 0)})
+        .withColumn("attention_mask", padded(F.array_repeat(F.lit(1), length), 0))
+        .withColumn("input_ids", padded(F.col("input_ids"), pad_id))
         .drop("_missing")
     )
 

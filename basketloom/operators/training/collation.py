@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from basketloom.functions.pixels import ImageSpec, crop_image, normalize_crop
 from basketloom.functions.tokens import Vocabulary
 from basketloom.operators.common.tuning import spread_if_small
-from basketloom.operators.training.batching import IGNORE_INDEX, assign_batches, mask_labels, pad_batches, shard_examples
+from basketloom.operators.training.batching import (
+    IGNORE_INDEX,
+    assign_batches,
+    mask_labels,
+    pad_batches,
+    shard_examples,
+)
 from basketloom.operators.training.chat import STANDARD_TEMPLATE, ChatTemplate, render_chat
 from basketloom.operators.training.images import attach_image, pair_first_image
 from basketloom.operators.training.tokenizing import tokenize_texts
@@ -46,7 +52,13 @@ def collate_examples(
     """
     split = ["split"] if "split" in examples.columns else []
     slots = shard_examples(
-        examples.select(*split, id_col), collation.num_shards, collation.seed, collation.epoch, collation.shuffle, id_col, split
+        examples.select(*split, id_col),
+        collation.num_shards,
+        seed=collation.seed,
+        epoch=collation.epoch,
+        shuffle=collation.shuffle,
+        id_col=id_col,
+        by=split,
     )
     slots = assign_batches(slots, collation.batch_size, collation.accumulation)
     if shards is not None:

@@ -89,12 +89,13 @@ def generate_replies(
             for start in range(0, len(usable), batch_size):
                 rows = usable[start : start + batch_size]
                 pixels = batch["pixel_values"].take(rows).flatten().to_numpy().reshape(-1, 3, size, size)
-                continued = _continue_greedily(model, [prompts[row] for row in rows], pixels, pad_id, end_id, max_new_tokens)
-                replies.update(zip(rows, continued))
+                ids = [prompts[row] for row in rows]
+                replies.update(zip(rows, _continue_greedily(model, ids, pixels, pad_id, end_id, max_new_tokens)))
             token_ids = pa.array(map(replies.get, range(len(batch))), pa.list_(pa.int32()))
             yield pa.record_batch({"prompt_id": batch["prompt_id"], "token_ids": token_ids})
 
-    generated = inputs.select("prompt_id", "input_ids", "pixel_values").mapInArrow(generate, "prompt_id bigint, token_ids array<int>")
+    inputs = inputs.select("prompt_id", "input_ids", "pixel_values")
+    generated = inputs.mapInArrow(generate, "prompt_id bigint, token_ids array<int>")
     answered = F.isnotnull("token_ids")
     finish = F.when(~answered, "no_image").when(F.element_at("token_ids", -1) == end_id, "end").otherwise("length")
     return decode_tokens(generated, vocabulary).select(

@@ -51,7 +51,7 @@ FROM cart_scores WHERE overlap >= 3 AND 5 * overlap >= 4 * cart_size"""
 def cart_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five more items per cart, voted for by the baskets that are at least 40 percent like it."""
     search, carts = _search_and_carts(spark, data_dir, Jaccard(0.4))
-    return search.recommendations(carts, 5).selectExpr("cart_id1 AS cart_id", "rank", "item", "votes")
+    return search.recommendations(carts, count=5).selectExpr("cart_id1 AS cart_id", "rank", "item", "votes")
 
 
 CART_RECOMMENDATIONS_SQL = f"""{WITH_CART_SCORES}

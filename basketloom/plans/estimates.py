@@ -16,7 +16,8 @@ def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cart_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five most similar past baskets of every cart, among those at least 30 percent alike."""
-    return approximate.approx_neighbours(load_table(spark, data_dir, "open_carts"), valid_lines(spark, data_dir), 5, 0.3)
+    carts = load_table(spark, data_dir, "open_carts")
+    return approximate.approx_neighbours(carts, valid_lines(spark, data_dir), count=5, threshold=0.3)
 
 
 def estimate_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def estimate_jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are on at least 0.2 percent of all lines and would skew a join, with estimated counts."""
-    return sketches.approx_frequent_items(purchase_lines(spark, data_dir), 0.002)
+    return sketches.approx_frequent_items(purchase_lines(spark, data_dir), min_share=0.002)
 
 
 def approx_year_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ SELECT *, count(*) OVER (PARTITION BY cluster_year, cluster_id) AS cluster_size
 
 def dense_basket_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families around baskets with at least three matches, which thin chains cannot merge."""
-    return families.dense_basket_clusters(basket_collection(spark, data_dir), MATCH_THRESHOLD, 3)
+    return families.dense_basket_clusters(basket_collection(spark, data_dir), MATCH_THRESHOLD, min_matches=3)
 
 
 DENSE_BASKET_CLUSTERS_SQL = f"""{_WITH_MATCHES}, nodes AS MATERIALIZED (
@@ -69,7 +69,7 @@ JOIN baskets root ON root.year = root_year AND root.id = root_id"""
 
 def representative_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical baskets: each basket is at least 70 percent like its own, and no two of them are that alike."""
-    return families.representative_baskets(basket_collection(spark, data_dir, apart=()), 0.7)
+    return families.representative_baskets(basket_collection(spark, data_dir, apart=()), threshold=0.7)
 
 
 def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:

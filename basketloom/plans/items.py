@@ -12,7 +12,7 @@ from basketloom.sources.scratch import materialize
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items that share at least three baskets and 30 percent of all their baskets."""
-    return items.similar_items(basket_collection(spark, data_dir, apart=()), 0.3, 3)
+    return items.similar_items(basket_collection(spark, data_dir, apart=()), threshold=0.3, min_together=3)
 
 
 SIMILAR_ITEMS_SQL = f"""{WITH_BASKETS}, counted AS (SELECT * FROM items JOIN ranks USING (item))
@@ -24,17 +24,19 @@ GROUP BY a.item, b.item, a.freq, b.freq HAVING together >= 3 AND similarity >= 0
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs and triples of items that twenty baskets or more hold, and how far that is above chance."""
-    return items.frequent_itemsets(basket_collection(spark, data_dir), 20)
+    return items.frequent_itemsets(basket_collection(spark, data_dir), min_support=20)
 
 
 FREQUENT_ITEMSETS_SQL = f"""{WITH_BASKETS}, shares AS (
-    SELECT year, id, item, freq / (SELECT count(*) FROM baskets) AS p FROM items JOIN ranks USING (item) WHERE freq >= 20
+    SELECT year, id, item, freq / (SELECT count(*) FROM baskets) AS p
+    FROM items JOIN ranks USING (item) WHERE freq >= 20
 ), held AS (
     SELECT year, [a.item, b.item] AS itemset, a.p * b.p AS chance
     FROM shares a JOIN shares b USING (year, id) WHERE a.item < b.item
     UNION ALL
     SELECT year, [a.item, b.item, c.item], a.p * b.p * c.p
-    FROM shares a JOIN shares b USING (year, id) JOIN shares c USING (year, id) WHERE a.item < b.item AND b.item < c.item
+    FROM shares a JOIN shares b USING (year, id) JOIN shares c USING (year, id)
+    WHERE a.item < b.item AND b.item < c.item
 )
 SELECT itemset, count(*) AS support, count(DISTINCT year) AS years,
     count(*) / (SELECT count(*) FROM baskets) / max(chance) AS lift
@@ -43,7 +45,7 @@ FROM held GROUP BY itemset HAVING count(*) >= 20"""
 
 def canonical_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item name mapped to the commonest spelling of its article."""
-    return names.canonical_item_names(purchase_lines(spark, data_dir), 0.8)
+    return names.canonical_item_names(purchase_lines(spark, data_dir), threshold=0.8)
 
 
 CANONICAL_ITEM_NAMES_SQL = r"""
@@ -68,4 +70,4 @@ def complete_baskets(spark: SparkSession, data_dir: str, first_test_year: int =
     baskets = materialize(build_baskets(valid_lines(spark, data_dir)), "baskets")
     rules = AssociationRules.learn(baskets.where(F.col("year") < first_test_year))
     tested = hide_one_item(baskets.where((F.col("year") >= first_test_year) & (F.col("size") >= 3)))
-    return rules.suggest(tested, 10).select("year", "id", "hidden", "suggestions")
+    return rules.suggest(tested, count=10).select("year", "id", "hidden", "suggestions")

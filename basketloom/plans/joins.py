@@ -110,7 +110,7 @@ GROUP BY a.id, b.id, a.size, b.size HAVING similarity >= 0.8"""
 
 def overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets from different years that share at least ten items, however many more they hold."""
-    return joins.overlap_join(basket_collection(spark, data_dir), 10)
+    return joins.overlap_join(basket_collection(spark, data_dir), min_overlap=10)
 
 
 OVERLAP_JOIN_SQL = f"""{WITH_BASKETS}
@@ -138,7 +138,7 @@ QUANTITY_WEIGHTED_JOIN_SQL = f"""{WITH_BASKETS}, weights AS (
 
 def rarity_weighted_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets from different years that are 70 percent alike when rare items count more than bags and fees."""
-    return joins.rarity_weighted_join(valid_lines(spark, data_dir), 0.7)
+    return joins.rarity_weighted_join(valid_lines(spark, data_dir), threshold=0.7)
 
 
 RARITY_WEIGHTED_JOIN_SQL = f"""{WITH_BASKETS}, weights AS (
@@ -163,7 +163,7 @@ WHERE similarity >= 0.5 AND year1 < year2"""
 
 def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most similar cross-year pairs of baskets that are not identical."""
-    return neighbours.top_pairs(basket_collection(spark, data_dir), 100)
+    return neighbours.top_pairs(basket_collection(spark, data_dir), count=100)
 
 
 TOP_PAIRS_SQL = f"""{WITH_BASKETS}
@@ -174,7 +174,7 @@ FROM cross_year WHERE similarity < 1 QUALIFY rank <= 100"""
 
 def nearest_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's three most similar baskets from other years, among those at least 30 percent alike."""
-    return neighbours.nearest_baskets(basket_collection(spark, data_dir), 3, 0.3)
+    return neighbours.nearest_baskets(basket_collection(spark, data_dir), count=3, threshold=0.3)
 
 
 NEAREST_BASKETS_SQL = f"""{WITH_BASKETS}

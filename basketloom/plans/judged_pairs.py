@@ -81,7 +81,8 @@ WHERE 3 * least(a.size - a.pos, b.size - b.pos) >= a.size + b.size"""
 
 def threshold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews whose baskets are at least half alike, with the verdict that each got."""
-    return scoring.threshold_pairs(_scored(spark, data_dir), MATCH_THRESHOLD).select("review_id", "similarity", "is_repeat")
+    alike = scoring.threshold_pairs(_scored(spark, data_dir), MATCH_THRESHOLD)
+    return alike.select("review_id", "similarity", "is_repeat")
 
 
 THRESHOLD_PAIRS_SQL = f"{_WITH_REVIEWS} SELECT review_id, similarity, is_repeat FROM reviews WHERE similarity >= 0.5"

@@ -48,7 +48,8 @@ WITH turns AS (
     FROM turns WHERE message IS NOT NULL
 ), dialogues AS (
     SELECT example_id, string_agg(
-        CASE WHEN role = 'user' THEN concat(gap, 'USER: ', body, gap, ' ') ELSE concat('ASSISTANT: ', body, gap, '</s>') END,
+        CASE WHEN role = 'user' THEN concat(gap, 'USER: ', body, gap, ' ')
+            ELSE concat('ASSISTANT: ', body, gap, '</s>') END,
         '' ORDER BY turn) AS dialogue
     FROM bodies GROUP BY example_id
 )

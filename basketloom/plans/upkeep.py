@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from basketloom.jobs.backfill import backfill_years
 from basketloom.jobs.stores import BasketStore, MatchStore
 from basketloom.plans.joins import BEST_SCORES_SQL, SIMILARITY_JOIN_SQL
-from basketloom.plans.purchase_log import MATCH_THRESHOLD, WITH_BASKETS, basket_collection, valid_lines, with_baskets_sql
+from basketloom.plans.purchase_log import (
+    MATCH_THRESHOLD,
+    WITH_BASKETS,
+    basket_collection,
+    valid_lines,
+    with_baskets_sql,
+)
 from basketloom.sources.scratch import scratch_path
 
 # Lines that arrived before this instant make the first store; the others are merged into it.

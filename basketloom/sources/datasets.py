@@ -12,39 +12,36 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from basketloom.sources.folders import read_files
 
 _BLOCK = pa.struct({"type": pa.string(), "text": pa.string()})
-EXAMPLE_FIELDS = {
+_EXAMPLE_FIELDS = {
     "messages": pa.list_(pa.struct({"role": pa.string(), "content": pa.list_(_BLOCK)})),
     "images": pa.list_(pa.struct({"bytes": pa.binary(), "path": pa.string()})),
 }
-_ROWS = pa.schema({"path": pa.string(), "split": pa.string(), "row_no": pa.int64(), **EXAMPLE_FIELDS, "error": pa.string()})
+_COLUMNS = {"path": pa.string(), "split": pa.string(), "row_no": pa.int64(), **_EXAMPLE_FIELDS, "error": pa.string()}
 
 
 def read_dataset_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """``(path, content, split)`` for the ``*.arrow`` files in the folder of each split."""
     if not folders:
         return spark.createDataFrame([], "path string, content binary, split string")
-    splits = (read_files(spark, folder, "*.arrow").withColumn("split", F.lit(split)) for split, folder in folders.items())
+    splits = (read_files(spark, path, "*.arrow").withColumn("split", F.lit(name)) for name, path in folders.items())
     return reduce(DataFrame.union, splits)
 
 
-def _rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
-    """A batch of the output schema. Arrow's cast matches struct fields by name, at every depth."""
-    arrays = [columns[field.name].cast(field.type) if field.name in columns else pa.nulls(count, field.type) for field in _ROWS]
-    return pa.RecordBatch.from_arrays(arrays, schema=_ROWS)
-
-
 def _unpack_file(path: pa.Scalar, split: pa.Scalar, content: pa.Scalar) -> list[pa.RecordBatch]:
+    def rows(count: int, **given: pa.Array) -> pa.RecordBatch:
+        given |= {"path": pa.repeat(path, count), "split": pa.repeat(split, count)}
+        # Arrow's cast matches struct fields by name at every depth, where Spark would go by position.
+        return pa.record_batch({name: given.get(name, pa.nulls(count)).cast(kind) for name, kind in _COLUMNS.items()})
+
     batches, start = [], 0
     try:
         for batch in pa.ipc.open_stream(content.as_buffer() or b""):
             batch.validate(full=True)
-            count = batch.num_rows
-            fields = {name: batch[name] for name in EXAMPLE_FIELDS if name in batch.schema.names}
-            row_no = pa.array(np.arange(start, start + count))
-            batches.append(_rows(count, path=pa.repeat(path, count), split=pa.repeat(split, count), row_no=row_no, **fields))
-            start += count
+            fields = {name: batch[name] for name in _EXAMPLE_FIELDS if name in batch.schema.names}
+            batches.append(rows(len(batch), row_no=pa.array(np.arange(len(batch)) + start), **fields))
+            start += len(batch)
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError, OSError) as error:
-        return [_rows(1, path=pa.repeat(path, 1), split=pa.repeat(split, 1), error=pa.array([str(error)]))]
+        return [rows(1, error=pa.array([str(error)]))]
     return batches
 
 
@@ -59,4 +56,5 @@ def unpack_examples(dataset_files: DataFrame) -> DataFrame:
 
     A file that cannot be read to its end gives no examples but one row with its ``error``.
     """
-    return dataset_files.select("path", "split", "content").mapInArrow(_unpack_files, from_arrow_schema(_ROWS))
+    schema = from_arrow_schema(pa.schema(_COLUMNS))
+    return dataset_files.select("path", "split", "content").mapInArrow(_unpack_files, schema)

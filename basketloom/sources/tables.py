@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.sources.purchases import CSV_SCHEMA
+
 CONTENT_TYPE = "array<struct<type:string,text:string>>"
 MESSAGES_TYPE = f"array<struct<role:string,content:{CONTENT_TYPE}>>"
 
 SCHEMAS = {
-    "purchase_lines": "record_id string, item string, quantity int, date_text string, price double, loaded_at timestamp",
+    "purchase_lines": f"{CSV_SCHEMA}, loaded_at timestamp",
     "purchase_csv": "line_id bigint, file_name string, line string",
     "open_carts": "cart_id bigint, cart_items array<string>, saved_at timestamp",
     "pair_reviews": "review_id bigint, record_id1 string, year1 int, record_id2 string, year2 int, is_repeat int",

@@ -67,7 +67,8 @@ class ImageStream:
         self._spark, self._path, self._spec = spark, path, spec
 
     def start(self, files: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        writer = preprocess_images(files, self._spec).writeStream.format("parquet").option("path", f"{self._path}/pixels")
+        pixels = preprocess_images(files, self._spec)
+        writer = pixels.writeStream.format("parquet").option("path", f"{self._path}/pixels")
         return schedule.start(self._spark, writer, f"{self._path}/progress")
 
     def read(self) -> DataFrame:

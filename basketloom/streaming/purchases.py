@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketloom.jobs.stores import MatchStore
 from basketloom.operators.baskets.building import BASKET_KEYS, basket_items
@@ -22,26 +22,30 @@ class PurchaseIngest:
         self._spark, self._path = spark, path
 
     def start(self, transactions: DataFrame, schedule: Schedule = Schedule()) -> list[StreamingQuery]:
+        def append_to(table: str, writer: DataStreamWriter) -> StreamingQuery:
+            writer = writer.format("parquet").option("path", f"{self._path}/{table}")
+            return schedule.start(self._spark, writer, f"{self._path}/progress/{table}")
+
         prepared = prepare_lines(transactions, "keep")
-        writers = {
-            "lines": prepared.where(F.isnull("problem")).drop("problem").writeStream.partitionBy("year"),
-            "quarantine": prepared.where(F.isnotnull("problem")).drop("id", "year").writeStream,
-        }
         return [
-            schedule.start(self._spark, writer.format("parquet").option("path", f"{self._path}/{name}"), f"{self._path}/progress/{name}")
-            for name, writer in writers.items()
+            append_to("lines", prepared.where(F.isnull("problem")).drop("problem").writeStream.partitionBy("year")),
+            append_to("quarantine", prepared.where(F.isnotnull("problem")).drop("id", "year").writeStream),
         ]
 
+    def _read(self, table: str, own_columns: str) -> DataFrame:
+        schema = f"{CSV_SCHEMA}, file_name string, {own_columns}"
+        return self._spark.read.schema(schema).parquet(f"{self._path}/{table}")
+
     def lines(self) -> DataFrame:
-        return self._spark.read.schema(f"{CSV_SCHEMA}, file_name string, id bigint, year int").parquet(f"{self._path}/lines")
+        return self._read("lines", "id bigint, year int")
 
     def quarantine(self) -> DataFrame:
-        return self._spark.read.schema(f"{CSV_SCHEMA}, file_name string, problem string").parquet(f"{self._path}/quarantine")
+        return self._read("quarantine", "problem string")
 
     def basket_totals(self) -> DataFrame:
         """``(year, id, lines, size)``: how many lines and distinct items have arrived for each basket."""
-        per_item = self.lines().groupBy(*BASKET_KEYS, "item").count()
-        return per_item.groupBy(*BASKET_KEYS).agg(F.sum("count").alias("lines"), F.count("item").cast("int").alias("size"))
+        totals = F.sum("count").alias("lines"), F.count("item").cast("int").alias("size")
+        return self.lines().groupBy(*BASKET_KEYS, "item").count().groupBy(*BASKET_KEYS).agg(*totals)
 
 
 class ItemFrequencyStream:

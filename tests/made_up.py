@@ -72,7 +72,9 @@ def png(pixels: np.ndarray, palette: np.ndarray | None = None, filters=(0, 1, 2,
     chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)]
     chunks += [] if palette is None else [b"PLTE" + palette.tobytes()]
     chunks += [b"IDAT" + packed[:5], b"IDAT" + packed[5:], b"IEND"]
-    framed_chunks = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
+    framed_chunks = (
+        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks
+    )
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed_chunks)
 
 
@@ -116,7 +118,8 @@ def awkward_purchases(seed: int = 0) -> list[tuple]:
         lines += receipt(3100 + record_id, 2022 + record_id % 2, [f"bulk {step}" for step in range(6 + record_id % 3)])
     lines += receipt(4000, 2021, goods) + receipt(4001, 2022, goods[:25]) + receipt(4002, 2023, goods[:7])
     lines += receipt(2**63 - 1, 2021, ["", "x"], quantity=2**31 - 1) * 2 + receipt(-(2**63), 2022, ["", None])
-    lines += receipt("007", 2019, ["Café  Mug", "😀"]) + receipt(" +7\t", 2019, ["ｚ", " \t"]) + receipt(5000, 2019, [None])
+    lines += receipt("007", 2019, ["Café  Mug", "😀"]) + receipt(" +7\t", 2019, ["ｚ", " \t"])
+    lines += receipt(5000, 2019, [None])
     lines += receipt(5001, 2020, [" CAFÉ mug", "mug café", "😀", "ｚ", "a b c d e", "a b c d", "a b c d e f"])
     for record_id in ("C1", "", "1.0", "1e3", "12-B", "٣", str(2**63)):
         lines += receipt(record_id, 2021, ["bag"])
@@ -165,21 +168,55 @@ def awkward_tables() -> dict[str, list[tuple]]:
     pairs = [(name, chance.choice(names[max(0, at - 2) : at + 1])) for at, name in enumerate(names)]
     pairs += [chance.sample([chance.choice(unusual), chance.choice(names[:120] + unusual)], 2) for _ in range(80)]
     carts = [items[chance.randint(0, 1) :] + chance.choice([[], [None], ["never sold"]]) for items in baskets.values()]
-    csv = ["1,a,2,1/2/2021,3", '2,"a, \\"b\\"",x,1/2/2022 9:00,', "", " \t", "id,item,n,date,price", '3,"",1', "4,a,1,1/2/21,1,,"]
-    texts = ["a b c d e", "e\td\nc\r\nb  a a", "a b c d", "A b c d e", "a b c d e", " ", "", None, "<s>Hi<image>\n<PAD> <unk>"]
+    csv = [
+        "1,a,2,1/2/2021,3",
+        '2,"a, \\"b\\"",x,1/2/2022 9:00,',
+        "",
+        " \t",
+        "id,item,n,date,price",
+        '3,"",1',
+        "4,a,1,1/2/21,1,,",
+    ]
+    texts = [
+        "a b c d e",
+        "e\td\nc\r\nb  a a",
+        "a b c d",
+        "A b c d e",
+        "a b c d e",
+        " ",
+        "",
+        None,
+        "<s>Hi<image>\n<PAD> <unk>",
+    ]
     paths = [path for path, _ in awkward_images()] + ["rgb.png"] * 6 + ["RGB.PNG", None]
     image_lists = [[path] for path in paths] + [None, [], [None, "rgb.png"], ["grey.png", "rgb.png"]]
     chats = zip(range(-3, 72), itertools.cycle(awkward_chats()), itertools.cycle(image_lists))
     turns = [(0, "user", "Hi"), (0, "user", "Hi"), (2, "assistant", "Yo"), (2, None, "b"), (None, "user", None)]
     replies = [["Hi.", "hi"], [None, " . "], None, [], ["no"]]
     prompts = zip(range(40), itertools.cycle(paths), itertools.cycle(texts), itertools.cycle(replies))
-    ids = [[15359, 2], [1, 28705, 15359, 28723], None, [], [None, -1, 32000, 40000, 2, 15359], [231, 187, 15359, 198, 172]]
-    outputs = list(zip(range(0, 150, 3), itertools.cycle([*range(7), 0, 0, None, 99]), itertools.cycle(["a", "b", None, "a", "a"]), itertools.cycle(ids)))
+    ids = [
+        [15359, 2],
+        [1, 28705, 15359, 28723],
+        None,
+        [],
+        [None, -1, 32000, 40000, 2, 15359],
+        [231, 187, 15359, 198, 172],
+    ]
+    outputs = list(
+        zip(
+            range(0, 150, 3),
+            itertools.cycle([*range(7), 0, 0, None, 99]),
+            itertools.cycle(["a", "b", None, "a", "a"]),
+            itertools.cycle(ids),
+        )
+    )
     return {
         "purchase_lines": lines,
         "purchase_csv": [(number, f"{number % 2}.csv", line) for number, line in enumerate(csv * 2)],
         "open_carts": list(enumerate(carts[::2] + [None, [], [None], ["bag"], ["never sold"]])),
-        "pair_reviews": [(number, *one, *other, chance.choice([0, 1, 1, 2, None])) for number, (one, other) in enumerate(pairs)],
+        "pair_reviews": [
+            (number, *one, *other, chance.choice([0, 1, 1, 2, None])) for number, (one, other) in enumerate(pairs)
+        ],
         "orders": [(key, datetime(1995 + key % 3, 12, 31, 23) if key else None) for key in range(20)],
         "lineitem": [(chance.randrange(22), chance.choice([1, 2, 3, 4, 2**40, None])) for _ in range(70)],
         "documents": list(enumerate(texts * 2 + texts[:1] * 6)),

@@ -38,7 +38,9 @@ def test_fan_out_spreads_the_partners_of_a_single_row(spark, configure):
 
 def test_positions_run_through_groups_that_span_partitions(spark):
     rows = spark.range(5000).selectExpr("nullif(least(id % 10, 2), 1) AS part", "id * 7919 % 5000 AS value")
-    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY part ORDER BY value) - 1", "count(*) OVER (PARTITION BY part)")
+    expected = rows.selectExpr(
+        "*", "row_number() OVER (PARTITION BY part ORDER BY value) - 1", "count(*) OVER (PARTITION BY part)"
+    )
     assert_rows(with_position(rows, ["value"], ["part"]), rows_of(expected))
 
 
@@ -54,10 +56,14 @@ def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
 def test_greedy_walk_in_many_shares_equals_the_sequential_one(spark, configure):
     configure({settings.TASK_EDGES.key: 100})
     chance = random.Random(0)
-    edges = {tuple(sorted(chance.sample(range(200), 2))) for _ in range(400)} | {(node, node + 1) for node in range(150, 400)}
+    edges = {
+        tuple(sorted(chance.sample(range(200), 2))) for _ in range(400)
+    } | {(node, node + 1) for node in range(150, 400)}
     covered = set()
     for earlier, later in sorted(edges, key=lambda edge: edge[1]):
         if earlier not in covered:
             covered.add(later)
-    graph = spark.createDataFrame([(-earlier, -later, later) for earlier, later in edges], "earlier long, later long, place int")
+    graph = spark.createDataFrame(
+        [(-earlier, -later, later) for earlier, later in edges], "earlier long, later long, place int"
+    )
     assert_rows(greedily_covered(graph), [(-node,) for node in covered])

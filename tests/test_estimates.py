@@ -139,6 +139,12 @@ def test_year_overlap(spark, tables):
 
 
 def test_year_overlap_of_ranges_larger_than_their_sketch(spark, tmp_path):
-    ranges = {2020: set(range(70_000)), 2021: set(range(30_000, 90_000)), 2022: set(random.Random(0).sample(range(90_000), 50))}
+    ranges = {
+        2020: set(range(70_000)),
+        2021: set(range(30_000, 90_000)),
+        2022: set(random.Random(0).sample(range(90_000), 50)),
+    }
     lines = [line for year, items in ranges.items() for line in receipt(1, year, map(str, items))]
-    assert_close_ranges(rows_of(estimates.approx_year_overlap(spark, write_tables(tmp_path, purchase_lines=lines))), ranges)
+    assert_close_ranges(
+        rows_of(estimates.approx_year_overlap(spark, write_tables(tmp_path, purchase_lines=lines))), ranges
+    )

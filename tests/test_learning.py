@@ -56,7 +56,9 @@ def completion_hit_rates(spark, data_dir: str) -> tuple[float, float]:
     sold = Counter(item for (year, _), basket in baskets.items() if year < 2023 for item in basket)
     commonest = sorted(sold, key=lambda item: (-sold[item], item))
     rows = rows_of(items.complete_baskets(spark, data_dir))
-    assert [row[:2] for row in rows] == sorted(key for key, basket in baskets.items() if key[0] >= 2023 and len(basket) >= 3)
+    assert [row[:2] for row in rows] == sorted(
+        key for key, basket in baskets.items() if key[0] >= 2023 and len(basket) >= 3
+    )
     hits = common_hits = 0
     for year, record_id, hidden, suggestions in rows:
         basket = baskets[year, record_id]

@@ -8,7 +8,9 @@ import pytest
 from basketloom import plans
 from tests.comparing import assert_matches_sql
 
-MODULES = [importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+MODULES = [
+    importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)
+]
 DEFINED_IN_SQL = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in MODULES

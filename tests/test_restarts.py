@@ -156,7 +156,9 @@ class Landing:
         self.folder.mkdir()
 
     def deliver(self, rows: list[tuple]) -> "Landing":
-        pq.write_table(made_up.arrow_table(self.name, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        pq.write_table(
+            made_up.arrow_table(self.name, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        )
         return self
 
     def run(self) -> None:
@@ -174,7 +176,9 @@ def test_item_frequency_stream(spark, awkward_tables, tmp_path):
     job = ItemFrequencyStream(spark, str(tmp_path / "out"))
     lines = made_up.awkward_purchases()
     Landing(spark, tmp_path, "purchase_lines", job).run_with_stops(lines + lines[::3])
-    assert_matches_sql(job.read(), f"{WITH_BASKETS} SELECT year, item, count(*) AS freq FROM items GROUP BY ALL", awkward_tables)
+    assert_matches_sql(
+        job.read(), f"{WITH_BASKETS} SELECT year, item, count(*) AS freq FROM items GROUP BY ALL", awkward_tables
+    )
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -190,7 +194,9 @@ def test_cart_match_stream(spark, awkward_tables, tmp_path):
     carts, baskets, expected = made_up.awkward_tables()["open_carts"], brute_force.baskets(awkward_tables), []
     Landing(spark, tmp_path, "open_carts", job).run_with_stops(carts)
     for cart_id, items in carts:
-        scores = [(brute_force.jaccard(frozenset(items or []) - {None}, basket), *key) for key, basket in baskets.items()]
+        scores = [
+            (brute_force.jaccard(frozenset(items or []) - {None}, basket), *key) for key, basket in baskets.items()
+        ]
         matches = [match for match in scores if match[0] >= 0.5]
         similarity, year, record_id = max(matches, default=(None, None, None))
         expected.append((cart_id, len(matches), year, record_id, similarity))
@@ -202,7 +208,12 @@ def test_conversation_stream_with_edits_repeats_and_late_rows(spark, tmp_path):
         """A made-up chat turn."""
         return entry_id, chat_id, turn, "user", text and [("text", text)], datetime(2024, 1, day)
 
-    first = [entry(1, 1, 2, "edited", 9), entry(2, 1, 0, "tie lost", 1), entry(3, 2, 0, None, 1), entry(4, None, 0, "x", 1)]
+    first = [
+        entry(1, 1, 2, "edited", 9),
+        entry(2, 1, 0, "tie lost", 1),
+        entry(3, 2, 0, None, 1),
+        entry(4, None, 0, "x", 1),
+    ]
     second = [entry(5, 1, 2, "late", 2), entry(6, 1, 0, "tie won", 1), first[0], entry(7, 3, None, "x", 1)]
     job = ConversationStream(spark, str(tmp_path / "out"))
     Landing(spark, tmp_path, "chat_log", job).run_with_stops([row for both in zip(first, second) for row in both])
@@ -221,11 +232,16 @@ def test_image_stream_takes_each_file_once(spark, tmp_path):
 def test_purchase_ingest_sorts_lines_across_files_and_restarts(spark, tmp_path):
     job, landing = PurchaseIngest(spark, str(tmp_path / "out")), tmp_path / "landing"
     landing.mkdir()
-    deliveries = {"a.csv": "1,mug,1,1/1/2020,2\n\nC1,mug,1,1/1/2020,2\n", "b.csv": "01,mug,x,1/1/2020\n1,,1,1/1/2020\n2,mug\n"}
+    deliveries = {
+        "a.csv": "1,mug,1,1/1/2020,2\n\nC1,mug,1,1/1/2020,2\n",
+        "b.csv": "01,mug,x,1/1/2020\n1,,1,1/1/2020\n2,mug\n",
+    }
     for name, text in deliveries.items():
         (landing / name).write_text(text)
         for query in job.start(stream_transactions(spark, str(landing), files_per_batch=1)):
             query.awaitTermination()
     assert_rows(job.basket_totals(), [(2020, 1, 3, 1)])
-    assert_rows(job.quarantine().select("record_id", "file_name", "problem"), [("C1", "a.csv", "id"), ("2", "b.csv", "date")])
+    assert_rows(
+        job.quarantine().select("record_id", "file_name", "problem"), [("C1", "a.csv", "id"), ("2", "b.csv", "date")]
+    )
     assert (tmp_path / "out" / "lines" / "year=2020").is_dir()

@@ -12,7 +12,9 @@ from basketloom.sources.reports import read_report, write_pairs
 from tests.comparing import assert_rows
 
 BASKETS = {(1, 2019): "mug tray vase", (2, 2019): "mug vase clock", (10, 2020): "mug tray vase clock"}
-LINES = [f"{key},{item},1,5/6/{year}  9:00:00 AM,2.5" for (key, year), items in BASKETS.items() for item in items.split()]
+LINES = [
+    f"{key},{item},1,5/6/{year}  9:00:00 AM,2.5" for (key, year), items in BASKETS.items() for item in items.split()
+]
 REPORT = ["(1,10):0.75", "(2,10):0.75"]
 
 

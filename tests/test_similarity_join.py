@@ -19,14 +19,18 @@ from tests.comparing import assert_rows, rows_of
 
 
 def baskets_of(spark, *baskets):
-    return spark.createDataFrame([(key, year, list(items)) for key, year, items in baskets], "id long, year int, item array<string>")
+    return spark.createDataFrame(
+        [(key, year, list(items)) for key, year, items in baskets], "id long, year int, item array<string>"
+    )
 
 
 CASES = {
     "same year never matches": ([(1, 10, "abc"), (2, 10, "acd"), (3, 11, "abcd")], 0.5, [(1, 3, 0.75), (2, 3, 0.75)]),
     "threshold is inclusive": ([(1, 10, "abc"), (3, 11, "abcd")], 0.75, [(1, 3, 0.75)]),
     "just above the score": ([(1, 10, "abc"), (3, 11, "abcd")], 0.76, []),
-    "threshold that floats overshoot": ([(1, 10, "abcdefghijklmnopqrstuvwxy"), (2, 11, "stuvwxy")], 0.28, [(1, 2, 0.28)]),
+    "threshold that floats overshoot": (
+        [(1, 10, "abcdefghijklmnopqrstuvwxy"), (2, 11, "stuvwxy")], 0.28, [(1, 2, 0.28)]
+    ),
     "repeats count once and case matters": ([(1, 10, "aab"), (2, 11, "ab"), (3, 12, "AB")], 1, [(1, 2, 1.0)]),
     "an id keeps its best score": ([(1, 10, "ab"), (1, 11, "abc"), (2, 12, "ab")], 0.5, [(1, 2, 1.0)]),
     "null items match nothing": ([(1, 10, [None]), (2, 11, [None]), (3, 12, [])], 0.5, []),
@@ -54,7 +58,9 @@ def test_threshold_outside_its_range_is_rejected(spark, threshold):
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(
     baskets=st.dictionaries(
-        st.tuples(st.integers(0, 40), st.integers(0, 2)), st.frozensets(st.sampled_from("abcdefghijklmn"), min_size=1), min_size=30
+        st.tuples(st.integers(0, 40), st.integers(0, 2)), st.frozensets(
+            st.sampled_from("abcdefghijklmn"), min_size=1
+        ), min_size=30
     ),
     percent=st.integers(1, 100),
 )
@@ -86,7 +92,9 @@ def test_pairs_are_sorted_as_numbers(spark, small_tables):
 
 def test_scores_are_written_as_python_prints_them(spark):
     scores = [1.0, 0.75, 2 / 3, 0.001, 0.0005, 1 / 3000, 0.0001, 5e-05, 1 / 30000, 1.25e-10]
-    written = spark.range(1).select(F.explode(F.lit(scores)).alias("score")).withColumn("text", score_text(F.col("score")))
+    written = spark.range(1).select(
+        F.explode(F.lit(scores)).alias("score")
+    ).withColumn("text", score_text(F.col("score")))
     assert dict(rows_of(written)) == {score: repr(score) for score in scores}
 
 
@@ -106,6 +114,8 @@ def test_ids_and_years_are_read_alike_in_both_sql_modes(spark, configure, ansi):
 
 
 def test_a_later_filter_cannot_hide_an_invalid_line(spark):
-    lines = spark.createDataFrame([("1", "a", "1/1/2020"), ("C8", None, "1/1/2020")], "record_id string, item string, date_text string")
+    lines = spark.createDataFrame(
+        [("1", "a", "1/1/2020"), ("C8", None, "1/1/2020")], "record_id string, item string, date_text string"
+    )
     with pytest.raises(PySparkException, match="Invalid id.*C8"):
         prepare_lines(lines).where("item IS NOT NULL").count()

@@ -20,7 +20,10 @@ def write_files(folder, contents) -> str:
 
 
 def test_a_folder_tree_of_images_is_read_with_its_empty_files(spark, tmp_path):
-    files = made_up.awkward_images() + [("a=1/50% é+#?.png", b""), ("a=1/100% é+#?.png", made_up.awkward_images()[0][1])]
+    files = made_up.awkward_images() + [
+        ("a=1/50% é+#?.png", b""),
+        ("a=1/100% é+#?.png", made_up.awkward_images()[0][1]),
+    ]
     expected = []
     for path, content in files:
         rows = brute_force.rgb_rows(content)
@@ -32,7 +35,11 @@ def test_a_folder_tree_of_images_is_read_with_its_empty_files(spark, tmp_path):
 def test_dataset_files_are_matched_by_field_name_and_damaged_ones_reported(spark, tmp_path):
     examples = [([message("user", f"turn {number}")], [(b"bytes", "a.png")]) for number in range(4)] + [(None, None)]
     block = {"index": 1, "text": "Hi", "type": "text"}
-    reordered = {"extra": 1, "images": [{"path": "b.png", "bytes": b"x"}], "messages": [{"content": [block], "role": "user"}]}
+    reordered = {
+        "extra": 1,
+        "images": [{"path": "b.png", "bytes": b"x"}],
+        "messages": [{"content": [block], "role": "user"}],
+    }
     train = {
         "whole.arrow": dataset_file(examples),
         "cut.arrow": dataset_file(examples)[:-20],
@@ -42,7 +49,9 @@ def test_dataset_files_are_matched_by_field_name_and_damaged_ones_reported(spark
     }
     folders = {
         "train": write_files(tmp_path / "train", train.items()),
-        "eval": write_files(tmp_path / "eval", [("deep/other.arrow", made_up.arrow_stream(pa.Table.from_pylist([reordered])))]),
+        "eval": write_files(
+            tmp_path / "eval", [("deep/other.arrow", made_up.arrow_stream(pa.Table.from_pylist([reordered])))]
+        ),
     }
     expected = [("whole.arrow", "train", number, *example) for number, example in enumerate(examples)]
     expected.append(("deep/other.arrow", "eval", 0, [message("user", "Hi")], [(b"x", "b.png")]))
@@ -53,7 +62,9 @@ def test_dataset_files_are_matched_by_field_name_and_damaged_ones_reported(spark
 
 @pytest.mark.usefixtures("as_if_large")
 def test_command_line_collates_into_ordered_shard_folders(spark, tmp_path):
-    pictures = [[(content, path), (b"ignored", None)] for path, content in made_up.awkward_images()] + [None, [], [None]]
+    pictures = [
+        [(content, path), (b"ignored", None)] for path, content in made_up.awkward_images()
+    ] + [None, [], [None]]
     content = dataset_file([(chat, images) for chat in made_up.awkward_chats() for images in pictures], 10)
     folder = write_files(tmp_path / "in", [("data.arrow", content)])
     main(["collate", "--split", f"train={folder}", "--split", f"eval={folder}", str(tmp_path / "out"), "--shards", "4"])
@@ -64,9 +75,13 @@ def test_command_line_collates_into_ordered_shard_folders(spark, tmp_path):
         for number, row in enumerate(pa.ipc.open_stream(content).read_all().to_pylist())
     ]
     stored = spark.read.parquet(str(tmp_path / "out" / "batches"))
-    assert_rows(stored.selectExpr("split", "shard", "* EXCEPT (split, shard)"), brute_force.collate_splits(examples), 1e-6)
+    assert_rows(
+        stored.selectExpr("split", "shard", "* EXCEPT (split, shard)"), brute_force.collate_splits(examples), 1e-6
+    )
     shards = list((tmp_path / "out" / "batches").glob("split=*/shard=*"))
     assert len(shards) == 8
     for shard in shards:
-        places = [place for part in sorted(shard.glob("part-*")) for place in pq.read_table(part)["shard_pos"].to_pylist()]
+        places = [
+            place for part in sorted(shard.glob("part-*")) for place in pq.read_table(part)["shard_pos"].to_pylist()
+        ]
         assert places == list(range(25))

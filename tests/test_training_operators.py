@@ -21,7 +21,9 @@ from tests.made_up import IMAGE_BLOCK, message, noise, png
 @pytest.mark.parametrize("shape", [(1, 1, 3), (9, 1, 4), (1, 9, 2), (13, 29, 1), (150, 130, 3)])
 def test_png_files_decode_to_the_pixels_they_were_made_from(filters, shape):
     pixels = noise(*shape)
-    assert np.array_equal(decode_rgb(png(pixels, filters=filters)), pixels[:, :, [0, 1, 2] if shape[2] >= 3 else [0, 0, 0]])
+    assert np.array_equal(
+        decode_rgb(png(pixels, filters=filters)), pixels[:, :, [0, 1, 2] if shape[2] >= 3 else [0, 0, 0]]
+    )
 
 
 def test_a_png_cut_or_changed_at_any_byte_is_unreadable():
@@ -34,15 +36,21 @@ def test_a_png_cut_or_changed_at_any_byte_is_unreadable():
 
 def test_large_squares_are_normalised_with_the_given_means_and_deviations(spark):
     colour = png(np.full((2, 3, 3), (255, 0, 51), np.uint8))
-    files = spark.createDataFrame([(str(n), colour if n % 7 else b"") for n in range(60)], "path string, content binary")
+    files = spark.createDataFrame(
+        [(str(n), colour if n % 7 else b"") for n in range(60)], "path string, content binary"
+    )
     spec = ImageSpec(336, mean=(0.5, 0.5, 0.0), std=(0.25, 0.5, 0.1), resample="bicubic")
-    found = preprocess_images(files.coalesce(1), spec).selectExpr("path", "array_size(pixel_values)", "array_distinct(pixel_values)")
+    found = preprocess_images(files.coalesce(1), spec).selectExpr(
+        "path", "array_size(pixel_values)", "array_distinct(pixel_values)"
+    )
     assert_rows(found, [(str(n), 3 * 336 * 336, [2.0, -1.0]) if n % 7 else (str(n), None, None) for n in range(60)])
 
 
 def test_a_template_of_ones_own(spark):
     chat = [message("system", "Brief"), message("user", IMAGE_BLOCK, "Hi"), message("bot", "Yo")]
-    template = ChatTemplate("> ", {"system": RoleStyle("[", "]"), "user": RoleStyle("Q:", "\n")}, RoleStyle("A:", ends=True), "@", "$")
+    template = ChatTemplate(
+        "> ", {"system": RoleStyle("[", "]"), "user": RoleStyle("Q:", "\n")}, RoleStyle("A:", ends=True), "@", "$"
+    )
     rendered = render_chat(spark.createDataFrame([(chat,)], f"messages {MESSAGES_TYPE}"), template)
     assert rendered.first().text == "> [Brief]Q:@Hi\nA:Yo$"
 
@@ -69,8 +77,12 @@ def test_shards_are_equal_and_wrap_around(spark, examples, shards, shuffle):
 
 
 def test_labels_are_masked_by_value_or_not_at_all(spark):
-    padded = pad_batches(spark.createDataFrame([(0, [1, 2]), (0, [1, 6, 2])], "batch int, input_ids array<int>"), 2, by=["batch"])
-    assert_rows(mask_labels(padded, 2, -1), [(0, [1, 2, 2], [1, 1, 0], [1, -1, -1]), (0, [1, 6, 2], [1, 1, 1], [1, 6, -1])])
+    padded = pad_batches(
+        spark.createDataFrame([(0, [1, 2]), (0, [1, 6, 2])], "batch int, input_ids array<int>"), 2, by=["batch"]
+    )
+    assert_rows(
+        mask_labels(padded, 2, -1), [(0, [1, 2, 2], [1, 1, 0], [1, -1, -1]), (0, [1, 6, 2], [1, 1, 1], [1, 6, -1])]
+    )
     assert_rows(mask_labels(padded, None).select("labels"), [([1, 2, 2],), ([1, 6, 2],)])
 
 
@@ -98,7 +110,9 @@ def test_batched_generation_equals_answering_each_prompt_alone(spark, vocabulary
         rows = zip(input_ids, attention_mask, pixel_values)
         return np.eye(800)[[next_token(ids[mask == 1], pixels.sum()) for ids, mask, pixels in rows]]
 
-    prompts = [(key, [1, *range(400, 400 + key % 9)], [float(key), 0.0, 1.0] if key % 10 else None) for key in range(60)]
+    prompts = [
+        (key, [1, *range(400, 400 + key % 9)], [float(key), 0.0, 1.0] if key % 10 else None) for key in range(60)
+    ]
     expected = []
     for key, ids, pixels in prompts:
         reply = []
@@ -107,5 +121,10 @@ def test_batched_generation_equals_answering_each_prompt_alone(spark, vocabulary
         finish = "end" if reply[-1:] == [2] else "length"
         expected.append((key, reply, brute_force.decode(reply), finish) if pixels else (key, None, None, "no_image"))
     assert {row[-1] for row in expected} == {"end", "length", "no_image"}
-    inputs = spark.createDataFrame(prompts, "prompt_id long, input_ids array<int>, pixel_values array<float>").coalesce(2)
-    assert_rows(generate_replies(inputs, lambda: scores, vocabulary, ImageSpec(size=1), max_new_tokens=6, batch_size=8), expected)
+    inputs = spark.createDataFrame(
+        prompts, "prompt_id long, input_ids array<int>, pixel_values array<float>"
+    ).coalesce(2)
+    assert_rows(
+        generate_replies(inputs, lambda: scores, vocabulary, ImageSpec(size=1), max_new_tokens=6, batch_size=8),
+        expected,
+    )
