@@ -1,11 +1,12 @@
 """The bytes of one image file as RGB pixels.
 
 Spark's image source reads folders only and converts colours on the way, whereas pictures here also come out of
-table columns and must keep their stored samples. PNG needs no more than zlib; other formats need Pillow.
+table columns and must keep their stored samples. 8-bit PNG needs only zlib; other formats need Pillow.
 """
 
 import io
 import struct
+import warnings
 import zlib
 
 import numpy as np
@@ -14,6 +15,11 @@ _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # Samples per pixel for each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# First row, first column, row step and column step of each pass: of a plain file, and of an interlaced one.
+_PASSES = (
+    [(0, 0, 1, 1)],
+    [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
+)
 
 
 def decode_rgb(content: bytes | None) -> np.ndarray | None:
@@ -25,14 +31,9 @@ def decode_rgb(content: bytes | None) -> np.ndarray | None:
     try:
         chunks = _chunks(content)
         width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8 or interlaced:
+        if depth != 8:
             return _decode_with_pillow(content)
-        if not width or not height:
-            return None
-        line = 1 + width * _CHANNELS[colour]
-        data = zlib.decompressobj().decompress(chunks[b"IDAT"], height * line)
-        lines = np.frombuffer(data, np.uint8).reshape(height, line)
-        pixels = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, -1))
+        pixels = _samples(chunks[b"IDAT"], height, width, _CHANNELS[colour], _PASSES[interlaced])
         if colour == _PALETTE:
             return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[:, :, 0]]
         return pixels[:, :, :3] if pixels.shape[2] >= 3 else pixels[:, :, [0, 0, 0]]
@@ -54,6 +55,22 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
+def _samples(packed: bytes, height: int, width: int, channels: int, passes: list[tuple]) -> np.ndarray:
+    size = height * width * channels
+    # The header is not trusted with memory: no more is unpacked than it allows, nor reserved than the data fills.
+    data = np.frombuffer(zlib.decompressobj().decompress(packed, 2 * size + 1), np.uint8)
+    if not 0 < size < len(data):
+        raise ValueError("too few samples")
+    pixels = np.empty((height, width, channels), np.uint8)
+    for top, left, down, across in passes:
+        part = pixels[top::down, left::across]
+        if part.size:
+            lines, data = np.split(data, [part.size + len(part)])
+            lines = lines.reshape(len(part), 1 + part[0].size)
+            part[:] = _unfilter(lines[:, 0], lines[:, 1:].reshape(part.shape))
+    return pixels
+
+
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     """Add back to each row the prediction that its filter took out: none, left, above, their mean, or Paeth's."""
     if filters.max() > 4:
@@ -86,6 +103,7 @@ def _decode_with_pillow(content: bytes) -> np.ndarray | None:
     try:
         from PIL import Image
     except ImportError:
+        warnings.warn("Without Pillow, every file that is no 8-bit PNG counts as unreadable", stacklevel=1)
         return None
     try:
         return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.operators.baskets.building import build_baskets
 from basketloom.operators.baskets.lines import prepare_lines
 from basketloom.operators.similarity.joins import similarity_join
+from basketloom.operators.similarity.measures import Jaccard
 from basketloom.sources import files
 from basketloom.sources.purchases import read_transactions
 from basketloom.sources.reports import write_pairs
-from basketloom.sources.scratch import write_table
+from basketloom.sources.scratch import materialize, write_table
 
 
 def run_similarity_job(
@@ -16,15 +18,18 @@ def run_similarity_job(
 ) -> None:
     """Write the sorted report of all ids whose baskets from different years are at least ``threshold`` alike.
 
-    A line with an invalid id or date stops the job unless ``on_invalid`` is ``"drop"``. An existing output path
-    stops it before any work is done.
+    A line with an invalid id or date stops the job unless ``on_invalid`` is ``"drop"``. A bad threshold or an
+    existing output path stops it before any work is done.
     """
+    measure = Jaccard(threshold)
     if on_invalid not in ("error", "drop"):
         raise ValueError(f"on_invalid must be 'error' or 'drop', got {on_invalid!r}")
     if files.exists(spark, output_path):
         raise FileExistsError(f"{output_path} already exists")
     lines = prepare_lines(read_transactions(spark, input_path), on_invalid)
-    write_pairs(similarity_join(lines, threshold), output_path)
+    # The join reads its input twice. Storing the baskets means that the text is parsed only once.
+    baskets = materialize(build_baskets(lines), "baskets")
+    write_pairs(similarity_join(baskets, measure.threshold, items_col="basket"), output_path)
 
 
 def quarantine_lines(lines: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ the outcome to the other shares, and what is left is stored as a smaller graph f
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -15,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom import settings
+from basketloom.operators.common.sides import attach_sides
 from basketloom.operators.common.skew import lookup
 from basketloom.sources.scratch import materialize
 
 
 def _shares(edges: DataFrame) -> int:
-    return max(1, -(-edges.count() // settings.TASK_EDGES.get(edges.sparkSession)))
+    return max(1, math.ceil(edges.count() / settings.TASK_EDGES.get(edges.sparkSession)))
 
 
 def _merge_share(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +32,8 @@ def _merge_share(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         return
     ends = np.concatenate(ends, axis=1).ravel()
     # The hash is one-to-one on 64 bits, so ordering by it loses no node.
-    priority, first, index = np.unique(pd.util.hash_array(ends ^ seed).view(np.int64), True, True)
+    hashes = pd.util.hash_array(ends ^ seed).view(np.int64)
+    priority, first, index = np.unique(hashes, return_index=True, return_inverse=True)
     index = index.reshape(2, -1)
     root = np.arange(len(priority))
     while (apart := root[index[0]] != root[index[1]]).any():
@@ -41,6 +44,12 @@ def _merge_share(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield pa.record_batch({"node": ends[first], "component": ends[first][root], "priority": priority[root]})
 
 
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges that remain between the merged nodes."""
+    ends = F.least("component1", "component2").alias("node1"), F.greatest("component1", "component2").alias("node2")
+    return attach_sides(edges, merge, merge, ["node"]).select(*ends).where("node1 != node2").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(node1, node2)``. A component is named by any of its nodes.
 
@@ -58,14 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         if shares == 1:
             break
-        # An edge is renamed one end at a time, so each join sees distinct edges only.
-        for end in ("node1", "node2"):
-            renamed = lookup(edges, merge.withColumnRenamed("node", end), [end]).withColumn(end, F.col("component"))
-            if end == "node2":
-                renamed = renamed.where("node1 != node2").select(
-                    F.least("node1", "node2").alias("node1"), F.greatest("node1", "node2").alias("node2")
-                )
-            edges = materialize(renamed.select("node1", "node2").distinct(), "edges")
+        edges = materialize(_contract(edges, merge), "edges")
 
     components = merges.pop()
     for merge in reversed(merges):

@@ -1,14 +1,33 @@
 """Tables of pairs, whose columns end in ``1`` for one side and ``2`` for the other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.common.skew import lookup
+
 
 def as_side(df: DataFrame, side: int) -> DataFrame:
     """Append the side's number to every column name."""
     return df.toDF(*(f"{name}{side}" for name in df.columns))
 
 
+def attach_sides(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = True
+) -> DataFrame:
+    """Add the columns of the stored table ``left`` to side 1 of the pairs, and those of ``right`` to side 2.
+
+    Keys that many pairs name are counted and split. If the pairs are not ``stored`` and so too costly to read twice,
+    the splitting is left to Spark's adaptive skew join.
+    """
+    attached = pairs
+    for side, table in ((1, left), (2, right)):
+        on, table = [f"{key}{side}" for key in keys], as_side(table, side)
+        attached = lookup(attached, table, on, how, uses=pairs) if stored else attached.join(table, on, how)
+    return attached
+
+
 def _mirrored(pairs: DataFrame) -> dict[str, str]:
     names = pairs.columns
     others = {name: name[:-1] + {"1": "2", "2": "1"}.get(name[-1], name[-1]) for name in names}

@@ -2,7 +2,9 @@
 
 The rows of a crowded key are dealt over several *lanes*, the other side is repeated once per lane, and the lane
 joins the key. All other rows share lane 0. Only the list of crowds is broadcast, and it has a fixed limit; a crowd
-that misses the list is joined in lane 0, so the result is the same whatever the list holds.
+that misses the list is joined in lane 0, so the result is the same whatever the list holds. Lanes are chosen by a hash
+of the row, so a retried task makes the same choice. Rows that are equal in every column are left to Spark's adaptive
+skew join.
 """
 
 from collections.abc import Sequence
@@ -14,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom import settings
-from basketloom.operators.common.tuning import fits_broadcast
+from basketloom.operators.common.tuning import fits_broadcast, shuffle_partitions
 
 MAX_CROWDS = 100_000
 
+# More lanes than this per shuffle partition would repeat the other side further without balancing any better.
+_MAX_LANES_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class Crowds:
@@ -43,7 +48,8 @@ class Crowds:
         )
         if not largest.num_rows:
             return cls(on, traits, None)
-        lanes = -(-largest["count"].to_numpy() // lane_rows)
+        most_lanes = _MAX_LANES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+        lanes = np.minimum(np.ceil(largest["count"].to_numpy() / lane_rows), most_lanes).astype(np.int64)
         largest = largest.append_column("_lanes", pa.array(lanes))
         largest = largest.append_column("_first_lane", pa.array(np.cumsum(lanes) - lanes + 1))
         return cls(on, traits, counts.sparkSession.createDataFrame(largest.drop_columns("count")))
@@ -107,6 +113,6 @@ def lookup(
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join in which a row may meet very many ``partners``. These are split into lanes of bounded size."""
+    """Inner join in which a row may meet very many ``partners``. These are split over lanes."""
     lane_rows = settings.PAIR_LANE_ROWS.get(rows.sparkSession)
     return Crowds.find(partners.groupBy(*on).count(), on, lane_rows).join(partners, rows)

@@ -1,6 +1,6 @@
 """Nudges for the few places where Spark's own choice is a poor one. None changes a result."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Below this many bytes per core, Spark's splitting and coalescing by size leave cores idle.
@@ -11,6 +11,11 @@ def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle before adaptive execution merges any."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table's size, as Spark derives it from its files, is within the session's broadcast threshold."""
     return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

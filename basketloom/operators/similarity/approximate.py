@@ -16,22 +16,26 @@ from basketloom.operators.similarity.search import BasketSearch
 from basketloom.operators.similarity.sets import SetCollection, collect_sets, first_token, fold_copies, with_tokens
 from basketloom.sources.scratch import materialize
 
-# Items in about _COMMON_FROM baskets or more are common. They are spotted in a sample of the baskets.
+# Items on about _COMMON_FROM receipts or more are common. They are spotted in a sample of the receipts.
 _COMMON_FROM = 256
 _COMMON_SAMPLE_RATE = 1 / 16
 _MAX_COMMON = 500_000
 
 
-def _sample_baskets(lines: DataFrame, rate: float) -> DataFrame:
-    """The lines of a share of the baskets, chosen by hash and so the same in any row order."""
+def _sample(lines: DataFrame, keys: Sequence[str], rate: float) -> DataFrame:
+    """``(*keys, hash)`` for the items of a share of the keys, which is chosen by hash and so is the same every time."""
     slots = 1 << 30
-    return lines.where(F.isnotnull("item") & (F.pmod(F.xxhash64(*BASKET_KEYS), slots) < rate * slots))
+    chosen = F.isnotnull("item") & (F.pmod(F.xxhash64(*keys), slots) < rate * slots)
+    return lines.where(chosen).select(*keys, F.xxhash64("item").alias("hash"))
 
 
-def _common_items(lines: DataFrame) -> DataFrame:
-    """A dictionary ``(hash, token)`` of bounded size for the items that are too common to search by."""
-    sample = _sample_baskets(lines, _COMMON_SAMPLE_RATE).select(*BASKET_KEYS, F.xxhash64("item").alias("hash"))
-    counts = sample.distinct().groupBy("hash").agg((F.count("*") / _COMMON_SAMPLE_RATE).alias("uses"))
+def common_items(lines: DataFrame, receipt_col: str = "record_id") -> DataFrame:
+    """A dictionary ``(hash, token)`` of bounded size for the items that are too common to search by.
+
+    It only steers the search, so the lines need not be validated first.
+    """
+    sample = _sample(lines, [receipt_col], _COMMON_SAMPLE_RATE).distinct()
+    counts = sample.groupBy("hash").agg((F.count("*") / _COMMON_SAMPLE_RATE).alias("uses"))
     common = counts.where(F.col("uses") >= _COMMON_FROM).orderBy(F.desc("uses"), "hash").limit(_MAX_COMMON)
     return materialize(with_tokens(common).drop("uses"), "common-items")
 
@@ -66,22 +70,23 @@ def _with_min_hashes(collection: SetCollection, measure: Jaccard, miss_rate: flo
     return replace(collection, sets=sets)
 
 
-def approx_similarity_join(lines: DataFrame, threshold: float, miss_rate: float = 0.04) -> DataFrame:
+def approx_similarity_join(lines: DataFrame, common: DataFrame, threshold: float, miss_rate: float = 0.04) -> DataFrame:
     """Cross-year matches with their exact scores. Each is missed with a chance of at most ``miss_rate``.
 
-    The lines are shuffled once instead of twice, and a large basket costs the index no more than a small one. Equal
-    baskets are always found, and the same input gives the same rows. Two names pass for one with a chance of 1e-18.
+    ``common`` comes from :func:`common_items`. However wide the range of items, the lines are shuffled only once, and
+    a large basket costs the index no more than a small one. Equal baskets are always found, and the same input gives
+    the same rows. Two names pass for one with a chance of 1e-18.
     """
     measure = Jaccard(threshold)
-    baskets = _hashed_sets(lines, BASKET_KEYS, ["year"], _common_items(lines))
+    baskets = _hashed_sets(lines, BASKET_KEYS, ["year"], common)
     return matching_pairs(_with_min_hashes(baskets, measure, miss_rate), measure).select(*PAIR_KEYS, "similarity")
 
 
 def approx_neighbours(
-    carts: DataFrame, lines: DataFrame, count: int, threshold: float, miss_rate: float = 0.08
+    carts: DataFrame, lines: DataFrame, common: DataFrame, count: int, threshold: float, miss_rate: float = 0.08
 ) -> DataFrame:
     """Up to ``count`` similar baskets per cart. Each neighbour is missed with a chance of at most ``miss_rate``."""
-    measure, common = Jaccard(threshold), _common_items(lines)
+    measure = Jaccard(threshold)
     baskets = _hashed_sets(lines, BASKET_KEYS, [], common)
     queries = _hashed_sets(carts.select("cart_id", F.explode("cart_items").alias("item")), ["cart_id"], [], common)
     baskets, queries = (_with_min_hashes(side, measure, miss_rate) for side in (baskets, queries))
@@ -91,8 +96,7 @@ def approx_neighbours(
 
 def _sampled_pair_counts(lines: DataFrame, percents: Sequence[int], rate: float) -> DataFrame:
     """``(percent, estimate, variance)`` from the exact join over a hash sample of the baskets."""
-    hashed = _sample_baskets(lines, rate).select(*BASKET_KEYS, F.xxhash64("item").alias("item"))
-    sample = collect_sets(materialize(hashed, "sample"))
+    sample = collect_sets(materialize(_sample(lines, BASKET_KEYS, rate).withColumnRenamed("hash", "item"), "sample"))
     ends = both_ways(counted_links(sample, min(percents) / 100))
     # Two pairs that meet in a basket are sampled together, which widens the error. ``meetings`` counts such
     # couples, each at the lower level of the two.
@@ -120,6 +124,7 @@ def estimate_pair_count(
 
     Baskets are sampled at a rate that keeps as many pairs as a log of ``pilot_baskets`` would have, so the sample
     grows with the square root of the log. The rate is raised until four standard errors fit the allowed error.
+    That check sees only the sample, so it can be fooled by a single basket that is in a large share of all pairs.
     """
     baskets = lines.where(F.isnotnull("item")).agg(F.approx_count_distinct(F.xxhash64(*BASKET_KEYS))).first()[0]
     rate = math.sqrt(pilot_baskets / max(baskets, pilot_baskets))

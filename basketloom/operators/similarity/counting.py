@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.operators.common.sides import as_side, both_ways, orient
+from basketloom.operators.common.sides import as_side, attach_sides, both_ways, orient
 from basketloom.operators.similarity.joins import LINK_COLUMNS, similar_sets
 from basketloom.operators.similarity.measures import Jaccard, jaccard_percent
 from basketloom.operators.similarity.prefixes import TokenIndex, positions_allow, postings, sizes_allow
-from basketloom.operators.similarity.scoring import attach_sides
 from basketloom.operators.similarity.sets import SetCollection
 from basketloom.sources.scratch import materialize
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.common.graph import connected_components, greedily_covered
 from basketloom.operators.common.ranking import first_rows
-from basketloom.operators.common.sides import both_ways, orient
+from basketloom.operators.common.sides import attach_sides, both_ways, orient
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.similarity.joins import similar_sets
 from basketloom.operators.similarity.measures import Jaccard, jaccard_similarity
 from basketloom.operators.similarity.neighbours import nearest, set_links
-from basketloom.operators.similarity.scoring import attach_sides, with_overlap
+from basketloom.operators.similarity.scoring import with_overlap
 from basketloom.operators.similarity.sets import SetCollection
 from basketloom.sources.scratch import materialize
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets, unpack_baskets
-from basketloom.operators.common.sides import orient
+from basketloom.operators.common.sides import attach_sides, orient
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.similarity.measures import Jaccard, Measure, Overlap, jaccard_similarity
 from basketloom.operators.similarity.prefixes import cross_year_filter, signature_filter, token_matches
-from basketloom.operators.similarity.scoring import attach_sides, unique_pairs, with_overlap
+from basketloom.operators.similarity.scoring import unique_pairs, with_overlap
 from basketloom.operators.similarity.sets import (
     SetCollection,
     collect_sets,

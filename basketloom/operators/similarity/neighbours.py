@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.common.ranking import first_rows
-from basketloom.operators.common.sides import as_side, both_ways, orient
+from basketloom.operators.common.sides import as_side, attach_sides, both_ways, orient
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.similarity.joins import LINK_COLUMNS, PAIR_KEYS, similar_sets
 from basketloom.operators.similarity.measures import Jaccard, Overlap
 from basketloom.operators.similarity.prefixes import cross_year_filter
-from basketloom.operators.similarity.scoring import attach_sides
 from basketloom.operators.similarity.sets import SetCollection
 from basketloom.sources.scratch import materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketloom import settings
 from basketloom.functions.text import score_text
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
-from basketloom.operators.common.sides import as_side
+from basketloom.operators.common.sides import as_side, attach_sides
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.common.tuning import narrowed, with_columns_once
 from basketloom.operators.similarity.measures import Jaccard, jaccard_similarity
@@ -26,21 +26,6 @@ _SHARED_WEIGHT = """
 """
 
 
-def attach_sides(
-    pairs: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = True
-) -> DataFrame:
-    """Add the columns of the stored table ``left`` to side 1 of the pairs, and those of ``right`` to side 2.
-
-    Keys that many pairs name are counted and split. If the pairs are not ``stored`` and so too costly to read twice,
-    the splitting is left to Spark's adaptive skew join.
-    """
-    attached = pairs
-    for side, table in ((1, left), (2, right)):
-        on, table = [f"{key}{side}" for key in keys], as_side(table, side)
-        attached = lookup(attached, table, on, how, uses=pairs) if stored else attached.join(table, on, how)
-    return attached
-
-
 def with_overlap(
     pairs: DataFrame,
     left: DataFrame,

@@ -16,6 +16,7 @@ from basketloom import settings
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import Crowds, lookup
+from basketloom.operators.common.tuning import narrowed
 from basketloom.sources.scratch import materialize
 
 # A token is the item's frequency class in the high bits, followed by a serial number.
@@ -35,7 +36,8 @@ class SetCollection:
     ``sets`` has ``set_key``, ``node``, ``size``, ``tokens``, ``signature``, ``copies`` and the ``apart`` columns.
     ``members`` has ``set_key``, ``node`` and the members' own keys. A ``node`` is a number that is unique among
     members, and a set goes by that of one of its members. Equal sets are folded only where the ``apart`` columns
-    agree; if these include ``year``, joins pair different years only.
+    agree; if these include ``year``, joins pair different years only. ``dictionary`` is the table from
+    :func:`with_tokens` that the tokens come from, if they do.
     """
 
     sets: DataFrame
@@ -171,7 +173,7 @@ def collect_queries(queries: DataFrame, id_col: str, items_col: str, dictionary:
     """
     items = queries.select(id_col, F.explode_outer(F.array_distinct(items_col)).alias("item"))
     encoded = (
-        lookup(items, dictionary, ["item"], "left")
+        lookup(items, narrowed(dictionary, items.select("item").distinct()), ["item"], "left")
         .groupBy(id_col)
         .agg(F.count("item").cast("int").alias("size"), F.sort_array(F.collect_set("token")).alias("tokens"))
     )

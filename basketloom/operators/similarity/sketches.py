@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS
 from basketloom.operators.common.ranking import first_rows
+from basketloom.operators.common.sides import attach_sides
 from basketloom.operators.common.tuning import with_columns_once
 from basketloom.operators.similarity.counting import year_pairs
-from basketloom.operators.similarity.scoring import attach_sides
 
 # Sketches of tasks are merged in this many groups first, so that no task receives all of them.
 _MERGE_GROUPS = 256

@@ -11,13 +11,15 @@ from basketloom.sources.tables import load_table
 
 def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all cross-year matches, with exact scores, without a dictionary and with a short index."""
-    return approximate.approx_similarity_join(valid_lines(spark, data_dir), MATCH_THRESHOLD)
+    common = approximate.common_items(purchase_lines(spark, data_dir))
+    return approximate.approx_similarity_join(valid_lines(spark, data_dir), common, MATCH_THRESHOLD)
 
 
 def approx_cart_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the five most similar past baskets of every cart, among those at least 30 percent alike."""
     carts = load_table(spark, data_dir, "open_carts")
-    return approximate.approx_neighbours(carts, valid_lines(spark, data_dir), count=5, threshold=0.3)
+    common = approximate.common_items(purchase_lines(spark, data_dir))
+    return approximate.approx_neighbours(carts, valid_lines(spark, data_dir), common, count=5, threshold=0.3)
 
 
 def estimate_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS
-from basketloom.operators.common.sides import as_side
+from basketloom.operators.common.sides import as_side, attach_sides
 from basketloom.operators.common.skew import fan_out
 from basketloom.operators.similarity import judgements, prefixes, scoring
 from basketloom.operators.similarity.joins import PAIR_KEYS
@@ -65,7 +65,7 @@ def positional_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     index = prefixes.prefix_index(prefixes.basket_prefixes(encoded, MATCH_THRESHOLD)).drop("size")
     first, second = (as_side(index, side).withColumnRenamed(f"token{side}", "token") for side in (1, 2))
     sizes = encoded.drop("tokens")
-    sized = scoring.attach_sides(judged_pairs(spark, data_dir), sizes, sizes, BASKET_KEYS)
+    sized = attach_sides(judged_pairs(spark, data_dir), sizes, sizes, BASKET_KEYS)
     probes = fan_out(prefixes.length_filter(sized, MATCH_THRESHOLD), first, ["year1", "id1"])
     matches = probes.join(second.hint("merge"), ["year2", "id2", "token"])
     return prefixes.positional_filter(matches, MATCH_THRESHOLD).select("review_id", "token", "pos1", "pos2")

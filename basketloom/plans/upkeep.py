@@ -60,7 +60,7 @@ WHERE a.similarity IS DISTINCT FROM b.similarity"""
 def resume_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches of the history, stored by later year in a run that stops after its first job and is resumed."""
     baskets, path = basket_collection(spark, data_dir), scratch_path(spark, "backfill")
-    half = max(1, -(-baskets.sets.select("year").distinct().count() // 2))
+    half = max(1, (baskets.sets.select("year").distinct().count() + 1) // 2)
     backfill_years(baskets, path, MATCH_THRESHOLD, years_per_job=half, max_jobs=1)
     return backfill_years(baskets, path, MATCH_THRESHOLD, years_per_job=half)
 

@@ -58,18 +58,24 @@ def message(role: str | None, *blocks) -> tuple:
 IMAGE_BLOCK = ("image", None)
 
 
-def png(pixels: np.ndarray, palette: np.ndarray | None = None, filters=(0, 1, 2, 3, 4)) -> bytes:
-    """A PNG file of ``(height, width, channels)`` bytes whose rows use the given filters in turn."""
-    height, width, channels = pixels.shape
+def _filtered(pixels: np.ndarray, filters) -> bytes:
     framed = np.pad(pixels.astype(int), ((1, 0), (1, 0), (0, 0)))
     left, up, corner = near = np.stack([framed[1:, :-1], framed[:-1, 1:], framed[:-1, :-1]])
     paeth = np.choose(np.abs(left + up - corner - near).argmin(axis=0), near)
     guesses = [0 * left, left, up, (left + up) // 2, paeth]
-    rows = zip(range(height), itertools.cycle(filters))
-    data = b"".join(bytes([kind]) + (pixels[row] - guesses[kind][row]).astype(np.uint8).tobytes() for row, kind in rows)
-    packed = zlib.compress(data)
+    rows = zip(range(len(pixels)), itertools.cycle(filters))
+    return b"".join(bytes([kind]) + (pixels[row] - guesses[kind][row]).astype(np.uint8).tobytes() for row, kind in rows)
+
+
+def png(pixels: np.ndarray, palette: np.ndarray | None = None, filters=(0, 1, 2, 3, 4), interlaced=False) -> bytes:
+    """A PNG file of ``(height, width, channels)`` bytes whose rows use the given filters in turn."""
+    height, width, channels = pixels.shape
+    passes = [pixels]
+    for _ in range(3 * interlaced):
+        passes[:1] = passes[0][::2, ::2], passes[0][::2, 1::2], passes[0][1::2]
+    packed = zlib.compress(b"".join(_filtered(part, filters) for part in passes if part.size))
     colour = 3 if palette is not None else {1: 0, 2: 4, 3: 2, 4: 6}[channels]
-    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)]
+    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, interlaced)]
     chunks += [] if palette is None else [b"PLTE" + palette.tobytes()]
     chunks += [b"IDAT" + packed[:5], b"IDAT" + packed[5:], b"IEND"]
     framed_chunks = (

@@ -8,7 +8,8 @@ from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.sets import collect_sets
 from basketloom.plans import baskets as basket_plans
 from basketloom.plans import joins as join_plans
-from basketloom.sources.scratch import materialize
+from basketloom.sources import files
+from basketloom.sources.scratch import materialize, scratch_scope
 from tests.comparing import assert_rows, rows_of
 
 COPIES = 60_000
@@ -35,6 +36,38 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        within = materialize(before, "numbers").inputFiles()
+    assert within and not any(files.exists(spark, path) for path in within)
+    assert materialize(before, "numbers").count() == 3
+
+
+def test_losing_all_shuffle_output_between_steps_changes_nothing(spark, small_tables):
+    pairs = join_plans.write_pairs(spark, small_tables)
+    first = sorted(pairs.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert first and sorted(pairs.collect()) == first
+
+
+def test_a_set_in_most_candidate_pairs_is_split_when_they_are_scored(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+    others = spark.range(20_000).selectExpr("0 AS year", "id", "explode(array(-1, id)) AS item")
+    hub = spark.range(1).selectExpr("1", "-1", "-1")
+    pairs = joins.similar_sets(collect_sets(others.union(hub)), Jaccard(0.5)).groupBy("similarity").count()
+    assert "skew=true" in final_plan(pairs)
+    assert_rows(pairs, [(0.5, 20_000)])
+
+
 @pytest.fixture(scope="module")
 def copies(spark):
     """One basket bought under the same ids in each of three years: over ten billion matching pairs."""
