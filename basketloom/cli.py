@@ -1,19 +1,23 @@
 """The command line. Spark's own settings, such as ``spark.checkpoint.dir``, come from ``spark-submit``."""
 
 import argparse
-from collections.abc import Sequence
+import importlib
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.functions.pixels import ImageSpec
 from basketloom.functions.tokens import Vocabulary
+from basketloom.jobs.backfill import backfill_years
 from basketloom.jobs.similarity_report import run_similarity_job
+from basketloom.jobs.stores import MatchStore
 from basketloom.jobs.training_data import collate_saved_datasets, read_examples
-from basketloom.operators.baskets.lines import audit_files
+from basketloom.operators.baskets.lines import audit_files, prepare_lines
 from basketloom.operators.similarity.measures import Jaccard
+from basketloom.operators.similarity.sets import collect_sets
 from basketloom.operators.training.chat import COMPACT_TEMPLATE, STANDARD_TEMPLATE
 from basketloom.operators.training.collation import Collation
-from basketloom.sources.purchases import read_raw_lines
+from basketloom.sources.purchases import read_raw_lines, read_transactions
 
 _TEMPLATES = {"standard": STANDARD_TEMPLATE, "compact": COMPACT_TEMPLATE}
 
@@ -32,9 +36,36 @@ def _split_folder(text: str) -> tuple[str, str]:
     return split, folder
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"basketloom.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"no query {name!r}; expected one like joins.similarity_join") from error
+
+
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return prepare_lines(read_transactions(spark, args.input), args.on_invalid)
+
+
 def _similarity(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the sorted report of similar baskets from different years."""
-    run_similarity_job(spark, args.input, args.output, args.threshold, "drop" if args.drop_invalid else "error")
+    run_similarity_job(spark, args.input, args.output, args.threshold, args.on_invalid)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new purchase files into a store of baskets and their matches."""
+    MatchStore(spark, args.output, args.threshold).merge(_lines(spark, args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the matches of a whole history year by year. Run it again to resume."""
+    backfill_years(collect_sets(_lines(spark, args)), args.output, args.threshold)
+
+
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the result of a ready-made query as Parquet."""
+    args.query(spark, args.data_dir).write.parquet(args.output)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,27 +93,7 @@ def _collate(spark: SparkSession, args: argparse.Namespace) -> None:
     collate_saved_datasets(spark, dict(args.split), args.output, collation)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="basketloom")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        return subparser
-
-    similarity, audit = command("similarity", _similarity), command("audit", _audit)
-    importer, collate = command("import-examples", _import), command("collate", _collate)
-    for subparser in (similarity, audit):
-        subparser.add_argument("input", help="a purchase CSV file, or a folder of them")
-    for subparser in (importer, collate):
-        subparser.add_argument("--split", type=_split_folder, action="append", required=True, metavar="NAME=FOLDER")
-    for subparser in (similarity, audit, importer, collate):
-        subparser.add_argument("output", help="a folder that does not exist yet")
-
-    similarity.add_argument("threshold", type=_threshold, help="the least Jaccard similarity, in (0, 1]")
-    similarity.add_argument("--drop-invalid", action="store_true", help="skip lines with a bad id or date")
-
+def _add_collation_options(collate: argparse.ArgumentParser) -> None:
     collate.add_argument("--shards", type=int, default=Collation.num_shards, help="the number of training workers")
     collate.add_argument("--batch-size", type=int, default=Collation.batch_size)
     collate.add_argument("--accumulation", type=int, default=Collation.accumulation, help="batches per step")
@@ -94,6 +105,43 @@ def _parser() -> argparse.ArgumentParser:
     collate.add_argument("--mean", type=float, nargs=3, default=ImageSpec.mean, metavar=("R", "G", "B"))
     collate.add_argument("--std", type=float, nargs=3, default=ImageSpec.std, metavar=("R", "G", "B"))
     collate.add_argument("--resample", choices=("nearest", "bicubic"), default=ImageSpec.resample)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basketloom")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    purchases, new_folder = "a purchase CSV file, or a folder of them", "a folder that does not exist yet"
+
+    def command(name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for path, meaning in paths.items():
+            subparser.add_argument(path, help=meaning)
+        return subparser
+
+    for join in (
+        command("similarity", _similarity, input=purchases, output=new_folder),
+        command("update-matches", _update, input=purchases, output="the store, which the first run makes"),
+        command("backfill", _backfill, input=purchases, output="a new folder, or that of a stopped run"),
+    ):
+        join.add_argument("threshold", type=_threshold, help="the least Jaccard similarity, in (0, 1]")
+        join.add_argument(
+            "--drop-invalid",
+            dest="on_invalid",
+            action="store_const",
+            const="drop",
+            default="error",
+            help="skip lines with a bad id or date instead of stopping",
+        )
+    command("audit", _audit, input=purchases, output=new_folder)
+
+    collate = command("collate", _collate, output=new_folder)
+    for reader in (collate, command("import-examples", _import, output=new_folder)):
+        reader.add_argument("--split", type=_split_folder, action="append", required=True, metavar="NAME=FOLDER")
+    _add_collation_options(collate)
+
+    query = command("query", _run_query, data_dir="a folder of Parquet tables", output=new_folder)
+    query.add_argument("query", type=_query, help="a module and function of basketloom.plans")
     return parser
 
 

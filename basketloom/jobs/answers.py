@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from basketloom.functions.pixels import ImageSpec
 from basketloom.functions.tokens import Vocabulary
+from basketloom.operators.common.tuning import shuffle_partitions
 from basketloom.operators.training.collation import prepare_inference_inputs
 from basketloom.operators.training.generation import ModelLoader, generate_replies
 from basketloom.sources.scratch import write_table
@@ -20,4 +21,6 @@ def generate_answers(
 ) -> DataFrame:
     """Run a model over every prompt and its picture, store the decoded replies as a new table and return it."""
     inputs = prepare_inference_inputs(prompts, image_files, vocabulary, image)
+    # The model costs far more than a shuffle, so prompts are dealt out evenly and not left grouped by picture.
+    inputs = inputs.repartition(shuffle_partitions(prompts.sparkSession), "prompt_id")
     return write_table(generate_replies(inputs, load_model, vocabulary, image, max_new_tokens), output_path)

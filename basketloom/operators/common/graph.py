@@ -44,7 +44,7 @@ def _merge_share(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield pa.record_batch({"node": ends[first], "component": ends[first][root], "priority": priority[root]})
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that remain between the merged nodes."""
     ends = F.least("component1", "component2").alias("node1"), F.greatest("component1", "component2").alias("node2")
     return attach_sides(edges, merge, merge, ["node"]).select(*ends).where("node1 != node2").distinct()
@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         if shares == 1:
             break
-        edges = materialize(_contract(edges, merge), "edges")
+        edges = materialize(_remaining_edges(edges, merge), "edges")
 
     components = merges.pop()
     for merge in reversed(merges):

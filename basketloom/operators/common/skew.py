@@ -95,21 +95,24 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     uses: str | DataFrame | None = None,
-    may_broadcast: bool = True,
+    bulky: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most a few rows per key.
 
     A small table is broadcast. Otherwise both are shuffled, and the keys that many rows ask for are split. To find
     these, ``uses`` may name a column of ``table`` that counts them, or give a cheaper table with the keys of ``rows``.
+
+    A ``bulky`` table has rows far larger than the files from which Spark estimates them, such as decoded pictures.
+    It is never broadcast, and its keys are split much sooner.
     """
-    if may_broadcast and fits_broadcast(table):
+    if not bulky and fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if isinstance(uses, str):
         counts = table.select(*on, F.col(uses).alias("count"))
     else:
         counts = (rows if uses is None else uses).groupBy(*on).count()
-    crowds = Crowds.find(counts, on, settings.LOOKUP_LANE_ROWS.get(rows.sparkSession))
-    return crowds.join(rows, table if may_broadcast else table.hint("merge"), how)
+    lane_rows = (settings.PAIR_LANE_ROWS if bulky else settings.LOOKUP_LANE_ROWS).get(rows.sparkSession)
+    return Crowds.find(counts, on, lane_rows).join(rows, table.hint("merge") if bulky else table, how)
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -142,3 +142,12 @@ def pruning_funnel(collection: SetCollection, percents: Sequence[int]) -> DataFr
     matches = counted_links(collection, lowest).selectExpr("level", "pairs AS matches")
     others = totals_by_percent(within_sets.unionByName(matches, allowMissingColumns=True), percents)
     return _sums(between_sets.unionByName(others, allowMissingColumns=True), "percent")
+
+
+def comparisons_by_token(index: DataFrame) -> DataFrame:
+    """For each token of a prefix index, its ``postings`` and the cross-year ``comparisons`` among them."""
+    per_year = index.groupBy("token", "year").count()
+    return per_year.groupBy("token").agg(
+        F.sum("count").alias("postings"),
+        F.expr("(sum(count) * sum(count) - sum(count * count)) div 2 AS comparisons"),
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.parsing import parse_id
 from basketloom.operators.similarity.counting import totals_by_percent
-from basketloom.operators.similarity.measures import jaccard_percent
+from basketloom.operators.similarity.measures import Jaccard, jaccard_percent
+from basketloom.operators.similarity.prefixes import sizes_allow
 from basketloom.sources.scratch import materialize
 
 # Properties of a scored pair that do not depend on which basket is named first.
@@ -32,6 +33,18 @@ def named_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns({f"id{side}": parse_id(F.col(f"record_id{side}")) for side in (1, 2)})
 
 
+def missed_repeats(scored: DataFrame, threshold: float) -> DataFrame:
+    """The pairs judged a repeat that the join would not return, each with the first ``reason`` that applies."""
+    reason = (
+        F.when(F.isnull("similarity"), "unknown_basket")
+        .when(F.col("id1") == F.col("id2"), "same_id")
+        .when(F.col("year1") == F.col("year2"), "same_year")
+        .when(~sizes_allow(Jaccard(threshold)), "sizes_differ")
+        .when(F.col("similarity") < threshold, "items_differ")
+    )
+    return scored.withColumn("reason", reason).where("is_repeat = 1 AND reason IS NOT NULL")
+
+
 def tune_threshold(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Hits, misses and F1 of each threshold against ``is_repeat``. The highest F1 is ``best``, ties to the stricter."""
     judged = scored.where("is_repeat IN (0, 1) AND overlap IS NOT NULL")

@@ -31,8 +31,7 @@ def attach_image(rows: DataFrame, files: DataFrame, **columns: Column) -> DataFr
     """
     files = files.select(F.col("path").alias("image_path"), "content")
     named = spread_if_small(files.join(rows.select("image_path").distinct(), "image_path", "left_semi"), "image_path")
-    # Pixels can be far larger than the files from which Spark estimates their size, so they are never broadcast.
-    return lookup(rows, named.withColumns(columns).drop("content"), ["image_path"], "left", may_broadcast=False)
+    return lookup(rows, named.withColumns(columns).drop("content"), ["image_path"], "left", bulky=True)
 
 
 def pair_first_image(examples: DataFrame) -> DataFrame:

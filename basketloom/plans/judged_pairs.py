@@ -115,6 +115,20 @@ def format_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 FORMAT_PAIRS_SQL = f"SELECT concat('(', id1, ',', id2, '):', similarity) AS value FROM ({SORT_PAIRS_SQL})"
 
 
+def missed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeats that people saw and the join does not, and which of its rules is to blame."""
+    missed = judgements.missed_repeats(_scored(spark, data_dir), MATCH_THRESHOLD)
+    return missed.select("review_id", "similarity", "reason")
+
+
+MISSED_REPEATS_SQL = f"""{_WITH_REVIEWS}
+SELECT review_id, similarity, CASE
+    WHEN similarity IS NULL THEN 'unknown_basket' WHEN id1 = id2 THEN 'same_id' WHEN year1 = year2 THEN 'same_year'
+    WHEN size1 > 2 * size2 OR size2 > 2 * size1 THEN 'sizes_differ' WHEN similarity < 0.5 THEN 'items_differ'
+END AS reason
+FROM reviews WHERE is_repeat = 1 AND reason IS NOT NULL"""
+
+
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each threshold, in steps of five percent, agrees with people's verdicts."""
     return judgements.tune_threshold(_scored(spark, data_dir), range(5, 101, 5))

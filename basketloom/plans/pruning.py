@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketloom.operators.baskets.building import encode_baskets
 from basketloom.operators.similarity import counting, joins, prefixes
 from basketloom.operators.similarity.sets import fold_copies
-from basketloom.plans.purchase_log import MATCH_THRESHOLD, WITH_BASKETS, basket_collection, ranked_baskets
+from basketloom.plans.purchase_log import (
+    MATCH_THRESHOLD,
+    WITH_BASKETS,
+    basket_collection,
+    items_and_ranks,
+    ranked_baskets,
+)
 
 
 def basket_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +32,20 @@ def prefix_index(spark: SparkSession, data_dir: str) -> DataFrame:
 PREFIX_INDEX_SQL = f"{WITH_BASKETS} SELECT year, id, pos, token, size FROM positions WHERE pos <= size // 2"
 
 
+def join_cost_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many comparisons each item would cause in the join, found without running it. The commonest rarely lead."""
+    items, ranks = items_and_ranks(spark, data_dir)
+    index = prefixes.prefix_index(prefixes.basket_prefixes(encode_baskets(items, ranks), MATCH_THRESHOLD))
+    costs = counting.comparisons_by_token(index).join(ranks.withColumnRenamed("rank", "token"), "token")
+    return costs.select("item", "freq", "postings", "comparisons")
+
+
+JOIN_COST_BY_ITEM_SQL = f"""{WITH_BASKETS}, prefixes AS (SELECT * FROM positions WHERE pos <= size // 2)
+SELECT item, freq, count(DISTINCT (a.year, a.id)) AS postings, count(*) FILTER (a.year < b.year) AS comparisons
+FROM prefixes a JOIN prefixes b USING (token) JOIN ranks ON rank = token
+GROUP BY item, freq"""
+
+
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of baskets that the prefix, year, length and position filters leave to be scored."""
     return joins.candidate_pairs(ranked_baskets(spark, data_dir), MATCH_THRESHOLD)

@@ -29,11 +29,15 @@ def basket_collection(spark: SparkSession, data_dir: str, apart: Sequence[str] =
     return collect_sets(prepare_lines(lines, "drop"), apart=apart, dictionary=item_dictionary(lines))
 
 
+def items_and_ranks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The items of all baskets, and the exact rank of each item."""
+    items = building.unpack_baskets(materialize(building.build_baskets(valid_lines(spark, data_dir)), "baskets"))
+    return items, materialize(building.rank_items(building.item_frequencies(items)), "ranks")
+
+
 def ranked_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All non-empty baskets, written in the exact ranks of their items."""
-    items = building.unpack_baskets(materialize(building.build_baskets(valid_lines(spark, data_dir)), "baskets"))
-    ranks = materialize(building.rank_items(building.item_frequencies(items)), "ranks")
-    return building.encode_baskets(items, ranks)
+    return building.encode_baskets(*items_and_ranks(spark, data_dir))
 
 
 def integer_sql(text: str, sql_type: str = "BIGINT") -> str:

@@ -1,11 +1,13 @@
 """Every ready-made query that has an SQL definition returns what that definition does."""
 
+import functools
 import importlib
 import pkgutil
 
 import pytest
 
 from basketloom import plans
+from basketloom.plans import purchase_log
 from tests.comparing import assert_matches_sql
 
 MODULES = [
@@ -19,6 +21,17 @@ DEFINED_IN_SQL = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_preparation():
+    """Most queries begin by preparing the same baskets. That is done once per folder of tables."""
+    with pytest.MonkeyPatch.context() as patch:
+        for prepare in (purchase_log.basket_collection, purchase_log.ranked_baskets):
+            once = functools.cache(prepare)
+            for module in MODULES:
+                patch.setattr(module, prepare.__name__, once, raising=False)
+        yield
+
+
 @pytest.mark.parametrize(("query", "sql"), DEFINED_IN_SQL)
 def test_query_equals_its_sql(spark, tables, query, sql):
     assert_matches_sql(query(spark, tables), sql, tables)

@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 
 from basketloom.cli import main
 from basketloom.jobs.similarity_report import quarantine_lines, run_similarity_job
+from basketloom.jobs.stores import MatchStore
+from basketloom.plans.baskets import ITEM_FREQUENCIES_SQL
 from basketloom.sources.purchases import read_transactions
 from basketloom.sources.reports import read_report, write_pairs
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 BASKETS = {(1, 2019): "mug tray vase", (2, 2019): "mug vase clock", (10, 2020): "mug tray vase clock"}
 LINES = [
@@ -36,6 +38,21 @@ def test_command_line_writes_the_report(tmp_path):
     assert lines_in(tmp_path / "report") == REPORT
 
 
+def test_command_line_updates_and_backfills_to_the_same_matches(spark, tmp_path):
+    folder, store, history = csv_folder(tmp_path, LINES), str(tmp_path / "store"), str(tmp_path / "history")
+    for delivery in ("shop0.csv", "shop1.csv"):
+        main(["update-matches", f"{folder}/{delivery}", store, "0.5"])
+    main(["backfill", folder, history, "0.5"])
+    stored, expected = MatchStore(spark, store, 0.5).pairs.read(), [(2019, key, 2020, 10, 0.75) for key in (1, 2)]
+    assert_rows(stored, expected)
+    assert_rows(spark.read.parquet(history).select(stored.columns), expected)
+
+
+def test_command_line_runs_a_ready_made_query(spark, small_tables, tmp_path):
+    main(["query", small_tables, str(tmp_path / "out"), "baskets.item_frequencies"])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), ITEM_FREQUENCIES_SQL, small_tables)
+
+
 def test_command_line_rejects_a_bad_threshold(capsys):
     with pytest.raises(SystemExit):
         main(["similarity", "in", "out", "1.2"])
