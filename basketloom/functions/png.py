@@ -12,6 +12,8 @@ import zlib
 import numpy as np
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# How JPEG, GIF, WebP, BMP and the two kinds of TIFF files begin.
+_OTHER_SIGNATURES = (b"\xff\xd8\xff", b"GIF8", b"RIFF", b"BM", b"II*\x00", b"MM\x00*")
 _PALETTE = 3
 # Samples per pixel for each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -27,7 +29,7 @@ def decode_rgb(content: bytes | None) -> np.ndarray | None:
     if not content:
         return None
     if not content.startswith(_SIGNATURE):
-        return _decode_with_pillow(content)
+        return _decode_with_pillow(content) if content.startswith(_OTHER_SIGNATURES) else None
     try:
         chunks = _chunks(content)
         width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
@@ -103,7 +105,7 @@ def _decode_with_pillow(content: bytes) -> np.ndarray | None:
     try:
         from PIL import Image
     except ImportError:
-        warnings.warn("Without Pillow, every file that is no 8-bit PNG counts as unreadable", stacklevel=1)
+        warnings.warn("Without Pillow, every picture that is no 8-bit PNG counts as unreadable", stacklevel=1)
         return None
     try:
         return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))

@@ -41,7 +41,7 @@ def common_items(lines: DataFrame, receipt_col: str = "record_id") -> DataFrame:
 
 
 def _hashed_sets(rows: DataFrame, keys: Sequence[str], apart: Sequence[str], common: DataFrame) -> SetCollection:
-    """A collection in which all but the common items go by a hash, which spares counting and looking them up."""
+    """A collection whose ``ordinary`` items, those not common, go by a hash and need not be counted or looked up."""
     lowest, beyond = first_token(F.lit(2)), first_token(F.lit(_COMMON_FROM))
     tokens = (
         rows.where(F.isnotnull("item"))
@@ -49,7 +49,9 @@ def _hashed_sets(rows: DataFrame, keys: Sequence[str], apart: Sequence[str], com
         .join(F.broadcast(common), "hash", "left")
         .withColumn("token", F.coalesce("token", lowest + F.pmod("hash", beyond - lowest)))
     )
-    return fold_copies(build_baskets(tokens, keys, "token").withColumnRenamed("basket", "tokens"), keys, apart, common)
+    encoded = build_baskets(tokens, keys, "token").withColumnRenamed("basket", "tokens")
+    ordinary = F.size(F.filter("tokens", lambda token: token < beyond))
+    return fold_copies(encoded.withColumn("ordinary", ordinary), keys, apart, common)
 
 
 def _with_min_hashes(collection: SetCollection, measure: Jaccard, miss_rate: float) -> SetCollection:
@@ -61,13 +63,11 @@ def _with_min_hashes(collection: SetCollection, measure: Jaccard, miss_rate: flo
     """
     if not 0 < miss_rate < 1:
         raise ValueError(f"miss_rate must be in (0, 1), got {miss_rate}")
-    ordinary = F.size(F.filter("tokens", lambda token: ~collection.may_recur(token, _COMMON_FROM)))
     unshared = F.col("size") - F.ceil(measure.least_overlap(F.col("size")))
     enough = F.ceil(math.log(miss_rate / 2) / F.log(unshared / F.col("ordinary")))
     # Missing a set with copies would lose many pairs at once, so it keeps its whole prefix.
     may_miss = (unshared > 0) & (unshared < F.col("ordinary")) & (F.col("copies") == 1)
-    sets = collection.sets.withColumn("ordinary", ordinary).withColumn("min_hashes", F.when(may_miss, enough))
-    return replace(collection, sets=sets)
+    return replace(collection, sets=collection.sets.withColumn("min_hashes", F.when(may_miss, enough)))
 
 
 def approx_similarity_join(lines: DataFrame, common: DataFrame, threshold: float, miss_rate: float = 0.04) -> DataFrame:

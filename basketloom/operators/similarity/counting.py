@@ -53,6 +53,7 @@ def _shared_ids(collection: SetCollection) -> DataFrame:
 
 def counted_links(collection: SetCollection, threshold: float) -> DataFrame:
     """The matching pairs of sets with their ``level`` in percent and the ``pairs`` of baskets that they stand for."""
+    collection.require(cross_year=True)
     links = similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS)
     counted = links.join(_shared_ids(collection), ["set_key1", "set_key2"], "left")
     return counted.withColumns({"level": jaccard_percent(), "pairs": F.expr(_BASKET_PAIRS)})

@@ -103,6 +103,7 @@ def frequent_itemsets(collection: SetCollection, min_support: int) -> DataFrame:
 
     A triple is counted only where its rarest item forms a frequent pair with both others (Agrawal and Srikant, 1994).
     """
+    collection.require(cross_year=True)
     counts = item_counts(collection, min_support)
     pairs = materialize(co_occurrences(collection, counts, min_support), "pairs")
     itemsets = (

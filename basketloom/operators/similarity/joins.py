@@ -88,6 +88,7 @@ def similarity_join(
 
 def any_year_join(collection: SetCollection, threshold: float) -> DataFrame:
     """Similar id pairs of a collection that does not keep years apart, and whether they match in the same year."""
+    collection.require(cross_year=False)
     return (
         matching_pairs(collection, Jaccard(threshold))
         .groupBy("id1", "id2")
@@ -139,6 +140,7 @@ def rarity_weighted_join(lines: DataFrame, threshold: float) -> DataFrame:
 
 def pair_differences(collection: SetCollection, threshold: float) -> DataFrame:
     """Each match, the earlier basket first, with the items that the later one ``kept``, ``dropped`` and ``added``."""
+    collection.require(cross_year=True)
     changes = {
         "kept": F.array_intersect("tokens1", "tokens2"),
         "dropped": F.array_except("tokens1", "tokens2"),

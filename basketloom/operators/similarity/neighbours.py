@@ -18,6 +18,7 @@ _WIDENING = (Jaccard(0.9), Jaccard(0.75), Jaccard(0.5), Jaccard(0.25), Jaccard(0
 
 def set_links(collection: SetCollection, threshold: float) -> DataFrame:
     """The matching pairs of sets of a cross-year collection, without their tokens, as a stored table."""
+    collection.require(cross_year=True)
     return materialize(similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS), "links")
 
 
@@ -67,6 +68,7 @@ def top_pairs(collection: SetCollection, count: int) -> DataFrame:
 
     A join at a high threshold is cheap and usually finds enough; the threshold is lowered only until it does.
     """
+    collection.require(cross_year=True)
     # A later copy can always be swapped for an earlier one to make a better pair.
     heads = materialize(first_rows(collection.members, count + 1, ["set_key"], ["id"]).drop("rank"), "heads")
     order = [F.desc("similarity"), F.desc("overlap"), "id1", "id2", "year1", "year2"]

@@ -49,6 +49,11 @@ class SetCollection:
     def cross_year(self) -> bool:
         return "year" in self.apart
 
+    def require(self, cross_year: bool) -> None:
+        """Refuse an analysis that needs the baskets prepared the other way."""
+        if self.cross_year != cross_year:
+            raise ValueError(f"this needs a collection {'with' if cross_year else 'without'} 'year' in apart")
+
     def may_recur(self, token: Column, times: int) -> Column:
         """False for tokens that are known to be in fewer than ``times`` members."""
         if self.dictionary is None:

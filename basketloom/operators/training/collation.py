@@ -46,11 +46,13 @@ def collate_examples(
 ) -> DataFrame:
     """One padded, labelled row per slot, partitioned and sorted by split, shard and position.
 
-    ``examples`` has a unique id, ``messages`` and perhaps a ``split``. Rows get ``pixel_values`` if ``image_files``
-    is given for the paths in ``images``, or if the examples bring a ``crop``. ``shards`` is a condition on ``split``
-    and ``shard``; only these are worked on, and they come out as they would in a full run.
+    ``examples`` has ``messages``, and an id and perhaps a ``split`` that are never null and together unique. Rows get
+    ``pixel_values`` if ``image_files`` is given for the paths in ``images``, or if the examples bring a ``crop``.
+    ``shards`` is a condition on ``split`` and ``shard``; only these are worked on, and come out as in a full run.
     """
     split = ["split"] if "split" in examples.columns else []
+    needed = (*split, id_col, "messages", "images", "crop")
+    examples = examples.select(*(name for name in needed if name in examples.columns))
     slots = shard_examples(
         examples.select(*split, id_col),
         collation.num_shards,

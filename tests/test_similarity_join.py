@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.text import score_text
 from basketloom.operators.baskets.lines import prepare_lines
-from basketloom.operators.similarity.joins import similarity_join
+from basketloom.operators.similarity.joins import any_year_join, similarity_join
 from basketloom.operators.similarity.neighbours import top_pairs
 from basketloom.operators.similarity.sets import collect_sets
 from basketloom.plans import families, judged_pairs
@@ -80,6 +80,12 @@ def test_top_pairs_widen_down_to_a_single_shared_item(spark):
     assert_rows(found, [(1, 10, 1, 11, 2, 1, 0.05), (2, 10, 1, 12, 3, 1, 0.05)])
 
 
+def test_an_analysis_refuses_baskets_that_were_prepared_for_another(spark):
+    baskets = collect_sets(baskets_of(spark, (1, 10, "a")).withColumn("item", F.explode("item")))
+    with pytest.raises(ValueError, match="without 'year'"):
+        any_year_join(baskets, 0.5)
+
+
 def test_representatives_are_those_of_a_sequential_walk(spark, tables):
     expected = brute_force.representatives(brute_force.baskets(tables), 0.7)
     assert_rows(families.representative_baskets(spark, tables), expected)

@@ -31,7 +31,6 @@ def test_interlaced_png_files(shape):
     assert np.array_equal(decode_rgb(png(noise(*shape), interlaced=True)), noise(*shape))
 
 
-@pytest.mark.filterwarnings("ignore:Without Pillow")
 def test_a_png_cut_or_changed_at_any_byte_is_unreadable():
     whole = png(noise(4, 5, 1) % 3, noise(3, 3))
     assert decode_rgb(whole) is not None
