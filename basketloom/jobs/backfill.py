@@ -30,5 +30,5 @@ def backfill_years(
         is_earlier = F.expr(f"year2 < year1 AND year2 < {max(later)}")
         found = search.similar_sets(baskets.sets.where(F.col("year").isin(later)), is_earlier)
         pairs = unfold_pairs(baskets, found.select("set_key1", "set_key2", "similarity"))
-        output.write(units, orient(pairs, F.col("year1") < F.col("year2")))
+        output.write(units, orient(pairs, "year1 < year2"))
     return output.read().drop("attempt")

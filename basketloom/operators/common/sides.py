@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.common.skew import lookup
@@ -28,20 +28,19 @@ def attach_sides(
     return attached
 
 
-def _mirrored(pairs: DataFrame) -> dict[str, str]:
+def orient(pairs: DataFrame, in_order: str) -> DataFrame:
+    """Swap the sides of the pairs for which the SQL condition ``in_order`` does not hold."""
     names = pairs.columns
-    others = {name: name[:-1] + {"1": "2", "2": "1"}.get(name[-1], name[-1]) for name in names}
-    return {name: other for name, other in others.items() if other != name and other in names}
 
+    def oriented(name: str) -> str:
+        mirror = name[:-1] + {"1": "2", "2": "1"}.get(name[-1], name[-1])
+        has_mirror = mirror != name and mirror in names
+        return f"if({in_order}, `{name}`, `{mirror}`) AS `{name}`" if has_mirror else f"`{name}`"
 
-def orient(pairs: DataFrame, in_order: Column) -> DataFrame:
-    """Swap the sides of the pairs for which ``in_order`` does not hold."""
-    return pairs.withColumns(
-        {name: F.when(in_order, F.col(name)).otherwise(F.col(other)) for name, other in _mirrored(pairs).items()}
-    )
+    return pairs.selectExpr(*map(oriented, names))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every pair once as it is and once with its sides swapped."""
     doubled = pairs.withColumn("_forward", F.explode(F.lit([True, False])))
-    return orient(doubled, F.col("_forward")).drop("_forward")
+    return orient(doubled, "_forward").drop("_forward")

@@ -43,4 +43,4 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a plain column's expression into every filter and lambda that reads it, but not past a generator.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(fields)))
+    return df.drop(*columns).select("*", F.inline(F.array(fields)))

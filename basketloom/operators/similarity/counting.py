@@ -83,7 +83,7 @@ def threshold_sweep(collection: SetCollection, percents: Sequence[int]) -> DataF
 def repeat_rate_by_year(collection: SetCollection, threshold: float) -> DataFrame:
     """For every two years, their matches and the share of the later year's baskets that repeat an earlier basket."""
     links = materialize(counted_links(collection, threshold), "links")
-    later_first = orient(links, F.col("year1") > F.col("year2"))
+    later_first = orient(links, "year1 > year2")
     links = later_first.withColumnsRenamed({"year1": "later_year", "year2": "earlier_year"})
     years = ["earlier_year", "later_year"]
     matches = links.groupBy(*years).agg(

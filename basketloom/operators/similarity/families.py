@@ -94,7 +94,7 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
 
 def reorder_chains(collection: SetCollection, threshold: float) -> DataFrame:
     """Every basket with its parent, the best match from an earlier year, and the root that parents lead back to."""
-    links = orient(set_links(collection, threshold), F.col("year1") > F.col("year2"))
+    links = orient(set_links(collection, threshold), "year1 > year2")
     parents = nearest(collection, links, 1, years=F.desc("year2")).selectExpr(
         "node1", "set_key1", "node2", "set_key2", "year2", "id2", "year2 AS parent_year", "id2 AS parent_id"
     )
@@ -122,7 +122,7 @@ def representative_baskets(collection: SetCollection, threshold: float) -> DataF
     firsts = collection.members.groupBy("set_key").agg(F.min(F.struct("year", "id")).alias("first"))
     placed = collection.sets.join(firsts, "set_key").selectExpr("* EXCEPT (first)", "struct(-size, first.*) AS place")
     sets = materialize(placed, "sets")
-    close = orient(similar_sets(replace(collection, sets=sets), Jaccard(threshold)), F.col("place1") < F.col("place2"))
+    close = orient(similar_sets(replace(collection, sets=sets), Jaccard(threshold)), "place1 < place2")
     offer = "struct(place1, similarity) AS offer"
     edges = materialize(close.selectExpr("node1 AS earlier", "node2 AS later", "place2 AS place", offer), "edges")
     offers = (

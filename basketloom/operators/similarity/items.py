@@ -94,7 +94,7 @@ def similar_items(collection: SetCollection, threshold: float, min_together: int
     pairs = co_occurrences(collection, item_counts(collection, min_together), min_together, threshold)
     for side in (1, 2):
         pairs = collection.with_items(pairs, f"token{side}", f"item{side}")
-    pairs = orient(pairs, F.col("item1") < F.col("item2"))
+    pairs = orient(pairs, "item1 < item2")
     return pairs.select("item1", "item2", "freq1", "freq2", "together", "similarity")
 
 

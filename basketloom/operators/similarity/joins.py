@@ -53,7 +53,7 @@ def unfold_pairs(collection: SetCollection, set_pairs: DataFrame) -> DataFrame:
         pairs = cross_year_filter(pairs)
     else:
         pairs = pairs.where("if(set_key1 = set_key2, id1 < id2, id1 != id2)")
-    return orient(pairs, F.col("id1") < F.col("id2"))
+    return orient(pairs, "id1 < id2")
 
 
 def matching_pairs(collection: SetCollection, measure: Measure) -> DataFrame:
@@ -152,7 +152,7 @@ def pair_differences(collection: SetCollection, threshold: float) -> DataFrame:
 
     pair = ["set_key1", "set_key2", "similarity"]
     tokens = (
-        orient(similar_sets(collection, Jaccard(threshold)), F.col("year1") < F.col("year2"))
+        orient(similar_sets(collection, Jaccard(threshold)), "year1 < year2")
         .withColumns(changes)
         .unpivot(pair, list(changes), "change", "tokens")
         .select(*pair, "change", F.explode("tokens").alias("token"))

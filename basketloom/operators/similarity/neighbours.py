@@ -76,7 +76,7 @@ def top_pairs(collection: SetCollection, count: int) -> DataFrame:
         unequal = similar_sets(collection, measure).where("overlap < greatest(size1, size2)")
         unequal = unequal.select("set_key1", "set_key2", "overlap", "similarity")
         pairs = attach_sides(unequal, heads, heads, ["set_key"], stored=False)
-        pairs = orient(cross_year_filter(pairs), F.col("id1") < F.col("id2"))
+        pairs = orient(cross_year_filter(pairs), "id1 < id2")
         best = materialize(pairs.select(*PAIR_KEYS, "overlap", "similarity").orderBy(*order).limit(count), "best")
         if best.count() == count:
             break
