@@ -117,13 +117,13 @@ class MatchStore:
             return unpack_baskets(baskets).withColumn("changed", F.lit(is_changed))
 
         if version == 1:
-            return matching_pairs(collect_sets(items(changed, True)), self._measure)
+            return matching_pairs(collect_sets(items(changed, True), whole=False), self._measure)
         before = self.baskets.table.read(version - 1)
         others = before.join(changed.select(*BASKET_KEYS), list(BASKET_KEYS), "left_anti")
         if changed.count() < _NARROW_BELOW * before.count():
             others = materialize(_possible_partners(others, changed, self._measure), "partners")
         rows = items(changed, True).union(items(others, False))
-        collection = collect_sets(rows, [*BASKET_KEYS, "changed"], ["year", "changed"])
+        collection = collect_sets(rows, [*BASKET_KEYS, "changed"], ["year", "changed"], whole=False)
         search = BasketSearch(collection, self._measure)
         found = search.similar_sets(collection.sets.where("changed"), F.col("year1") != F.col("year2"))
         found = found.where("NOT changed2 OR node1 < node2").select("set_key1", "set_key2", "similarity")

@@ -96,8 +96,8 @@ def approx_neighbours(
 
 def _sampled_pair_counts(lines: DataFrame, percents: Sequence[int], rate: float) -> DataFrame:
     """``(percent, estimate, variance)`` from the exact join over a hash sample of the baskets."""
-    sample = collect_sets(materialize(_sample(lines, BASKET_KEYS, rate).withColumnRenamed("hash", "item"), "sample"))
-    ends = both_ways(counted_links(sample, min(percents) / 100))
+    sample = materialize(_sample(lines, BASKET_KEYS, rate).withColumnRenamed("hash", "item"), "sample")
+    ends = both_ways(counted_links(collect_sets(sample, whole=False), min(percents) / 100))
     # Two pairs that meet in a basket are sampled together, which widens the error. ``meetings`` counts such
     # couples, each at the lower level of the two.
     above = "sum(ends) OVER (PARTITION BY set_key1 ORDER BY level DESC)"

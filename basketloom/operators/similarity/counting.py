@@ -139,7 +139,10 @@ def pruning_funnel(collection: SetCollection, percents: Sequence[int]) -> DataFr
         .agg(F.array(*map(_funnel_stages, percents)).alias("stages"))
         .select(F.inline("stages"))
     )
-    within_sets = collection.sets.selectExpr("100 AS level", "copies * (copies - 1) div 2 AS after_prefix")
+    # The copies of a set meet at its first token, for as long as that is in their prefixes.
+    within_sets = collection.sets.selectExpr(
+        "100L * size(tokens) div size AS level", "copies * (copies - 1) div 2 AS after_prefix"
+    )
     matches = counted_links(collection, lowest).selectExpr("level", "pairs AS matches")
     others = totals_by_percent(within_sets.unionByName(matches, allowMissingColumns=True), percents)
     return _sums(between_sets.unionByName(others, allowMissingColumns=True), "percent")

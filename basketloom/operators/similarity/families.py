@@ -118,7 +118,7 @@ def representative_baskets(collection: SetCollection, threshold: float) -> DataF
     Baskets are visited from the largest, ties by year and id. One becomes a representative unless an earlier
     representative is close to it, and is then represented by the first such.
     """
-    collection.require(cross_year=False)
+    collection.require(cross_year=False, whole=True)
     firsts = collection.members.groupBy("set_key").agg(F.min(F.struct("year", "id")).alias("first"))
     placed = collection.sets.join(firsts, "set_key").selectExpr("* EXCEPT (first)", "struct(-size, first.*) AS place")
     sets = materialize(placed, "sets")

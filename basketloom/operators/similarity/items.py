@@ -43,6 +43,7 @@ def _pairs_of_large_baskets(holdings: DataFrame, min_together: int) -> DataFrame
 
 def item_counts(collection: SetCollection, min_baskets: int) -> DataFrame:
     """``(token, freq, in_large)`` for items in at least ``min_baskets``: all their baskets, and the large ones."""
+    collection.require(whole=min_baskets < 2)
     is_large = F.col("size") > settings.LARGE_BASKET_ITEMS.get(collection.sets.sparkSession)
     counts = _holdings(collection.sets).groupBy("token").agg(
         F.sum("copies").alias("freq"), F.sum(F.when(is_large, F.col("copies")).otherwise(0)).alias("in_large")

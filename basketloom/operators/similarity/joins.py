@@ -61,8 +61,10 @@ def matching_pairs(collection: SetCollection, measure: Measure) -> DataFrame:
     columns = ["set_key1", "set_key2", "size1", "size2", "overlap", "similarity"]
     set_pairs = similar_sets(collection, measure).select(*columns)
     if not collection.cross_year:
-        copies = collection.sets.where("copies > 1").select("set_key", "set_key", "size", "size", "size", F.lit(1.0))
-        set_pairs = set_pairs.union(copies.toDF(*columns).where(measure.accepts()))
+        with_itself = collection.sets.where("copies > 1").selectExpr(
+            "set_key AS set_key1", "set_key AS set_key2", "size AS size1", "size AS size2", "size(tokens) AS overlap"
+        )
+        set_pairs = set_pairs.union(with_itself.where(measure.accepts()).withColumn("similarity", jaccard_similarity()))
     return unfold_pairs(collection, set_pairs)
 
 
@@ -82,7 +84,7 @@ def similarity_join(
         *(F.col(column).alias(key) for key, column in keys.items()),
         (F.explode_outer(items_col) if is_array else F.col(items_col)).alias("item"),
     )
-    collection = collect_sets(rows, list(keys), ["year"] if across else [])
+    collection = collect_sets(rows, list(keys), ["year"] if across else [], whole=False)
     return unique_pairs(matching_pairs(collection, measure))
 
 
@@ -140,7 +142,7 @@ def rarity_weighted_join(lines: DataFrame, threshold: float) -> DataFrame:
 
 def pair_differences(collection: SetCollection, threshold: float) -> DataFrame:
     """Each match, the earlier basket first, with the items that the later one ``kept``, ``dropped`` and ``added``."""
-    collection.require(cross_year=True)
+    collection.require(cross_year=True, whole=True)
     changes = {
         "kept": F.array_intersect("tokens1", "tokens2"),
         "dropped": F.array_except("tokens1", "tokens2"),

@@ -41,23 +41,26 @@ class BasketSearch:
             basket_sets = narrowed(basket_sets, candidates.selectExpr("node2 AS node"))
         return verify(candidates, query_sets, basket_sets, self._measure)
 
+    def _search(self, queries: SetCollection) -> DataFrame:
+        self._baskets.require(whole=True)
+        return self.similar_sets(queries.sets)
+
     def all_matches(self, queries: SetCollection) -> DataFrame:
         """One row per query and basket that match, with their sizes, ``overlap`` and ``similarity``."""
-        found = self.similar_sets(queries.sets)
-        found = found.select("set_key1", "set_key2", "size1", "size2", "overlap", "similarity")
+        found = self._search(queries).select("set_key1", "set_key2", "size1", "size2", "overlap", "similarity")
         return self._baskets.unfold(queries.unfold(found, 1), 2)
 
     def closest(self, queries: SetCollection, count: int) -> DataFrame:
         """Each query's ``count`` most similar matches, ties to the smallest year and id."""
         heads = first_rows(self._baskets.members, count, ["set_key"], ["year", "id"]).drop("rank")
-        found = self.similar_sets(queries.sets).select("set_key1", "set_key2", "similarity")
+        found = self._search(queries).select("set_key1", "set_key2", "similarity")
         options = found.join(as_side(materialize(heads, "heads"), 2), "set_key2")
         return queries.unfold(first_rows(options, count, ["set_key1"], [F.desc("similarity"), "year2", "id2"]), 1)
 
     def recommendations(self, queries: SetCollection, count: int) -> DataFrame:
         """For each query, the ``count`` items that it lacks and most of its matches hold, with their ``votes``."""
         votes = (
-            self.similar_sets(queries.sets)
+            self._search(queries)
             .select("set_key1", "copies2", F.explode(F.array_except("tokens2", "tokens1")).alias("token"))
             .groupBy("set_key1", "token")
             .agg(F.sum("copies2").alias("votes"))
@@ -70,6 +73,7 @@ class CartMatcher:
     """Finds the most similar past basket of carts. The baskets are prepared once for any number of batches."""
 
     def __init__(self, baskets: SetCollection, measure: Measure):
+        baskets.require(whole=True)
         latest = baskets.members.groupBy("set_key").agg(F.max(F.struct("year", "id")).alias("latest"))
         sets = materialize(baskets.sets.join(latest, "set_key"), "sets")
         self._search = BasketSearch(replace(baskets, sets=sets), measure)

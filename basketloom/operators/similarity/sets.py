@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom import settings
-from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
+from basketloom.operators.baskets.building import BASKET_KEYS
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import Crowds, lookup
 from basketloom.operators.common.tuning import narrowed
@@ -44,15 +44,18 @@ class SetCollection:
     members: DataFrame
     apart: Sequence[str]
     dictionary: DataFrame | None = None
+    whole: bool = True
 
     @property
     def cross_year(self) -> bool:
         return "year" in self.apart
 
-    def require(self, cross_year: bool) -> None:
-        """Refuse an analysis that needs the baskets prepared the other way."""
-        if self.cross_year != cross_year:
+    def require(self, cross_year: bool | None = None, whole: bool = False) -> None:
+        """Refuse an analysis that needs the baskets prepared in another way."""
+        if cross_year not in (None, self.cross_year):
             raise ValueError(f"this needs a collection {'with' if cross_year else 'without'} 'year' in apart")
+        if whole and not self.whole:
+            raise ValueError("this needs a collection of whole sets")
 
     def may_recur(self, token: Column, times: int) -> Column:
         """False for tokens that are known to be in fewer than ``times`` members."""
@@ -123,10 +126,21 @@ def fold_copies(
     return SetCollection(materialize(sets, "sets"), members.select("set_key", "node", *keys), apart, dictionary)
 
 
-def encode_sets(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame) -> DataFrame:
-    """``(*keys, size, tokens)`` from ``(*keys, item)`` rows. Repeats and items that have no token do not count."""
-    tokens = lookup(rows.select(*keys, "item"), dictionary, ["item"], uses="uses")
-    return build_baskets(tokens, keys, "token").withColumnRenamed("basket", "tokens")
+def encode_sets(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, whole: bool = True) -> DataFrame:
+    """``(*keys, size, tokens)`` from ``(*keys, item)`` rows. Repeats and items that have no token do not count.
+
+    Unless the sets must be ``whole``, an item that is used only once counts towards the size but leaves no token.
+    """
+    is_kept = F.lit(True) if whole else F.col("uses") > 1
+    return (
+        lookup(rows.select(*keys, "item"), dictionary, ["item"], uses="uses")
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_kept, F.col("token")))).alias("tokens"),
+            F.count_if(~is_kept).alias("one_offs"),
+        )
+        .select(*keys, F.expr("int(size(tokens) + one_offs) AS size"), "tokens")
+    )
 
 
 def collect_sets(
@@ -134,10 +148,16 @@ def collect_sets(
     keys: Sequence[str] = BASKET_KEYS,
     apart: Sequence[str] = ("year",),
     dictionary: DataFrame | None = None,
+    whole: bool = True,
 ) -> SetCollection:
-    """Make a collection of ``(*keys, item)`` rows. Repeats and null items do not count, and no set is empty."""
+    """Make a collection of ``(*keys, item)`` rows. Repeats and null items do not count, and no set is empty.
+
+    No two members can share an item that is used only once, so scores among them need only the number of such items.
+    With ``whole=False`` members that differ in nothing else are folded too: a standard order with a serial number,
+    say. Such a collection cannot be searched from outside or list its items, and needs one token per name.
+    """
     dictionary = item_dictionary(rows) if dictionary is None else dictionary
-    return fold_copies(encode_sets(rows, keys, dictionary), keys, apart, dictionary)
+    return replace(fold_copies(encode_sets(rows, keys, dictionary, whole), keys, apart, dictionary), whole=whole)
 
 
 def collect_weighted_sets(weights: DataFrame, dictionary: DataFrame) -> SetCollection:

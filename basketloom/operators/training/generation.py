@@ -1,12 +1,11 @@
 """Running a tuned model over a table of prompts."""
 
-import posixpath
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.pixels import ImageSpec
@@ -19,17 +18,19 @@ NextTokenScores = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 ModelLoader = Callable[[], NextTokenScores]
 
 
-def onnx_model(spark: SparkSession, path: str) -> ModelLoader:
-    """A loader for an ONNX file with the three named inputs and ``logits``. Spark fetches it once per executor."""
-    spark.sparkContext.addFile(path)
-    name = posixpath.basename(path)
+def onnx_model(model: str | bytes) -> ModelLoader:
+    """A loader for an ONNX model with the three named inputs and ``logits``.
+
+    ``model`` is a path that every executor can open, on a shared mount or shipped with ``spark-submit --files``. A
+    small model may instead be given as bytes, which then travel with the job.
+    """
 
     def load() -> NextTokenScores:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = TaskContext.get().cpus()
-        session = onnxruntime.InferenceSession(SparkFiles.get(name), options, onnxruntime.get_available_providers())
+        session = onnxruntime.InferenceSession(model, options, onnxruntime.get_available_providers())
 
         def scores(input_ids: np.ndarray, attention_mask: np.ndarray, pixel_values: np.ndarray) -> np.ndarray:
             inputs = {"input_ids": input_ids, "attention_mask": attention_mask, "pixel_values": pixel_values}

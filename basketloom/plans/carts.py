@@ -21,7 +21,7 @@ WITH_CART_SCORES = f"""{WITH_BASKETS}, cart_items AS (
 
 
 def _search_and_carts(spark: SparkSession, data_dir: str, measure: Measure) -> tuple[BasketSearch, SetCollection]:
-    baskets = basket_collection(spark, data_dir, apart=())
+    baskets = basket_collection(spark, data_dir, apart=(), whole=True)
     carts = collect_queries(load_table(spark, data_dir, "open_carts"), "cart_id", "cart_items", baskets.dictionary)
     return BasketSearch(baskets, measure), carts
 

@@ -69,7 +69,8 @@ JOIN baskets root ON root.year = root_year AND root.id = root_id"""
 
 def representative_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical baskets: each basket is at least 70 percent like its own, and no two of them are that alike."""
-    return families.representative_baskets(basket_collection(spark, data_dir, apart=()), threshold=0.7)
+    baskets = basket_collection(spark, data_dir, apart=(), whole=True)
+    return families.representative_baskets(baskets, threshold=0.7)
 
 
 def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:

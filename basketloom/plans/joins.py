@@ -148,7 +148,7 @@ RARITY_WEIGHTED_JOIN_SQL = f"""{WITH_BASKETS}, weights AS (
 
 def pair_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match, explained by the items that were kept, dropped and added."""
-    return joins.pair_differences(basket_collection(spark, data_dir), MATCH_THRESHOLD)
+    return joins.pair_differences(basket_collection(spark, data_dir, whole=True), MATCH_THRESHOLD)
 
 
 PAIR_DIFFERENCES_SQL = f"""{WITH_BASKETS}

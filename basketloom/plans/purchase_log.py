@@ -23,10 +23,12 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_lines(purchase_lines(spark, data_dir), "drop")
 
 
-def basket_collection(spark: SparkSession, data_dir: str, apart: Sequence[str] = ("year",)) -> SetCollection:
+def basket_collection(
+    spark: SparkSession, data_dir: str, apart: Sequence[str] = ("year",), whole: bool = False
+) -> SetCollection:
     """All non-empty baskets, prepared for joining. The dictionary is counted from the item column alone."""
     lines = purchase_lines(spark, data_dir)
-    return collect_sets(prepare_lines(lines, "drop"), apart=apart, dictionary=item_dictionary(lines))
+    return collect_sets(prepare_lines(lines, "drop"), apart=apart, dictionary=item_dictionary(lines), whole=whole)
 
 
 def items_and_ranks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

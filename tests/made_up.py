@@ -102,7 +102,7 @@ def arrow_stream(table: pa.Table, batch_rows: int = 2) -> bytes:
 
 
 def awkward_purchases(seed: int = 0) -> list[tuple]:
-    """A log with a hot item, crowds of copies, ids that recur every year, a drifting series and all kinds of dirt."""
+    """A log with a hot item, copies and near copies, ids that recur every year, a drifting series and much dirt."""
     chance = random.Random(seed)
     goods = [f"item {number}" for number in range(90)]
     lines = []
@@ -122,6 +122,8 @@ def awkward_purchases(seed: int = 0) -> list[tuple]:
         lines += receipt(2000 + record_id // 3, 2022 + record_id % 2, ["hot a", "hot b", "hot c"])
         lines += receipt(3000 + record_id, 2000 + record_id, [f"drift {record_id + step}" for step in range(12)])
         lines += receipt(3100 + record_id, 2022 + record_id % 2, [f"bulk {step}" for step in range(6 + record_id % 3)])
+        serials = [f"serial {record_id}/{number}" for number in range(record_id % 4)]
+        lines += receipt(3200 + record_id // 2, 2021 + record_id % 3, ["kit a", "kit b", "bag", *serials])
     lines += receipt(4000, 2021, goods) + receipt(4001, 2022, goods[:25]) + receipt(4002, 2023, goods[:7])
     lines += receipt(2**63 - 1, 2021, ["", "x"], quantity=2**31 - 1) * 2 + receipt(-(2**63), 2022, ["", None])
     lines += receipt("007", 2019, ["Café  Mug", "😀"]) + receipt(" +7\t", 2019, ["ｚ", " \t"])

@@ -87,9 +87,9 @@ def test_a_small_delivery_is_joined_with_its_neighbourhood_only(spark, tmp_path)
     store, joined_rows = MatchStore(spark, str(tmp_path / "store"), 0.5), []
     store.merge(earlier)
 
-    def count_and_collect(rows, *keys):
+    def count_and_collect(rows, *keys, **options):
         joined_rows.append(rows.count())
-        return collect_sets(rows, *keys)
+        return collect_sets(rows, *keys, **options)
 
     with mock.patch.object(stores, "collect_sets", count_and_collect):
         changes = store.report(store.merge(later))
@@ -189,7 +189,7 @@ def test_similarity_stream_stopped_between_its_two_tables(spark, awkward_tables,
 
 
 def test_cart_match_stream(spark, awkward_tables, tmp_path):
-    matcher = CartMatcher(basket_collection(spark, awkward_tables, apart=()), Jaccard(0.5))
+    matcher = CartMatcher(basket_collection(spark, awkward_tables, apart=(), whole=True), Jaccard(0.5))
     job = CartMatchStream(spark, str(tmp_path / "out"), matcher)
     carts, baskets, expected = made_up.awkward_tables()["open_carts"], brute_force.baskets(awkward_tables), []
     Landing(spark, tmp_path, "open_carts", job).run_with_stops(carts)

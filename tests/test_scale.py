@@ -68,15 +68,23 @@ def test_a_set_in_most_candidate_pairs_is_split_when_they_are_scored(spark, conf
     assert_rows(pairs, [(0.5, 20_000)])
 
 
+@pytest.fixture(scope="module", params=[False, True], ids=["equal", "with serial numbers"])
+def serial_numbers(request) -> bool:
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def copies(spark):
+def copies(spark, serial_numbers):
     """One basket bought under the same ids in each of three years: over ten billion matching pairs."""
-    baskets = spark.range(3 * COPIES).selectExpr("int(id % 3) AS year", "id div 3 AS id")
-    return collect_sets(baskets.withColumn("item", F.explode(F.lit(["bag", "mug"]))))
+    items = "explode(array(-1, -2, id))" if serial_numbers else "explode(array(-1, -2))"
+    lines = spark.range(3 * COPIES).selectExpr("int(id % 3)", "id div 3", items).toDF("year", "id", "item")
+    return collect_sets(lines, whole=not serial_numbers)
 
 
-def test_copies_are_counted_without_listing_their_pairs(copies):
-    assert_rows(counting.threshold_sweep(copies, [100]), [(100, 3 * COPIES * (COPIES - 1), 3 * COPIES)])
+def test_copies_are_counted_without_listing_their_pairs(copies, serial_numbers):
+    everything = 3 * COPIES * (COPIES - 1), 3 * COPIES
+    expected = [(50, *everything), (100, 0, 0) if serial_numbers else (100, *everything)]
+    assert_rows(counting.threshold_sweep(copies, [50, 100]), expected)
 
 
 def test_copies_are_clustered_without_listing_their_pairs(copies):
