@@ -24,8 +24,7 @@ def run_similarity_job(
     measure = Jaccard(threshold)
     if on_invalid not in ("error", "drop"):
         raise ValueError(f"on_invalid must be 'error' or 'drop', got {on_invalid!r}")
-    if files.exists(spark, output_path):
-        raise FileExistsError(f"{output_path} already exists")
+    files.require_absent(spark, output_path)
     lines = prepare_lines(read_transactions(spark, input_path), on_invalid)
     # The join reads its input twice. Storing the baskets means that the text is parsed only once.
     baskets = materialize(build_baskets(lines), "baskets")

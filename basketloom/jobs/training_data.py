@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.pixels import crop_image
-from basketloom.operators.training.collation import Collation, collate_examples
+from basketloom.operators.training.collation import Collation, collate_examples, deal_slots
+from basketloom.sources import files
 from basketloom.sources.datasets import read_dataset_files, unpack_examples
 from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.scratch import materialize, write_table
@@ -23,18 +24,27 @@ _MANIFEST_SCHEMA = """split string, shard int, examples bigint, batches bigint,
     padding bigint, without_image bigint, attempt string"""
 
 
+def _unpack(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    return unpack_examples(read_dataset_files(spark, folders)).withColumn("readable", F.isnull("error"))
+
+
 def _readable(unpacked: DataFrame, report_path: str) -> DataFrame:
     """Write the unreadable files among stored, unpacked rows to a report, and return the examples."""
-    unreadable = write_table(unpacked.where(F.isnotnull("error")).select("split", "path", "error"), report_path)
+    unreadable = write_table(unpacked.where("NOT readable").select("split", "path", "error"), report_path)
     if count := unreadable.count():
         _log.warning("%d dataset files could not be read; see %s", count, report_path)
-    return unpacked.where(F.isnull("error")).drop("error")
+    return unpacked.where("readable").drop("readable", "error")
 
 
 def read_examples(spark: SparkSession, folders: Mapping[str, str], output_path: str) -> DataFrame:
-    """Load the saved dataset of each split into the table ``examples``; list damaged files in ``unreadable``."""
-    unpacked = materialize(unpack_examples(read_dataset_files(spark, folders)), "examples")
-    return write_table(_readable(unpacked, f"{output_path}/unreadable"), f"{output_path}/examples")
+    """Load the saved dataset of each split into one table and return it; list damaged files in ``unreadable``.
+
+    The table is ``examples/readable=true``. Dividing the rows as they are written spares a second pass over the images.
+    """
+    files.require_absent(spark, output_path)
+    unpacked, path = _unpack(spark, folders), f"{output_path}/examples"
+    unpacked.write.partitionBy("readable").parquet(path)
+    return _readable(spark.read.schema(unpacked.schema).parquet(path), f"{output_path}/unreadable")
 
 
 def with_image_digests(examples: DataFrame) -> DataFrame:
@@ -57,7 +67,8 @@ def collate_saved_datasets(
 
     An example goes by its ``example_key``: the path of its file within the split's folder, ``#`` and its row.
     """
-    unpacked = unpack_examples(read_dataset_files(spark, folders))
+    files.require_absent(spark, output_path)
+    unpacked = _unpack(spark, folders)
     # Pictures are cut down to the model's size before anything is stored or shuffled.
     cropped = unpacked.withColumn("crop", crop_image(F.get("images", 0)["bytes"], collation.image)).drop("images")
     examples = _readable(materialize(cropped, "examples"), f"{output_path}/unreadable")
@@ -82,14 +93,9 @@ def _manifest(batches: DataFrame) -> DataFrame:
     )
 
 
-def _exported(spark: SparkSession, path: str, collation: Collation) -> UnitOutput:
-    settings = f"{collation} {hashlib.sha256(collation.vocabulary.model).hexdigest()}"
-    return UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA, settings)
-
-
-def read_exported_shards(spark: SparkSession, path: str, collation: Collation) -> DataFrame:
-    """The rows of the shards that an export with these settings has finished."""
-    return _exported(spark, path, collation).read().fillna({"split": ""})
+def read_exported_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the shards that an export has finished."""
+    return UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA).read().fillna({"split": ""})
 
 
 def export_shards(
@@ -103,17 +109,22 @@ def export_shards(
     """Collate examples into ``shards``, keeping those that an earlier run finished, and return the ``manifest``.
 
     ``max_jobs`` ends the run early, to fit it into a time slot. While shards are missing there is no manifest.
+    Resuming with other example ids is refused, since they would be dealt differently.
     """
     spark = examples.sparkSession
-    output = _exported(spark, path, collation)
-    splits = sorted(row["split"] for row in examples.select("split").distinct().collect())
-    shards = [(split, shard) for split in splits for shard in range(collation.num_shards)]
-    for units in output.pending(shards, shards_per_job)[:max_jobs]:
-        wanted = F.concat_ws(":", "shard", "split").isin([f"{shard}:{split}" for split, shard in units])
-        output.write(units, collate_examples(examples, collation, image_files, shards=wanted), order=["shard_pos"])
+    ids = sorted(map(tuple, examples.groupBy("split").agg(F.bit_xor(F.xxhash64("example_id"))).collect()))
+    settings = f"{collation} vocabulary={hashlib.sha256(collation.vocabulary.model).hexdigest()} ids={ids}"
+    output = UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA, settings)
+    shards = [(split, shard) for split, _ in ids for shard in range(collation.num_shards)]
+    if jobs := output.pending(shards, shards_per_job)[:max_jobs]:
+        slots = deal_slots(examples, collation)
+        for units in jobs:
+            wanted = F.concat_ws(":", "shard", "split").isin([f"{shard}:{split}" for split, shard in units])
+            batches = collate_examples(examples, collation, image_files, slots=slots.where(wanted))
+            output.write(units, batches, order=["shard_pos"])
     if output.pending(shards, shards_per_job):
         return None
     manifest = KeyedTable(spark, f"{path}/manifest", _SHARD_KEYS, _MANIFEST_SCHEMA)
     if not manifest.version:
-        manifest.commit(_manifest(read_exported_shards(spark, path, collation)))
+        manifest.commit(_manifest(read_exported_shards(spark, path)))
     return manifest.read()

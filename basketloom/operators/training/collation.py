@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.pixels import ImageSpec, crop_image, normalize_crop
@@ -37,34 +37,43 @@ class Collation:
     ignore_index: int = IGNORE_INDEX
 
 
+def _split(examples: DataFrame) -> list[str]:
+    return ["split"] if "split" in examples.columns else []
+
+
+def deal_slots(examples: DataFrame, collation: Collation, id_col: str = "example_id") -> DataFrame:
+    """The shard, position, batch and step of every slot, with the id of its example."""
+    slots = shard_examples(
+        examples.select(*_split(examples), id_col),
+        collation.num_shards,
+        seed=collation.seed,
+        epoch=collation.epoch,
+        shuffle=collation.shuffle,
+        id_col=id_col,
+        by=_split(examples),
+    )
+    return assign_batches(slots, collation.batch_size, collation.accumulation)
+
+
 def collate_examples(
     examples: DataFrame,
     collation: Collation,
     image_files: DataFrame | None = None,
     id_col: str = "example_id",
-    shards: Column | None = None,
+    slots: DataFrame | None = None,
 ) -> DataFrame:
     """One padded, labelled row per slot, partitioned and sorted by split, shard and position.
 
     ``examples`` has ``messages``, and an id and perhaps a ``split`` that are never null and together unique. Rows get
     ``pixel_values`` if ``image_files`` is given for the paths in ``images``, or if the examples bring a ``crop``.
-    ``shards`` is a condition on ``split`` and ``shard``; only these are worked on, and come out as in a full run.
+    ``slots`` may be some whole batches of :func:`deal_slots`; then only their examples are worked on.
     """
-    split = ["split"] if "split" in examples.columns else []
+    split = _split(examples)
     needed = (*split, id_col, "messages", "images", "crop")
     examples = examples.select(*(name for name in needed if name in examples.columns))
-    slots = shard_examples(
-        examples.select(*split, id_col),
-        collation.num_shards,
-        seed=collation.seed,
-        epoch=collation.epoch,
-        shuffle=collation.shuffle,
-        id_col=id_col,
-        by=split,
-    )
-    slots = assign_batches(slots, collation.batch_size, collation.accumulation)
-    if shards is not None:
-        slots = slots.where(shards)
+    if slots is None:
+        slots = deal_slots(examples, collation, id_col)
+    else:
         examples = examples.join(slots, [*split, id_col], "left_semi")
 
     rows = tokenize_texts(render_chat(spread_if_small(examples, id_col), collation.template), collation.vocabulary)

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail now, rather than after all the work, if an output path is taken."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path with its scheme, as Spark's file sources report it."""
     system, location = _locate(spark, path)

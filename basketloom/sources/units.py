@@ -20,7 +20,7 @@ class UnitOutput:
     ``_finished``. Readers follow the records. What a stopped write left behind is thereby replaced by the next
     attempt without anything being renamed or removed, which also holds on object stores.
 
-    ``settings`` describes how the rows are made. Resuming under other settings is refused, not mixed in.
+    A writer's ``settings`` describe how the rows are made. Resuming under other settings is refused, not mixed in.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, settings: str = ""):
@@ -33,7 +33,7 @@ class UnitOutput:
             except json.JSONDecodeError:
                 # The run stopped within the record itself, so its units are not finished.
                 continue
-            if record["settings"] != settings:
+            if settings and record["settings"] != settings:
                 raise ValueError(f"{path} was begun with other settings: {record['settings']}")
             self.finished.update((tuple(unit), attempt) for unit in record["units"])
 

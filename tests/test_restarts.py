@@ -136,7 +136,7 @@ def test_export_resumes_to_the_rows_of_an_uninterrupted_run(spark, awkward_table
     with stopped("manifest"):
         run()
     manifest, complete = rows_of(run()), stored_files(tmp_path)
-    exported = read_exported_shards(spark, str(tmp_path), collation).drop("attempt")
+    exported = read_exported_shards(spark, str(tmp_path)).drop("attempt")
     assert_rows(exported, brute_force.collated_examples(awkward_tables), 1e-6)
     for split, shard, count, *_, attempt in manifest:
         parts = sorted(tmp_path.glob(f"shards/split={split}/shard={shard}/attempt={attempt}/part-*"))
@@ -146,6 +146,8 @@ def test_export_resumes_to_the_rows_of_an_uninterrupted_run(spark, awkward_table
     assert rows_of(run()) == manifest and stored_files(tmp_path) == complete
     with pytest.raises(ValueError, match="other settings"):
         run(replace(collation, batch_size=4))
+    with pytest.raises(ValueError, match="other settings"):
+        export_shards(examples.where("example_id != 9"), images, str(tmp_path), collation)
 
 
 class Landing:
