@@ -5,20 +5,18 @@ Pairs of baskets are counted from the copies of their sets and never listed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.operators.common.sides import as_side, attach_sides, both_ways, orient
+from basketloom.operators.common.sides import as_side, both_ways, orient
 from basketloom.operators.similarity.joins import LINK_COLUMNS, similar_sets
 from basketloom.operators.similarity.measures import Jaccard, jaccard_percent
-from basketloom.operators.similarity.prefixes import TokenIndex, positions_allow, postings, sizes_allow
 from basketloom.operators.similarity.sets import SetCollection
 from basketloom.sources.scratch import materialize
 
-_BASKET_PAIRS = "copies1 * copies2 - coalesce(shared_ids, 0)"
 
-
-def _sums(rows: DataFrame, key: str) -> DataFrame:
+def sums_by(rows: DataFrame, key: str) -> DataFrame:
+    """The sums of all other columns for each key, with 0 for none."""
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name != key)
     return rows.groupBy(key).agg(*sums)
 
@@ -26,9 +24,9 @@ def _sums(rows: DataFrame, key: str) -> DataFrame:
 def totals_by_percent(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
     """For each ``percent``, the sums of all other columns over the rows whose ``level`` reaches it; 0 without any."""
     nothing = rows.sparkSession.range(1, numPartitions=1).select(F.lit(max(percents)).alias("level"))
-    levels = _sums(rows, "level").unionByName(nothing, allowMissingColumns=True)
+    levels = sums_by(rows, "level").unionByName(nothing, allowMissingColumns=True)
     reached = levels.withColumn("percent", F.explode(F.lit(list(percents)))).where("percent <= level")
-    return _sums(reached.drop("level"), "percent")
+    return sums_by(reached.drop("level"), "percent")
 
 
 def year_pairs(years: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def year_pairs(years: DataFrame) -> DataFrame:
     )
 
 
-def _shared_ids(collection: SetCollection) -> DataFrame:
+def shared_ids(collection: SetCollection) -> DataFrame:
     """For both orders of two sets, how many ids they have in common and one of these. An id never matches itself."""
     members = collection.members.select("set_key", "id")
     return (
@@ -55,8 +53,9 @@ def counted_links(collection: SetCollection, threshold: float) -> DataFrame:
     """The matching pairs of sets with their ``level`` in percent and the ``pairs`` of baskets that they stand for."""
     collection.require(cross_year=True)
     links = similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS)
-    counted = links.join(_shared_ids(collection), ["set_key1", "set_key2"], "left")
-    return counted.withColumns({"level": jaccard_percent(), "pairs": F.expr(_BASKET_PAIRS)})
+    counted = links.join(shared_ids(collection), ["set_key1", "set_key2"], "left")
+    pairs = F.expr("copies1 * copies2 - coalesce(shared_ids, 0)")
+    return counted.withColumns({"level": jaccard_percent(), "pairs": pairs})
 
 
 def _best_levels(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -102,52 +101,6 @@ def repeat_rate_by_year(collection: SetCollection, threshold: float) -> DataFram
     )
 
 
-def _funnel_stages(percent: int) -> Column:
-    """The counts after each filter, as one aggregate over pairs of sets at their first shared token."""
-    measure = Jaccard(percent / 100)
-    in_prefix1, in_prefix2 = (F.col(f"rest{side}") >= measure.least_overlap(F.col(f"size{side}")) for side in (1, 2))
-    pairs = F.when(in_prefix1 & in_prefix2 & F.col("cross_year"), F.expr(_BASKET_PAIRS))
-    return F.struct(
-        F.lit(percent).alias("percent"),
-        F.sum(F.when(in_prefix1 & in_prefix2, F.expr("copies1 * copies2"))).alias("after_prefix"),
-        F.sum(pairs).alias("after_year"),
-        F.sum(F.when(sizes_allow(measure), pairs)).alias("after_length"),
-        F.sum(F.when(positions_allow(measure), pairs)).alias("after_position"),
-    )
-
-
-def pruning_funnel(collection: SetCollection, percents: Sequence[int]) -> DataFrame:
-    """The pairs of baskets that are left after each filter of the join, at each threshold.
-
-    The first token that two sets share decides every filter at every threshold, so one join at the lowest serves all.
-    """
-    lowest = min(percents) / 100
-    index = postings(collection.sets, Jaccard(lowest).least_overlap(F.col("size")))
-    nodes = collection.sets.select("set_key", "node")
-    shared_ids = attach_sides(_shared_ids(collection), nodes, nodes, ["set_key"], stored=False)
-    shared_ids = materialize(shared_ids.select("node1", "node2", "shared_ids"), "shared-ids")
-    # All but the rests are the same at every token of a pair, and the rests are greatest at its first.
-    at_first_token = ("rest1", "rest2", "size1", "size2", "copies1", "copies2", "cross_year")
-    between_sets = (
-        TokenIndex(collection, index)
-        .matches(index, F.lit(True))
-        .where("node1 < node2")
-        .withColumn("cross_year", F.expr("year1 != year2"))
-        .groupBy("node1", "node2")
-        .agg(*(F.max(name).alias(name) for name in at_first_token))
-        .join(shared_ids, ["node1", "node2"], "left")
-        .agg(F.array(*map(_funnel_stages, percents)).alias("stages"))
-        .select(F.inline("stages"))
-    )
-    # The copies of a set meet at its first token, for as long as that is in their prefixes.
-    within_sets = collection.sets.selectExpr(
-        "100L * size(tokens) div size AS level", "copies * (copies - 1) div 2 AS after_prefix"
-    )
-    matches = counted_links(collection, lowest).selectExpr("level", "pairs AS matches")
-    others = totals_by_percent(within_sets.unionByName(matches, allowMissingColumns=True), percents)
-    return _sums(between_sets.unionByName(others, allowMissingColumns=True), "percent")
-
-
 def comparisons_by_token(index: DataFrame) -> DataFrame:
     """For each token of a prefix index, its ``postings`` and the cross-year ``comparisons`` among them."""
     per_year = index.groupBy("token", "year").count()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.operators.baskets.building import BASKET_KEYS, encode_baskets
-from basketloom.operators.similarity import counting, joins, prefixes
+from basketloom.operators.similarity import counting, funnel, joins, prefixes
 from basketloom.operators.similarity.sets import encode_sets, fold_copies
 from basketloom.plans.purchase_log import (
     MATCH_THRESHOLD,
@@ -62,7 +62,7 @@ def pruning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs each filter leaves at thresholds of 50, 70 and 90 percent."""
     items, ranks = items_and_ranks(spark, data_dir)
     encoded = encode_sets(items, BASKET_KEYS, ranks.selectExpr("item", "freq AS uses", "rank AS token"), whole=False)
-    return counting.pruning_funnel(fold_copies(encoded), (50, 70, 90))
+    return funnel.pruning_funnel(fold_copies(encoded), (50, 70, 90))
 
 
 PRUNING_FUNNEL_SQL = f"""{WITH_BASKETS}, levels AS (SELECT unnest([50, 70, 90]) AS t), prefixes AS (

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketloom.operators.similarity import counting, families, items, joins, neighbours, scoring
+from basketloom.operators.similarity import counting, families, funnel, items, joins, neighbours, scoring
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.sets import collect_sets
 from basketloom.plans import baskets as basket_plans
@@ -103,6 +103,14 @@ def test_hot_prefix_tokens_that_cannot_match_are_not_compared(spark):
     assert joins.matching_pairs(collect_sets(one_year.union(bag_and_one)), Jaccard(0.5)).count() == 0
 
 
+def test_the_pairs_of_a_hot_prefix_token_are_counted_without_listing_them(spark):
+    # Every basket holds a bag and one more item, which it shares with one basket of the other year.
+    lines = spark.range(4 * COPIES).selectExpr("int(id % 2) AS year", "id", "explode(array(-1, id div 2)) AS item")
+    everything, cross_year, twins = 4 * COPIES * (4 * COPIES - 1) // 2, (2 * COPIES) ** 2, 2 * COPIES
+    expected = [(50, everything, cross_year, cross_year, twins, twins), (90, *[twins] * 5)]
+    assert_rows(funnel.pruning_funnel(collect_sets(lines), [50, 90]), expected)
+
+
 @pytest.fixture(scope="module")
 def giant_and_small(spark):
     """Baskets of two items each, and one more that holds all of their items."""
