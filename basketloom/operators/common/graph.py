@@ -25,6 +25,17 @@ def _shares(edges: DataFrame) -> int:
     return max(1, math.ceil(edges.count() / settings.TASK_EDGES.get(edges.sparkSession)))
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 to ``nodes`` - 1, the lowest one that the edges ``ends[0]``-``ends[1]`` connect it to."""
+    root = np.arange(nodes)
+    while (apart := root[ends[0]] != root[ends[1]]).any():
+        ends = root[ends[:, apart]]
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_share(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label every node of these edges with the node of lowest priority that they connect it to."""
     ends = [np.stack([batch["node1"].to_numpy(), batch["node2"].to_numpy()]) for batch in batches]
@@ -34,13 +45,7 @@ def _merge_share(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     # The hash is one-to-one on 64 bits, so ordering by it loses no node.
     hashes = pd.util.hash_array(ends ^ seed).view(np.int64)
     priority, first, index = np.unique(hashes, return_index=True, return_inverse=True)
-    index = index.reshape(2, -1)
-    root = np.arange(len(priority))
-    while (apart := root[index[0]] != root[index[1]]).any():
-        index = root[index[:, apart]]
-        np.minimum.at(root, index.max(axis=0), index.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(index.reshape(2, -1), len(priority))
     yield pa.record_batch({"node": ends[first], "component": ends[first][root], "priority": priority[root]})
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.sources.files import TemporaryFolder
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -58,7 +60,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, label))
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return what was stored."""
-    df.write.parquet(path)
+    with dropping_shuffle_files(df.sparkSession):
+        df.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
