@@ -69,7 +69,8 @@ class Crowds:
 
     def _deal(self, rows: DataFrame) -> DataFrame:
         crowds = self.table.select("_key", *self.traits, "_first_lane", "_lanes")
-        lane = F.col("_first_lane") + F.pmod(F.xxhash64(*rows.columns), F.col("_lanes"))
+        hashable = (F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+        lane = F.col("_first_lane") + F.pmod(F.xxhash64(*hashable), F.col("_lanes"))
         return (
             rows.withColumn("_key", F.xxhash64(*self.on))
             .join(F.broadcast(crowds), ["_key", *self.traits], "left")
