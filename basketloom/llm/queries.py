@@ -1,17 +1,24 @@
 """Ready-made queries over ``<data_dir>/documents.parquet``, each beside the part of it that SQL can state."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.llm import mixing, quality
+from basketloom.llm import bpe, mixing, quality, toxicity
 from basketloom.llm.documents import use_small_batches
+from basketloom.llm.jaccard_join import jaccard_join
+from basketloom.llm.language_model import train_language_model
+from basketloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from basketloom.llm.secret_scan import SecretLedger
+from basketloom.llm.suffix_dedup import remove_repeated_passages
 from basketloom.sources.scratch import scratch_path
 from basketloom.sources.tables import load_table
 
 _BASE_KINDS = ("assign", "access", "hex")
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_LOWERED_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +60,23 @@ FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 """
 
 
+def labelled_severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.SeverityModel:
+    """A model of the grades clean, mild and severe, learnt from the ``toxic`` flags in ``<data_dir>/labels.parquet``."""
+    labels = load_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("grade"))
+    return toxicity.train_severity_model(docs, labels, flag_levels=2)
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 2, its grade, and whether it is rejected as toxic."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    return toxicity.with_severity(docs, labelled_severity_model(spark, docs, data_dir)).drop("text")
+
+
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs that repeat earlier ones, and the spans that were cut."""
+    return remove_repeated_paragraphs(load_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The plan in which sources weigh 1, 2 and 3 in turn, share as many words as there are, and repeat up to thrice."""
     return mixing.plan_mix(docs, mixing.cyclic_weights((1, 2, 3)), share=1.0, max_epochs=3)
@@ -112,3 +136,90 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
        coalesce(words_covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (number)
 """
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of them. One without an id is held out too."""
+    docs = load_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+UNIGRAM_SCORES_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, {_LOWERED_SQL} AS text, coalesce(xor(4294967295, list_reduce(
+        flatten(list_transform(
+            string_split(CAST(doc_id AS VARCHAR), ''),
+            lambda digit: list_transform(range(8), lambda place: (ascii(digit) >> place) & 1)
+        )),
+        lambda crc, bit: xor(crc >> 1, 3988292384 * xor(crc & 1, bit)), 4294967295
+    )) % 10 = 0, true) AS held_out
+    FROM documents
+),
+tokens AS (SELECT number, doc_id, held_out, unnest(list_append({_WORDS_SQL}, ' ')) AS token FROM texts),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+       (SELECT CAST(coalesce(sum(seen), 0) AS BIGINT) FROM counts) AS train_tokens,
+       sum(log10((coalesce(seen, 0) + 0.1) / (SELECT coalesce(sum(seen), 0) + 0.1 * (count(*) + 1) FROM counts)))
+           AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY number, doc_id, held_out
+"""
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that occurred before, and the spans that were cut."""
+    return remove_repeated_passages(load_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(load_documents(spark, data_dir))
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE sets AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, list_distinct(list_transform(
+        range(1, greatest(len(words) - 4, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
+    )) AS shingles
+    FROM (SELECT doc_id, {_WORDS_SQL} AS words FROM (SELECT doc_id, {_LOWERED_SQL} AS text FROM documents))
+),
+postings AS (SELECT number, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.number, b.number AS partner
+    FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.number != b.number
+    GROUP BY a.number, b.number, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached(number, doc_id) AS (
+    SELECT number, doc_id FROM sets UNION SELECT partner, doc_id FROM reached JOIN links USING (number)
+)
+SELECT doc_id, len(shingles) AS n_shingles,
+       (SELECT min(doc_id) FROM reached WHERE reached.number = sets.number) AS component_id,
+       (SELECT count(*) FROM links WHERE links.number = sets.number) AS n_links
+FROM sets
+"""
+
+
+def standard_tokenizer(folder: str | None = None) -> bpe.WordTokenizer:
+    """The word-level vocabulary of 49,408 ids, from ``folder`` or else from the one that ``TOKENIZER_DIR`` names."""
+    return bpe.WordTokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    tokenizer = standard_tokenizer()
+    encoded = bpe.encode(load_documents(spark, data_dir), tokenizer).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("bigint"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        }
+    )
+    return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
