@@ -11,7 +11,7 @@ from basketloom.functions.tokens import Vocabulary
 from basketloom.jobs.backfill import backfill_years
 from basketloom.jobs.similarity_report import run_similarity_job
 from basketloom.jobs.stores import MatchStore
-from basketloom.jobs.training_data import collate_saved_datasets, read_examples
+from basketloom.jobs.training_data import collate_saved_datasets, prepare_photos, read_examples
 from basketloom.operators.baskets.lines import audit_files, prepare_lines
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.sets import collect_sets
@@ -75,13 +75,19 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load saved datasets into one Parquet table of examples."""
-    read_examples(spark, dict(args.split), args.output)
+    read_examples(spark, dict(args.split), args.output, args.only)
+
+
+def _photos(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Scale a folder tree of photographs to RGB squares, as one Parquet table."""
+    prepare_photos(spark, args.input, args.output, args.size)
 
 
 def _collate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn saved datasets into sharded, padded and labelled batches."""
+    ids = {"image_id": args.image_id, "pad_id": args.pad_id}
     collation = Collation(
-        Vocabulary.from_file(args.vocabulary) if args.vocabulary else Vocabulary.installed(),
+        Vocabulary.from_file(args.vocabulary, **ids) if args.vocabulary else Vocabulary.installed(**ids),
         _TEMPLATES[args.template],
         ImageSpec(args.image_size, tuple(args.mean), tuple(args.std), args.resample),
         num_shards=args.shards,
@@ -90,7 +96,7 @@ def _collate(spark: SparkSession, args: argparse.Namespace) -> None:
         seed=args.seed,
         epoch=args.epoch,
     )
-    collate_saved_datasets(spark, dict(args.split), args.output, collation)
+    collate_saved_datasets(spark, dict(args.split), args.output, collation, args.only)
 
 
 def _add_collation_options(collate: argparse.ArgumentParser) -> None:
@@ -100,7 +106,9 @@ def _add_collation_options(collate: argparse.ArgumentParser) -> None:
     collate.add_argument("--seed", type=int, default=Collation.seed)
     collate.add_argument("--epoch", type=int, default=Collation.epoch)
     collate.add_argument("--template", choices=_TEMPLATES, default="standard")
-    collate.add_argument("--vocabulary", help="a SentencePiece model file (default: the installed piece_bpe_32k)")
+    collate.add_argument("--vocabulary", help="a SentencePiece model file (default: piece_bpe_32k in $TOKENIZER_DIR)")
+    collate.add_argument("--image-id", type=int, help="the model's id for <image> (default: the first free one)")
+    collate.add_argument("--pad-id", type=int, help="the model's id for <pad> (default: the second free one)")
     collate.add_argument("--image-size", type=int, default=ImageSpec.size)
     collate.add_argument("--mean", type=float, nargs=3, default=ImageSpec.mean, metavar=("R", "G", "B"))
     collate.add_argument("--std", type=float, nargs=3, default=ImageSpec.std, metavar=("R", "G", "B"))
@@ -115,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
+        subparser.add_argument("--scratch", help="a shared folder, for when spark.checkpoint.dir is not set")
         for path, meaning in paths.items():
             subparser.add_argument(path, help=meaning)
         return subparser
@@ -138,7 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     collate = command("collate", _collate, output=new_folder)
     for reader in (collate, command("import-examples", _import, output=new_folder)):
         reader.add_argument("--split", type=_split_folder, action="append", required=True, metavar="NAME=FOLDER")
+        reader.add_argument("--only", default="*", metavar="PATTERN", help="skip, and report, files with other names")
     _add_collation_options(collate)
+    photos = command("prepare-photos", _photos, input="a folder tree of pictures", output=new_folder)
+    photos.add_argument("--size", type=int, default=336, help="the edge of the squares in pixels")
 
     query = command("query", _run_query, data_dir="a folder of Parquet tables", output=new_folder)
     query.add_argument("query", type=_query, help="a module and function of basketloom.plans")
@@ -147,4 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.run(SparkSession.builder.appName("basketloom").getOrCreate(), args)
+    spark = SparkSession.builder.appName("basketloom").getOrCreate()
+    if args.scratch:
+        spark.sparkContext.setCheckpointDir(args.scratch)
+    args.run(spark, args)

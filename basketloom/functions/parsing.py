@@ -21,3 +21,10 @@ def parse_year(date_text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
     return text.rlike(r"\A\s*\z")
+
+
+def parse_number(text: Column) -> Column:
+    """A finite decimal number, with optional sign, exponent and outer white space; null for anything else."""
+    number = text.try_cast("double")
+    is_decimal = text.rlike(r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z")
+    return F.when(is_decimal & (F.abs(number) < float("inf")), number)

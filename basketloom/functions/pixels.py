@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketloom.functions.png import decode_rgb
+from basketloom.functions.decoding import PictureDecoder
 
 # Pixels take far more room than the files they come from, so a task hands them back in slices of about this size.
 _SLICE_BYTES = 16 << 20
 
+# Lines of a resized picture that are worked out together, from only the source lines near them.
+_BLOCK_LINES = 16
+
 
 def _nearest(rgb: np.ndarray, axis: int, scaled: int, kept: np.ndarray) -> np.ndarray:
     return rgb.take((2 * kept + 1) * rgb.shape[axis] // (2 * scaled), axis)
@@ -20,10 +23,18 @@ def _nearest(rgb: np.ndarray, axis: int, scaled: int, kept: np.ndarray) -> np.nd
 
 def _bicubic(rgb: np.ndarray, axis: int, scaled: int, kept: np.ndarray) -> np.ndarray:
     """Catmull-Rom resampling, with the kernel widened when shrinking so that every source pixel counts."""
-    ratio = rgb.shape[axis] / scaled
-    x = np.abs(np.arange(rgb.shape[axis]) + 0.5 - (kept[:, None] + 0.5) * ratio) / max(ratio, 1)
-    weights = np.where(x < 1, (1.5 * x - 2.5) * x * x + 1, np.where(x < 2, ((2.5 - 0.5 * x) * x - 4) * x + 2, 0))
-    return np.moveaxis(np.tensordot(weights / weights.sum(axis=1, keepdims=True), rgb, (1, axis)), 0, axis)
+    lines, ratio = np.ascontiguousarray(rgb.swapaxes(0, axis)), rgb.shape[axis] / scaled
+    spread = max(ratio, 1)
+
+    def block(centres: np.ndarray) -> np.ndarray:
+        first, end = max(0, int(centres[0] - 2 * spread)), min(len(lines), int(centres[-1] + 2 * spread) + 1)
+        x = np.abs(np.arange(first, end) + 0.5 - centres[:, None]) / spread
+        weights = np.where(x < 1, (1.5 * x - 2.5) * x * x + 1, np.where(x < 2, ((2.5 - 0.5 * x) * x - 4) * x + 2, 0))
+        return np.tensordot(weights / weights.sum(axis=1, keepdims=True), lines[first:end], 1)
+
+    centres = (kept + 0.5) * ratio
+    blocks = [block(centres[start : start + _BLOCK_LINES]) for start in range(0, len(kept), _BLOCK_LINES)]
+    return np.concatenate(blocks).swapaxes(0, axis)
 
 
 _RESAMPLERS = {"nearest": _nearest, "bicubic": _bicubic}
@@ -45,15 +56,13 @@ class ImageSpec:
             raise ValueError(f"resample must be one of {sorted(_RESAMPLERS)}, got {self.resample!r}")
 
 
-def _crop(content: bytes | None, size: int, resample: str) -> bytes | None:
-    rgb = decode_rgb(content)
-    if rgb is None:
-        return None
+def _square(rgb: np.ndarray, size: int, resample: str) -> np.ndarray:
+    """Scale the short edge to ``size`` and keep the centre."""
     short = min(rgb.shape[:2])
     for axis, length in enumerate(rgb.shape[:2]):
         scaled = size * length // short
         rgb = _RESAMPLERS[resample](rgb, axis, scaled, np.arange(size) + (scaled - size) // 2)
-    return rgb.round().clip(0, 255).astype(np.uint8).transpose(2, 0, 1).tobytes()
+    return rgb.round().clip(0, 255).astype(np.uint8)
 
 
 def _slices(batches: Iterator[pa.Array], row_bytes: int) -> Iterator[pa.Array]:
@@ -61,20 +70,39 @@ def _slices(batches: Iterator[pa.Array], row_bytes: int) -> Iterator[pa.Array]:
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
-def decode_image(content: Column, with_pixels: bool = True) -> Column:
-    """A struct of ``height``, ``width`` and the ``rgb`` bytes row by row; null for unreadable content."""
+def image_size(content: Column) -> Column:
+    """A struct of ``height`` and ``width``; null for unreadable content."""
+
+    @F.arrow_udf("struct<height:int,width:int>")
+    def sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fields = pa.struct({"height": pa.int32(), "width": pa.int32()})
+        with PictureDecoder() as decoder:
+            yield from (pa.array(list(map(decoder.size, batch.to_pylist())), fields) for batch in batches)
+
+    return sizes(content)
+
+
+def decode_image(content: Column, spec: ImageSpec | None = None) -> Column:
+    """A struct of ``height``, ``width`` and the ``rgb`` bytes row by row; null for unreadable content.
+
+    With a ``spec`` the bytes are those of the scaled central square, while height and width stay the original's.
+    """
+
+    def described(rgb: np.ndarray) -> tuple[int, int, bytes]:
+        return *rgb.shape[:2], (_square(rgb, spec.size, spec.resample) if spec else rgb).tobytes()
 
     @F.arrow_udf("struct<height:int,width:int,rgb:binary>")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields = pa.struct({"height": pa.int32(), "width": pa.int32(), "rgb": pa.binary()})
-        for batch in batches:
-            images, held = [], 0
-            for done, rgb in enumerate(map(decode_rgb, batch.to_pylist()), 1):
-                images.append(None if rgb is None else (*rgb.shape[:2], rgb.tobytes() if with_pixels else None))
-                held += 0 if rgb is None else rgb.size
-                if held > _SLICE_BYTES or done == len(batch):
-                    yield pa.array(images, fields)
-                    images, held = [], 0
+        with PictureDecoder() as decoder:
+            for batch in batches:
+                images, held = [], 0
+                for done, rgb in enumerate(map(decoder.rgb, batch.to_pylist()), 1):
+                    images.append(None if rgb is None else described(rgb))
+                    held += 0 if rgb is None else len(images[-1][2])
+                    if held > _SLICE_BYTES or done == len(batch):
+                        yield pa.array(images, fields)
+                        images, held = [], 0
 
     return decoded(content)
 
@@ -88,10 +116,14 @@ def crop_image(content: Column, spec: ImageSpec) -> Column:
 
     @F.arrow_udf("binary")
     def cropped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for files in _slices(batches, 3 * size * size):
-            distinct = files.dictionary_encode()
-            crops = [_crop(file, size, resample) for file in distinct.dictionary.to_pylist()]
-            yield pa.array(crops, pa.binary()).take(distinct.indices)
+        with PictureDecoder() as decoder:
+            for files in _slices(batches, 3 * size * size):
+                distinct = files.dictionary_encode()
+                crops = [
+                    None if rgb is None else _square(rgb, size, resample).transpose(2, 0, 1).tobytes()
+                    for rgb in map(decoder.rgb, distinct.dictionary.to_pylist())
+                ]
+                yield pa.array(crops, pa.binary()).take(distinct.indices)
 
     return cropped(content)
 

@@ -1,19 +1,12 @@
-"""The bytes of one image file as RGB pixels.
+"""The stored samples of PNG files, for executors without Pillow. zlib and NumPy do the work."""
 
-Spark's image source reads folders only and converts colours on the way, whereas pictures here also come out of
-table columns and must keep their stored samples. 8-bit PNG needs only zlib; other formats need Pillow.
-"""
-
-import io
 import struct
-import warnings
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 
-_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# How JPEG, GIF, WebP, BMP and the two kinds of TIFF files begin.
-_OTHER_SIGNATURES = (b"\xff\xd8\xff", b"GIF8", b"RIFF", b"BM", b"II*\x00", b"MM\x00*")
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # Samples per pixel for each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -22,31 +15,54 @@ _PASSES = (
     [(0, 0, 1, 1)],
     [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
 )
+_BAND_ROWS = 512
+
+
+def prediction_table() -> np.ndarray:
+    """What the filters left, above, mean and Paeth predict, by left and above. All three are relative to the corner."""
+    left, above = np.mgrid[-255:256, -255:256].astype(np.int16)
+    to_left, to_above, to_corner = np.abs(above), np.abs(left), np.abs(left + above)
+    paeth = np.where(to_left <= np.minimum(to_above, to_corner), left, above * (to_above <= to_corner))
+    return np.stack([left, above, (left + above) >> 1, paeth]).astype(np.uint8).ravel()
+
+
+def _unfilter_band(filters: np.ndarray, band: np.ndarray, table: np.ndarray) -> None:
+    """Add the predictions back to all rows of ``band`` but the first, which is done already.
 
+    A byte depends on its neighbours to the left and above, so a whole anti-diagonal can be done at once. Each row is
+    shifted by one more than the last, which lays the anti-diagonals out as plain runs of memory.
+    """
+    height, width, step = band.shape
+    diagonals = np.zeros((height + width, height * step), np.int32)
+    down, across = diagonals.strides
+    shifted = np.lib.stride_tricks.as_strided(diagonals[1:], band.shape, (down + step * across, down, across))
+    shifted[:] = band
+    start = np.repeat((np.maximum(filters.astype(np.int32), 1) - 1) * 511 * 511 + 255 * 512, step)
+    upper, lower = diagonals[:, :-step], diagonals[:, step:]
+    for corner, above, left, own in zip(upper, upper[1:], lower[1:], lower[2:]):
+        own += table.take(511 * left + above - 512 * corner + start) + corner
+        own &= 255
+    band[:] = shifted
 
-def decode_rgb(content: bytes | None) -> np.ndarray | None:
-    """A ``(height, width, 3)`` array of bytes, or ``None`` if the content is empty, damaged or no image."""
-    if not content:
-        return None
-    if not content.startswith(_SIGNATURE):
-        return _decode_with_pillow(content) if content.startswith(_OTHER_SIGNATURES) else None
-    try:
-        chunks = _chunks(content)
-        width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8:
-            return _decode_with_pillow(content)
-        pixels = _samples(chunks[b"IDAT"], height, width, _CHANNELS[colour], _PASSES[interlaced])
-        if colour == _PALETTE:
-            return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[:, :, 0]]
-        return pixels[:, :, :3] if pixels.shape[2] >= 3 else pixels[:, :, [0, 0, 0]]
-    except (LookupError, OverflowError, ValueError, struct.error, zlib.error):
-        return None
+
+def _unfilter(lines: np.ndarray, step: int, table: np.ndarray) -> np.ndarray:
+    """The bytes of rows that each begin with the number of their filter. A pixel has ``step`` bytes, or less."""
+    filters = lines[:, 0]
+    rows = np.zeros((len(lines) + 1, (lines.shape[1] - 1) // step, step), np.uint8)
+    rows[1:] = lines[:, 1:].reshape(len(lines), -1, step)
+    if filters.any():
+        # Rows without a filter are given the first one, so that all rows can be treated alike.
+        plain = np.flatnonzero(filters == 0) + 1
+        rows[plain, 1:] -= rows[plain, :-1]
+        for top in range(0, len(lines), _BAND_ROWS):
+            _unfilter_band(filters[top : top + _BAND_ROWS], rows[top : top + _BAND_ROWS + 1], table)
+    return rows[1:].reshape(len(lines), -1)
 
 
 def _chunks(content: bytes) -> dict[bytes, bytearray]:
     """The joined data of each kind of chunk. Raises unless the file is intact up to its end chunk."""
     chunks: dict[bytes, bytearray] = {}
-    start = len(_SIGNATURE)
+    start = len(SIGNATURE)
     while b"IEND" not in chunks:
         length, kind = struct.unpack_from(">I4s", content, start)
         end = start + 8 + length
@@ -57,57 +73,54 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _samples(packed: bytes, height: int, width: int, channels: int, passes: list[tuple]) -> np.ndarray:
-    size = height * width * channels
-    # The header is not trusted with memory: no more is unpacked than it allows, nor reserved than the data fills.
-    data = np.frombuffer(zlib.decompressobj().decompress(packed, 2 * size + 1), np.uint8)
-    if not 0 < size < len(data):
-        raise ValueError("too few samples")
-    pixels = np.empty((height, width, channels), np.uint8)
-    for top, left, down, across in passes:
-        part = pixels[top::down, left::across]
-        if part.size:
-            lines, data = np.split(data, [part.size + len(part)])
-            lines = lines.reshape(len(part), 1 + part[0].size)
-            part[:] = _unfilter(lines[:, 0], lines[:, 1:].reshape(part.shape))
-    return pixels
-
-
-def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Add back to each row the prediction that its filter took out: none, left, above, their mean, or Paeth's."""
-    if filters.max() > 4:
-        raise ValueError("unknown filter")
-    height, width, channels = residuals.shape
-    # A border of zeros stands for the neighbours outside the picture.
-    pixels = np.zeros((height + 1, width + 1, channels), np.uint8)
-    pixels[1:, 1:] = residuals
-    for row, kind in enumerate(filters.tolist(), 1):
-        if kind == 1:
-            pixels[row] = pixels[row].cumsum(axis=0, dtype=np.uint8)
-        elif kind == 2:
-            pixels[row] += pixels[row - 1]
-        elif kind:
-            line, above = bytearray(pixels[row].tobytes()), pixels[row - 1].tobytes()
-            for at in range(channels, len(line)):
-                left, up = line[at - channels], above[at]
-                if kind == 3:
-                    guess = (left + up) >> 1
-                else:
-                    corner = above[at - channels]
-                    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-                    guess = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
-                line[at] = (line[at] + guess) & 255
-            pixels[row] = np.frombuffer(line, np.uint8).reshape(-1, channels)
-    return pixels[1:, 1:]
-
-
-def _decode_with_pillow(content: bytes) -> np.ndarray | None:
-    try:
-        from PIL import Image
-    except ImportError:
-        warnings.warn("Without Pillow, every picture that is no 8-bit PNG counts as unreadable", stacklevel=1)
-        return None
-    try:
-        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError):
-        return None
+@dataclass(frozen=True)
+class Png:
+    """An intact file, unpacked but not yet unfiltered. Each pass has its rows, its columns and its filtered lines."""
+
+    height: int
+    width: int
+    depth: int
+    channels: int
+    palette: bytes | None
+    passes: list[tuple[range, range, np.ndarray]]
+
+    @classmethod
+    def parse(cls, content: bytes) -> "Png | None":
+        """``None`` if the file is damaged. This is all the work it takes to validate one."""
+        try:
+            chunks = _chunks(content)
+            width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+            channels, palette = _CHANNELS[colour], bytes(chunks[b"PLTE"]) if colour == _PALETTE else None
+            # The header is not trusted with memory: no more is unpacked than it allows, or kept than there is.
+            data = zlib.decompressobj().decompress(chunks[b"IDAT"], height * width * (2 * channels + 1) + 1)
+            data, passes = np.frombuffer(data, np.uint8), []
+            for top, left, down, across in _PASSES[interlaced]:
+                if (rows := range(top, height, down)) and (columns := range(left, width, across)):
+                    line_bytes = 1 + (len(columns) * channels * depth + 7) // 8
+                    lines, data = data[: len(rows) * line_bytes], data[len(rows) * line_bytes :]
+                    passes.append((rows, columns, lines.reshape(len(rows), line_bytes)))
+            intact = depth in (1, 2, 4, 8, 16) and max(lines[:, 0].max() for *_, lines in passes) <= 4
+        except (LookupError, OverflowError, ValueError, struct.error, zlib.error):
+            return None
+        return cls(height, width, depth, channels, palette, passes) if intact else None
+
+    def _samples(self, lines: np.ndarray) -> np.ndarray:
+        """One byte per sample: scaled to 0..255, unless it is a place in the palette."""
+        if self.depth == 8:
+            return lines
+        if self.depth == 16:
+            return np.rint(lines.view(">u2") / np.float32(257)).astype(np.uint8)
+        highest = (1 << self.depth) - 1
+        samples = lines[:, :, None] >> np.arange(8 - self.depth, -1, -self.depth).astype(np.uint8) & highest
+        return samples.reshape(len(lines), -1) * (255 // highest if self.palette is None else 1)
+
+    def rgb(self, table: np.ndarray) -> np.ndarray:
+        """``(height, width, 3)`` bytes. ``table`` is the :func:`prediction_table`."""
+        pixels = np.empty((self.height, self.width, self.channels), np.uint8)
+        for rows, columns, lines in self.passes:
+            part = pixels[rows.start :: rows.step, columns.start :: columns.step]
+            samples = self._samples(_unfilter(lines, max(1, self.channels * self.depth // 8), table))
+            part[:] = samples[:, : part[0].size].reshape(part.shape)
+        if self.palette is not None:
+            return np.frombuffer(self.palette.ljust(768, b"\0"), np.uint8, 768).reshape(-1, 3)[pixels[:, :, 0]]
+        return pixels[:, :, :3] if self.channels >= 3 else pixels[:, :, [0, 0, 0]]

@@ -1,26 +1,70 @@
-"""Answering a table of questions about pictures."""
+"""Putting saved models to work: answering questions about pictures, and measuring their loss."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from basketloom.functions.pixels import ImageSpec
-from basketloom.functions.tokens import Vocabulary
+from basketloom.functions.pixels import ImageSpec, crop_image, normalize_crop
 from basketloom.operators.common.tuning import shuffle_partitions
+from basketloom.operators.training.chat import STANDARD_TEMPLATE, ChatTemplate, render_chat
 from basketloom.operators.training.collation import prepare_inference_inputs
-from basketloom.operators.training.generation import ModelLoader, generate_replies
-from basketloom.sources.scratch import write_table
+from basketloom.operators.training.generation import SavedModel, generate_replies, sequence_loss
+from basketloom.operators.training.images import attach_image, pair_first_image
+from basketloom.operators.training.tokenizing import tokenize_texts
+from basketloom.sources import files
+from basketloom.sources.scratch import materialize, write_table
+
+
+def _dealt_evenly(rows: DataFrame, id_col: str) -> DataFrame:
+    """A model costs far more than a shuffle, so its input is not left grouped by picture."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), id_col)
 
 
 def generate_answers(
     prompts: DataFrame,
     image_files: DataFrame,
-    load_model: ModelLoader,
+    model: SavedModel,
     output_path: str,
-    vocabulary: Vocabulary,
     image: ImageSpec = ImageSpec(),
     max_new_tokens: int = 128,
 ) -> DataFrame:
     """Run a model over every prompt and its picture, store the decoded replies as a new table and return it."""
-    inputs = prepare_inference_inputs(prompts, image_files, vocabulary, image)
-    # The model costs far more than a shuffle, so prompts are dealt out evenly and not left grouped by picture.
-    inputs = inputs.repartition(shuffle_partitions(prompts.sparkSession), "prompt_id")
-    return write_table(generate_replies(inputs, load_model, vocabulary, image, max_new_tokens), output_path)
+    inputs = _dealt_evenly(prepare_inference_inputs(prompts, image_files, model.vocabulary, image), "prompt_id")
+    return write_table(generate_replies(inputs, model.load, model.vocabulary, image, max_new_tokens), output_path)
+
+
+def evaluate_models(
+    examples: DataFrame,
+    image_files: DataFrame,
+    models: Sequence[SavedModel],
+    output_path: str,
+    split: str = "eval",
+    template: ChatTemplate = STANDARD_TEMPLATE,
+    image: ImageSpec = ImageSpec(),
+) -> DataFrame:
+    """Store and return ``losses``: ``(model_name, example_id, tokens, loss)`` for each model and example of the split.
+
+    Both are null for an example without a readable picture. ``summary`` has each model's mean loss over all targets.
+    """
+    if not models:
+        raise ValueError("there is no model to evaluate")
+    files.require_absent(examples.sparkSession, output_path)
+    rows = pair_first_image(render_chat(examples.where(F.col("split") == split), template))
+    rows = rows.select("example_id", "text", "image_path")
+    rows = materialize(attach_image(rows, image_files, crop=crop_image(F.col("content"), image)), "held-out")
+
+    def losses_of(model: SavedModel) -> DataFrame:
+        measured = sequence_loss(F.col("input_ids"), normalize_crop(F.col("crop"), image), model, image)
+        scored = tokenize_texts(_dealt_evenly(rows, "example_id"), model.vocabulary).withColumn("measured", measured)
+        return scored.select(F.lit(model.name).alias("model_name"), "example_id", "measured.*")
+
+    losses = write_table(reduce(DataFrame.union, map(losses_of, models)), f"{output_path}/losses")
+    summary = losses.groupBy("model_name").agg(
+        F.count("loss").alias("examples"),
+        F.sum("tokens").alias("tokens"),
+        F.try_divide(F.sum(F.col("loss") * F.col("tokens")), F.sum("tokens")).alias("loss"),
+    )
+    write_table(summary, f"{output_path}/summary")
+    return losses

@@ -9,7 +9,7 @@ from basketloom.operators.similarity.joins import unfold_pairs
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.search import BasketSearch
 from basketloom.operators.similarity.sets import SetCollection
-from basketloom.sources.units import UnitOutput
+from basketloom.sources.units import UnitOutput, read_units
 
 
 def backfill_years(
@@ -20,8 +20,8 @@ def backfill_years(
     Years that an earlier run finished are kept, so it must have had the same baskets for them. ``max_jobs`` ends the
     run early, to fit it into a time slot.
     """
-    measure = Jaccard(threshold)
-    output = UnitOutput(baskets.sets.sparkSession, path, ["year2"], PAIRS_SCHEMA, settings=repr(measure))
+    spark, measure = baskets.sets.sparkSession, Jaccard(threshold)
+    output = UnitOutput(spark, path, ["year2"], PAIRS_SCHEMA, settings=repr(measure))
     years = sorted(tuple(row) for row in baskets.sets.select("year").distinct().collect())
     search = BasketSearch(baskets, measure)
     for units in output.pending(years, years_per_job)[:max_jobs]:
@@ -31,4 +31,4 @@ def backfill_years(
         found = search.similar_sets(baskets.sets.where(F.col("year").isin(later)), is_earlier)
         pairs = unfold_pairs(baskets, found.select("set_key1", "set_key2", "similarity"))
         output.write(units, orient(pairs, "year1 < year2"))
-    return output.read().drop("attempt")
+    return read_units(spark, path, PAIRS_SCHEMA)

@@ -7,13 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.functions.pixels import crop_image
+from basketloom.functions.pixels import ImageSpec, crop_image
 from basketloom.operators.training.collation import Collation, collate_examples, deal_slots
+from basketloom.operators.training.images import decode_images
 from basketloom.sources import files
-from basketloom.sources.datasets import read_dataset_files, unpack_examples
+from basketloom.sources.datasets import read_datasets
+from basketloom.sources.folders import read_files
 from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.scratch import materialize, write_table
-from basketloom.sources.units import UnitOutput
+from basketloom.sources.units import UnitOutput, read_units
 
 _log = logging.getLogger(__name__)
 
@@ -21,28 +23,39 @@ _SHARD_KEYS = ("split", "shard")
 _BATCHES_SCHEMA = """split string, shard int, shard_pos bigint, example_id bigint, batch_id bigint, step bigint,
     input_ids array<int>, attention_mask array<int>, labels array<int>, pixel_values array<float>"""
 _MANIFEST_SCHEMA = """split string, shard int, examples bigint, batches bigint, steps bigint, tokens bigint,
-    padding bigint, without_image bigint, attempt string"""
+    padding bigint, without_image bigint"""
 
 
-def _unpack(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    return unpack_examples(read_dataset_files(spark, folders)).withColumn("readable", F.isnull("error"))
+def prepare_photos(spark: SparkSession, folder: str, output_path: str, size: int = 336) -> DataFrame:
+    """Store and return ``(path, readable, height, width, rgb)`` for every file under a folder.
+
+    ``rgb`` is the central square of the picture, smoothly scaled to ``size``. Height and width are the original's.
+    """
+    spec = ImageSpec(size, resample="bicubic")
+    files.require_absent(spark, output_path)
+    return write_table(decode_images(read_files(spark, folder), spec), output_path)
+
+
+def _unpack(spark: SparkSession, folders: Mapping[str, str], pattern: str) -> DataFrame:
+    return read_datasets(spark, folders, pattern).withColumn("readable", F.isnull("error"))
 
 
 def _readable(unpacked: DataFrame, report_path: str) -> DataFrame:
     """Write the unreadable files among stored, unpacked rows to a report, and return the examples."""
     unreadable = write_table(unpacked.where("NOT readable").select("split", "path", "error"), report_path)
     if count := unreadable.count():
-        _log.warning("%d dataset files could not be read; see %s", count, report_path)
+        _log.warning("%d dataset files were skipped or could not be read; see %s", count, report_path)
     return unpacked.where("readable").drop("readable", "error")
 
 
-def read_examples(spark: SparkSession, folders: Mapping[str, str], output_path: str) -> DataFrame:
+def read_examples(spark: SparkSession, folders: Mapping[str, str], output_path: str, pattern: str = "*") -> DataFrame:
     """Load the saved dataset of each split into one table and return it; list damaged files in ``unreadable``.
 
     The table is ``examples/readable=true``. Dividing the rows as they are written spares a second pass over the images.
+    Files whose names do not match ``pattern`` are not opened, but are listed with the damaged ones.
     """
     files.require_absent(spark, output_path)
-    unpacked, path = _unpack(spark, folders), f"{output_path}/examples"
+    unpacked, path = _unpack(spark, folders, pattern), f"{output_path}/examples"
     unpacked.write.partitionBy("readable").parquet(path)
     return _readable(spark.read.schema(unpacked.schema).parquet(path), f"{output_path}/unreadable")
 
@@ -61,14 +74,14 @@ def write_batches(batches: DataFrame, path: str) -> DataFrame:
 
 
 def collate_saved_datasets(
-    spark: SparkSession, folders: Mapping[str, str], output_path: str, collation: Collation
+    spark: SparkSession, folders: Mapping[str, str], output_path: str, collation: Collation, pattern: str = "*"
 ) -> DataFrame:
     """Collate the saved dataset of each split into ``batches``; list damaged files in ``unreadable``.
 
     An example goes by its ``example_key``: the path of its file within the split's folder, ``#`` and its row.
     """
     files.require_absent(spark, output_path)
-    unpacked = _unpack(spark, folders)
+    unpacked = _unpack(spark, folders, pattern)
     # Pictures are cut down to the model's size before anything is stored or shuffled.
     cropped = unpacked.withColumn("crop", crop_image(F.get("images", 0)["bytes"], collation.image)).drop("images")
     examples = _readable(materialize(cropped, "examples"), f"{output_path}/unreadable")
@@ -77,15 +90,15 @@ def collate_saved_datasets(
 
 
 def _manifest(batches: DataFrame) -> DataFrame:
-    """What each shard holds and in which ``attempt`` folder, for a trainer to find and check its input."""
+    """What each shard holds, for a trainer to check its input against."""
     tokens = F.size(F.array_remove("attention_mask", 0))
-    per_batch = batches.groupBy(*_SHARD_KEYS, "attempt", "step", "batch_id").agg(
+    per_batch = batches.groupBy(*_SHARD_KEYS, "step", "batch_id").agg(
         F.count("*").alias("examples"),
         F.sum(tokens).alias("tokens"),
         F.sum(F.size("attention_mask") - tokens).alias("padding"),
         F.count_if(F.isnull("pixel_values")).alias("without_image"),
     )
-    return per_batch.groupBy(*_SHARD_KEYS, "attempt").agg(
+    return per_batch.groupBy(*_SHARD_KEYS).agg(
         F.sum("examples").alias("examples"),
         F.count("*").alias("batches"),
         F.count_distinct("step").alias("steps"),
@@ -95,7 +108,7 @@ def _manifest(batches: DataFrame) -> DataFrame:
 
 def read_exported_shards(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the shards that an export has finished."""
-    return UnitOutput(spark, f"{path}/shards", _SHARD_KEYS, _BATCHES_SCHEMA).read().fillna({"split": ""})
+    return read_units(spark, f"{path}/shards", _BATCHES_SCHEMA).fillna({"split": ""})
 
 
 def export_shards(

@@ -1,65 +1,100 @@
-"""Running a tuned model over a table of prompts."""
+"""Running a saved model over tables: replies to prompts, and the loss on conversations."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.pixels import ImageSpec
 from basketloom.functions.tokens import Vocabulary
 from basketloom.operators.training.tokenizing import decode_tokens
 
-# Takes left-padded ``input_ids`` and ``attention_mask`` of shape (rows, tokens) and ``pixel_values`` of shape
-# (rows, 3, size, size). Returns the scores of the next token, of shape (rows, vocabulary).
-NextTokenScores = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-ModelLoader = Callable[[], NextTokenScores]
+# Takes ``input_ids`` and ``attention_mask`` of shape (rows, tokens), ``pixel_values`` of shape (rows, 3, size, size),
+# and the state that it returned for the tokens before these, or None at the start. Returns the logits, of shape
+# (rows, tokens, vocabulary), and its new state, an array with one entry per row.
+Model = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None], tuple[np.ndarray, np.ndarray]]
+ModelLoader = Callable[[], Model]
 
+# A model is given about this many tokens at a time, which bounds the memory for logits however long a text is.
+_TOKENS_PER_CALL = 128
 
-def onnx_model(model: str | bytes) -> ModelLoader:
-    """A loader for an ONNX model with the three named inputs and ``logits``.
 
-    ``model`` is a path that every executor can open, on a shared mount or shipped with ``spark-submit --files``. A
-    small model may instead be given as bytes, which then travel with the job.
+def onnx_model(model: str | Broadcast) -> ModelLoader:
+    """A loader for an ONNX model with the three named inputs and ``state``, and ``logits`` and ``next_state``.
+
+    ``model`` is a path that every executor can open, or the broadcast bytes of the file.
     """
 
-    def load() -> NextTokenScores:
+    def load() -> Model:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = TaskContext.get().cpus()
-        session = onnxruntime.InferenceSession(model, options, onnxruntime.get_available_providers())
+        file = model if isinstance(model, str) else model.value
+        session = onnxruntime.InferenceSession(file, options, onnxruntime.get_available_providers())
+        [state_shape] = (given.shape[1:] for given in session.get_inputs() if given.name == "state")
 
-        def scores(input_ids: np.ndarray, attention_mask: np.ndarray, pixel_values: np.ndarray) -> np.ndarray:
-            inputs = {"input_ids": input_ids, "attention_mask": attention_mask, "pixel_values": pixel_values}
-            [logits] = session.run(["logits"], inputs)
-            return logits[:, -1] if logits.ndim == 3 else logits
+        def run(ids: np.ndarray, mask: np.ndarray, pixels: np.ndarray, state: np.ndarray | None):
+            state = np.zeros((len(ids), *state_shape), np.float32) if state is None else state
+            inputs = {"input_ids": ids, "attention_mask": mask, "pixel_values": pixels, "state": state}
+            return session.run(["logits", "next_state"], inputs)
 
-        return scores
+        return run
 
     return load
 
 
+@dataclass(frozen=True)
+class SavedModel:
+    """A model, and the vocabulary with that model's own special ids."""
+
+    name: str
+    load: ModelLoader
+    vocabulary: Vocabulary
+
+    @classmethod
+    def from_table(cls, models: DataFrame, name: str, vocabulary: Vocabulary) -> "SavedModel":
+        """The named row of ``(model_name, image_id, pad_id, content)``. An ONNX file cannot be larger than 2 GB."""
+        rows = models.where(F.col("model_name") == name).take(2)
+        if len(rows) != 1:
+            raise ValueError(f"expected exactly one saved model named {name!r}")
+        vocabulary = vocabulary.with_special_ids(rows[0].image_id, rows[0].pad_id)
+        return cls(name, onnx_model(models.sparkSession.sparkContext.broadcast(bytes(rows[0].content))), vocabulary)
+
+
+def _read(model: Model, ids: np.ndarray, mask: np.ndarray, pixels: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The logits of one stretch of the sequences after another, each with the state after it."""
+    state, stride = None, max(1, _TOKENS_PER_CALL // len(ids))
+    for start in range(0, ids.shape[1], stride):
+        logits, state = model(ids[:, start : start + stride], mask[:, start : start + stride], pixels, state)
+        yield logits, state
+
+
 def _continue_greedily(
-    model: NextTokenScores, prompts: list[list[int]], pixels: np.ndarray, pad_id: int, end_id: int, limit: int
+    model: Model, prompts: list[list[int]], pixels: np.ndarray, pad_id: int, end_id: int, limit: int
 ) -> list[list[int]]:
-    """The likeliest next token, again and again. A row leaves the batch as soon as it has ended."""
+    """The likeliest next token, again and again. Each token is fed once, and a row leaves the batch as it ends."""
     lengths = np.array([len(prompt) for prompt in prompts])
     mask = (np.arange(lengths.max(), 0, -1) <= lengths[:, None]).astype(np.int64)
     ids = np.full(mask.shape, pad_id, np.int64)
     ids[mask == 1] = np.concatenate(prompts)
+    for logits, state in _read(model, ids, mask, pixels):
+        tokens = logits[:, -1].argmax(axis=1)
     replies: list[list[int]] = [[] for _ in prompts]
     rows = np.arange(len(prompts))
-    for _ in range(limit):
-        tokens = model(ids, mask, pixels[rows]).argmax(axis=1)
+    for written in range(1, limit + 1):
         for row, token in zip(rows, tokens.tolist()):
             replies[row].append(token)
         going = tokens != end_id
-        if not going.any():
+        if written == limit or not going.any():
             break
-        rows, ids, mask = rows[going], np.c_[ids, tokens][going], np.c_[mask, np.ones_like(tokens)][going]
+        rows, ids = rows[going], tokens[going, None]
+        logits, state = model(ids, np.ones_like(ids), pixels[rows], state[going])
+        tokens = logits[:, -1].argmax(axis=1)
     return replies
 
 
@@ -102,3 +137,39 @@ def generate_replies(
     return decode_tokens(generated, vocabulary).select(
         "prompt_id", "token_ids", F.when(answered, F.col("text")).alias("reply"), finish.alias("finish")
     )
+
+
+def _surprises(model: Model, ids: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    """-ln of the probability that the model gives each id after the first."""
+    surprises, done = np.empty(len(ids) - 1), 0
+    for (logits,), _ in _read(model, ids[None, :-1], np.ones_like(ids[None, :-1]), pixels):
+        logits = logits - logits.max(axis=1, keepdims=True)
+        true = logits[np.arange(len(logits)), ids[done + 1 : done + 1 + len(logits)]]
+        surprises[done : done + len(logits)] = np.log(np.exp(logits, out=logits).sum(axis=1), dtype=float) - true
+        done += len(logits)
+    return surprises
+
+
+def sequence_loss(input_ids: Column, pixel_values: Column, model: SavedModel, image: ImageSpec) -> Column:
+    """A struct of the number of target ``tokens`` and their mean ``loss``; null without a picture.
+
+    The targets are all ids after the first that differ from the pad id, as with ``mask_labels``.
+    """
+    load, pad_id, size = model.load, model.vocabulary.pad_id, image.size
+
+    def loss(loaded: Model, ids: pa.ListScalar, pixels: pa.ListScalar) -> tuple[int, float | None] | None:
+        if not pixels.is_valid:
+            return None
+        ids = ids.values.to_numpy().astype(np.int64)
+        surprises = _surprises(loaded, ids, pixels.values.to_numpy().reshape(1, 3, size, size))[ids[1:] != pad_id]
+        return len(surprises), surprises.mean() if len(surprises) else None
+
+    @F.arrow_udf("struct<tokens:int,loss:double>")
+    def losses(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        loaded = None
+        for batch in batches:
+            loaded = loaded or load()
+            rows = [loss(loaded, *row) for row in zip(*batch)]
+            yield pa.array(rows, pa.struct({"tokens": pa.int32(), "loss": pa.float64()}))
+
+    return losses(input_ids, pixel_values)

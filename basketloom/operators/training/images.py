@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.pixels import ImageSpec, crop_image, crop_samples, decode_image, normalize_crop
+from basketloom.functions.pixels import ImageSpec, crop_image, crop_samples, decode_image, image_size, normalize_crop
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.common.tuning import spread_if_small
 
 
-def decode_images(files: DataFrame) -> DataFrame:
-    """``(path, readable, height, width, rgb)``. The content decides the format, and a bad file stops nothing."""
-    decoded = files.select("path", decode_image(F.col("content")).alias("image"))
+def decode_images(files: DataFrame, spec: ImageSpec | None = None) -> DataFrame:
+    """``(path, readable, height, width, rgb)``, with ``rgb`` cut down to the square of a ``spec`` if one is given.
+
+    The content decides the format. A damaged file stops nothing, but an intact one without a decoder stops the job.
+    """
+    decoded = files.select("path", decode_image(F.col("content"), spec).alias("image"))
     return decoded.select("path", F.isnotnull("image").alias("readable"), "image.*")
 
 
@@ -53,7 +56,7 @@ def validate_examples(examples: DataFrame, files: DataFrame) -> DataFrame:
         ).drop("messages", "images"),
         files,
         has_file=F.lit(True),
-        image=decode_image(F.col("content"), with_pixels=False),
+        image=image_size(F.col("content")),
     )
     problem = (
         F.when(~F.col("has_messages").eqNullSafe(True), "no_messages")

@@ -1,11 +1,16 @@
 """Inputs for a tuned model, and what to make of its outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.tokens import DEFAULT_MARKERS, Vocabulary
+from basketloom.jobs import answers
 from basketloom.operators.training import batching, collation, tokenizing
+from basketloom.operators.training.generation import SavedModel
 from basketloom.plans.training import image_files
+from basketloom.sources.scratch import scratch_path
 from basketloom.sources.tables import load_table
 
 
@@ -20,6 +25,25 @@ def prepare_inference_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return collation.prepare_inference_inputs(prompts, image_files(spark, data_dir), Vocabulary.installed())
 
 
+def _saved_model(spark: SparkSession, data_dir: str, name: str) -> SavedModel:
+    return SavedModel.from_table(load_table(spark, data_dir, "saved_models"), name, Vocabulary.installed())
+
+
+def generate_answers(spark: SparkSession, data_dir: str, model_name: str = "final") -> DataFrame:
+    """The stored replies of a saved model to every prompt and its picture, of up to 128 tokens each."""
+    prompts, model = load_table(spark, data_dir, "image_prompts"), _saved_model(spark, data_dir, model_name)
+    return answers.generate_answers(prompts, image_files(spark, data_dir), model, scratch_path(spark, "answers"))
+
+
+def evaluate_models(
+    spark: SparkSession, data_dir: str, model_names: Sequence[str] = ("base", "final"), split: str = "eval"
+) -> DataFrame:
+    """The loss of each saved model, with its own special ids, on every held-out conversation and its picture."""
+    examples, pictures = load_table(spark, data_dir, "chat_examples"), image_files(spark, data_dir)
+    models = [_saved_model(spark, data_dir, name) for name in model_names]
+    return answers.evaluate_models(examples, pictures, models, scratch_path(spark, "evaluation"), split)
+
+
 def decode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model output as text, without special tokens."""
     decoded = tokenizing.decode_tokens(_outputs(spark, data_dir), Vocabulary.installed())

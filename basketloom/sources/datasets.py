@@ -1,15 +1,16 @@
 """Saved datasets: folders of Arrow IPC streams whose rows are conversations with their image files."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from fnmatch import fnmatchcase
+from functools import partial
+from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from basketloom.sources.folders import read_files
+from basketloom.sources.folders import Storage, list_files
 
 _BLOCK = pa.struct({"type": pa.string(), "text": pa.string()})
 _EXAMPLE_FIELDS = {
@@ -18,43 +19,52 @@ _EXAMPLE_FIELDS = {
 }
 _COLUMNS = {"path": pa.string(), "split": pa.string(), "row_no": pa.int64(), **_EXAMPLE_FIELDS, "error": pa.string()}
 
+# A file must prove readable to its end before it gives rows. One up to this size is held meanwhile; others are reread.
+_HELD_BYTES = 64 << 20
 
-def read_dataset_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """``(path, content, split)`` for the ``*.arrow`` files in the folder of each split."""
-    if not folders:
-        return spark.createDataFrame([], "path string, content binary, split string")
-    splits = (read_files(spark, path, "*.arrow").withColumn("split", F.lit(name)) for name, path in folders.items())
-    return reduce(DataFrame.union, splits)
 
+def _rows(file: dict, count: int, **given: pa.Array) -> pa.RecordBatch:
+    given |= {"path": pa.repeat(file["path"], count), "split": pa.repeat(file["folder"], count)}
+    # Arrow's cast matches struct fields by name at every depth, where Spark would go by position.
+    return pa.record_batch({name: given.get(name, pa.nulls(count)).cast(kind) for name, kind in _COLUMNS.items()})
 
-def _unpack_file(path: pa.Scalar, split: pa.Scalar, content: pa.Scalar) -> list[pa.RecordBatch]:
-    def rows(count: int, **given: pa.Array) -> pa.RecordBatch:
-        given |= {"path": pa.repeat(path, count), "split": pa.repeat(split, count)}
-        # Arrow's cast matches struct fields by name at every depth, where Spark would go by position.
-        return pa.record_batch({name: given.get(name, pa.nulls(count)).cast(kind) for name, kind in _COLUMNS.items()})
 
-    batches, start = [], 0
+def _examples(file: dict, stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    start = 0
+    for batch in pa.ipc.open_stream(stream):
+        batch.validate(full=True)
+        fields = {name: batch[name] for name in _EXAMPLE_FIELDS if name in batch.schema.names}
+        if len(batch):
+            yield _rows(file, len(batch), row_no=pa.array(np.arange(len(batch)) + start), **fields)
+        start += len(batch)
+
+
+def _unpack_file(file: dict, opened: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    is_held = file["size"] <= _HELD_BYTES
+    stream = pa.BufferReader(opened.read_buffer()) if is_held else opened.get_stream(0, file["size"])
     try:
-        for batch in pa.ipc.open_stream(content.as_buffer() or b""):
-            batch.validate(full=True)
-            fields = {name: batch[name] for name in _EXAMPLE_FIELDS if name in batch.schema.names}
-            batches.append(rows(len(batch), row_no=pa.array(np.arange(len(batch)) + start), **fields))
-            start += len(batch)
+        held = [batch for batch in _examples(file, stream) if is_held]
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError, OSError) as error:
-        return [rows(1, error=pa.array([str(error)]))]
-    return batches
+        yield _rows(file, 1, error=pa.array([str(error)]))
+    else:
+        yield from held if is_held else _examples(file, opened.get_stream(0, file["size"]))
 
 
-def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        for file in zip(files["path"], files["split"], files["content"]):
-            yield from (batch for batch in _unpack_file(*file) if batch.num_rows)
+def _unpack_files(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        if fnmatchcase(PurePosixPath(file["path"]).name, pattern):
+            with storage.open(file["root"], file["path"]) as opened:
+                yield from _unpack_file(file, opened)
+        else:
+            yield _rows(file, 1, error=pa.array([f"skipped: the name does not match {pattern}"]))
 
 
-def unpack_examples(dataset_files: DataFrame) -> DataFrame:
-    """``(path, split, row_no, messages, images, error)`` for every example, with ``row_no`` its place in the file.
+def read_datasets(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*") -> DataFrame:
+    """``(path, split, row_no, messages, images, error)`` for every example in the folder of each split.
 
-    A file that cannot be read to its end gives no examples but one row with its ``error``.
+    ``row_no`` is its place in the file. A file that cannot be read to its end, or whose name does not match
+    ``pattern``, gives no examples but one row with its ``error``. Files may have any size.
     """
     schema = from_arrow_schema(pa.schema(_COLUMNS))
-    return dataset_files.select("path", "split", "content").mapInArrow(_unpack_files, schema)
+    return list_files(spark, folders).mapInArrow(partial(_unpack_files, pattern), schema)

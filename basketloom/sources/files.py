@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,10 +21,10 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path with its scheme, as Spark's file sources report it."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path with its scheme, escaped as a URI."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -35,9 +35,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def listed_uris(scan: DataFrame) -> list[str]:
-    """The same as ``scan.inputFiles()``, but fetched from the JVM in one call rather than one per file."""
-    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles()).splitlines()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Fails if the target exists."""
+    require_absent(spark, target)
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:

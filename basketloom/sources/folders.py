@@ -1,30 +1,100 @@
-"""Folder trees of whole files, such as pictures and saved datasets."""
+"""Folder trees of whole files, such as pictures and saved datasets.
+
+Executors list and open the files. Spark's own file sources list on the driver, hide names that start with ``_`` or
+``.``, make no row for an empty file and refuse one over 2 GB; none of that holds here.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.sources import files
+from basketloom.sources.scratch import materialize
+
+_LISTING_SCHEMA = "folder string, root string, path string, size bigint"
+
+# Files are dealt to tasks by these bytes, where opening one counts as reading _OPEN_BYTES.
+_TASK_BYTES = 128 << 20
+_OPEN_BYTES = 64 << 10
+
+_BATCH_BYTES = 8 << 20
+
+
+class Storage:
+    """Opens the files of a listing inside a task, with one connection per root folder."""
 
-_SCHEME = r"^[^:/]+:/*"
+    def __init__(self):
+        self._roots: dict[str, fs.FileSystem] = {}
 
+    def under(self, root: str) -> fs.FileSystem:
+        if root not in self._roots:
+            system, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+            self._roots[root] = fs.SubTreeFileSystem(path, system)
+        return self._roots[root]
 
-def _relative(uri: Column, root: str) -> Column:
-    # In a file's URI a plus sign is itself, not a space.
-    path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), _SCHEME, "")
-    return F.substr(path, F.length(F.regexp_replace(F.lit(root.rstrip("/")), _SCHEME, "")) + 2)
+    def open(self, root: str, path: str) -> pa.NativeFile:
+        tree = self.under(root)
+        return tree.base_fs.open_input_file(tree.base_path + path)
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``(path, content)`` for the files under a folder whose names match, with paths relative to it.
+def _list_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which has no ``size``, by what it holds."""
+    storage = Storage()
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        for row in batch.filter(batch["size"].is_null()).to_pylist():
+            tree = storage.under(row["root"])
+            found = tree.base_fs.get_file_info(fs.FileSelector(tree.base_path + row["path"], recursive=recursive))
+            entries = [
+                row | {"path": entry.path[len(tree.base_path) :], "size": entry.size}
+                for entry in found
+                if entry.is_file or (entry.type == fs.FileType.Directory and not recursive)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
-    As always in Spark, names that start with ``.`` or ``_`` are hidden.
+
+def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """``(folder, root, path, size)`` for every file under the named folders, dealt into tasks of about equal bytes.
+
+    ``folder`` is the name, ``root`` its URI, and ``path`` is relative to that. The first two levels of each tree are
+    listed on their own, so that the subtrees below them are spread over the cluster.
     """
-    root = files.qualified(spark, folder)
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    scan = scan.select(F.col("_metadata.file_path").alias("path"), "content")
-    # Spark lists empty files but makes no row for them. They are what its listing has and a scan of names lacks.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.listed_uris(scan), pa.string())}))
-    path = _relative(F.col("path"), root).alias("path")
-    empty = listed.select(path).join(scan.select(path), "path", "left_anti").withColumn("content", F.lit(b""))
-    return scan.select(path, "content").union(empty)
+    for folder in folders.values():
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(f"{folder} does not exist")
+    cores = spark.sparkContext.defaultParallelism
+    roots = F.create_map([F.lit(text) for name, folder in folders.items() for text in (name, files.uri(spark, folder))])
+    listing = spark.range(1, numPartitions=1).select(
+        F.explode(roots.cast("map<string,string>")).alias("folder", "root"),
+        F.lit("").alias("path"),
+        F.lit(None).cast("bigint").alias("size"),
+    )
+    listing = listing.mapInArrow(lambda tops: _list_folders(False, _list_folders(False, tops)), _LISTING_SCHEMA)
+    listing = listing.repartition(cores, "path").mapInArrow(partial(_list_folders, True), _LISTING_SCHEMA)
+    listing = materialize(listing, "listing")
+    work = listing.agg(F.zeroifnull(F.sum(F.col("size") + _OPEN_BYTES))).first()[0]
+    return listing.repartition(max(cores, math.ceil(work / _TASK_BYTES)), "folder", "path")
+
+
+def _read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+    for batch in batches:
+        paths, contents, held = [], [], 0
+        for done, row in enumerate(batch.to_pylist(), 1):
+            with storage.open(row["root"], row["path"]) as file:
+                contents.append(file.read())
+            paths.append(row["path"])
+            held += row["size"]
+            if held > _BATCH_BYTES or done == len(batch):
+                yield pa.record_batch({"path": paths, "content": contents})
+                paths, contents, held = [], [], 0
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, content)`` for every file under a folder, whatever its name, with paths relative to it."""
+    return list_files(spark, {"": folder}).mapInArrow(_read_contents, "path string, content binary")

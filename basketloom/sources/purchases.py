@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.parsing import parse_number
+
 CSV_SCHEMA = "record_id string, item string, quantity int, date_text string, price double"
+# Spark's own parser would take ``5d``, ``NaN`` and ``Inf`` for prices, so that field is read as text first.
+_FIELDS = CSV_SCHEMA.replace("price double", "price string")
 _CSV_OPTIONS = {"header": "false", "mode": "PERMISSIVE", "encoding": "UTF-8", "quote": '"', "escape": "\\"}
 
 
+def _with_price(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("price", parse_number(F.col("price")))
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """One row per line that is not blank. Empty, missing and unreadable fields are null; extra ones are dropped."""
-    return spark.read.schema(CSV_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    return _with_price(spark.read.schema(_FIELDS).options(**_CSV_OPTIONS).csv(path))
 
 
 def stream_transactions(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The same rows as a stream over the files that land in a folder, each with its ``file_name``."""
-    reader = spark.readStream.schema(CSV_SCHEMA).options(**_CSV_OPTIONS)
+    reader = spark.readStream.schema(_FIELDS).options(**_CSV_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path).select("*", "_metadata.file_name")
+    return _with_price(reader.csv(path).select("*", "_metadata.file_name"))
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:

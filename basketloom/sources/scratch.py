@@ -4,7 +4,6 @@ A result that several later steps read is written once as Parquet. That cuts lin
 executor, fixes generated ids for good, and gives Spark a measured size from which to choose its joins.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,11 +21,9 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not folder:
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return folder.rstrip("/")
 
 
 def _current_folder(spark: SparkSession) -> TemporaryFolder:

@@ -18,6 +18,7 @@ SCHEMAS = {
     "chat_log": f"entry_id bigint, chat_id bigint, turn int, role string, content {CONTENT_TYPE}, written_at timestamp",
     "image_prompts": "prompt_id bigint, image_path string, prompt string, human_replies array<string>",
     "model_outputs": "output_id bigint, prompt_id bigint, model_name string, token_ids array<int>",
+    "saved_models": "model_name string, image_id int, pad_id int, content binary",
 }
 
 

@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.sources import files
@@ -13,40 +12,63 @@ from basketloom.sources import files
 Unit = tuple
 
 
+def read_units(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that a :class:`UnitOutput` has published, which are all that any Parquet reader sees there."""
+    columns = StructType.fromDDL(schema)
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
+
+
 class UnitOutput:
-    """A partitioned Parquet folder in which a unit counts only once it is recorded as finished.
+    """A partitioned Parquet folder that only ever shows finished units. There must be one writer at a time.
 
-    Every write goes to fresh ``attempt=`` folders under those of its units and ends by adding a record to
-    ``_finished``. Readers follow the records. What a stopped write left behind is thereby replaced by the next
-    attempt without anything being renamed or removed, which also holds on object stores.
+    Units are written under ``_attempts``, which readers pass over, then recorded in ``_finished``, and then moved into
+    place. A run that stops before the record has published nothing, and its units are written anew. If it stops after
+    the record, the next run completes the move. Nothing is ever overwritten or removed.
 
     A writer's ``settings`` describe how the rows are made. Resuming under other settings is refused, not mixed in.
+    Writers whose units never overlap may each name a ``series``, and then read only their own records.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, settings: str = ""):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, settings: str = "", series: str = ""
+    ):
         self._spark, self._path, self._keys, self._settings = spark, path, keys, settings
-        self._schema = StructType.fromDDL(f"{schema}, attempt string")
-        self.finished: dict[Unit, str] = {}
-        for attempt in files.list_names(spark, f"{path}/_finished"):
+        self._schema, self._records = StructType.fromDDL(schema), f"{path}/_finished/{series}".rstrip("/")
+        self.finished: set[Unit] = set()
+        for attempt in files.list_names(spark, self._records):
             try:
-                record = json.loads(files.read_file(spark, f"{path}/_finished/{attempt}"))
+                record = json.loads(files.read_file(spark, f"{self._records}/{attempt}"))
             except json.JSONDecodeError:
                 # The run stopped within the record itself, so its units are not finished.
                 continue
-            if settings and record["settings"] != settings:
+            if record["settings"] != settings:
                 raise ValueError(f"{path} was begun with other settings: {record['settings']}")
-            self.finished.update((tuple(unit), attempt) for unit in record["units"])
+            self._publish(f"{path}/_attempts/{attempt}", path)
+            self.finished.update(map(tuple, record["units"]))
+
+    def _publish(self, source: str, target: str, depth: int = 0) -> None:
+        """Move whatever ``target`` still lacks. On an object store, even a unit's folder may be only half moved."""
+        for name in files.list_names(self._spark, source):
+            if name.startswith(("_", ".")):
+                continue
+            if not files.exists(self._spark, f"{target}/{name}"):
+                files.move(self._spark, f"{source}/{name}", f"{target}/{name}")
+            elif depth < len(self._keys):
+                self._publish(f"{source}/{name}", f"{target}/{name}", depth + 1)
 
     def write(self, units: Sequence[Unit], rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Store all rows of these units, each file in ``order``, and record the units as finished, even empty ones."""
         attempt = uuid.uuid4().hex
-        rows = rows.withColumn("attempt", F.lit(attempt)).to(self._schema)
+        rows, folder = rows.to(self._schema), f"{self._path}/_attempts/{attempt}"
         if order:
-            rows = rows.sortWithinPartitions(*self._keys, "attempt", *order)
-        rows.write.mode("append").partitionBy(*self._keys, "attempt").parquet(self._path)
+            rows = rows.sortWithinPartitions(*self._keys, *order)
+        rows.write.partitionBy(*self._keys).parquet(folder)
         record = json.dumps({"settings": self._settings, "units": list(units)})
-        files.create_file(self._spark, f"{self._path}/_finished/{attempt}", record.encode())
-        self.finished.update((unit, attempt) for unit in units)
+        files.create_file(self._spark, f"{self._records}/{attempt}", record.encode())
+        self._publish(folder, self._path)
+        self.finished.update(units)
 
     def pending(self, units: Sequence[Unit], units_per_job: int) -> list[list[Unit]]:
         """The units that are not finished, in groups that are each to be written by one Spark job."""
@@ -54,10 +76,3 @@ class UnitOutput:
             raise ValueError(f"a job must write at least one unit, got {units_per_job}")
         left = [unit for unit in units if unit not in self.finished]
         return [left[start : start + units_per_job] for start in range(0, len(left), units_per_job)]
-
-    def read(self) -> DataFrame:
-        """The rows of the finished units, with the ``attempt`` that wrote them."""
-        if not self.finished:
-            return self._spark.createDataFrame([], self._schema)
-        stored = self._spark.read.schema(self._schema).parquet(self._path)
-        return stored.where(F.col("attempt").isin(set(self.finished.values()))).select(*self._schema.names)

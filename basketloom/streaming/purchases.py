@@ -10,8 +10,8 @@ from basketloom.operators.baskets.lines import prepare_lines
 from basketloom.operators.similarity.search import CartMatcher
 from basketloom.sources.keyed import KeyedTable
 from basketloom.sources.purchases import CSV_SCHEMA
-from basketloom.sources.scratch import scratch_scope
-from basketloom.sources.units import UnitOutput
+from basketloom.sources.scratch import materialize, scratch_scope
+from basketloom.sources.units import UnitOutput, read_units
 from basketloom.streaming.runner import Schedule
 
 
@@ -82,25 +82,27 @@ class SimilarityStream:
 
 
 class CartMatchStream:
-    """Appends each arriving cart with its number of matches among fixed baskets, and the best of them."""
+    """Appends each arriving cart with its number of matches among fixed baskets, and the best of them.
+
+    A cart that is delivered again, in the same batch or any later one, keeps the row that it has.
+    """
+
+    _SCHEMA = "batch bigint, cart_id bigint, matches bigint, year int, id bigint, similarity double"
 
     def __init__(self, spark: SparkSession, path: str, matcher: CartMatcher):
         self._spark, self._path, self._matcher = spark, path, matcher
 
-    def _output(self) -> UnitOutput:
-        schema = "batch bigint, cart_id bigint, matches bigint, year int, id bigint, similarity double"
-        return UnitOutput(self._spark, f"{self._path}/matches", ["batch"], schema)
-
     def start(self, carts: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        output = self._output()
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            if (batch_id,) in output.finished:
-                return
-            with scratch_scope(self._spark):
-                output.write([(batch_id,)], self._matcher.best_matches(batch).withColumn("batch", F.lit(batch_id)))
+        writer = carts.dropDuplicates(["cart_id"]).writeStream.foreachBatch(self._append)
+        return schedule.start(self._spark, writer, f"{self._path}/progress")
 
-        return schedule.start(self._spark, carts.writeStream.foreachBatch(append), f"{self._path}/progress")
+    def _append(self, carts: DataFrame, batch_id: int) -> None:
+        output = UnitOutput(self._spark, f"{self._path}/matches", ["batch"], self._SCHEMA, series=str(batch_id))
+        with scratch_scope(self._spark):
+            # Even a batch that is stored already must be read, or Spark would not remember its carts.
+            carts = materialize(carts, "carts")
+            if not output.finished:
+                output.write([(batch_id,)], self._matcher.best_matches(carts).withColumn("batch", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self._output().read().drop("batch", "attempt")
+        return read_units(self._spark, f"{self._path}/matches", self._SCHEMA).drop("batch")

@@ -67,15 +67,21 @@ def _filtered(pixels: np.ndarray, filters) -> bytes:
     return b"".join(bytes([kind]) + (pixels[row] - guesses[kind][row]).astype(np.uint8).tobytes() for row, kind in rows)
 
 
-def png(pixels: np.ndarray, palette: np.ndarray | None = None, filters=(0, 1, 2, 3, 4), interlaced=False) -> bytes:
-    """A PNG file of ``(height, width, channels)`` bytes whose rows use the given filters in turn."""
+def _as_bytes(pixels: np.ndarray, depth: int) -> np.ndarray:
+    if depth >= 8:
+        return np.ascontiguousarray(pixels, f">u{depth // 8}").view(np.uint8)
+    return np.packbits(np.unpackbits(pixels, axis=2)[:, :, -depth:].reshape(len(pixels), -1), axis=1)[:, :, None]
+
+
+def png(pixels: np.ndarray, palette=None, filters=(0, 1, 2, 3, 4), interlaced=False, depth: int = 8) -> bytes:
+    """A PNG file of ``(height, width, channels)`` samples whose rows use the given filters in turn."""
     height, width, channels = pixels.shape
     passes = [pixels]
     for _ in range(3 * interlaced):
         passes[:1] = passes[0][::2, ::2], passes[0][::2, 1::2], passes[0][1::2]
-    packed = zlib.compress(b"".join(_filtered(part, filters) for part in passes if part.size))
+    packed = zlib.compress(b"".join(_filtered(_as_bytes(part, depth), filters) for part in passes if part.size))
     colour = 3 if palette is not None else {1: 0, 2: 4, 3: 2, 4: 6}[channels]
-    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, interlaced)]
+    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced)]
     chunks += [] if palette is None else [b"PLTE" + palette.tobytes()]
     chunks += [b"IDAT" + packed[:5], b"IDAT" + packed[5:], b"IEND"]
     framed_chunks = (
@@ -84,6 +90,14 @@ def png(pixels: np.ndarray, palette: np.ndarray | None = None, filters=(0, 1, 2,
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed_chunks)
 
 
+def converted(spark, content: bytes, file_format: str) -> bytes:
+    """A picture written again in another format, by the JVM."""
+    java, image_io = spark._jvm.java, spark._jvm.javax.imageio.ImageIO
+    written = java.io.ByteArrayOutputStream()
+    assert image_io.write(image_io.read(java.io.ByteArrayInputStream(content)), file_format, written)
+    return bytes(written.toByteArray())
+
+
 def noise(*shape: int) -> np.ndarray:
     return np.random.default_rng(shape).integers(0, 256, shape, np.uint8)
 

@@ -3,9 +3,11 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from basketloom.cli import main
 from basketloom.jobs.training_data import read_examples
+from basketloom.sources import datasets
 from basketloom.sources.images import read_images
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of
@@ -24,6 +26,8 @@ def test_a_folder_tree_of_images_is_read_with_its_empty_files(spark, tmp_path):
         ("a=1/50% é+#?.png", b""),
         ("a=1/100% é+#?.png", made_up.awkward_images()[0][1]),
     ]
+    names = ("p/_DSC0001.png", "p/.b.png", "_raw/c.png", "p/shot 12:30.png", "1/2/3/4/deep.png.gz", "d.png._COPYING_")
+    files += [(name, made_up.awkward_images()[3][1]) for name in names]
     expected = []
     for path, content in files:
         rows = brute_force.rgb_rows(content)
@@ -57,7 +61,26 @@ def test_dataset_files_are_matched_by_field_name_and_damaged_ones_reported(spark
     expected.append(("deep/other.arrow", "eval", 0, [message("user", "Hi")], [(b"x", "b.png")]))
     assert_rows(read_examples(spark, folders, str(tmp_path / "out")), expected)
     reported = rows_of(spark.read.parquet(str(tmp_path / "out" / "unreadable")))
-    assert [row[:2] for row in reported] == [("train", "cut.arrow"), ("train", "empty.arrow")]
+    assert [row[:2] for row in reported] == [("train", "cut.arrow"), ("train", "empty.arrow"), ("train", "state.json")]
+
+
+def test_dataset_files_of_any_name_and_size_are_read_unless_a_pattern_skips_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "_HELD_BYTES", 100)
+    content, names = dataset_file([(None, None)] * 3), ["C.ARROW", "_d.arrow", "a.arrow", "b.arrows"]
+    folders = {"train": write_files(tmp_path, [(name, content) for name in names] + [("cut.arrow", content[:-20])])}
+
+    def rows_and_errors(pattern: str) -> list[tuple]:
+        unpacked = datasets.read_datasets(spark, folders, pattern)
+        return rows_of(unpacked.groupBy("path").agg(F.count("row_no"), F.count("error")))
+
+    assert rows_and_errors("*") == [*((name, 3, 0) for name in names), ("cut.arrow", 0, 1)]
+    assert [row[1:] for row in rows_and_errors("*.arrow")] == [(0, 1), (3, 0), (3, 0), (0, 1), (0, 1)]
+
+
+def test_empty_and_missing_folders(spark, tmp_path):
+    assert rows_of(read_images(spark, str(tmp_path))) == rows_of(datasets.read_datasets(spark, {})) == []
+    with pytest.raises(FileNotFoundError):
+        read_images(spark, str(tmp_path / "missing"))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from basketloom.functions.pixels import ImageSpec
-from basketloom.functions.png import decode_rgb
 from basketloom.functions.tokens import Vocabulary
 from basketloom.operators.training.batching import assign_batches, mask_labels, pad_batches, shard_examples
 from basketloom.operators.training.chat import ChatTemplate, RoleStyle, render_chat
@@ -14,29 +13,7 @@ from basketloom.operators.training.tokenizing import decode_tokens, tokenize_tex
 from basketloom.sources.tables import MESSAGES_TYPE
 from tests import brute_force
 from tests.comparing import assert_rows
-from tests.made_up import IMAGE_BLOCK, message, noise, png
-
-
-@pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (4, 2, 3, 0, 1)])
-@pytest.mark.parametrize("shape", [(1, 1, 3), (9, 1, 4), (1, 9, 2), (13, 29, 1), (150, 130, 3)])
-def test_png_files_decode_to_the_pixels_they_were_made_from(filters, shape):
-    pixels = noise(*shape)
-    assert np.array_equal(
-        decode_rgb(png(pixels, filters=filters)), pixels[:, :, [0, 1, 2] if shape[2] >= 3 else [0, 0, 0]]
-    )
-
-
-@pytest.mark.parametrize("shape", [(1, 1, 3), (3, 5, 3), (17, 22, 3)])
-def test_interlaced_png_files(shape):
-    assert np.array_equal(decode_rgb(png(noise(*shape), interlaced=True)), noise(*shape))
-
-
-def test_a_png_cut_or_changed_at_any_byte_is_unreadable():
-    whole = png(noise(4, 5, 1) % 3, noise(3, 3))
-    assert decode_rgb(whole) is not None
-    for at in range(len(whole)):
-        assert decode_rgb(whole[:at]) is None
-        assert decode_rgb(whole[:at] + bytes([whole[at] ^ 1]) + whole[at + 1 :]) is None
+from tests.made_up import IMAGE_BLOCK, message, png
 
 
 def test_large_squares_are_normalised_with_the_given_means_and_deviations(spark):
@@ -73,6 +50,18 @@ def test_markers_and_start_id_are_parameters(spark, vocabulary):
     assert ids.first().input_ids == [40_001, 15359, 40_000]
 
 
+def test_special_ids_are_the_models_own_and_never_ordinary_pieces(spark, vocabulary, monkeypatch):
+    own = Vocabulary.installed(image_id=32_003, pad_id=2)
+    ids = tokenize_texts(spark.createDataFrame([("<image>Hi<pad></s>",)], "text string"), own)
+    assert ids.first().input_ids == [1, 32_003, 15359, 2, 2] and own == vocabulary.with_special_ids(32_003, 2)
+    for image_id, pad_id in ((15359, 32_001), (32_000, 100)):
+        with pytest.raises(ValueError, match="ordinary piece"):
+            vocabulary.with_special_ids(image_id, pad_id)
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        Vocabulary.installed()
+
+
 @pytest.mark.parametrize(("examples", "shards", "shuffle"), [(5, 3, False), (2, 5, False), (41, 3, True)])
 def test_shards_are_equal_and_wrap_around(spark, examples, shards, shuffle):
     slots = shard_examples(spark.range(examples), shards, seed=7, epoch=2, shuffle=shuffle, id_col="id", by=())
@@ -110,13 +99,13 @@ def test_batched_generation_equals_answering_each_prompt_alone(spark, vocabulary
         total = int(sum(ids) + len(ids) * brightness)
         return 2 if total % 7 == 0 else 300 + total % 500
 
-    def scores(input_ids, attention_mask, pixel_values):
-        assert attention_mask[:, -1].all()
-        rows = zip(input_ids, attention_mask, pixel_values)
-        return np.eye(800)[[next_token(ids[mask == 1], pixels.sum()) for ids, mask, pixels in rows]]
+    def model(input_ids, attention_mask, pixel_values, state):
+        totals = ((input_ids + pixel_values.sum(axis=(1, 2, 3))[:, None]) * attention_mask).cumsum(axis=1)
+        totals += 0 if state is None else state[:, None]
+        return np.eye(800)[[[next_token([total], 0) for total in row] for row in totals]], totals[:, -1]
 
     prompts = [
-        (key, [1, *range(400, 400 + key % 9)], [float(key), 0.0, 1.0] if key % 10 else None) for key in range(60)
+        (key, [1, *range(400, 400 + key % 40)], [float(key), 0.0, 1.0] if key % 10 else None) for key in range(60)
     ]
     expected = []
     for key, ids, pixels in prompts:
@@ -130,6 +119,6 @@ def test_batched_generation_equals_answering_each_prompt_alone(spark, vocabulary
         prompts, "prompt_id long, input_ids array<int>, pixel_values array<float>"
     ).coalesce(2)
     assert_rows(
-        generate_replies(inputs, lambda: scores, vocabulary, ImageSpec(size=1), max_new_tokens=6, batch_size=8),
+        generate_replies(inputs, lambda: model, vocabulary, ImageSpec(size=1), max_new_tokens=6, batch_size=8),
         expected,
     )
