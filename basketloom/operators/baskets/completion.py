@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets.building import BASKET_KEYS
+from basketloom.operators.baskets.building import BASKET_KEYS, unpack_baskets
 from basketloom.operators.common.ranking import first_rows
+from basketloom.operators.common.sides import both_ways
 from basketloom.operators.common.skew import lookup
+from basketloom.operators.similarity.items import co_occurrences, item_counts
+from basketloom.operators.similarity.sets import collect_sets
 from basketloom.sources.scratch import materialize
 
-# A larger basket is learnt from as several random parts of this size, so that its cost grows linearly.
-_PART_ITEMS = 24
-
 # Baskets added to every item's count, so that a rule seen in two baskets out of two is not taken as certain.
 _PRIOR_BASKETS = 2
 
@@ -26,21 +26,6 @@ def hide_one_item(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("hidden", hidden).withColumn("basket", F.array_remove("basket", F.col("hidden")))
 
 
-def _pair_counts(baskets: DataFrame) -> DataFrame:
-    """``(key1, key2, count)`` for the hashed items that meet in a basket or in a part of a large one."""
-    shuffled = "sort_array(transform(basket, item -> struct(xxhash64(item, year, id), xxhash64(item) AS key))).key"
-    return (
-        baskets.where("size > 1")
-        .selectExpr(f"{shuffled} AS keys")
-        .selectExpr("keys", f"explode(sequence(1, size(keys), {_PART_ITEMS})) AS start")
-        .selectExpr(f"sort_array(slice(keys, start, {_PART_ITEMS})) AS part")
-        .selectExpr("part", "posexplode_outer(part) AS (earlier, key2)")
-        .selectExpr("explode(slice(part, 1, earlier)) AS key1", "key2")
-        .groupBy("key1", "key2")
-        .count()
-    )
-
-
 @dataclass(frozen=True)
 class AssociationRules:
     """How often baskets with one item also held another. Both tables grow with the range and stay distributed.
@@ -54,18 +39,19 @@ class AssociationRules:
 
     @classmethod
     def learn(cls, baskets: DataFrame, min_together: int = 2, min_confidence: float = 0.05) -> "AssociationRules":
-        items = baskets.select(F.explode("basket").alias("item")).groupBy("item").agg(F.count("*").alias("freq"))
-        items = materialize(items.select(F.xxhash64("item").alias("key"), "item", "freq"), "items")
-        pairs = _pair_counts(baskets).where(F.col("count") >= min_together)
-        pairs = pairs.selectExpr("stack(2, key1, key2, key2, key1) AS (key, suggested)", "count")
+        """Count every two items exactly, in baskets of any size."""
+        sets = collect_sets(unpack_baskets(baskets), apart=(), whole=min_together < 2)
+        pairs = co_occurrences(sets, item_counts(sets, min_together), min_together, min_confidence=min_confidence)
         rules = (
-            lookup(pairs, items.drop("item"), ["key"], uses="freq")
-            .selectExpr("key", "suggested", f"count * {_CERTAIN} div (freq + {_PRIOR_BASKETS}) AS confidence")
+            both_ways(pairs)
+            .selectExpr("token1", "token2", f"together * {_CERTAIN} div (freq1 + {_PRIOR_BASKETS}) AS confidence")
             .where(F.col("confidence") >= min_confidence * _CERTAIN)
-            .groupBy("key")
-            .agg(F.collect_list(F.expr("struct(suggested AS key, confidence)")).alias("votes"))
         )
-        return cls(items, materialize(rules, "rules"))
+        for side in (1, 2):
+            rules = sets.with_items(rules, f"token{side}", f"item{side}")
+        votes = F.collect_list(F.expr("struct(xxhash64(item2) AS key, confidence)")).alias("votes")
+        rules = materialize(rules.groupBy(F.xxhash64("item1").alias("key")).agg(votes), "rules")
+        return cls(sets.dictionary.selectExpr("xxhash64(item) AS key", "item", "uses AS freq"), rules)
 
     def suggest(self, baskets: DataFrame, count: int) -> DataFrame:
         """Add up to ``count`` ``suggestions`` to each basket: the items it lacks with the most summed confidence."""

@@ -1,18 +1,26 @@
 """Broad shopping segments, learnt from what baskets hold."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS
+from basketloom.operators.common.ranking import first_rows
 from basketloom.operators.common.tuning import spread_if_small
 from basketloom.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 _KEYWORDS = 5
 _CENTRES_PER_SEGMENT = 8
 
+# Only a guard against endless runs: k-means ends when its centres have settled.
+_MAX_ITERATIONS = 1_000
+
 
 def _merge_clusters(sums: np.ndarray, segments: int) -> np.ndarray:
     """The segment of each cluster, given as its summed unit vectors. The two that lose least cohesion merge first."""
@@ -28,29 +36,43 @@ def _merge_clusters(sums: np.ndarray, segments: int) -> np.ndarray:
     return labels
 
 
-def basket_segments(baskets: DataFrame, segments: int = 8, vocabulary_size: int = 4_096, seed: int = 0) -> DataFrame:
+def _keywords(assigned: DataFrame, baskets: int) -> DataFrame:
+    """``(segment, keywords)``: the words that each segment's baskets hold most, weighted by their rarity."""
+    counts = assigned.select("segment", F.explode(F.array_distinct("words")).alias("word")).where("word != ''")
+    rarity = F.log(baskets / F.sum("count").over(Window.partitionBy("word")))
+    weighted = counts.groupBy("segment", "word").count().withColumn("weight", F.col("count") * rarity)
+    heaviest = first_rows(weighted, _KEYWORDS, ["segment"], [F.desc("weight"), "word"])
+    keywords = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return heaviest.groupBy("segment").agg(keywords.alias("keywords"))
+
+
+def basket_segments(
+    baskets: DataFrame, segments: int = 8, width: int = 4_096, tolerance: float = 1e-3, seed: int = 0
+) -> DataFrame:
     """``(year, id, segment, keywords)`` for every non-empty basket, by spherical k-means.
 
-    A basket is described by the words of its item names, weighted by rarity. Words carry over between articles, so
-    the segments stay broad and the model keeps its size as the range grows. More centres than segments are fitted
-    and then merged, which makes a poor start harmless. ``keywords`` are the heaviest words of the segment.
+    A basket is described by all the words of its item names, hashed into ``width`` columns and weighted by rarity.
+    Words carry over between articles, so the segments stay broad and the model keeps its size as the range grows. More
+    centres than segments are fitted, until none moves by more than ``tolerance`` in cosine distance, and are then
+    merged, which makes a poor start harmless. Baskets whose names are all blank share the empty word.
     """
-    words = F.array_remove(F.split(F.lower(F.array_join("basket", " ")), " "), "").alias("words")
+    words = F.split(F.trim(F.lower(F.array_join("basket", " "))), " +").alias("words")
     described = materialize(spread_if_small(baskets.where("size > 0"), "id").select(*BASKET_KEYS, words), "words")
-    if described.where("size(words) > 0").isEmpty():
+    if described.isEmpty():
         return described.selectExpr(*BASKET_KEYS, "0 AS segment", "words AS keywords")
 
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary_size).fit(described)
-    counted = counter.transform(described)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    # A faint constant gives a direction even to a basket none of whose words is in the vocabulary.
-    assembler = VectorAssembler(inputCols=["weights", "constant"], outputCol="features")
-    vectors = assembler.transform(weighted.withColumn("constant", F.lit(0.001)))
-    model = KMeans(k=_CENTRES_PER_SEGMENT * segments, distanceMeasure="cosine", maxIter=5, seed=seed).fit(vectors)
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=width).transform(described)
+    spread = IDF(inputCol="counts").fit(counted)
+    # Counting one basket more leaves some weight even to a word that is in all of them, so no vector is zero.
+    rarity = spread.idf.toArray() + np.log1p(1 / (spread.numDocs + 1))
+    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
+    centres = _CENTRES_PER_SEGMENT * segments
+    model = KMeans(k=centres, distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, tol=tolerance, seed=seed).fit(vectors)
+    if model.summary.numIter == _MAX_ITERATIONS:
+        _log.warning("The segments had not settled after %d iterations", _MAX_ITERATIONS)
 
     sums = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
-    labels, vocabulary = _merge_clusters(sums, segments), np.array(counter.vocabulary)
-    heaviest = (np.argsort(-sums[labels == label, :-1].sum(axis=0))[:_KEYWORDS] for label in np.unique(labels))
-    keywords = F.array(*(F.lit(vocabulary[indexes].tolist()) for indexes in heaviest))
-    segment = F.lit(labels.tolist())[F.col("prediction")]
-    return model.transform(vectors).select(*BASKET_KEYS, segment.alias("segment"), keywords[segment].alias("keywords"))
+    segment = F.lit(_merge_clusters(sums, segments).tolist())[F.col("prediction")].alias("segment")
+    assigned = materialize(model.transform(vectors).select(*BASKET_KEYS, segment, "words"), "segments")
+    labelled = assigned.join(F.broadcast(_keywords(assigned, spread.numDocs)), "segment", "left")
+    return labelled.select(*BASKET_KEYS, "segment", F.coalesce("keywords", F.array()).alias("keywords"))

@@ -52,15 +52,23 @@ def item_counts(collection: SetCollection, min_baskets: int) -> DataFrame:
 
 
 def co_occurrences(
-    collection: SetCollection, counts: DataFrame, min_together: int, min_similarity: float = 0
+    collection: SetCollection,
+    counts: DataFrame,
+    min_together: int,
+    min_similarity: float = 0,
+    min_confidence: float = 0,
 ) -> DataFrame:
-    """Pairs ``token1 < token2`` of the items in ``counts`` that are ``together`` in enough of their baskets."""
+    """Pairs ``token1 < token2`` of the items in ``counts`` that are ``together`` in enough of their baskets.
+
+    ``min_similarity`` is a share of the baskets with either item, and ``min_confidence`` of those with the rarer one.
+    """
 
     def similarity(together: Column) -> Column:
         return together / (F.col("freq1") + F.col("freq2") - together)
 
     def qualifies(together: Column) -> Column:
-        return (together >= min_together) & (similarity(together) >= min_similarity)
+        confidence = together / F.least("freq1", "freq2")
+        return (together >= min_together) & (similarity(together) >= min_similarity) & (confidence >= min_confidence)
 
     is_large = F.col("size") > settings.LARGE_BASKET_ITEMS.get(collection.sets.sparkSession)
     recurring = F.filter("tokens", lambda token: collection.may_recur(token, min_together))

@@ -26,7 +26,7 @@ LOOKUP_LANE_ROWS = Setting("spark.basketloom.lookupLaneRows", 1_000_000)
 # Sets with more items are intersected item by item instead of being handed whole to each partner.
 LONG_SET_ITEMS = Setting("spark.basketloom.longSetItems", 2_048)
 
-# Baskets with more items never have their item pairs listed.
+# Baskets with more items have only those of their item pairs listed that could still qualify.
 LARGE_BASKET_ITEMS = Setting("spark.basketloom.largeBasketItems", 48)
 
 # Edges that one task of a graph algorithm works on at a time.

@@ -1,6 +1,7 @@
 """The learnt models, judged on data that they were not fitted to."""
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
@@ -8,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from basketloom.operators.baskets.completion import AssociationRules
 from basketloom.operators.baskets.segments import basket_segments
 from basketloom.operators.similarity.judgements import repeat_classifier
 from basketloom.operators.similarity.scoring import jaccard_scores
@@ -82,6 +84,29 @@ def test_basket_completion_on_awkward_baskets(spark, awkward_tables):
     assert learnt > commonest
 
 
+def test_rules_count_every_pair_of_baskets_of_any_size(spark):
+    chance = random.Random(0)
+    held = [chance.sample([f"item {n}" for n in range(120)], size) for size in [2, 5, 25, 40, 70, 110] * 4]
+    rows = [(2020, number, basket) for number, basket in enumerate(held)]
+    learnt = AssociationRules.learn(spark.createDataFrame(rows, "year int, id long, basket array<string>"), 2, 0.5)
+    freq = Counter(item for basket in held for item in basket)
+    together = Counter(pair for basket in held for pair in itertools.permutations(basket, 2))
+    confidences = {pair: count * 10**6 // (freq[pair[0]] + 2) for pair, count in together.items()}
+    names = {key: item for key, item, _ in rows_of(learnt.items)}
+    found = {(names[key], names[other]): value for key, votes in rows_of(learnt.rules) for other, value in votes}
+    assert found == {pair: value for pair, value in confidences.items() if value >= 500_000}
+
+
+def test_segments_use_every_word_however_many_there_are(spark):
+    def basket(number: int) -> list[str]:
+        return [f"everywhere{word}" for word in range(70)] + [["garden", "office"][number % 2]]
+
+    rows = [(2020, number, 71, basket(number)) for number in range(40)]
+    baskets = spark.createDataFrame(rows, "year int, id bigint, size int, basket array<string>")
+    found = {(row[1] % 2, row[3][0]) for row in rows_of(basket_segments(baskets, segments=2, width=64))}
+    assert found == {(0, "garden"), (1, "office")}
+
+
 def test_segments_recover_planted_departments(spark):
     chance = random.Random(0)
     departments = ["garden seed pot spade hose", "kitchen pan whisk bowl knife", "office pen ink clip stamp"]
