@@ -8,35 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets
-from basketloom.operators.common.sides import both_ways
-from basketloom.operators.similarity.counting import counted_links, totals_by_percent
 from basketloom.operators.similarity.joins import PAIR_KEYS, matching_pairs
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.search import BasketSearch
-from basketloom.operators.similarity.sets import SetCollection, collect_sets, first_token, fold_copies, with_tokens
+from basketloom.operators.similarity.sets import SetCollection, first_token, fold_copies, with_tokens
 from basketloom.sources.scratch import materialize
 
-# Items on about _COMMON_FROM receipts or more are common. They are spotted in a sample of the receipts.
-_COMMON_FROM = 256
+# Common items are spotted in this share of the receipts, chosen by hash. It cannot tell fewer uses than _COMMON_FROM.
 _COMMON_SAMPLE_RATE = 1 / 16
-_MAX_COMMON = 500_000
-
-
-def _sample(lines: DataFrame, keys: Sequence[str], rate: float) -> DataFrame:
-    """``(*keys, hash)`` for the items of a share of the keys, which is chosen by hash and so is the same every time."""
-    slots = 1 << 30
-    chosen = F.isnotnull("item") & (F.pmod(F.xxhash64(*keys), slots) < rate * slots)
-    return lines.where(chosen).select(*keys, F.xxhash64("item").alias("hash"))
+_COMMON_FROM = 256
 
 
-def common_items(lines: DataFrame, receipt_col: str = "record_id") -> DataFrame:
-    """A dictionary ``(hash, token)`` of bounded size for the items that are too common to search by.
+def common_items(lines: DataFrame, receipt_col: str = "record_id", min_share: float = 2e-6) -> DataFrame:
+    """A dictionary ``(hash, token)`` of the items too common to search by: those on ``min_share`` of all lines.
 
-    It only steers the search, so the lines need not be validated first.
+    There can be only about ``1 / min_share`` of these, however long the log. The dictionary merely steers the search,
+    so the lines need not be validated first.
     """
-    sample = _sample(lines, [receipt_col], _COMMON_SAMPLE_RATE).distinct()
+    chosen = F.isnotnull("item") & (F.pmod(F.xxhash64(receipt_col), 1 << 30) < _COMMON_SAMPLE_RATE * (1 << 30))
+    sample = lines.where(chosen).select(receipt_col, F.xxhash64("item").alias("hash")).distinct()
     counts = sample.groupBy("hash").agg((F.count("*") / _COMMON_SAMPLE_RATE).alias("uses"))
-    common = counts.where(F.col("uses") >= _COMMON_FROM).orderBy(F.desc("uses"), "hash").limit(_MAX_COMMON)
+    all_uses = counts.agg(F.sum("uses")).scalar()
+    common = counts.where((F.col("uses") >= _COMMON_FROM) & (F.col("uses") >= min_share * all_uses))
     return materialize(with_tokens(common).drop("uses"), "common-items")
 
 
@@ -92,45 +85,3 @@ def approx_neighbours(
     baskets, queries = (_with_min_hashes(side, measure, miss_rate) for side in (baskets, queries))
     found = BasketSearch(baskets, measure).closest(queries, count)
     return found.selectExpr("cart_id1 AS cart_id", "year2 AS year", "id2 AS id", "similarity")
-
-
-def _sampled_pair_counts(lines: DataFrame, percents: Sequence[int], rate: float) -> DataFrame:
-    """``(percent, estimate, variance)`` from the exact join over a hash sample of the baskets."""
-    sample = materialize(_sample(lines, BASKET_KEYS, rate).withColumnRenamed("hash", "item"), "sample")
-    ends = both_ways(counted_links(collect_sets(sample, whole=False), min(percents) / 100))
-    # Two pairs that meet in a basket are sampled together, which widens the error. ``meetings`` counts such
-    # couples, each at the lower level of the two.
-    above = "sum(ends) OVER (PARTITION BY set_key1 ORDER BY level DESC)"
-    levels = (
-        ends.groupBy("set_key1", "copies1", "level")
-        .agg(F.sum(F.col("pairs").cast("double")).alias("ends"))
-        .selectExpr("level", "ends / 2 AS pairs", f"ends * (2 * {above} - ends) / copies1 - ends AS meetings")
-    )
-    return totals_by_percent(levels, percents).select(
-        "percent",
-        F.round(F.col("pairs") / rate**2).cast("bigint").alias("estimate"),
-        (((F.col("pairs") + 1) * (1 - rate**2) + F.col("meetings") * (1 - rate)) / rate**4).alias("variance"),
-    )
-
-
-def estimate_pair_count(
-    lines: DataFrame,
-    percents: Sequence[int],
-    relative_error: float = 0.15,
-    absolute_error: int = 50,
-    pilot_baskets: int = 20_000,
-) -> DataFrame:
-    """``(percent, estimate)``: about how many cross-year pairs the join would return at each threshold.
-
-    Baskets are sampled at a rate that keeps as many pairs as a log of ``pilot_baskets`` would have, so the sample
-    grows with the square root of the log. The rate is raised until four standard errors fit the allowed error.
-    That check sees only the sample, so it can be fooled by a single basket that is in a large share of all pairs.
-    """
-    baskets = lines.where(F.isnotnull("item")).agg(F.approx_count_distinct(F.xxhash64(*BASKET_KEYS))).first()[0]
-    rate = math.sqrt(pilot_baskets / max(baskets, pilot_baskets))
-    allowed = F.greatest(relative_error * F.col("estimate"), F.lit(absolute_error))
-    while True:
-        counts = materialize(_sampled_pair_counts(lines, percents, rate), "estimates")
-        if rate == 1 or counts.where(4 * F.sqrt("variance") > allowed).isEmpty():
-            return counts.select("percent", "estimate")
-        rate = min(1.0, 3 * rate)

@@ -49,15 +49,19 @@ def shared_ids(collection: SetCollection) -> DataFrame:
     )
 
 
-def counted_links(collection: SetCollection, threshold: float) -> DataFrame:
-    """The matching pairs of sets with their ``level`` in percent and the ``pairs`` of baskets that they stand for."""
+def with_pair_counts(collection: SetCollection, links: DataFrame) -> DataFrame:
+    """Add to matching pairs of sets their ``level`` in percent and the ``pairs`` of baskets that they stand for."""
     collection.require(cross_year=True)
-    links = similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS)
     counted = links.join(shared_ids(collection), ["set_key1", "set_key2"], "left")
     pairs = F.expr("copies1 * copies2 - coalesce(shared_ids, 0)")
     return counted.withColumns({"level": jaccard_percent(), "pairs": pairs})
 
 
+def counted_links(collection: SetCollection, threshold: float) -> DataFrame:
+    """All matching pairs of sets, with their counts."""
+    return with_pair_counts(collection, similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS))
+
+
 def _best_levels(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, level, baskets)``: how many baskets of each set on side 1 have their best match at each level.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.operators.similarity import approximate, sketches
+from basketloom.operators.similarity import approximate, pair_count, sketches
 from basketloom.plans.judged_pairs import judged_pairs
 from basketloom.plans.purchase_log import MATCH_THRESHOLD, purchase_lines, valid_lines
 from basketloom.sources.scratch import scratch_path, write_table
@@ -24,7 +24,7 @@ def approx_cart_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many pairs the join would return at thresholds from 50 to 100 percent."""
-    return approximate.estimate_pair_count(valid_lines(spark, data_dir), range(50, 101, 10))
+    return pair_count.estimate_pair_count(valid_lines(spark, data_dir), range(50, 101, 10))
 
 
 def estimate_jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from basketloom.operators.similarity import approximate, sketches
+from basketloom.operators.similarity import approximate, pair_count, sketches
 from basketloom.plans import estimates
 from basketloom.plans.carts import WITH_CART_SCORES
 from basketloom.plans.judged_pairs import JACCARD_SCORES_SQL
@@ -72,16 +72,31 @@ def test_pair_count_estimate(spark, tables):
 
 
 def test_pair_count_estimate_enlarges_a_sample_that_is_too_small(spark, tables):
-    estimated = approximate.estimate_pair_count(valid_lines(spark, tables), range(50, 101, 10), pilot_baskets=40)
+    estimated = pair_count.estimate_pair_count(valid_lines(spark, tables), range(50, 101, 10), pilot_baskets=40)
     assert_close_pair_counts(rows_of(estimated), tables)
 
 
 def test_pair_count_estimate_from_a_true_sample(spark):
     lines = spark.range(60_000).selectExpr("int(id % 2) AS year", "id", "id div 2 AS item")
-    [(_, estimate)] = rows_of(approximate.estimate_pair_count(lines, [100], pilot_baskets=6_000))
+    [(_, estimate)] = rows_of(pair_count.estimate_pair_count(lines, [100], pilot_baskets=6_000))
     assert estimate != 30_000 and estimate == pytest.approx(30_000, rel=0.1)
 
 
+@pytest.mark.parametrize("hub_id", [-1, -2, -3])
+def test_pair_count_estimate_sees_a_hub_whether_or_not_it_is_drawn(spark, hub_id):
+    twins = spark.range(100_000).selectExpr("int(id % 2) AS year", "id", "id div 2 AS item")
+    with_bag = spark.range(100_000, 130_000).selectExpr("0", "id", "explode(array(-1, id))")
+    # A wholesaler has bought all their other items too, so that these baskets are not folded into one.
+    others = spark.range(100_000, 130_000).selectExpr("0", "-9", "id").union(spark.sql(f"SELECT 1, {hub_id}, -1"))
+    [(_, estimate)] = rows_of(pair_count.estimate_pair_count(twins.union(with_bag).union(others), [50]))
+    assert estimate != 80_000 and estimate == pytest.approx(80_000, rel=0.05)
+
+
+def test_common_items_are_a_share_of_the_lines(spark):
+    lines = spark.range(200_000).selectExpr("id AS record_id", "if(id % 10 = 0, -1, id % 100) AS item")
+    assert [approximate.common_items(lines, min_share=share).count() for share in (0.001, 0.05)] == [91, 1]
+
+
 def assert_close_scores(spark, data_dir: str) -> None:
     exact = {review: similarity for review, *_, similarity in run_sql(JACCARD_SCORES_SQL, data_dir)[1]}
     estimated = rows_of(estimates.estimate_jaccard_scores(spark, data_dir))
