@@ -16,16 +16,14 @@ from basketloom.sources.scratch import materialize, scratch_scope
 
 PAIRS_SCHEMA = "year1 int, id1 bigint, year2 int, id2 bigint, similarity double"
 
-# When fewer baskets than this share have changed, it pays to narrow the store down before joining.
-_NARROW_BELOW = 0.05
-
 
 class BasketStore:
     """The non-empty baskets of all lines merged so far. Merging is a union of sets, so repeating it is harmless."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.table = KeyedTable(spark, path, BASKET_KEYS, "year int, id bigint, basket array<string>, gained int")
+        schema = "year int, id bigint, basket array<string>, gained int"
+        self.table = KeyedTable(spark, path, BASKET_KEYS, schema, cluster_by="id")
 
     def merge(self, lines: DataFrame) -> int:
         """Add prepared lines, writing only the baskets that gain items. Returns the store's new version."""
@@ -34,7 +32,7 @@ class BasketStore:
             return self.table.commit(arriving.withColumnRenamed("size", "gained"))
         with scratch_scope(self._spark):
             arriving = materialize(arriving, "arriving")
-            stored = narrowed(self.table.read(), arriving.select(*BASKET_KEYS))
+            stored = narrowed(self.table.read(near=arriving.select("id")), arriving.select(*BASKET_KEYS))
             merged = (
                 arriving.join(stored.selectExpr(*BASKET_KEYS, "basket AS stored"), list(BASKET_KEYS), "left")
                 .withColumn("stored", F.coalesce("stored", F.array()))
@@ -52,60 +50,80 @@ class BasketStore:
         return baskets.selectExpr(*BASKET_KEYS, "basket", change, "gained")
 
 
-def _possible_partners(baskets: DataFrame, changed: DataFrame, measure: Jaccard) -> DataFrame:
-    """The baskets that hold a prefix item of a changed basket and are not too large for it.
+class PrefixStore:
+    """An index of stored baskets under their prefix items, to find a basket's partners without reading the others.
 
-    The store is only scanned for this. What is shuffled grows with the changed baskets and their neighbourhood.
+    Prefixes need one order of items for all time. An item's place is fixed by its count in the delivery that first has
+    it. Entries that a grown basket no longer needs are left in place, since they only add a candidate.
     """
 
-    def holdings(table: DataFrame) -> DataFrame:
-        return table.select(*BASKET_KEYS, F.size("basket").alias("size"), F.explode("basket").alias("item"))
-
-    wanted = materialize(holdings(changed).select("item").distinct(), "items")
-    counts = materialize(lookup(holdings(baskets), wanted, ["item"]).groupBy("item").count(), "counts")
-    rest = F.row_number().over(Window.partitionBy(*BASKET_KEYS).orderBy(F.desc("count"), "item"))
-    probes = (
-        lookup(holdings(changed), counts, ["item"], "left")
-        .withColumn("rest", rest)
-        .where(F.col("rest") >= measure.least_overlap(F.col("size")))
-        .groupBy("item")
-        .agg(F.max(F.col("rest") - measure.needed_overlap(F.col("size"), F.lit(0))).alias("room"))
-    )
-    hits = lookup(holdings(baskets), materialize(probes, "probes"), ["item"])
-    hits = hits.where(measure.needed_overlap(F.lit(0), F.col("size")) <= F.col("room")).select(*BASKET_KEYS).distinct()
-    return baskets.join(materialize(hits, "partners"), list(BASKET_KEYS), "left_semi")
+    def __init__(self, spark: SparkSession, path: str, measure: Jaccard):
+        self._measure = measure
+        self.order = KeyedTable(spark, f"{path}/order", ["key"], "key bigint, uses bigint", cluster_by="key")
+        schema = "key bigint, year int, id bigint, size int, rest int"
+        self.entries = KeyedTable(spark, f"{path}/entries", ["key", *BASKET_KEYS], schema, cluster_by="key")
+
+    def add(self, changed: DataFrame, version: int) -> None:
+        """Index the baskets that a version changed, unless that is done already."""
+        holdings = changed.select(*BASKET_KEYS, F.size("basket").alias("size"), F.explode("basket").alias("item"))
+        holdings = holdings.select(*BASKET_KEYS, "size", F.xxhash64("item").alias("key"))
+        counts = materialize(holdings.groupBy("key").agg(F.count("*").alias("arriving")), "items")
+        known = self.order.read(version - 1, near=counts.select("key"))
+        places = materialize(counts.join(known, "key", "left"), "places")
+        if self.order.version < version:
+            self.order.commit(places.where("uses IS NULL").selectExpr("key", "arriving AS uses"))
+        if self.entries.version < version:
+            commonest_first = Window.partitionBy(*BASKET_KEYS).orderBy(F.coalesce("uses", "arriving").desc(), "key")
+            placed = lookup(holdings, places, ["key"], uses="arriving")
+            placed = placed.withColumn("rest", F.row_number().over(commonest_first))
+            self.entries.commit(placed.where(F.col("rest") >= self._measure.least_overlap(F.col("size"))))
+
+    def partners(self, version: int) -> DataFrame:
+        """``(year, id)`` of the earlier baskets that share a prefix item with one of this version, and may match it."""
+        room = F.max(F.col("rest") - self._measure.needed_overlap(F.col("size"), F.lit(0))).alias("room")
+        probes = materialize(self.entries.changes(version).groupBy("key").agg(room), "probes")
+        hits = lookup(self.entries.read(version - 1, near=probes.select("key")), probes, ["key"])
+        hits = hits.where(self._measure.needed_overlap(F.lit(0), F.col("size")) <= F.col("room"))
+        return materialize(hits.select(*BASKET_KEYS).distinct(), "partners")
 
 
 class MatchStore:
     """Baskets, and all matches among them as ``(year1, id1, year2, id2, similarity)`` with ``id1 < id2``.
 
-    Version ``n`` of the pairs belongs to version ``n`` of the baskets. If a run stops between the two commits, the
-    next one catches up. Each threshold has its own table of pairs.
+    A merge reads only the stored rows near what it changes: a prefix index names the partners, and the pairs are kept
+    twice, sorted by either id. Version ``n`` of each table belongs to version ``n`` of the baskets. If a run stops
+    between their commits, the next one catches up. Each threshold has its own index and pairs.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float):
         self._spark, self._measure = spark, Jaccard(threshold)
         self.baskets = BasketStore(spark, f"{path}/baskets")
-        self.pairs = KeyedTable(spark, f"{path}/pairs-{float(threshold)}", PAIR_KEYS, PAIRS_SCHEMA)
+        self.pairs = KeyedTable(spark, f"{path}/pairs-{float(threshold)}", PAIR_KEYS, PAIRS_SCHEMA, "id1")
+        self._mirror = KeyedTable(spark, f"{path}/mirror-{float(threshold)}", PAIR_KEYS, PAIRS_SCHEMA, "id2")
+        self._index = PrefixStore(spark, f"{path}/index-{float(threshold)}", self._measure)
 
     def merge(self, lines: DataFrame) -> int:
         """Add prepared lines and redo the matches of the baskets that they change. Returns the new version."""
         latest = self.baskets.merge(lines)
-        for version in range(self.pairs.version + 1, latest + 1):
-            with scratch_scope(self._spark):
-                self._update_pairs(version)
+        for version in range(self._mirror.version + 1, latest + 1):
+            if self.pairs.version < version:
+                with scratch_scope(self._spark):
+                    self._update_pairs(version)
+            self._mirror.commit(self.pairs.changes(version), deleted="similarity IS NULL")
         return latest
 
     def _update_pairs(self, version: int) -> None:
         changed = self.baskets.table.changes(version)
-        stale = self.pairs.read().withColumnRenamed("similarity", "stored")
-        for side in (1, 2):
-            marks = as_side(changed.select(*BASKET_KEYS, F.lit(True).alias("changed")), side)
-            stale = stale.join(marks, [f"year{side}", f"id{side}"], "left")
+        self._index.add(changed, version)
+
+        def touched(table: KeyedTable, side: int) -> DataFrame:
+            keys = as_side(changed.select(*BASKET_KEYS), side)
+            return table.read(near=changed.select("id")).join(keys, keys.columns, "left_semi")
+
+        stale = touched(self.pairs, 1).unionByName(touched(self._mirror, 2)).distinct()
         differences = (
-            self._matches_of(changed, version)
-            .select(*PAIR_KEYS, "similarity")
-            .join(stale.where("changed1 OR changed2"), list(PAIR_KEYS), "full")
+            materialize(self._matches_of(changed, version).select(*PAIR_KEYS, "similarity"), "matches")
+            .join(stale.withColumnRenamed("similarity", "stored"), list(PAIR_KEYS), "full")
             .where("similarity IS DISTINCT FROM stored")
         )
         self.pairs.commit(differences, deleted="similarity IS NULL")
@@ -118,10 +136,12 @@ class MatchStore:
 
         if version == 1:
             return matching_pairs(collect_sets(items(changed, True), whole=False), self._measure)
-        before = self.baskets.table.read(version - 1)
-        others = before.join(changed.select(*BASKET_KEYS), list(BASKET_KEYS), "left_anti")
-        if changed.count() < _NARROW_BELOW * before.count():
-            others = materialize(_possible_partners(others, changed, self._measure), "partners")
+        partners = self._index.partners(version)
+        others = (
+            self.baskets.table.read(version - 1, near=partners.select("id"))
+            .join(partners, list(BASKET_KEYS), "left_semi")
+            .join(changed.select(*BASKET_KEYS), list(BASKET_KEYS), "left_anti")
+        )
         rows = items(changed, True).union(items(others, False))
         collection = collect_sets(rows, [*BASKET_KEYS, "changed"], ["year", "changed"], whole=False)
         search = BasketSearch(collection, self._measure)
@@ -131,11 +151,12 @@ class MatchStore:
 
     def report(self, version: int) -> DataFrame:
         """The id pairs whose highest score a version changed, with both scores and the kind of ``change``."""
+        changes = self.pairs.changes(version)
+        before, after = (self.pairs.read(number, near=changes.select("id1")) for number in (version - 1, version))
         scores = (
-            self.pairs.read(version - 1)
-            .withColumnRenamed("similarity", "old")
-            .unionByName(self.pairs.read(version).withColumnRenamed("similarity", "new"), allowMissingColumns=True)
-            .join(self.pairs.changes(version), ["id1", "id2"], "left_semi")
+            before.withColumnRenamed("similarity", "old")
+            .unionByName(after.withColumnRenamed("similarity", "new"), allowMissingColumns=True)
+            .join(changes, ["id1", "id2"], "left_semi")
             .groupBy("id1", "id2")
             .agg(F.max("old").alias("old_similarity"), F.max("new").alias("new_similarity"))
             .where("old_similarity IS DISTINCT FROM new_similarity")

@@ -3,70 +3,117 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketloom.operators.common.tuning import fits_broadcast
 from basketloom.sources import files
 
+# The keys that a reader asks for are summed up in about this many cells, and these in this many ranges.
+_CELLS = 4_096
+_RANGES = 32
+
+
+def _near(column: str, values: DataFrame) -> Column:
+    """A few ranges that hold all the values and little else, which Parquet can check against its statistics."""
+    value, shifts = F.col(values.columns[0]), range(0, 64, 6)
+    cells = values.agg(*(F.approx_count_distinct(F.shiftright(value, shift), 0.2) for shift in shifts)).first()
+    shift = next(shift for shift, count in zip(shifts, cells) if count <= _CELLS)
+    extents = values.groupBy(F.shiftright(value, shift)).agg(F.min(value), F.max(value))
+    bounds = sorted(row[1:] for row in extents.collect())
+    if not bounds:
+        return F.lit(False)
+    gaps = [float(after[0] - before[1]) for before, after in zip(bounds, bounds[1:])]
+    cuts = [0, *sorted(np.argsort(gaps)[1 - _RANGES :] + 1), len(bounds)]
+    ranges = (f"{column} BETWEEN {bounds[first][0]}L AND {bounds[end - 1][1]}L" for first, end in zip(cuts, cuts[1:]))
+    return F.expr(" OR ".join(ranges))
+
 
 class KeyedTable:
-    """Numbered sets of changes, with a full snapshot now and then. There must be one writer at a time.
+    """Numbered sets of changes, stored as *runs* that each cover some versions. There must be one writer at a time.
 
     A commit writes only the rows that change, to a folder of its own, and then leaves an empty marker file in
     ``_finished``. Until then readers see the version before, so a stopped commit does no harm and can be repeated.
+
+    Every ``merge_every`` runs of one length are merged into a longer one. So a reader opens few runs, a change is
+    rewritten a logarithmic number of times, and the first load never is. Runs are sorted by the 64-bit key column
+    ``cluster_by``, if there is one, which lets a reader pass over the files and pages that it does not need.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, snapshot_every: int = 16):
-        self._spark, self._path, self._snapshot_every = spark, path, snapshot_every
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        cluster_by: str | None = None,
+        merge_every: int = 16,
+    ):
+        self._spark, self._path, self._cluster_by, self._merge_every = spark, path, cluster_by, merge_every
         self._keys = list(keys)
         self._columns = StructType.fromDDL(schema).names
         self._stored = StructType.fromDDL(f"{schema}, _version int, _deleted boolean")
 
-    def _folders(self, kind: str) -> dict[int, str]:
+    def _runs(self) -> dict[tuple[int, int], str]:
+        """The folder of each finished run, by its first and last version."""
         names = files.list_names(self._spark, f"{self._path}/_finished")
-        return {int(name.split("-")[1]): f"{self._path}/{name}" for name in names if name.startswith(kind)}
+        return {tuple(map(int, name.split("-")[1:3])): f"{self._path}/{name}" for name in names}
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], self._stored).limit(0)
         return self._spark.read.schema(self._stored).parquet(*folders)
 
-    def _store(self, kind: str, version: int, rows: DataFrame) -> None:
-        name = f"{kind}-{version:09d}-{uuid.uuid4().hex}"
-        rows.withColumn("_version", F.lit(version)).to(self._stored).write.parquet(f"{self._path}/{name}")
+    def _store(self, first: int, last: int, rows: DataFrame) -> None:
+        name = f"run-{first:09d}-{last:09d}-{uuid.uuid4().hex}"
+        rows = rows.withColumn("_version", F.lit(last)).to(self._stored)
+        if self._cluster_by:
+            rows = rows.orderBy(self._cluster_by, *self._keys)
+        rows.write.parquet(f"{self._path}/{name}")
         files.create_file(self._spark, f"{self._path}/_finished/{name}")
 
+    def _latest(self, first: int, last: int, near: DataFrame | None = None) -> DataFrame:
+        """Each key's last change within these versions, deletions included. The oldest run is not aggregated."""
+        runs, folders = self._runs(), []
+        while last >= first:
+            start = min(start for start, end in runs if end == last and start >= first)
+            folders.append(runs[start, last])
+            last = start - 1
+        oldest, recent = self._load(folders[-1:]), self._load(folders[:-1])
+        if near is not None and folders and not fits_broadcast(oldest.union(recent)):
+            wanted = _near(self._cluster_by, near)
+            oldest, recent = oldest.where(wanted), recent.where(wanted)
+        untouched = oldest.join(recent.select(*self._keys), self._keys, "left_anti")
+        if len(folders) > 2:
+            latest = F.max_by(F.struct(*recent.columns), "_version").alias("latest")
+            recent = recent.groupBy(*self._keys).agg(latest).select("latest.*")
+        return untouched.unionByName(recent)
+
     @property
     def version(self) -> int:
         """The number of finished commits."""
-        return max(self._folders("changes"), default=0)
+        return max((last for _, last in self._runs()), default=0)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit upserted or deleted."""
-        return self._load([self._folders("changes")[version]]).select(*self._columns)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest. Only the changes since a snapshot are aggregated."""
-        version = self.version if version is None else version
-        changes = self._folders("changes")
-        # The first changes meet an empty table, which makes them a snapshot too.
-        snapshots = {number: changes[number] for number in changes if number == 1} | self._folders("snapshot")
-        base = max((number for number in snapshots if number <= version), default=0)
-        rows = self._load([snapshots[base]] if base else [])
-        if base < version:
-            recent = self._load([changes[number] for number in range(base + 1, version + 1)])
-            untouched = rows.join(recent.select(*self._keys), self._keys, "left_anti")
-            if version - base > 1:
-                latest = F.max_by(F.struct(*recent.columns), "_version").alias("latest")
-                recent = recent.groupBy(*self._keys).agg(latest).select("latest.*")
-            rows = untouched.unionByName(recent)
+        return self._load([self._runs()[version, version]]).select(*self._columns)
+
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as of a version, by default the latest.
+
+        ``near`` is one stored column of ``cluster_by`` values. All rows with these are returned, and few others.
+        """
+        rows = self._latest(1, self.version if version is None else version, near)
         return rows.where("NOT _deleted").select(*self._columns)
 
     def commit(self, changes: DataFrame, deleted: str | None = None) -> int:
         """Apply one row per changed key and return the new version. ``deleted`` is the condition for a removal."""
-        version = self.version + 1
-        self._store("changes", version, changes.withColumn("_deleted", F.expr(deleted or "false")))
-        if version % self._snapshot_every == 0:
-            self._store("snapshot", version, self.read(version).withColumn("_deleted", F.lit(False)))
+        version, span = self.version + 1, 1
+        self._store(version, version, changes.withColumn("_deleted", F.expr(deleted or "false")))
+        while version > 1 and (version - 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        if span > 1:
+            self._store(version - span + 1, version, self._latest(version - span + 1, version))
         return version

@@ -21,7 +21,8 @@ class ConversationStream:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
         turn = f"struct<turn:int,entries:bigint,message:struct<role:string,content:{CONTENT_TYPE}>>"
-        self.table = KeyedTable(spark, f"{path}/conversations", ["chat_id"], f"chat_id bigint, turns array<{turn}>")
+        schema = f"chat_id bigint, turns array<{turn}>"
+        self.table = KeyedTable(spark, f"{path}/conversations", ["chat_id"], schema, cluster_by="chat_id")
 
     def start(self, entries: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         # State is kept per turn, so a long chat is spread over many keys.
@@ -42,7 +43,7 @@ class ConversationStream:
         with scratch_scope(self._spark):
             changed = materialize(changed_turns, "turns")
             unchanged = (
-                self.table.read()
+                self.table.read(near=changed.select("chat_id"))
                 .join(changed.select("chat_id").distinct(), "chat_id", "left_semi")
                 .select("chat_id", F.inline("turns"))
                 .join(changed, ["chat_id", "turn"], "left_anti")

@@ -53,9 +53,9 @@ def stored_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_keyed_table_applies_upserts_and_deletes_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], "key int, value string", snapshot_every=3)
-    commits = [{1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {2: "again", 3: "d"}, {1: None}, {1: "e", 3: None}]
+def test_keyed_table_applies_upserts_and_deletes_across_merged_runs(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key int, value string", merge_every=2)
+    commits = [{1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {2: "again", 3: "d"}, {1: None}, {1: "e", 3: None}, {}]
     versions = [{}]
     for changes in commits:
         table.commit(spark.createDataFrame(list(changes.items()), "key int, value string"), deleted="value IS NULL")
@@ -99,6 +99,43 @@ def test_a_small_delivery_is_joined_with_its_neighbourhood_only(spark, tmp_path)
     assert store.pairs.changes(store.merge(later)).isEmpty()
 
 
+@contextmanager
+def unreadable_but_for(store: Path, needed: dict[str, tuple[str, list[int]]]):
+    """Blank the data, but not the footer, of each table's files whose range in a column holds none of the values."""
+    spoilt = {}
+    for table, (column, values) in needed.items():
+        parts = list(store.glob(f"{table}/run-*/*.parquet"))
+        for part in parts:
+            stored = pq.read_table(part)[column].to_pylist()
+            if stored and not any(min(stored) <= value <= max(stored) for value in values):
+                spoilt[part] = content = part.read_bytes()
+                data_bytes = len(content) - 12 - int.from_bytes(content[-8:-4], "little")
+                part.write_bytes(content[:4] + bytes(data_bytes) + content[4 + data_bytes :])
+        assert sum(part in spoilt for part in parts) > len(parts) / 2
+    yield
+    for part, content in spoilt.items():
+        part.write_bytes(content)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_delivery_reads_only_the_touched_files_of_a_large_store(spark, configure, tmp_path):
+    # Checksums would have Hadoop stumble over the blanked data while it reads a footer.
+    configure({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    item = "explode(array('a' || (id div 2), 'b' || (id div 2))) AS item"
+    earlier = spark.range(12_000).selectExpr("int(2020 + id % 2) AS year", "id", item)
+    later = spark.createDataFrame([(2021, 701, "new"), (2022, 90_000, "a350")], earlier.schema)
+    store = MatchStore(spark, str(tmp_path), 0.5)
+    store.merge(earlier)
+
+    keys, ids = list(spark.sql("SELECT xxhash64('a350'), xxhash64('b350'), xxhash64('new')").first()), [700, 701]
+    needed = {"baskets": ("id", ids), "pairs-*": ("id1", ids), "mirror-*": ("id2", ids), "index-*/*": ("key", keys)}
+    with unreadable_but_for(tmp_path, needed):
+        store.merge(later)
+    expected = [(2020, number, 2021, number + 1, 2 / 3 if number == 700 else 1.0) for number in range(0, 12_000, 2)]
+    assert_rows(store.pairs.read(), [*expected, (2020, 700, 2022, 90_000, 0.5)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_backfill_keeps_finished_years_and_replaces_half_written_ones(spark, awkward_tables, tmp_path):
     baskets = basket_collection(spark, awkward_tables)
@@ -111,12 +148,15 @@ def test_backfill_keeps_finished_years_and_replaces_half_written_ones(spark, awk
     finished = stored_files(tmp_path)
     with stopped():
         run(years_per_job=5)
+    with stopped(recorded=True):
+        run(years_per_job=3)
     (tmp_path / "_finished" / "torn").write_text('{"settings": ')
     assert_matches_sql(run(years_per_job=20), RESUME_YEAR_BACKFILL_SQL, awkward_tables)
 
     complete = stored_files(tmp_path)
     assert all(complete[path] == written for path, written in finished.items() if path.suffix == ".parquet")
-    assert len(list(tmp_path.glob("year2=2005/attempt=*"))) == 1
+    plainly_read = spark.read.parquet(str(tmp_path)).select("year1", "id1", "year2", "id2", "similarity")
+    assert_matches_sql(plainly_read, RESUME_YEAR_BACKFILL_SQL, awkward_tables)
     run()
     assert stored_files(tmp_path) == complete
     with pytest.raises(ValueError, match="other settings"):
@@ -133,16 +173,18 @@ def test_export_resumes_to_the_rows_of_an_uninterrupted_run(spark, awkward_table
     assert run(shards_per_job=2, max_jobs=1) is None
     with stopped():
         run(shards_per_job=3)
+    with stopped(recorded=True):
+        run(shards_per_job=3)
     with stopped("manifest"):
         run()
     manifest, complete = rows_of(run()), stored_files(tmp_path)
-    exported = read_exported_shards(spark, str(tmp_path)).drop("attempt")
+    exported = read_exported_shards(spark, str(tmp_path))
     assert_rows(exported, brute_force.collated_examples(awkward_tables), 1e-6)
-    for split, shard, count, *_, attempt in manifest:
-        parts = sorted(tmp_path.glob(f"shards/split={split}/shard={shard}/attempt={attempt}/part-*"))
+    for split, shard, count, *_ in manifest:
+        parts = sorted(tmp_path.glob(f"shards/split={split}/shard={shard}/part-*"))
         assert [row["shard_pos"] for part in parts for row in pq.read_table(part).to_pylist()] == list(range(count))
     assert [row[2] for row in manifest] == [1] * 4 + [19] * 4
-    assert len(list(tmp_path.glob("shards/split=eval/shard=0/attempt=*"))) == 1
+    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(exported.columns), rows_of(exported))
     assert rows_of(run()) == manifest and stored_files(tmp_path) == complete
     with pytest.raises(ValueError, match="other settings"):
         run(replace(collation, batch_size=4))
@@ -190,11 +232,11 @@ def test_similarity_stream_stopped_between_its_two_tables(spark, awkward_tables,
     assert_matches_sql(job.read(), MATCHES_SQL, awkward_tables)
 
 
-def test_cart_match_stream(spark, awkward_tables, tmp_path):
+def test_cart_match_stream_with_carts_repeated_within_and_across_batches(spark, awkward_tables, tmp_path):
     matcher = CartMatcher(basket_collection(spark, awkward_tables, apart=(), whole=True), Jaccard(0.5))
     job = CartMatchStream(spark, str(tmp_path / "out"), matcher)
     carts, baskets, expected = made_up.awkward_tables()["open_carts"], brute_force.baskets(awkward_tables), []
-    Landing(spark, tmp_path, "open_carts", job).run_with_stops(carts)
+    Landing(spark, tmp_path, "open_carts", job).run_with_stops([cart for cart in carts for _ in range(3)])
     for cart_id, items in carts:
         scores = [
             (brute_force.jaccard(frozenset(items or []) - {None}, basket), *key) for key, basket in baskets.items()
