@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets.building import build_baskets
+from basketloom.operators.baskets.building import BASKET_KEYS
 from basketloom.operators.baskets.lines import prepare_lines
 from basketloom.operators.similarity.joins import similarity_join
 from basketloom.operators.similarity.measures import Jaccard
@@ -26,9 +26,9 @@ def run_similarity_job(
         raise ValueError(f"on_invalid must be 'error' or 'drop', got {on_invalid!r}")
     files.require_absent(spark, output_path)
     lines = prepare_lines(read_transactions(spark, input_path), on_invalid)
-    # The join reads its input twice. Storing the baskets means that the text is parsed only once.
-    baskets = materialize(build_baskets(lines), "baskets")
-    write_pairs(similarity_join(baskets, measure.threshold, items_col="basket"), output_path)
+    # The join reads its input twice. Storing the lines means that the text is parsed only once.
+    lines = materialize(lines.select(*BASKET_KEYS, "item"), "lines")
+    write_pairs(similarity_join(lines, measure.threshold), output_path)
 
 
 def quarantine_lines(lines: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:

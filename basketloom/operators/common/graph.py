@@ -82,27 +82,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _cover_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk a range of later nodes in order and report those that are certain to be covered."""
-    edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
-    chosen, covered = set(), set()
-    for node, incoming in itertools.groupby(edges, key=lambda edge: edge[0]):
-        undecided = False
-        for _, earlier, waits in incoming:
-            if not waits or earlier in chosen:
-                covered.add(node)
-                break
-            undecided = undecided or earlier not in covered
-        else:
-            if not undecided:
-                chosen.add(node)
-    yield pa.record_batch({"node": pa.array(list(covered), pa.int64())})
+    """Settle a range of later nodes, wave by wave, and report those that are certain to be covered."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes, later = np.unique(edges["later"].to_numpy(), return_inverse=True)
+    earlier = pd.Index(nodes).get_indexer(edges["earlier"].to_numpy())
+    order = np.argsort(earlier)
+    starts, targets = np.searchsorted(earlier[order], np.arange(len(nodes) + 1)), later[order]
+
+    def followers(wave: np.ndarray) -> np.ndarray:
+        sizes = starts[wave + 1] - starts[wave]
+        return targets[np.arange(sizes.sum()) + np.repeat(starts[wave + 1] - np.cumsum(sizes), sizes)]
+
+    covered, open_edges = np.zeros(len(nodes), bool), np.bincount(later)
+    reached = later[edges["waits"].is_null().to_numpy()]
+    while len(wave := np.unique(reached[~covered[reached]])):
+        covered[wave] = True
+        freed, closed = np.unique(followers(wave), return_counts=True)
+        open_edges[freed] -= closed
+        reached = followers(freed[open_edges[freed] == 0])
+    yield pa.record_batch({"node": nodes[covered]})
 
 
 def greedily_covered(edges: DataFrame) -> DataFrame:
     """The nodes that a greedy walk passes over, as one ``node`` column.
 
     The walk visits nodes in order and chooses each that has no chosen neighbour before it. An edge is
-    ``(earlier, later, place)``, where ``place`` is any sortable value that gives the later node's turn.
+    ``(earlier, later, place)``, where ``place`` is any sortable value that gives the later node's turn. A pass
+    settles at least the next share, and at least two more links of every chain of nodes that wait for each other.
     """
     edges = edges.select("earlier", "later", "place")
     found = []

@@ -7,6 +7,7 @@ of the row, so a retried task makes the same choice. Rows that are equal in ever
 skew join.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from basketloom import settings
 from basketloom.operators.common.tuning import fits_broadcast, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 MAX_CROWDS = 100_000
 
 # More lanes than this per shuffle partition would repeat the other side further without balancing any better.
@@ -48,6 +51,8 @@ class Crowds:
         )
         if not largest.num_rows:
             return cls(on, traits, None)
+        if largest.num_rows == MAX_CROWDS:
+            _log.warning("Only the %d largest crowds on %s are split; smaller ones stay in one lane", MAX_CROWDS, on)
         most_lanes = _MAX_LANES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
         lanes = np.minimum(np.ceil(largest["count"].to_numpy() / lane_rows), most_lanes).astype(np.int64)
         largest = largest.append_column("_lanes", pa.array(lanes))

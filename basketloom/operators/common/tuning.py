@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.sources.scratch import materialize
+
 # Below this many bytes per core, Spark's splitting and coalescing by size leave cores idle.
 _SMALL_BYTES_PER_CORE = 32 << 20
 
@@ -21,12 +23,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed(table: DataFrame, keys: DataFrame, stored: bool = True) -> DataFrame:
     """Cut a large table down to the rows with these keys ahead of a shuffle, if the keys are few enough to broadcast.
 
-    Otherwise the table is returned whole, so the caller must go on to join on the keys in any case.
+    Otherwise the table is returned whole, so the caller must go on to join on the keys in any case. Keys that are not
+    plain columns of a ``stored`` table are stored first, since Spark underestimates whatever was exploded.
     """
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
+        return table
+    keys = keys if stored else materialize(keys.distinct(), "keys")
+    if not fits_broadcast(keys):
         return table
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 

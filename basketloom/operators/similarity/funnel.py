@@ -22,14 +22,32 @@ from basketloom.sources.scratch import materialize
 _MEETING = ("rest1", "rest2", "size1", "size2", "pairs", "cross_pairs")
 
 
+def _index(sets: DataFrame, overlap: Column) -> DataFrame:
+    """The postings of these sets, with the tokens that come ``before`` each; null for a large set."""
+    is_short = F.col("size") <= settings.LARGE_BASKET_ITEMS.get(sets.sparkSession)
+    index = postings(sets.withColumn("before", F.when(is_short, F.col("tokens"))), overlap)
+    return index.withColumn("before", F.slice("before", 1, F.col("pos")))
+
+
 def _meetings(collection: SetCollection, index: DataFrame) -> DataFrame:
-    """Every two sets that share a token of this index, and each set with itself, at the first such token."""
-    return (
-        TokenIndex(collection, index)
-        .matches(index, F.lit(True))
-        .where("node1 < node2 OR (node1 = node2 AND copies1 > 1)")
-        .withColumn("pairs", F.expr("if(node1 = node2, copies1 * (copies1 - 1) div 2, copies1 * copies2)"))
-        .withColumn("cross_pairs", F.expr("if(year1 = year2, 0, pairs)"))
+    """Every two sets that share a token of this index, and each set with itself, at the first such token.
+
+    The join itself sees whether two short sets have met before. Only pairs with a large set are shuffled to find out.
+    """
+    indexed = TokenIndex(collection, index)
+
+    def counted(matches: DataFrame) -> DataFrame:
+        return (
+            matches.where("node1 != node2 OR copies1 > 1")
+            .withColumn("pairs", F.expr("if(node1 = node2, copies1 * (copies1 - 1) div 2, copies1 * copies2)"))
+            .withColumn("cross_pairs", F.expr("if(year1 = year2, 0, pairs)"))
+            .select("node1", "node2", *_MEETING)
+        )
+
+    short = indexed.matches(index.where("before IS NOT NULL"), F.lit(True))
+    large = indexed.matches(index.where("before IS NULL"), F.lit(True))
+    return counted(short.where("node1 <= node2 AND NOT arrays_overlap(before1, before2)")).union(
+        counted(large.where("node1 <= node2 OR before2 IS NOT NULL"))
         .groupBy("node1", "node2")
         # All but the rests are the same at every token of a pair, and the rests are greatest at its first.
         .agg(*(F.max(name).alias(name) for name in _MEETING))
@@ -52,9 +70,10 @@ def _all_meetings(collection: SetCollection, overlap: Column) -> list[DataFrame]
     """Meetings that add up to every pair of baskets whose prefixes share a token.
 
     Pairs are not listed for a hot token, nor for those after it. Sets with such tokens in their prefix are folded by
-    that tail and counted in bulk, and the pairs among them that met before their tails are then taken back.
+    those and counted in bulk, and the pairs among them that met before their tails are then taken back. Folded sets
+    that share a hot token are still compared with each other, though nothing is shuffled for it.
     """
-    index = postings(collection.sets, overlap)
+    index = _index(collection.sets, overlap)
     crowded = index.groupBy("token").count().where(F.col("count") > settings.PAIR_LANE_ROWS.get(index.sparkSession))
     first_hot = crowded.agg(F.min("token")).first()[0]
     if first_hot is None:
@@ -63,11 +82,14 @@ def _all_meetings(collection: SetCollection, overlap: Column) -> list[DataFrame]
     is_early, tail = F.col("token") < first_hot, F.filter("tokens", lambda token: token >= first_hot)
     with_tail = collection.sets.where(F.size(tail) >= overlap)
     tails = with_tail.withColumn("tokens", tail)
-    folded = tails.groupBy("year", "size", "tokens").agg(F.min("node").alias("node"), F.sum("copies").alias("copies"))
+    # Beyond the prefix only the number of tokens matters.
+    in_prefix = F.transform("tokens", lambda token, pos: F.when(F.size("tokens") - pos >= overlap, token).otherwise(0))
+    folded = tails.groupBy("year", "size", in_prefix.alias("tokens"))
+    folded = folded.agg(F.min("node").alias("node"), F.sum("copies").alias("copies"))
     return [
         _meetings(collection, index.where(is_early)),
-        _meetings(collection, postings(materialize(folded, "tails"), overlap)),
-        _taken_back(_meetings(collection, postings(with_tail, overlap).where(is_early)), tails, "node"),
+        _meetings(collection, _index(materialize(folded, "tails"), overlap)),
+        _taken_back(_meetings(collection, _index(with_tail, overlap).where(is_early)), tails, "node"),
     ]
 
 

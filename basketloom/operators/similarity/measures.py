@@ -45,6 +45,17 @@ class Jaccard:
         return jaccard_similarity() >= self.threshold
 
 
+@dataclass(frozen=True)
+class Outranks(Jaccard):
+    """As :class:`Jaccard`, but a pair just on the threshold may be missed unless it shares over ``overlap``."""
+
+    overlap: int
+
+    def needed_overlap(self, size1: Column, size2: Column) -> Column:
+        to_tie = super().needed_overlap(size1, size2)
+        return F.when(to_tie > self.overlap, to_tie).otherwise(to_tie / _SLACK**2)
+
+
 @dataclass(frozen=True)
 class Overlap:
     """At least ``items`` are shared, and at least the fraction ``of_first`` of the set on side 1."""

@@ -1,19 +1,22 @@
 """The best matches of each basket and of the whole log, found without listing the pairs among copies."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.common.ranking import first_rows
 from basketloom.operators.common.sides import as_side, attach_sides, both_ways, orient
 from basketloom.operators.common.skew import lookup
-from basketloom.operators.similarity.joins import LINK_COLUMNS, PAIR_KEYS, similar_sets
-from basketloom.operators.similarity.measures import Jaccard, Overlap
+from basketloom.operators.similarity.joins import LINK_COLUMNS, PAIR_KEYS, similar_sets, verify
+from basketloom.operators.similarity.measures import Jaccard, Outranks, Overlap
 from basketloom.operators.similarity.prefixes import cross_year_filter
+from basketloom.operators.similarity.search import BasketSearch
 from basketloom.operators.similarity.sets import SetCollection
 from basketloom.sources.scratch import materialize
 
-# Ever wider searches for the most similar pairs. The last one finds all pairs that share an item.
-_WIDENING = (Jaccard(0.9), Jaccard(0.75), Jaccard(0.5), Jaccard(0.25), Jaccard(0.1), Overlap(1))
+# A join at this threshold is cheap, and in most logs it finds more of the best pairs than anyone asks for.
+_FIRST_TRY = Jaccard(0.85)
 
 
 def set_links(collection: SetCollection, threshold: float) -> DataFrame:
@@ -63,21 +66,50 @@ def nearest_baskets(collection: SetCollection, count: int, threshold: float) ->
     )
 
 
+def _likely_pairs(collection: SetCollection, count: int) -> DataFrame:
+    """Scored pairs among the smallest and earliest sets of each token and year, of which ``sets`` has ``first_id``.
+
+    A pair that shares a token is left out only if ``count`` valid pairs of that token come before it. So a token yields
+    a bounded number, and if fewer than ``count`` valid ones come out in all, there are no others.
+    """
+    holders = collection.sets.select("node", "year", "size", "first_id", F.explode("tokens").alias("token"))
+    holders = holders.where(collection.may_recur(F.col("token"), 2))
+    leaders = first_rows(holders, count + 2, ["token", "year"], ["size", "first_id"])
+    leaders = materialize(leaders.select("token", "node", "year", "rank"), "leaders")
+    # Each set can have one equal set, and one with its id, in the other year.
+    early = f"token1 = token2 AND year1 < year2 AND bigint(rank1) * rank2 - 2 * least(rank1, rank2) <= {count}"
+    candidates = as_side(leaders, 1).join(as_side(leaders, 2), F.expr(early)).select("node1", "node2").distinct()
+    return verify(candidates, collection.sets, collection.sets, Overlap(1))
+
+
 def top_pairs(collection: SetCollection, count: int) -> DataFrame:
     """The ``count`` most similar pairs of baskets that are not equal sets, ties by overlap and then by ids.
 
-    A join at a high threshold is cheap and usually finds enough; the threshold is lowered only until it does.
+    Unless a join at a high threshold finds enough, a few likely pairs per token are scored, and the last of their best
+    sets the bar for one exact join. Pairs that merely tie with it can be countless, as when all baskets share a bag.
+    They are sought only from the baskets whose ids are small enough to win the tie.
     """
     collection.require(cross_year=True)
     # A later copy can always be swapped for an earlier one to make a better pair.
     heads = materialize(first_rows(collection.members, count + 1, ["set_key"], ["id"]).drop("rank"), "heads")
     order = [F.desc("similarity"), F.desc("overlap"), "id1", "id2", "year1", "year2"]
-    for measure in _WIDENING:
-        unequal = similar_sets(collection, measure).where("overlap < greatest(size1, size2)")
-        unequal = unequal.select("set_key1", "set_key2", "overlap", "similarity")
-        pairs = attach_sides(unequal, heads, heads, ["set_key"], stored=False)
-        pairs = orient(cross_year_filter(pairs), "id1 < id2")
-        best = materialize(pairs.select(*PAIR_KEYS, "overlap", "similarity").orderBy(*order).limit(count), "best")
-        if best.count() == count:
-            break
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    link = ["set_key1", "set_key2", "overlap", "similarity"]
+
+    def unequal(scored: DataFrame) -> DataFrame:
+        return scored.where("overlap < greatest(size1, size2)").select(*link)
+
+    def best_of(links: DataFrame) -> DataFrame:
+        pairs = orient(cross_year_filter(attach_sides(links, heads, heads, ["set_key"], stored=False)), "id1 < id2")
+        return materialize(pairs.select(*PAIR_KEYS, *link).orderBy(*order).limit(count), "best")
+
+    best = best_of(unequal(similar_sets(collection, _FIRST_TRY)))
+    if best.count() < count:
+        first_ids = heads.groupBy("set_key").agg(F.min("id").alias("first_id"))
+        collection = replace(collection, sets=materialize(collection.sets.join(first_ids, "set_key"), "sets"))
+        best = best_of(unequal(_likely_pairs(collection, count)))
+        if bar := best.orderBy(*order).offset(count - 1).first():
+            better = similar_sets(collection, Outranks(bar.similarity, bar.overlap))
+            early = collection.sets.where(F.col("first_id") <= bar.id1)
+            tying = BasketSearch(collection, Jaccard(bar.similarity)).similar_sets(early, F.expr("year1 != year2"))
+            best = best_of(orient(unequal(better).union(unequal(tying)), "set_key1 < set_key2").distinct())
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *PAIR_KEYS, "overlap", "similarity")

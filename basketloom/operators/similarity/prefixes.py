@@ -118,7 +118,7 @@ class TokenIndex:
 
         ``allowed`` may read ``year2``, and must not turn false as ``size2`` falls or ``rest2`` rises.
         """
-        indexed = narrowed(self._postings, probes.select("token")) if few_probes else self._postings
+        indexed = narrowed(self._postings, probes.select("token"), stored=False) if few_probes else self._postings
         # Spark sizes postings by the table they were exploded from, and would broadcast more than it thinks.
         probes = as_side(probes, 1).withColumnRenamed("token1", "token").hint("merge")
         return self._crowds.join(indexed, probes, may_match=allowed).where(allowed)

@@ -79,7 +79,8 @@ def jaccard_scores(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     names = F.expr("inline(array(struct(year1 AS year, id1 AS id), struct(year2 AS year, id2 AS id)))")
     named = pairs.select(names).distinct()
-    baskets = build_baskets(narrowed(lines.where(F.isnotnull("item")), named)).withColumnRenamed("basket", "tokens")
+    lines = narrowed(lines.where(F.isnotnull("item")), named, stored=False)
+    baskets = build_baskets(lines).withColumnRenamed("basket", "tokens")
     baskets = materialize(baskets.join(named, list(BASKET_KEYS)), "baskets")
     scored = with_overlap(pairs, baskets, baskets, BASKET_KEYS, "left")
     return scored.select(*pairs.columns, "size1", "size2", "overlap", jaccard_similarity().alias("similarity"))

@@ -194,12 +194,13 @@ def collect_weighted_sets(weights: DataFrame, dictionary: DataFrame) -> SetColle
 def collect_queries(queries: DataFrame, id_col: str, items_col: str, dictionary: DataFrame) -> SetCollection:
     """Make a collection of item lists that are to be looked up in the collection that owns ``dictionary``.
 
-    Unknown items count towards a set's size but get no token. Queries without items stay, as empty sets.
+    Unknown items count towards a set's size but get no token. Queries without items stay, as empty sets. Rows
+    with one id make one set.
     """
     items = queries.select(id_col, F.explode_outer(F.array_distinct(items_col)).alias("item"))
     encoded = (
-        lookup(items, narrowed(dictionary, items.select("item").distinct()), ["item"], "left")
+        lookup(items, narrowed(dictionary, items.select("item"), stored=False), ["item"], "left")
         .groupBy(id_col)
-        .agg(F.count("item").cast("int").alias("size"), F.sort_array(F.collect_set("token")).alias("tokens"))
+        .agg(F.size(F.collect_set("item")).alias("size"), F.sort_array(F.collect_set("token")).alias("tokens"))
     )
     return fold_copies(encoded, [id_col], apart=())

@@ -1,11 +1,13 @@
 """Balanced joins, ranking and graph passes."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketloom import settings
+from basketloom.operators.common import graph
 from basketloom.operators.common.graph import connected_components, greedily_covered
 from basketloom.operators.common.ranking import with_position
 from basketloom.operators.common.skew import fan_out, lookup
@@ -63,7 +65,15 @@ def test_greedy_walk_in_many_shares_equals_the_sequential_one(spark, configure):
     for earlier, later in sorted(edges, key=lambda edge: edge[1]):
         if earlier not in covered:
             covered.add(later)
-    graph = spark.createDataFrame(
+    walked = spark.createDataFrame(
         [(-earlier, -later, later) for earlier, later in edges], "earlier long, later long, place int"
     )
-    assert_rows(greedily_covered(graph), [(-node,) for node in covered])
+    assert_rows(greedily_covered(walked), [(-node,) for node in covered])
+
+
+def test_passes_of_the_greedy_walk_follow_the_longest_chain_and_not_the_shares(spark, configure):
+    configure({settings.TASK_EDGES.key: 200})
+    chains = spark.range(2400).selectExpr("id AS earlier", "id + 600 AS later", "id AS place")
+    with mock.patch.object(graph, "_shares", wraps=graph._shares) as passes:
+        assert_rows(greedily_covered(chains), [(node,) for node in range(3000) if node // 600 % 2])
+    assert passes.call_count <= 3

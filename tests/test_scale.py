@@ -1,15 +1,19 @@
 """The shape of plans, and inputs on which anything quadratic would not finish."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from basketloom import settings
+from basketloom.operators.common.tuning import narrowed
 from basketloom.operators.similarity import counting, families, funnel, items, joins, neighbours, scoring
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.sets import collect_sets
 from basketloom.plans import baskets as basket_plans
 from basketloom.plans import joins as join_plans
 from basketloom.sources import files
-from basketloom.sources.scratch import materialize, scratch_scope
+from basketloom.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.comparing import assert_rows, rows_of
 
 COPIES = 60_000
@@ -36,6 +40,20 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_no_local_folder_stands_in_for_a_missing_checkpoint_folder():
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(session, "table")
+
+
+def test_exploded_keys_are_measured_before_they_are_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table, seed = spark.range(10**6), materialize(spark.range(1), "seed")
+    few, many = (seed.selectExpr(f"explode(sequence(id, {count})) AS key") for count in (10, 100_000))
+    assert narrowed(table, few.toDF("id"), stored=False).count() == 11
+    assert narrowed(table, many.selectExpr("xxhash64(key) AS id"), stored=False) is table
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     before = materialize(spark.range(3), "numbers")
     with scratch_scope(spark):
@@ -111,6 +129,28 @@ def test_the_pairs_of_a_hot_prefix_token_are_counted_without_listing_them(spark)
     assert_rows(funnel.pruning_funnel(collect_sets(lines), [50, 90]), expected)
 
 
+def test_the_funnel_shuffles_no_row_per_pair_of_short_baskets(spark, configure):
+    # Thirty-two common items, so that hardly two baskets have the same tail.
+    configure({settings.PAIR_LANE_ROWS.key: 64, "spark.sql.adaptive.enabled": "false"})
+    item = "explode(transform(sequence(1, 12), n -> pmod(xxhash64(id, n), 32))) AS item"
+    counts = funnel.pruning_funnel(collect_sets(spark.range(1500).selectExpr("int(id % 2) AS year", "id", item)), [80])
+    [row], shuffled = counts.collect(), 0
+    nodes = [counts._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(child) for child in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffled += node.metrics().apply("shuffleRecordsWritten").value()
+    assert 0 < shuffled < row.after_prefix / 10
+
+
+@pytest.mark.parametrize("common", [1, 2])
+def test_top_pairs_of_baskets_that_share_only_what_all_of_them_hold(spark, common):
+    item = f"explode(transform(sequence(1, 8), n -> if(n <= {common}, -n, 8 * id + n))) AS item"
+    baskets = collect_sets(spark.range(200_000).selectExpr("int(id % 2) AS year", "id", item))
+    expected = [(rank, 0, 0, 1, 2 * rank - 1, common, common / (16 - common)) for rank in range(1, 101)]
+    assert_rows(neighbours.top_pairs(baskets, 100), expected)
+
+
 @pytest.fixture(scope="module")
 def giant_and_small(spark):
     """Baskets of two items each, and one more that holds all of their items."""
