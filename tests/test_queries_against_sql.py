@@ -9,6 +9,7 @@ import pytest
 from basketloom import plans
 from basketloom.plans import purchase_log
 from tests.comparing import assert_matches_sql
+from tests.result_types import assert_result_types
 
 MODULES = [
     importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)
@@ -34,4 +35,6 @@ def shared_preparation():
 
 @pytest.mark.parametrize(("query", "sql"), DEFINED_IN_SQL)
 def test_query_equals_its_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), sql, tables)
+    result = query(spark, tables)
+    assert_result_types(query.__name__, result)
+    assert_matches_sql(result, sql, tables)
