@@ -1,7 +1,7 @@
 """From raw documents to token ids for training, in five stages of ``basketloom.llm``.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that the
-stage before it kept. All but the last return the columns of ``docs``. An empty table passes through as empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
+the stage before it kept. All but the last return the columns of ``docs``. An empty table passes through as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and bring ``n_chars`` up to date. All rows stay, and clean ones are unchanged."""
+    """Replace every secret by a marker and bring ``n_chars`` up to date. All rows stay, clean ones unchanged."""
     use_small_batches(spark)
     ledger = SecretLedger(spark, scratch_path(spark, "secret-ledger"))
     redacted = redact_secrets(ledger.scan(docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))))
