@@ -57,10 +57,11 @@ def cut_words(docs: DataFrame, stretches: DataFrame, min_words: int = 1) -> Data
         batch = pa.record_batch({"text": texts.fill_null(""), "original": texts, "stretches": wanted})
         return pa.concat_arrays([_cut(part, min_words) for part in small_slices([batch])])
 
-    listed = stretches.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
+    # The steps in between go by the name of a result column, so that they cannot clash with any other.
+    listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
     result = F.col("removed_spans")
     return (
-        annotate(docs, materialize(listed, "cuts"))
+        annotate(docs, materialize(stretches.groupBy(*ROW_KEY).agg(listed), "cuts"))
         .withColumn("removed_spans", cut(F.make_valid_utf8("text"), "removed_spans"))
         .withColumns({name: result[name] for name in ("text", "removed_spans", "removed_words")})
     )

@@ -2,8 +2,8 @@
 
 Within a band of set sizes, a Jaccard threshold bounds the number of shingles in which two similar sets differ. A hash
 partitions all possible shingles into so many *parts* that those differences cannot spoil them all, and each part again
-into *cells*. A signature is a set's content in one subset of a part's cells, for every subset of a fixed size. Where two
-sets differ little within a part, one subset avoids the differences, and they share its signature.
+into *cells*. A signature is a set's content in one subset of a part's cells, for every subset of a fixed size. Where
+two sets differ little within a part, one subset avoids the differences, and they share its signature.
 
 There are somewhat more parts than that argument needs. Similar sets then share a known number of signatures, and each
 set can leave out all but one of that number. It leaves out its commonest, so boilerplate makes no candidates.
@@ -99,7 +99,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """Keep the first row of each component of ``jaccard_join``, unchanged. Of rows with equal id and text, one stays."""
+    """Keep the first row of each component of ``jaccard_join``, unchanged. Of rows equal in id and text, one stays."""
     later = _classify(docs, threshold, shingle_words, count_links=False).where(
         F.col("first") != F.struct(*ROW_KEY, "start")
     )

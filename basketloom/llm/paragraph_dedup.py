@@ -35,7 +35,7 @@ class MinHashBands:
 
     @classmethod
     def tuned(cls, threshold: Fraction, recall: float, max_hashes: int = 48) -> "MinHashBands":
-        """The longest bands, so the fewest chance collisions, that find a pair at the threshold with this ``recall``."""
+        """The longest bands, which collide least by chance, that reach ``recall`` for pairs at the threshold."""
         if not 0 < recall < 1:
             raise ValueError(f"The recall must be between 0 and 1, got {recall}")
 

@@ -61,7 +61,7 @@ FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 
 
 def labelled_severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.SeverityModel:
-    """A model of the grades clean, mild and severe, learnt from the ``toxic`` flags in ``<data_dir>/labels.parquet``."""
+    """A model of the grades clean, mild and severe, learnt from the ``toxic`` flags of the table ``labels``."""
     labels = load_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("grade"))
     return toxicity.train_severity_model(docs, labels, flag_levels=2)
 

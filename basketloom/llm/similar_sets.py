@@ -62,7 +62,7 @@ class Scheme(Protocol):
 
 @dataclass(frozen=True)
 class Shingling:
-    """A *unit* is a whole text, or a line that has a word. Its set holds its phrases of ``width`` words, A-Z lowered."""
+    """A *unit* is a whole text, or a line with a word. Its set holds its phrases of ``width`` words, A-Z lowered."""
 
     width: int = 5
     by_line: bool = False

@@ -1,12 +1,12 @@
-"""Removing long verbatim repeats with a sparse suffix array (after Lee and others, 2022; Grabowski and Raniszewski, 2015).
+"""Removing long verbatim repeats (Lee and others, 2022) with a sparse suffix array (Grabowski and Raniszewski, 2015).
 
 Every window of ``min_words`` words chooses one position by its content, a minimiser, so equal windows choose alike, and
 only the suffixes at these positions are kept. They are sorted over the whole cluster, which makes neighbours of those
 that start alike. Comparing neighbours extends each match to the right, and doing so again on the reversed prefixes
-extends it to the left. A window repeats if both extensions are long enough, and overlapping windows merge into passages.
+extends it to the left. A window repeats if both extensions are long enough. Overlapping windows merge into passages.
 
-A suffix carries only the words of the windows that chose it, so no text is ever fetched for a pair. Its first words, the
-*head*, are one 64-bit hash, and the words on either side are 32-bit hashes.
+A suffix carries only the words of the windows that chose it, so no text is ever fetched for a pair. Its first words,
+the *head*, are one 64-bit hash, and the words on either side are 32-bit hashes.
 """
 
 from collections.abc import Iterator

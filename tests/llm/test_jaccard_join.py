@@ -21,11 +21,12 @@ def all_pairs_join(rows: list[tuple], threshold: Fraction) -> list[tuple]:
         return one != other and shared > 0 and shared >= threshold * (len(sets[one]) + len(sets[other]) - shared)
 
     roots = components(len(rows), linked)
+    named = [(doc_id, root) for (doc_id, _), root in zip(rows, roots) if doc_id is not None]
     return [
         (
             doc_id,
             len(sets[number]),
-            min((row[0] for row, root in zip(rows, roots) if root == roots[number] and row[0] is not None), default=None),
+            min((other for other, root in named if root == roots[number]), default=None),
             sum(linked(number, other) for other in range(len(rows))),
         )
         for number, (doc_id, _) in enumerate(rows)

@@ -21,7 +21,7 @@ def by_every_window(rows: list[tuple], min_words: int) -> list[tuple]:
 
 
 def patchwork(min_words: int) -> list[tuple]:
-    """Texts with overlapping parts of one passage, just under and over the least length, and a crowd that shares one."""
+    """Texts with overlapping parts of one passage, around the least length, and a crowd that shares one."""
     rng, source, rows = random.Random(min_words), prose(1, 5 * min_words), []
     for doc_id in range(240):
         start, length = rng.randrange(3 * min_words), rng.randrange(min_words - 2, 2 * min_words)
