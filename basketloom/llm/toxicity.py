@@ -4,8 +4,8 @@ A text has one score, a weighted sum of its sparse features, and the grades cut
 P(grade > k) = sigmoid(score - threshold k). All grades share the weights, so the few severe examples learn from the
 many mild ones, and the probabilities of the grades can never contradict each other.
 
-The features of a text are its lower-case words and their stems, each valued ln(1 + count). Weights are never negative,
-so no amount of harmless text around an insult can hide it.
+The features of a text are its lower-case words and their stems. They are valued by the logarithm of their counts, and
+count for more in a short text. Weights are never negative, so no amount of harmless text can outweigh them.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,10 @@ from basketloom.llm.documents import whole_text
 from basketloom.llm.words import NOT_ALPHANUMERIC, Words, hash_bytes, small_slices
 from basketloom.sources.scratch import materialize
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
+
+# A feature counts double in a text of this many words, and hardly more than once in a much longer one.
+_SHORT_WORDS = 100
 
 # A feature is tried only if it is at least this many times as common in toxic examples as in clean ones.
 _LEAST_LIFT = 2
@@ -41,21 +44,24 @@ class Training:
 
     max_examples: int = 40_000
     max_features: int = 1_024
-    penalty: float = 0.3
+    penalty: float = 1.0
 
 
 def _features(texts: pa.Array) -> Lists:
-    """The hash of every word of each text, and a different one of its stem."""
+    """The hash of every word of each text, and those of its stems."""
     words = Words.split(pc.utf8_lower(texts), separators=NOT_ALPHANUMERIC)
-    stems = ~hash_bytes(words.data, words.starts, np.minimum(words.ends - words.starts, _STEM_BYTES))
-    return Lists(np.stack([words.hashes.values, stems], axis=1).ravel(), 2 * words.offsets)
+    lengths = words.ends - words.starts
+    stems = (hash_bytes(words.data, words.starts, np.minimum(lengths, size)) + size for size in _STEM_BYTES)
+    features = np.stack([words.hashes.values, *stems], axis=1)
+    return Lists(features.ravel(), features.shape[1] * words.offsets)
 
 
-def _count_known(index: pd.Index, texts: pa.Array) -> tuple[Lists, np.ndarray]:
-    """The numbers of those of each text's features that are in the index, and how often the text has each."""
+def _known_features(index: pd.Index, texts: pa.Array) -> tuple[Lists, np.ndarray]:
+    """The numbers of those of each text's features that are in the index, and their values."""
     features = _features(texts)
     known, counts = features.where(index.get_indexer(features.values) >= 0).distinct_hashes()
-    return known.with_values(index.get_indexer(known.values)), counts
+    words = features.sizes[known.owners] / (1 + len(_STEM_BYTES))
+    return known.with_values(index.get_indexer(known.values)), np.log1p(counts * (1 + _SHORT_WORDS / words))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -75,8 +81,8 @@ class SeverityModel:
         def exceeds(texts: pa.Array) -> pa.Array:
             index, scores = pd.Index(self.features), []
             for batch in small_slices([pa.record_batch({"text": texts})]):
-                known, counts = _count_known(index, batch["text"])
-                scores.append(known.with_values(self.weights[known.values] * np.log1p(counts)).sums())
+                known, values = _known_features(index, batch["text"])
+                scores.append(known.with_values(self.weights[known.values] * values).sums())
             chances = _sigmoid(np.concatenate(scores)[:, None] - self.thresholds)
             return Lists(chances.ravel(), np.arange(len(texts) + 1) * len(self.thresholds)).to_arrow()
 
@@ -144,9 +150,9 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
 def _sparse_rows(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index = pd.Index(features)
     for batch in small_slices(batches):
-        known, counts = _count_known(index, batch["text"])
+        known, values = _known_features(index, batch["text"])
         rows = batch.select(["example", "grade"]).append_column("columns", known.to_arrow())
-        yield rows.append_column("counts", known.with_values(counts).to_arrow())
+        yield rows.append_column("values", known.with_values(values).to_arrow())
 
 
 def _refined(columns: Lists, values: np.ndarray, flags: np.ndarray, weights: np.ndarray, levels: int) -> np.ndarray:
@@ -166,13 +172,13 @@ def train_severity_model(
     """
     examples = _examples(docs, labels, training.max_examples)
     features = _telling_features(examples, training.max_features)
-    schema = "example bigint, grade int, columns array<bigint>, counts array<bigint>"
+    schema = "example bigint, grade int, columns array<bigint>, values array<double>"
     rows = examples.mapInArrow(partial(_sparse_rows, features), schema).toArrow().sort_by("example")
     grades = rows["grade"].to_numpy()
     if not grades.any():
         return SeverityModel(features[:0], np.zeros(0), np.array([np.inf]))
-    columns, counts = (Lists.from_arrow(rows[name].combine_chunks()) for name in ("columns", "counts"))
-    values = np.log1p(counts.values)
+    columns = Lists.from_arrow(rows["columns"].combine_chunks())
+    values = rows["values"].combine_chunks().flatten().to_numpy()
     weights, thresholds = fit_ordinal(columns, values, grades, len(features), training.penalty)
     if grades.max() == 1 and flag_levels > 1:
         grades = _refined(columns, values, grades, weights, flag_levels)
