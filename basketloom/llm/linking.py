@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketloom.llm.arrays import Lists
 from basketloom.operators.common.graph import connected_components, lowest_connected
-from basketloom.operators.common.skew import lookup
+from basketloom.operators.common.skew import fan_out, lookup
 from basketloom.settings import Setting
 from basketloom.sources.scratch import materialize
 
@@ -95,18 +95,21 @@ def _seat(nodes: DataFrame, closeness: Fraction) -> DataFrame:
 
 
 def _tiles(blocked: DataFrame) -> DataFrame:
-    """The pairs ``(block1, block2)`` that share a signature, except those within a close family."""
-    blocks = materialize(blocked.select(F.explode("signatures").alias("signature"), "block").distinct(), "blocks")
-    blocks = blocks.withColumn("family", F.col("block.family"))
-    return (
-        blocks.select("signature", F.col("block").alias("block1"))
+    """The sets ``(left, right)`` of every two blocks that share a signature, except within a close or lone family."""
+    blocks = blocked.select(F.explode("signatures").alias("signature"), "block", "family", "members").distinct()
+    blocks = materialize(blocks, "blocks")
+    visits = (
+        blocks.select("signature", "members", F.col("block").alias("block1"))
         .join(blocks.select("signature", "family").distinct(), "signature")
-        .where("block1.family < family OR (block1.family = family AND NOT family.close)")
-        .join(blocks.withColumnRenamed("block", "block2"), ["signature", "family"])
-        .where("block1 <= block2")
-        .select("block1", "block2")
-        .distinct()
+        .where("block1.family < family OR (block1.family = family AND NOT family.close AND members > 1)")
     )
+    hosts = blocks.select("signature", "family", F.col("block").alias("block2"))
+    pairs = fan_out(visits, hosts, ["signature", "family"]).where("block1 <= block2").select("block1", "block2")
+    tiles = pairs = materialize(pairs.distinct(), "tiles")
+    contents = blocked.groupBy("block").agg(F.collect_list(F.struct("node", "copies", "shingles", "signatures")))
+    for key, side in (("block1", "left"), ("block2", "right")):
+        tiles = lookup(tiles, contents.toDF(key, side), [key], uses=pairs, bulky=True)
+    return tiles.select("left", "right")
 
 
 def link_sets(nodes: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
@@ -127,14 +130,7 @@ def link_sets(nodes: DataFrame, threshold: Fraction, count_links: bool) -> DataF
     blocked = lookup(seated, materialize(families, "families"), ["family"], uses="members").withColumn(
         "block", F.struct("family", F.pmod(F.xxhash64("node"), "blocks").alias("number"))
     )
-    contents = blocked.groupBy("block").agg(F.collect_list(F.struct("node", "copies", "shingles", "signatures")))
-    compared = (
-        _tiles(blocked)
-        .join(contents.toDF("block1", "left"), "block1")
-        .join(contents.toDF("block2", "right"), "block2")
-        .select("left", "right")
-        .mapInArrow(partial(_link_tiles, threshold), "node1 bigint, node2 bigint, links bigint")
-    )
+    compared = _tiles(blocked).mapInArrow(partial(_link_tiles, threshold), "node1 bigint, node2 bigint, links bigint")
     at_home = blocked.where("family.close").select("node", "family.home", F.col("all_copies") - F.col("copies"))
     edges = materialize(compared.union(at_home), "links")
     components = connected_components(edges.where("node1 != node2"))
