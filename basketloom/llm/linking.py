@@ -38,12 +38,13 @@ def _overlaps(left: Lists, right: Lists) -> np.ndarray:
         return overlaps
 
     def slabs(lists: Lists) -> Iterator[np.ndarray]:
-        columns = np.searchsorted(common, lists.values) % len(common)
-        found = common[columns] == lists.values
-        rows, columns = lists.owners[found], columns[found]
+        order = np.argsort(lists.values)
+        columns = np.searchsorted(common, lists.values[order]) % len(common)
+        found = common[columns] == lists.values[order]
+        rows, columns = lists.owners[order[found]], columns[found]
         for start in range(0, len(common), _MATRIX_COLUMNS):
             slab = np.zeros((len(lists), min(_MATRIX_COLUMNS, len(common) - start)), np.float32)
-            inside = (columns >= start) & (columns < start + _MATRIX_COLUMNS)
+            inside = slice(*np.searchsorted(columns, (start, start + _MATRIX_COLUMNS)))
             slab[rows[inside], columns[inside] - start] = 1
             yield slab
 

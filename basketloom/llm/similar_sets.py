@@ -149,7 +149,9 @@ def _candidates(docs: DataFrame, sets: DataFrame, shingling: Shingling, scheme:
     totals = sets.agg(F.zeroifnull(F.sum("copies")), F.zeroifnull(F.sum(F.col("copies") * F.col("n_shingles")))).first()
     slots = slots_for(scheme.expected_signatures(*totals))
     texts = keyed_texts(docs)
-    packs = texts.select("text").mapInArrow(partial(_sign_units, shingling, scheme, slots), PACK_SCHEMA)
+    # Packs depend on the order of the rows. Sorting makes a task that is run again send the very same ones.
+    in_order = texts.sortWithinPartitions("row_hash").select("text")
+    packs = in_order.mapInArrow(partial(_sign_units, shingling, scheme, slots), PACK_SCHEMA)
     shared = materialize(shared_buckets(packs), "shared")
     sizes = materialize(shared.groupBy("bucket").agg(F.count("*").alias("members")), "bucket-sizes")
     wanted = (
