@@ -1,6 +1,6 @@
 """Folder trees of whole files, such as pictures and saved datasets.
 
-Executors list and open the files. Spark's own file sources list on the driver, hide names that start with ``_`` or
+Executors list and open the files. Spark's own file sources list in one process, hide names that start with ``_`` or
 ``.``, make no row for an empty file and refuse one over 2 GB; none of that holds here.
 """
 
