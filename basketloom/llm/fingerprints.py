@@ -8,7 +8,7 @@ runs in the JVM.
 """
 
 import math
-from collections.abc import Sequence
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,64 +17,87 @@ from basketloom.llm.documents import text_address, whole_text
 from basketloom.operators.common.skew import lookup
 from basketloom.sources.scratch import materialize
 
-# The share of the lexicon in each random subset.
-SUBSET_SHARES = (2 / 3,) * 3 + (1 / 4,) * 4 + (1 / 16,) * 6 + (1 / 64,) * 8 + (1 / 256,) * 6 + (1 / 1024,) * 4
+# Terms are kept as 32-bit hashes. Two bits of these are both 0 for a random quarter of the lexicon.
+_BIT_PAIRS = [0b11 << place for place in range(0, 30, 2)]
 
 # A lexicon of up to this many terms, eight bytes each, is broadcast.
 _BROADCAST_TERMS = 2_000_000
 
 
 def _terms(text: Column) -> Column:
-    """The distinct runs of letters, marks and digits of a text in lower case, as 64-bit hashes."""
-    terms = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]"), "")
-    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+    """The runs of letters, marks and digits of a text in lower case, with empty strings among them."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = math.log(20), max_idf: float = math.log(5000)) -> DataFrame:
-    """A stored table ``(term, documents)`` of the terms whose inverse document frequency is within the band.
+    """A stored table ``(term, documents)`` of the hashed terms whose inverse document frequency is within the band.
 
     That frequency is ln(rows / rows with the term) over all of ``docs``, with repeated and empty rows counted. The
     upper end bounds the lexicon at ``exp(max_idf)`` times the terms of an average document, whatever the corpus size.
     """
-    counts = docs.select(F.explode(_terms(whole_text())).alias("term")).groupBy("term").count()
+    terms = docs.select(F.explode(F.array_distinct(_terms(whole_text()))).alias("term")).where("term != ''")
+    counts = terms.groupBy(F.xxhash64("term")).count()
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     return materialize(counts.where(idf.between(min_idf, max_idf)).toDF("term", "documents"), "lexicon")
 
 
-def _subset_hash(terms: Column, seed: int, share: float) -> Column:
-    """The hash of those terms that are in the subset, or the empty string if none is."""
-    bound = round((2 * share - 1) * (2**31 - 1))
-    digest = F.xxhash64(F.filter(terms, lambda term: F.hash(term, F.lit(seed)) <= bound))
-    of_nothing = F.hex(F.xxhash64(F.array().cast("array<int>")))
-    return F.replace(F.hex(digest), of_nothing, F.lit(""))
+def _with_subsets(texts: DataFrame, large: int, chains: int, depth: int) -> DataFrame:
+    """Add one column for each random subset of the lexicon, with those of the sorted ``terms`` that are in it."""
 
+    def part(terms: str, pair: int, quarter: bool) -> Column:
+        return F.filter(terms, lambda term: term.bitwiseAND(pair) == 0 if quarter else term.bitwiseAND(pair) != 0)
 
-def fingerprint_texts(
-    texts: DataFrame, lexicon: DataFrame, shares: Sequence[float] = SUBSET_SHARES, min_terms: int = 5
-) -> DataFrame:
-    """A stored table ``(address, fingerprint)`` for the distinct values of ``text``; see ``text_address``.
+    texts = texts.withColumns({f"large{pair}": part("terms", pair, quarter=False) for pair in _BIT_PAIRS[:large]})
+    draws = [random.Random(chain).sample(_BIT_PAIRS, depth) for chain in range(chains)]
+    sources = ["terms"] * chains
+    for level, pairs in enumerate(zip(*draws)):
+        names = [f"small{level}_{chain}" for chain in range(chains)]
+        quarters = (part(source, pair, quarter=True) for source, pair in zip(sources, pairs))
+        texts, sources = texts.withColumns(dict(zip(names, quarters))), names
+    return texts
 
-    A fingerprint is the hash for the whole lexicon and then one for each subset, in hexadecimal and joined by ``-``.
-    Fewer than ``min_terms`` terms of the lexicon do not identify a text, so the first hash is then that of the text
-    itself. Null and empty texts thus share one fingerprint, and an empty lexicon tells only exact copies.
-    """
-    terms = texts.select(whole_text().alias("text")).select(text_address(F.col("text")).alias("address"), "text")
-    terms = terms.select("address", F.posexplode_outer(_terms(F.col("text"))).alias("place", "term"))
+
+def _known_terms(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``(address, terms)``: the sorted, distinct terms of each distinct text that are in the lexicon."""
+    terms = (
+        texts.select(whole_text().alias("text"))
+        .withColumn("address", text_address(F.col("text")))
+        .select("address", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
+        .withColumn("term", F.xxhash64("term"))
+    )
     if lexicon.count() <= _BROADCAST_TERMS:
         marked = terms.join(F.broadcast(lexicon), "term", "left")
     else:
         marked = lookup(terms, lexicon, ["term"], "left")
     known = F.col("documents").isNotNull()
     # The first row of each text always stays, so that a text without known terms is not lost.
-    kept = (
-        marked.where(known | (F.coalesce("place", F.lit(0)) == 0))
+    return (
+        marked.where(known | (F.col("place") == 0))
         .select("address", F.when(known, F.hash("term")).alias("term"))
         .groupBy("address")
         .agg(F.sort_array(F.collect_set("term")).alias("terms"))
     )
-    whole = F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.xxhash64("address"))
-    subsets = (_subset_hash(F.col("terms"), seed, share) for seed, share in enumerate(shares))
-    return materialize(kept.select("address", F.concat_ws("-", F.hex(whole), *subsets).alias("fingerprint")), "prints")
+
+
+def fingerprint_texts(
+    texts: DataFrame, lexicon: DataFrame, large: int = 3, chains: int = 5, depth: int = 5, min_terms: int = 5
+) -> DataFrame:
+    """A stored table ``(address, fingerprint)`` for the distinct values of ``text``; see ``text_address``.
+
+    A fingerprint is the hash for the whole lexicon and then one for each subset, in hexadecimal and joined by ``-``,
+    with nothing for a subset in which the text has no term. ``large`` subsets hold three quarters of the lexicon each.
+    Each of the ``chains`` takes a quarter of it, then a quarter of that, and so on to ``depth``.
+
+    Fewer than ``min_terms`` terms of the lexicon do not identify a text, so the first hash is then that of the text
+    itself. Null and empty texts thus share one fingerprint, and an empty lexicon tells only exact copies.
+    """
+    subsets = _with_subsets(_known_terms(texts, lexicon), large, chains, depth)
+    whole = F.hex(F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.xxhash64("address")))
+    hashes = (
+        F.when(F.size(name) > 0, F.hex(F.xxhash64(name))).otherwise("")
+        for name in subsets.drop("address", "terms").columns
+    )
+    return materialize(subsets.select("address", F.concat_ws("-", whole, *hashes).alias("fingerprint")), "prints")
 
 
 def with_fingerprint(docs: DataFrame, lexicon: DataFrame) -> DataFrame:

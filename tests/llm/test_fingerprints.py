@@ -25,7 +25,8 @@ def test_fingerprints_ignore_order_and_terms_outside_the_band(spark):
     others = [prose(seed, 150, vocabulary=2000) + ["everywhere"] for seed in range(1, 200)]
     docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(variants + others)])
     prints = [row[2] for row in rows_of(with_fingerprint(docs, build_lexicon(docs, math.log(2), math.log(40))))[:4]]
-    same, shuffled, partly, unrelated = spark.range(1).select([likeness(F.lit(prints[0]), F.lit(p)) for p in prints]).first()
+    scores = [likeness(F.lit(prints[0]), F.lit(other)) for other in prints]
+    same, shuffled, partly, unrelated = spark.range(1).select(scores).first()
     assert same == shuffled == 1 > partly > unrelated
 
 
