@@ -1,11 +1,12 @@
-"""BPE encoding through a table of distinct words, and decoding through a table of pieces.
+"""BPE encoding through a table of distinct words, and decoding through a join to a table of pieces.
 
 A corpus has far fewer distinct words than words, so the tokenizer sees each only once. Its ids then go back to the
-places where the word stands: the frequent words, which would be hot keys, by a broadcast of bounded size, and all others
-by a shuffled join. This needs a tokenizer that drops white space and never merges across it.
+places where the word stands: the frequent words, which would be hot keys, by a broadcast of bounded size, and all
+others by a shuffled join. This needs a tokenizer that drops white space and never merges across it.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,17 +17,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketloom.llm.arrays import Lists, offsets_of, ranges
+from basketloom.llm.arrays import Lists, offsets_of
 from basketloom.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, whole_text, words_of
 from basketloom.llm.frequent import most_frequent
 from basketloom.llm.words import hash_bytes
 from basketloom.operators.common.skew import lookup
 from basketloom.settings import Setting
-from basketloom.sources.scratch import materialize
+from basketloom.sources.scratch import materialize, scratch_path, scratch_scope, write_table
 
 # Words of the table that are broadcast. It never changes a result.
 BROADCAST_WORDS = Setting("spark.basketloom.broadcastWords", 1 << 20)
@@ -34,7 +35,9 @@ BROADCAST_WORDS = Setting("spark.basketloom.broadcastWords", 1 << 20)
 # Longer words are never broadcast, which bounds the size in bytes too.
 _BROADCAST_WORD_BYTES = 32
 
+_HASHED_AT_ONCE = 1 << 16
 _RARE = -1
+_RARE_SCHEMA = f"{ROW_KEY_SCHEMA}, position int, word string"
 
 
 @dataclass(frozen=True)
@@ -58,10 +61,13 @@ class WordTokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The table of words takes the place of the tokenizer's cache, which would outlive it in a reused worker.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
 
 def _encode_words(tokenizer: WordTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     loaded = None
     for batch in batches:
         loaded = loaded or tokenizer.load()
@@ -77,6 +83,8 @@ def build_word_table(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
 
 
 def _hash_words(words: pa.Array) -> np.ndarray:
+    if len(words) > _HASHED_AT_ONCE:
+        return np.concatenate([_hash_words(words[: len(words) // 2]), _hash_words(words[len(words) // 2 :])])
     lengths = pc.binary_length(words).to_numpy().astype(np.int64)
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary())), b"")
     return hash_bytes(joined[0].as_py() + bytes(8), offsets_of(lengths)[:-1], lengths)
@@ -86,8 +94,9 @@ def _look_up(
     frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array, Lists]]:
     """Each batch with all its ``words`` end to end, and their row numbers among the frequent words, or ``_RARE``."""
-    known, index = frequent.value
+    known, index = frequent.value, None
     for batch in batches:
+        index = pd.Index(_hash_words(known)) if index is None else index
         words = batch["words"].flatten()
         rows = index.get_indexer(_hash_words(words)).astype(np.int32)
         equal = pc.equal(known.take(pa.array(rows, mask=rows < 0)), words).fill_null(False)
@@ -99,7 +108,8 @@ def _rare_words(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch, words, rows in _look_up(frequent, batches):
         rare = rows.with_values(np.arange(len(words))).where(rows.values == _RARE)
         positions = pa.array(rare.values - rows.offsets[rare.owners], pa.int32())
-        yield batch.take(rare.owners).append_column("position", positions).append_column("word", words.take(rare.values))
+        placed = batch.take(rare.owners).append_column("position", positions)
+        yield placed.append_column("word", words.take(rare.values))
 
 
 def _outlines(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,32 +117,37 @@ def _outlines(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield batch.append_column("outline", rows.to_arrow())
 
 
-def _fill_outlines(frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = Lists(*frequent_ids.value)
-    for batch in batches:
-        outline = Lists.from_arrow(batch["outline"])
-        rare = outline.values == _RARE
-        sources = (rare, Lists.from_arrow(batch["rare_ids"].flatten())), (~rare, table.take(outline.values[~rare]))
+def _filled(outline: Column, rare_ids: Column, frequent_ids: Broadcast) -> Column:
+    """The ids of a text: those of the frequent words in its outline, with those of the rare ones in the gaps."""
+
+    @F.arrow_udf("array<int>")
+    def filled(outlines: pa.Array, rare_words: pa.Array) -> pa.Array:
+        rows = Lists.from_arrow(outlines)
+        rare = rows.values == _RARE
+        frequent_words = Lists(*frequent_ids.value).take(rows.values[~rare])
+        sources = (rare, Lists.from_arrow(rare_words.flatten())), (~rare, frequent_words)
         sizes = np.empty(len(rare), np.int64)
         for places, words in sources:
             sizes[places] = words.sizes
         starts = offsets_of(sizes)
         ids = np.empty(starts[-1], np.int32)
         for places, words in sources:
-            ids[ranges(starts[:-1][places], words.sizes)] = words.values
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": Lists(ids, starts[outline.offsets]).to_arrow()})
+            ids[np.repeat(places, sizes)] = words.values
+        return Lists(ids, starts[rows.offsets]).to_arrow()
+
+    return filled(outline, rare_ids)
 
 
 def _broadcast_frequent(table: DataFrame) -> tuple[Broadcast, Broadcast]:
-    """The frequent words with an index of their hashes, and their ids in the same order."""
+    """The frequent words, no two with the same hash, and their ids in the same order."""
     spark = table.sparkSession
     frequent = most_frequent(table.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES), BROADCAST_WORDS.get(spark))
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    hashes = pd.Index(_hash_words(frequent["word"].combine_chunks()))
-    unique = ~hashes.duplicated()
+    unique = ~pd.Index(_hash_words(frequent["word"].combine_chunks())).duplicated()
     words, ids = (frequent[name].combine_chunks().filter(unique) for name in ("word", "ids"))
-    ids = Lists.from_arrow(ids)
-    return spark.sparkContext.broadcast((words, hashes[unique])), spark.sparkContext.broadcast((ids.values, ids.offsets))
+    ids, broadcast = Lists.from_arrow(ids), spark.sparkContext.broadcast
+    narrow = ids.values.astype(np.min_scalar_type(ids.values.max(initial=0)))
+    return broadcast(words), broadcast((narrow, ids.offsets.astype(np.int32)))
 
 
 def encode(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -140,60 +155,38 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
 
     Nothing is truncated or padded. Null, empty and blank texts give no ids, and repeated rows each give their own row.
     """
-    table = build_word_table(docs, tokenizer)
-    frequent, frequent_ids = _broadcast_frequent(table)
     split = docs.select(F.col("doc_id").cast("bigint"), *row_key(), words_of(whole_text()).alias("words"))
-    rare = split.drop("doc_id").mapInArrow(partial(_rare_words, frequent), f"{ROW_KEY_SCHEMA}, position int, word string")
-    rare_ids = (
-        lookup(rare, table, ["word"], uses="count")
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
-    )
+    path = scratch_path(docs.sparkSession, "rare-ids")
+    with scratch_scope(docs.sparkSession):
+        table = build_word_table(docs, tokenizer)
+        frequent, frequent_ids = _broadcast_frequent(table)
+        rare = split.drop("doc_id").mapInArrow(partial(_rare_words, frequent), _RARE_SCHEMA)
+        by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids")
+        rare_ids = write_table(lookup(rare, table, ["word"], uses="count").groupBy(*ROW_KEY).agg(by_position), path)
     # What meets the rare words' ids is not the text but an outline, with one number per word.
     return (
         split.mapInArrow(partial(_outlines, frequent), f"doc_id bigint, {ROW_KEY_SCHEMA}, outline array<int>")
-        .join(materialize(rare_ids, "rare-ids"), ROW_KEY, "left")
-        .mapInArrow(partial(_fill_outlines, frequent_ids), "doc_id bigint, ids array<int>")
+        .join(rare_ids, ROW_KEY, "left")
+        .select("doc_id", _filled(F.col("outline"), F.col("rare_ids"), frequent_ids).alias("ids"))
     )
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather consecutive pieces into texts. A ``row`` that is not null starts the next text."""
-
-    def texts(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        tokens = pa.concat_batches(parts)
-        firsts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
-        known = offsets_of(tokens["piece"].is_valid().to_numpy(zero_copy_only=False))
-        pieces = pa.ListArray.from_arrays(known[np.append(firsts, -1)], tokens["piece"].drop_null())
-        return pa.record_batch({"row": tokens["row"].take(firsts), "text": pc.binary_join(pieces, " ")})
-
-    waiting = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(firsts):
-            last = firsts[-1].as_py()
-            yield texts([*waiting, batch.slice(0, last)])
-            waiting, batch = [], batch.slice(last)
-        waiting.append(batch)
-    if waiting:
-        yield texts(waiting)
-
-
 def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Replace ``ids`` by ``text``: their pieces, special ones included, joined by spaces.
 
-    Null and unknown ids are skipped, and null or empty lists give the empty text. The table of pieces is as large as
-    the vocabulary, and is broadcast. So a row's ids stay together and in order, and nothing is shuffled.
+    Null and unknown ids are skipped, and null or empty lists give the empty text. The table ``(id, piece)`` is as large
+    as the vocabulary, so it is broadcast and each task joins its ids to it. They keep their order, and unlike in a join
+    of exploded rows, no token becomes a row of its own.
     """
     vocabulary = tokenizer.load().get_vocab()
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    others = [name for name in encoded.columns if name.lower() not in ("ids", "text")]
-    row = F.struct(F.lit(True).alias("ids"), *(F.col(f"`{name}`") for name in others))
-    tokens = (
-        encoded.select(row.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-        .select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece")
-    )
-    texts = tokens.mapInArrow(_join_pieces, tokens.withColumnRenamed("piece", "text").schema)
-    return texts.select("row.*", "text").drop("ids")
+    pieces = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    pieces = encoded.sparkSession.sparkContext.broadcast(pieces)
+
+    def join(ids: pa.Array) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), pieces.value["id"])
+        ends = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        known_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))[ends]
+        joined = pa.ListArray.from_arrays(known_before, pieces.value["piece"].take(matches.drop_null()))
+        return pc.binary_join(joined, " ")
+
+    return encoded.withColumn("text", F.arrow_udf(join, "string")("ids")).drop("ids")

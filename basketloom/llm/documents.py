@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# ASCII white space, as the inside of a character class.
-SPACE = r"\x20\x09-\x0D"
-
 # The columns of ``row_key``. Sorting by them gives the order of documents.
 ROW_KEY = ["id_order", "row_hash"]
 ROW_KEY_SCHEMA = "id_order bigint, row_hash bigint"
@@ -22,7 +19,8 @@ def whole_text() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{SPACE}]"), "")
+    """The words of a text. In Java's patterns, white space is that of ASCII only."""
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def text_address(text: Column) -> Column:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.llm.documents import ROW_KEY, SPACE, row_key, whole_text, words_of
+from basketloom.llm.documents import ROW_KEY, row_key, whole_text, words_of
 from basketloom.sources.scratch import write_table
 
 
@@ -110,7 +110,7 @@ def measure(docs: DataFrame) -> DataFrame:
     earlier line; ``n_symbols``, the characters ``#*$%&|<>``; ``n_letters``; and ``n_capitals``.
     """
     text = F.col("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     characters = F.struct(
         _count_characters(text, "[#*$%&|<>]").alias("n_symbols"),
         _count_characters(text, r"\p{L}").alias("n_letters"),

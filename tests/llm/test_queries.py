@@ -37,7 +37,9 @@ def test_round_trip_digests(spark, small_tables):
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), digest(" ".join(map(str, ids))), digest(decoded)))
-    assert_rows(queries.bpe_round_trip(spark, small_tables), expected)
+    result = queries.bpe_round_trip(spark, small_tables)
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(result, expected)
 
 
 def test_toxicity_on_held_out_labels(spark, tmp_path):
