@@ -60,16 +60,16 @@ FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 """
 
 
-def labelled_severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.SeverityModel:
+def labelled_severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
     """A model of the grades clean, mild and severe, learnt from the ``toxic`` flags of the table ``labels``."""
     labels = load_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("grade"))
-    return toxicity.train_severity_model(docs, labels, flag_levels=2)
+    return toxicity.train_severity_model(load_documents(spark, data_dir), labels, flag_levels=2)
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 2, its grade, and whether it is rejected as toxic."""
     docs = load_documents(spark, data_dir).select("doc_id", "text")
-    return toxicity.with_severity(docs, labelled_severity_model(spark, docs, data_dir)).drop("text")
+    return toxicity.with_severity(docs, labelled_severity_model(spark, data_dir)).drop("text")
 
 
 def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

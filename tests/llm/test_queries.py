@@ -59,6 +59,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     rows += [(200, " ".join(edited(prose(5, 100), 0, 1))), (201, "my password=abcdefgh here"), *odd_rows()]
     labels = [(number, int(number % 4 == 0)) for number in range(150)]
     documents(spark, labels, "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     sourced = [(*row, ["a", "b", None][number % 3], row[1] and len(row[1]) or None) for number, row in enumerate(rows)]
     docs = with_clashes(documents(spark, sourced, "doc_id bigint, text string, source string, n_chars bigint"))
     docs = docs.selectExpr("*", "1 AS secrets", "2 AS toxic")
