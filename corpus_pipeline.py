@@ -19,9 +19,8 @@ from basketloom.sources.scratch import materialize, scratch_path
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones finds toxic. Null and empty texts are scored like any."""
-    use_small_batches(spark)
-    return drop_toxic(docs, queries.labelled_severity_model(spark, docs, sf_dir))
+    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts are scored like any."""
+    return drop_toxic(docs, queries.labelled_severity_model(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
