@@ -29,17 +29,18 @@ class Storage:
     """Opens the files of a listing inside a task, with one connection per root folder."""
 
     def __init__(self):
-        self._roots: dict[str, fs.FileSystem] = {}
+        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def under(self, root: str) -> fs.FileSystem:
+    def locate(self, root: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a root's URI, and what the paths under the root begin with there."""
         if root not in self._roots:
             system, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-            self._roots[root] = fs.SubTreeFileSystem(path, system)
+            self._roots[root] = system, f"{path.rstrip('/')}/"
         return self._roots[root]
 
     def open(self, root: str, path: str) -> pa.NativeFile:
-        tree = self.under(root)
-        return tree.base_fs.open_input_file(tree.base_path + path)
+        system, prefix = self.locate(root)
+        return system.open_input_file(prefix + path)
 
 
 def _list_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,10 +49,10 @@ def _list_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in batches:
         yield batch.filter(batch["size"].is_valid())
         for row in batch.filter(batch["size"].is_null()).to_pylist():
-            tree = storage.under(row["root"])
-            found = tree.base_fs.get_file_info(fs.FileSelector(tree.base_path + row["path"], recursive=recursive))
+            system, prefix = storage.locate(row["root"])
+            found = system.get_file_info(fs.FileSelector(prefix + row["path"], recursive=recursive))
             entries = [
-                row | {"path": entry.path[len(tree.base_path) :], "size": entry.size}
+                row | {"path": entry.path.removeprefix(prefix), "size": entry.size}
                 for entry in found
                 if entry.is_file or (entry.type == fs.FileType.Directory and not recursive)
             ]
@@ -74,8 +75,9 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         F.lit("").alias("path"),
         F.lit(None).cast("bigint").alias("size"),
     )
-    listing = listing.mapInArrow(lambda tops: _list_folders(False, _list_folders(False, tops)), _LISTING_SCHEMA)
-    listing = listing.repartition(cores, "path").mapInArrow(partial(_list_folders, True), _LISTING_SCHEMA)
+    listing = listing.mapInArrow(partial(_list_folders, False), _LISTING_SCHEMA)
+    for recursive in (False, True):
+        listing = listing.repartition(cores, "path").mapInArrow(partial(_list_folders, recursive), _LISTING_SCHEMA)
     listing = materialize(listing, "listing")
     work = listing.agg(F.zeroifnull(F.sum(F.col("size") + _OPEN_BYTES))).first()[0]
     return listing.repartition(max(cores, math.ceil(work / _TASK_BYTES)), "folder", "path")
