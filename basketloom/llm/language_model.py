@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from basketloom.llm.documents import keyed_texts, whole_text
 from basketloom.llm.frequent import most_frequent
 from basketloom.llm.words import Words, small_slices
 from basketloom.operators.common.skew import lookup
-from basketloom.sources.scratch import materialize
+from basketloom.sources.scratch import dropping_shuffle_files, materialize
 
 # The hash that stands for the end of a text.
 _END = 0
@@ -66,6 +67,10 @@ class ModelSettings:
     passes: int = 3
     shard_tokens: int = 4_000_000
 
+    def __post_init__(self):
+        if self.classes < 2 or self.classes % 2 or not self.features or self.smoothing <= 0:
+            raise ValueError("A model needs an even number of classes, a feature and a positive smoothing")
+
 
 def _tokens(texts: pa.Array) -> Lists:
     """The hashes of each text's words with A-Z lowered, and then its end."""
@@ -110,20 +115,21 @@ def _bin_tokens(frequent: pa.Table, all_mass: float, settings: ModelSettings) ->
 
 @dataclass(frozen=True)
 class _Choices:
-    """Sparse rows for both softmaxes of some tokens: which prior, which rows of weights, and which outcome came true."""
+    """Sparse rows for both softmaxes of some tokens: the prior, the rows of weights, and the true outcome."""
 
     priors: np.ndarray
     rows: np.ndarray
     outcomes: np.ndarray
 
-    def probabilities(self, priors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def odds(self, priors: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each choice's odds, their sum, and the place of the true outcome among all the odds."""
         logits = weights.take(self.rows[0], axis=0)
         for rows in self.rows[1:]:
             logits += weights.take(rows, axis=0)
         odds = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         odds *= priors.take(self.priors, axis=0)
-        odds /= (odds @ np.ones(odds.shape[1], np.float32))[:, None]
-        return odds
+        width = odds.shape[1]
+        return odds, odds @ np.ones(width, np.float32), np.arange(0, odds.size, width) + self.outcomes
 
 
 def _choices(numbers: Lists, cells: np.ndarray, settings: ModelSettings) -> Iterator[_Choices]:
@@ -145,17 +151,26 @@ def _choices(numbers: Lists, cells: np.ndarray, settings: ModelSettings) -> Iter
         yield _Choices(priors[batch], rows[:, batch], outcomes[batch])
 
 
+def _packed(update: np.ndarray) -> bytes:
+    """Compressed, an update costs about what its shard has changed, and not the whole table."""
+    return zstandard.compress(update.tobytes(), 1)
+
+
+def _unpacked(update: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(update.as_py()), np.int16)
+
+
 def _average_block(updates: pa.Table) -> pa.Table:
     tokens = updates["tokens"].to_numpy()
-    total = sum(np.frombuffer(update.as_buffer(), np.int16) * count for update, count in zip(updates["update"], tokens))
-    mean = np.rint(total / tokens.sum()).astype(np.int16).tobytes()
+    total = sum(_unpacked(update) * count for update, count in zip(updates["update"], tokens))
+    mean = _packed(np.rint(total / tokens.sum()).astype(np.int16))
     first = updates.slice(0, 1)
     return pa.table({"block": first["block"], "shard": first["shard"], "tokens": [tokens.sum()], "update": [mean]})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the stored table ``(token, count)`` of all training tokens, which are told apart by 64-bit hashes."""
+    """``counts`` is the stored table ``(token, count)`` of all training tokens, each as a 64-bit hash."""
 
     settings: ModelSettings
     counts: DataFrame
@@ -165,9 +180,9 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base_score, score)`` for every row.
 
-        ``score`` is the model's log10 probability of the text, and ``base_score`` that of the smoothed counts alone. All
-        tokens that training did not see are one outcome. ``n_known`` counts the others. A null or empty text is just
-        its end, and repeated rows each get the same scores.
+        ``score`` is the model's log10 probability of the text, and ``base_score`` that of the smoothed counts alone.
+        All tokens that training did not see are one outcome. ``n_known`` counts the others. A null or empty text is
+        just its end, and repeated rows each get the same scores.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         scored = texts.mapInArrow(self.network.score, _SCORE_SCHEMA)
@@ -205,25 +220,29 @@ class _Network:
     def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Train a copy of the weights on one shard, and return how they changed."""
         bins, weights = self.bins.value, self.weights.value.copy()
-        visits, seen = np.full(len(weights), _PRIOR_VISITS, np.float64), 0
-        columns = np.arange(self.settings.classes)
+        visits, seen = np.full(len(weights), _PRIOR_VISITS), 0
+        # Scattered additions are most of the work. Seen as complex numbers, the weights need only half as many.
+        pairs, width = weights.view(np.complex64).ravel(), self.settings.classes // 2
+        columns = np.tile(np.arange(width), 2 * _BATCH_TOKENS)
         for batch in small_slices(batches):
             numbers = self._numbered(_tokens(batch["text"]))
             seen += len(numbers.values)
             for choices in _choices(numbers, bins["cells"], self.settings):
-                gradient = choices.probabilities(bins["priors"], weights)
-                gradient[np.arange(len(gradient)), choices.outcomes] -= 1
-                np.add.at(visits, choices.rows.ravel(), 1.0)
-                steps = (-self.settings.learning_rate / np.sqrt(visits[choices.rows])).astype(np.float32)
-                for rows, step in zip(choices.rows * len(columns), steps):
-                    np.add.at(weights.ravel(), (rows[:, None] + columns).ravel(), (gradient * step[:, None]).ravel())
+                gradient, scale, true = choices.odds(bins["priors"], weights)
+                gradient.ravel()[true] -= scale
+                np.add.at(visits, choices.rows.ravel(), 1)
+                steps = -self.settings.learning_rate / (np.sqrt(visits.take(choices.rows), dtype=np.float32) * scale)
+                for rows, step in zip(choices.rows * width, steps):
+                    places = np.repeat(rows, width)
+                    places += columns[: len(places)]
+                    np.add.at(pairs, places, np.einsum("ij,i->ij", gradient, step).view(np.complex64).ravel())
         if seen:
             update = np.rint((weights - self.weights.value) / _UPDATE_STEP).clip(-(2**15), 2**15 - 1).astype(np.int16)
             yield pa.record_batch(
                 {
                     "block": pa.array(range(_UPDATE_BLOCKS), pa.int32()),
                     "tokens": [seen] * _UPDATE_BLOCKS,
-                    "update": [block.tobytes() for block in np.array_split(update, _UPDATE_BLOCKS)],
+                    "update": list(map(_packed, np.array_split(update, _UPDATE_BLOCKS))),
                 }
             )
 
@@ -234,8 +253,8 @@ class _Network:
             numbers = self._numbered(tokens)
             ratios = []
             for choices in _choices(numbers, bins["cells"], self.settings):
-                chances = choices.probabilities(bins["priors"], self.weights.value)
-                chance = chances[np.arange(len(chances)), choices.outcomes].astype(np.float64)
+                odds, total, true = choices.odds(bins["priors"], self.weights.value)
+                chance = odds.take(true) / total.astype(np.float64)
                 ratios.append(chance / bins["priors"][choices.priors, choices.outcomes])
             rare = tokens.where(numbers.values < 0)
             distinct, uses = rare.distinct_hashes()
@@ -267,8 +286,9 @@ def _averaged_update(network: _Network, texts: DataFrame, shards: int) -> np.nda
         updates = updates.groupBy("block", "shard").applyInArrow(_average_block, _UPDATE_SCHEMA)
         if shards == 1:
             break
-    blocks = b"".join(updates.toArrow().sort_by("block")["update"].to_pylist())
-    return np.frombuffer(blocks, np.int16).reshape(-1, network.settings.classes) * _UPDATE_STEP if blocks else 0.0
+    with dropping_shuffle_files(texts.sparkSession):
+        blocks = list(map(_unpacked, updates.toArrow().sort_by("block")["update"]))
+    return np.concatenate(blocks).reshape(-1, network.settings.classes) * _UPDATE_STEP if blocks else 0.0
 
 
 def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
