@@ -9,6 +9,7 @@ runs in the JVM.
 
 import math
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,22 +42,31 @@ def build_lexicon(docs: DataFrame, min_idf: float = math.log(20), max_idf: float
     return materialize(counts.where(idf.between(min_idf, max_idf)).toDF("term", "documents"), "lexicon")
 
 
-def _with_subsets(texts: DataFrame, large: int, chains: int, depth: int) -> DataFrame:
+def _with_subsets(texts: DataFrame, large: int, levels: Sequence[int]) -> DataFrame:
     """Add one column for each random subset of the lexicon, with those of the sorted ``terms`` that are in it."""
 
     def part(terms: str, pair: int, quarter: bool) -> Column:
         return F.filter(terms, lambda term: term.bitwiseAND(pair) == 0 if quarter else term.bitwiseAND(pair) != 0)
 
+    def name(pairs: tuple[int, ...]) -> str:
+        return "_".join(["terms", *map(str, pairs)])
+
     texts = texts.withColumns({f"large{pair}": part("terms", pair, quarter=False) for pair in _BIT_PAIRS[:large]})
-    draws = [random.Random(chain).sample(_BIT_PAIRS, depth) for chain in range(chains)]
-    sources = ["terms"] * chains
-    for level, pairs in enumerate(zip(*draws)):
-        names = [f"small{level}_{chain}" for chain in range(chains)]
-        quarters = (part(source, pair, quarter=True) for source, pair in zip(sources, pairs))
-        texts, sources = texts.withColumns(dict(zip(names, quarters))), names
+    chance, subsets = random.Random(0), [()]
+    for branches in levels:
+        subsets = [
+            (*pairs, pair)
+            for pairs in subsets
+            for pair in chance.sample([pair for pair in _BIT_PAIRS if pair not in pairs], branches)
+        ]
+        texts = texts.withColumns({name(pairs): part(name(pairs[:-1]), pairs[-1], quarter=True) for pairs in subsets})
     return texts
 
 
+def _subset_hash(terms: Column, bits: int) -> Column:
+    return F.when(F.size(terms) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(terms), 64 - bits))).otherwise("")
+
+
 def _known_terms(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``(address, terms)``: the sorted, distinct terms of each distinct text that are in the lexicon."""
     terms = (
@@ -80,21 +90,22 @@ def _known_terms(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def fingerprint_texts(
-    texts: DataFrame, lexicon: DataFrame, large: int = 3, chains: int = 5, depth: int = 5, min_terms: int = 5
+    texts: DataFrame, lexicon: DataFrame, large: int = 3, levels: Sequence[int] = (6, 3, 1, 1, 1), min_terms: int = 5
 ) -> DataFrame:
     """A stored table ``(address, fingerprint)`` for the distinct values of ``text``; see ``text_address``.
 
     A fingerprint is the hash for the whole lexicon and then one for each subset, in hexadecimal and joined by ``-``,
     with nothing for a subset in which the text has no term. ``large`` subsets hold three quarters of the lexicon each.
-    Each of the ``chains`` takes a quarter of it, then a quarter of that, and so on to ``depth``.
+    The first of the ``levels`` draws that many quarters of it, the next that many quarters of each of those, and so on.
 
     Fewer than ``min_terms`` terms of the lexicon do not identify a text, so the first hash is then that of the text
     itself. Null and empty texts thus share one fingerprint, and an empty lexicon tells only exact copies.
     """
-    subsets = _with_subsets(_known_terms(texts, lexicon), large, chains, depth)
+    subsets = _with_subsets(_known_terms(texts, lexicon), large, levels)
     whole = F.hex(F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.xxhash64("address")))
+    # Small subsets serve to compare two fingerprints, not to look one up, so 32 bits are enough for them.
     hashes = (
-        F.when(F.size(name) > 0, F.hex(F.xxhash64(name))).otherwise("")
+        _subset_hash(F.col(name), bits=64 if name.startswith("large") else 32)
         for name in subsets.drop("address", "terms").columns
     )
     return materialize(subsets.select("address", F.concat_ws("-", whole, *hashes).alias("fingerprint")), "prints")
