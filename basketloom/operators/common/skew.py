@@ -102,14 +102,16 @@ def lookup(
     how: str = "inner",
     uses: str | DataFrame | None = None,
     bulky: bool = False,
+    wide: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most a few rows per key.
 
     A small table is broadcast. Otherwise both are shuffled, and the keys that many rows ask for are split. To find
     these, ``uses`` may name a column of ``table`` that counts them, or give a cheaper table with the keys of ``rows``.
+    A column cannot tell of keys that the table lacks, so in a left join the table must then hold every crowded key.
 
     A ``bulky`` table has rows far larger than the files from which Spark estimates them, such as decoded pictures.
-    It is never broadcast, and its keys are split much sooner.
+    It is never broadcast, and its keys are split much sooner. So are those of ``wide`` rows, such as whole texts.
     """
     if not bulky and fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
@@ -117,7 +119,7 @@ def lookup(
         counts = table.select(*on, F.col(uses).alias("count"))
     else:
         counts = (rows if uses is None else uses).groupBy(*on).count()
-    lane_rows = (settings.PAIR_LANE_ROWS if bulky else settings.LOOKUP_LANE_ROWS).get(rows.sparkSession)
+    lane_rows = (settings.PAIR_LANE_ROWS if bulky or wide else settings.LOOKUP_LANE_ROWS).get(rows.sparkSession)
     return Crowds.find(counts, on, lane_rows).join(rows, table.hint("merge") if bulky else table, how)
 
 

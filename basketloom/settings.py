@@ -17,7 +17,7 @@ class Setting:
         return value
 
 
-# Rows of one key that a task may hold in a many-to-many join, or a join to pictures, before the key is split.
+# Rows of one key that a task may hold in a many-to-many join, or one of pictures or texts, before the key is split.
 PAIR_LANE_ROWS = Setting("spark.basketloom.pairLaneRows", 512)
 
 # Rows of one key that a task may hold in a many-to-one join before the key is split.

@@ -30,6 +30,13 @@ def test_lookup_spreads_a_hot_key_and_equals_a_plain_join(spark, configure, how)
     assert largest_task_share(lookup(rows, table, ["key"], how)) < 0.25
 
 
+def test_lookup_splits_the_keys_of_wide_rows_sooner(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", settings.LOOKUP_LANE_ROWS.key: 10_000})
+    rows, table = spark.range(3000).selectExpr("id", "id DIV 3000 AS key"), spark.range(50).toDF("key")
+    assert largest_task_share(lookup(rows, table, ["key"])) == 1
+    assert largest_task_share(lookup(rows, table, ["key"], wide=True)) < 0.25
+
+
 def test_fan_out_spreads_the_partners_of_a_single_row(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(3).selectExpr("id AS key")
