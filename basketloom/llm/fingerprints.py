@@ -114,7 +114,7 @@ def fingerprint_texts(
 def with_fingerprint(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each row's ``fingerprint``. Equal texts get equal ones."""
     rows = docs.drop("fingerprint").select(text_address(whole_text()).alias("address"), F.struct("*").alias("row"))
-    return lookup(rows, fingerprint_texts(docs, lexicon), ["address"]).select("row.*", "fingerprint")
+    return lookup(rows, fingerprint_texts(docs, lexicon), ["address"], wide=True).select("row.*", "fingerprint")
 
 
 def likeness(fingerprint1: Column, fingerprint2: Column) -> Column:

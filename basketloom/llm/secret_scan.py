@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketloom.llm.documents import text_address, whole_text
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.common.tuning import narrowed
+from basketloom.settings import PAIR_LANE_ROWS
 from basketloom.sources.files import exists
 from basketloom.sources.scratch import dropping_shuffle_files, materialize
 
@@ -105,9 +106,11 @@ class SecretLedger:
         blobs = versions.select(text_address(whole_text()).alias("blob"), whole_text().alias("text"))
         uses = materialize(blobs.groupBy("blob").agg(F.count("*").alias("uses")), "blobs")
         self._scan_unseen(blobs, uses)
-        found = materialize(self._secrets().join(uses, "blob"), "secrets")
+        # A clean blob with many copies is listed too, so that the join knows to spread them over tasks.
+        listed = F.isnotnull("secrets") | (F.col("uses") > PAIR_LANE_ROWS.get(self.spark))
+        found = materialize(uses.join(self._secrets(), "blob", "left").where(listed), "secrets")
         rows = versions.drop("secrets").select(text_address(whole_text()).alias("blob"), F.struct("*").alias("row"))
-        return lookup(rows, found, ["blob"], "left", uses="uses").select(
+        return lookup(rows, found, ["blob"], "left", uses="uses", wide=True).select(
             "row.*", F.coalesce("secrets", F.array()).alias("secrets")
         )
 

@@ -187,6 +187,8 @@ def classify_units(docs: DataFrame, shingling: Shingling, scheme: Scheme, count_
     linked = lookup(linked.drop("first"), materialize(classes, "classes"), ["component"], uses="members")
     repeated = sets.drop("n_shingles").join(linked, _SET_KEY, "left").where("copies > 1 OR class_first IS NOT NULL")
     links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+    # Units without words match no set. Keys of their own keep them from all meeting in one task.
+    units = units.withColumn("set_hash", F.expr("if(n_shingles > 0, set_hash, row_hash)"))
     return lookup(units, materialize(repeated, "repeated"), _SET_KEY, "left", uses="copies").select(
         *(name for name in units.columns if name not in _SET_KEY),
         F.coalesce("class_first", "first", place).alias("first"),
