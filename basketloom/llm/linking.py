@@ -90,7 +90,7 @@ def _seat(nodes: DataFrame, closeness: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("shingles", "centre")).cast("bigint")
     sizes = F.size("shingles").cast("bigint") + F.size("centre")
     close = shared * (closeness.numerator + closeness.denominator) >= sizes * closeness.numerator
-    return lookup(nodes.join(homes, "node"), centres, ["home"], uses=homes).select(
+    return lookup(nodes.join(homes, "node"), centres, ["home"], uses=homes, wide=True).select(
         "node", "copies", "shingles", "signatures", F.struct("home", close.alias("close")).alias("family")
     )
 
@@ -128,7 +128,7 @@ def link_sets(nodes: DataFrame, threshold: Fraction, count_links: bool) -> DataF
         F.sum("copies").alias("all_copies"),
         F.ceil(volume / BLOCK_SHINGLES.get(nodes.sparkSession)).alias("blocks"),
     )
-    blocked = lookup(seated, materialize(families, "families"), ["family"], uses="members").withColumn(
+    blocked = lookup(seated, materialize(families, "families"), ["family"], uses="members", wide=True).withColumn(
         "block", F.struct("family", F.pmod(F.xxhash64("node"), "blocks").alias("number"))
     )
     compared = _tiles(blocked).mapInArrow(partial(_link_tiles, threshold), "node1 bigint, node2 bigint, links bigint")
