@@ -6,23 +6,18 @@ them into components, and the earliest paragraph of each component stays.
 
 import itertools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm.arrays import Lists, mix
 from basketloom.llm.cutting import cut_words
-from basketloom.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts
+from basketloom.llm.documents import ROW_KEY
 from basketloom.llm.similar_sets import Shingling, Signatures, classify_units, exact_threshold
-from basketloom.llm.words import Words, small_slices
-from basketloom.operators.common.skew import lookup
-from basketloom.sources.scratch import materialize
+from basketloom.llm.suffix_dedup import repeated_stretches
 
 
 @dataclass(frozen=True)
@@ -64,30 +59,6 @@ class MinHashBands:
         return Signatures(Lists(signatures.T.ravel(), np.arange(len(sets) + 1) * self.bands), numbers, 0 * numbers)
 
 
-def _excerpts(passage_words: int, excerpt_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_slices(batches):
-        words = Words.split(batch["text"], lower=True)
-        starts, _, _ = words.minimisers(words.line_offsets(), passage_words, excerpt_words)
-        texts = words.text_of(starts)
-        yield pa.record_batch(
-            {name: batch[name].take(texts) for name in ROW_KEY}
-            | {"start": starts - words.offsets[texts]}
-            | {"excerpt": words.phrase_hashes(starts, excerpt_words).view(np.int64)}
-        )
-
-
-def _pasted_excerpts(docs: DataFrame, passage_words: int, excerpt_words: int) -> DataFrame:
-    """The excerpts of long paragraphs that occur more than once, each with the ``first`` place where it does."""
-    choose = partial(_excerpts, passage_words, excerpt_words)
-    excerpts = keyed_texts(docs).mapInArrow(choose, f"{ROW_KEY_SCHEMA}, start bigint, excerpt bigint")
-    excerpts = materialize(excerpts, "excerpts")
-    firsts = excerpts.groupBy("excerpt").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start")).alias("first")
-    )
-    repeated = lookup(excerpts, materialize(firsts.where("copies > 1"), "firsts"), ["excerpt"], uses="copies")
-    return repeated.withColumn("end", F.col("start") + excerpt_words)
-
-
 def paragraph_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.995
 ) -> DataFrame:
@@ -112,9 +83,9 @@ def remove_repeated_paragraphs(
 
     Only runs of repeated paragraphs with ``min_words`` in all are cut, so headings and stock phrases stay.
 
-    A passage that was pasted into the middle of different paragraphs does not make them similar as wholes. Within a
-    paragraph, every ``pasted_words`` words therefore also choose an excerpt of ``min_words`` by content, and an excerpt
-    that has occurred before is cut too. So no verbatim passage of that length survives twice. None turns this off.
+    A passage that was pasted into the middle of different paragraphs does not make them similar as wholes. Every word
+    that lies in ``pasted_words`` words which occurred before is therefore cut too, wherever the lines break. So a
+    verbatim passage of at least that length goes from end to end. None turns this off.
 
     Repeats within a document count. Null and empty texts stay as they are. Rows with equal id and text are one
     document: they get the same result and are no repeats of each other.
@@ -122,10 +93,8 @@ def remove_repeated_paragraphs(
     if min_words < 1 or (pasted_words is not None and pasted_words < min_words):
         raise ValueError("min_words must be at least 1, and at most pasted_words")
 
-    def later(units: DataFrame) -> DataFrame:
-        return units.where(F.col("first") != F.struct(*ROW_KEY, "start")).select(*ROW_KEY, "start", "end")
-
-    repeats = later(paragraph_classes(docs, threshold, shingle_words, recall))
+    paragraphs = paragraph_classes(docs, threshold, shingle_words, recall)
+    repeats = paragraphs.where(F.col("first") != F.struct(*ROW_KEY, "start")).select(*ROW_KEY, "start", "end")
     if pasted_words is not None:
-        repeats = repeats.union(later(_pasted_excerpts(docs, pasted_words, min_words)))
+        repeats = repeats.unionByName(repeated_stretches(docs, pasted_words, lower=True))
     return cut_words(docs, repeats, min_words)

@@ -47,6 +47,7 @@ def _ranks(*keys: np.ndarray) -> np.ndarray:
 class _SparseSuffixes:
     min_words: int
     head_words: int
+    lower: bool = False
 
     @property
     def reach(self) -> int:
@@ -62,7 +63,7 @@ class _SparseSuffixes:
 
     def heads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
-            words = Words.split(batch["text"])
+            words = Words.split(batch["text"], self.lower)
             starts, _, _ = words.minimisers(words.offsets, self.min_words, self.head_words)
             yield pa.record_batch(self._located(batch, words, starts))
 
@@ -70,7 +71,7 @@ class _SparseSuffixes:
         """The suffixes at each text's ``positions``. Both contexts run outwards from the head and are padded with 0."""
         steps = np.arange(self.reach)
         for batch in small_slices(batches):
-            words = Words.split(batch["text"])
+            words = Words.split(batch["text"], self.lower)
             wanted = Lists.from_arrow(batch["positions"])
             chosen = np.stack(words.minimisers(words.offsets, self.min_words, self.head_words))
             chosen = chosen[:, np.searchsorted(chosen[0], wanted.values + words.offsets[wanted.owners])]
@@ -137,11 +138,14 @@ class _SparseSuffixes:
         return repeats, at_edge
 
 
-def repeated_stretches(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Row key, ``start`` and ``end`` in words of stretches that together cover exactly the windows seen before."""
+def repeated_stretches(docs: DataFrame, min_words: int = 50, lower: bool = False) -> DataFrame:
+    """Row key, ``start`` and ``end`` in words of stretches that together cover exactly the windows seen before.
+
+    ``lower`` ignores the case of A to Z.
+    """
     if min_words < 2:
         raise ValueError(f"A repeat needs at least two words, got {min_words}")
-    index = _SparseSuffixes(min_words, head_words=min_words * 2 // 3)
+    index = _SparseSuffixes(min_words, head_words=min_words * 2 // 3, lower=lower)
     texts = keyed_texts(docs)
 
     # Most heads occur once. Their suffixes can match no neighbour, and are spared the sort.

@@ -72,6 +72,25 @@ def test_pasted_passages_go_and_stock_phrases_stay(spark):
     assert not any(removed.values())
 
 
+def test_pasted_passages_go_whole_wherever_their_lines_break(spark):
+    passage = prose(1, 137)
+    pastes = [
+        lines(passage[:25], passage[25:51]),
+        lines(passage[40:51], passage[51:81], passage[81:92]),
+        lines(passage[70:95], passage[95:120]).replace("w", "W"),
+        lines(*(passage[start : start + 20] for start in range(0, 137, 20))),
+        lines(passage),
+    ]
+    too_short = lines(passage[:25], passage[25:49])
+    rows = [
+        (seed, " ".join([*prose(100 + seed, 40), paste, *prose(200 + seed, 40)]))
+        for seed, paste in enumerate([lines(passage[:60], passage[60:]), *pastes, too_short])
+    ]
+    lengths = [0, 51, 52, 50, 137, 137, 0]
+    expected = [(seed, *cut(text, set(range(40, 40 + lengths[seed])))) for seed, text in rows]
+    assert_rows(remove_repeated_paragraphs(documents(spark, rows)), expected)
+
+
 def test_empty_table_and_bad_recall(no_documents):
     assert rows_of(remove_repeated_paragraphs(no_documents)) == []
     with pytest.raises(ValueError):
