@@ -22,7 +22,7 @@ def _passages(words: Words, stretches: pa.ListArray, min_words: int) -> tuple[np
     reached = np.maximum.accumulate(ends)
     opens = run_starts(texts) | (starts > np.roll(reached, 1))
     texts, starts, ends = texts[opens], starts[opens], reached[np.roll(opens, -1)]
-    long = ends - starts >= min_words
+    long = ends - starts >= np.minimum(min_words, np.diff(words.offsets)[texts])
     return texts[long], starts[long], ends[long]
 
 
@@ -47,9 +47,9 @@ def _cut(batch: pa.RecordBatch, min_words: int) -> pa.StructArray:
 def cut_words(docs: DataFrame, stretches: DataFrame, min_words: int = 1) -> DataFrame:
     """Cut the ``stretches`` (row key, ``start`` and ``end`` in words) out of ``text``.
 
-    Stretches that overlap or touch make one passage, which stays if it has fewer than ``min_words``. Adds
-    ``removed_spans``, in code points of the old text with the end exclusive, and ``removed_words``. The white space
-    around a passage stays, and a null text stays null.
+    Stretches that overlap or touch make one passage, which stays if it has fewer than ``min_words`` and is not the
+    whole text. Adds ``removed_spans``, in code points of the old text with the end exclusive, and ``removed_words``.
+    The white space around a passage stays, and a null text stays null.
     """
 
     @F.arrow_udf(_CUT_TYPE)

@@ -81,7 +81,8 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Cut every paragraph but the first of its component out of ``text``; see ``cut_words`` for the added columns.
 
-    Only runs of repeated paragraphs with ``min_words`` in all are cut, so headings and stock phrases stay.
+    Only runs of repeated paragraphs with ``min_words`` in all are cut, so headings and stock phrases stay. A
+    document that holds nothing but repeated paragraphs is cut however short it is.
 
     A passage that was pasted into the middle of different paragraphs does not make them similar as wholes. Every word
     that lies in ``pasted_words`` words which occurred before is therefore cut too, wherever the lines break. So a

@@ -35,7 +35,8 @@ def by_all_pairs(rows: list[tuple], min_words: int) -> list[tuple]:
 
     for number, ((row, words, _), root) in enumerate(zip(paragraphs, components(len(paragraphs), linked))):
         doomed[row].update(words if root != number else ())
-    return [(row[0], *cut(row[1], doomed[row], min_words)) for row in rows]
+    whole = {row for row in rows if len(doomed[row]) == len(WORD.findall(row[1] or ""))}
+    return [(row[0], *cut(row[1], doomed[row], 1 if row in whole else min_words)) for row in rows]
 
 
 def lines(*paragraphs: list[str]) -> str:
@@ -91,6 +92,13 @@ def test_pasted_passages_go_whole_wherever_their_lines_break(spark):
     assert_rows(remove_repeated_paragraphs(documents(spark, rows)), expected)
 
 
+def test_copies_of_short_documents_go(spark):
+    short = lines(prose(1, 20), prose(2, 9))
+    rows = [(1, short), (2, short), (3, f"{short}\nand more"), (4, "one"), (5, "one\n")]
+    result = remove_repeated_paragraphs(documents(spark, rows)).drop("removed_spans")
+    assert_rows(result, [(*rows[0], 0), (2, "", 29), (*rows[2], 0), (*rows[3], 0), (5, "\n", 1)])
+
+
 def test_empty_table_and_bad_recall(no_documents):
     assert rows_of(remove_repeated_paragraphs(no_documents)) == []
     with pytest.raises(ValueError):
