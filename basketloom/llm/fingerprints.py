@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketloom.llm.documents import text_address, whole_text
 from basketloom.operators.common.skew import lookup
+from basketloom.operators.common.tuning import narrowed
 from basketloom.sources.scratch import materialize
 
 # Terms are kept as 32-bit hashes. Two bits of these are both 0 for a random quarter of the lexicon.
@@ -24,22 +25,49 @@ _BIT_PAIRS = [0b11 << place for place in range(0, 30, 2)]
 # A lexicon of up to this many terms, eight bytes each, is broadcast.
 _BROADCAST_TERMS = 2_000_000
 
+# A text is taken for one of a crowd of copies if at least this share of its terms are too common for the band.
+_CROWD_SHARE = 0.75
+
 
 def _terms(text: Column) -> Column:
     """The runs of letters, marks and digits of a text in lower case, with empty strings among them."""
     return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
 
 
+def _common_without_crowds(texts: DataFrame, common: DataFrame, min_idf: float) -> DataFrame:
+    """``(term)``: those of the ``common`` terms that are too common even in the ``terms`` of texts outside crowds."""
+    listed = ", ".join(f"{term}L" for term in common.toArrow()["term"].to_pylist())
+    if not listed:
+        return common.select("term")
+    # Generating the pair as a row keeps Spark from splitting each text again for the filter.
+    pair = F.struct(F.size("terms").alias("size"), F.expr(f"filter(terms, term -> xxhash64(term) IN ({listed}))"))
+    others = texts.select(F.inline(F.array(pair))).toDF("size", "terms")
+    others = others.where(F.size("terms") < _CROWD_SHARE * F.col("size"))
+    # Every text is given the empty term, which thus counts the texts.
+    terms = others.select(F.explode(F.array_append("terms", "")).alias("term"))
+    counts = materialize(terms.groupBy("term").count(), "common-terms")
+    idf = F.log(F.lit(counts.agg(F.max("count")).first()[0] or 0) / F.col("count"))
+    return counts.where((idf < min_idf) & (F.col("count") > 1)).select(F.xxhash64("term").alias("term"))
+
+
 def build_lexicon(docs: DataFrame, min_idf: float = math.log(20), max_idf: float = math.log(5000)) -> DataFrame:
     """A stored table ``(term, documents)`` of the hashed terms whose inverse document frequency is within the band.
 
     That frequency is ln(rows / rows with the term) over all of ``docs``, with repeated and empty rows counted. The
-    upper end bounds the lexicon at ``exp(max_idf)`` times the terms of an average document, whatever the corpus size.
+    upper end bounds the lexicon at ``exp(max_idf)`` times the terms of an average document, whatever the corpus size,
+    and the lower end likewise bounds the terms that are too common.
+
+    A large crowd of exact or near copies makes all its own words too common. These terms are therefore counted again
+    without the texts that hold little else, and those that only such texts made common stay in the lexicon.
     """
-    terms = docs.select(F.explode(F.array_distinct(_terms(whole_text()))).alias("term")).where("term != ''")
-    counts = terms.groupBy(F.xxhash64("term")).count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return materialize(counts.where(idf.between(min_idf, max_idf)).toDF("term", "documents"), "lexicon")
+    texts = docs.select(F.array_remove(F.array_distinct(_terms(whole_text())), "").alias("terms"))
+    terms = texts.select(F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
+    counts = terms.groupBy(F.xxhash64("term")).count().toDF("term", "documents")
+    idf = F.log(F.lit(docs.count()) / F.col("documents"))
+    counts = materialize(counts.where(idf <= max_idf), "term-counts")
+    common = _common_without_crowds(texts, counts.where(idf < min_idf), min_idf)
+    too_common = counts.where(idf < min_idf).join(common, "term").select("term")
+    return materialize(counts.join(too_common, "term", "left_anti"), "lexicon")
 
 
 def _with_subsets(texts: DataFrame, large: int, levels: Sequence[int]) -> DataFrame:
@@ -69,12 +97,8 @@ def _subset_hash(terms: Column, bits: int) -> Column:
 
 def _known_terms(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``(address, terms)``: the sorted, distinct terms of each distinct text that are in the lexicon."""
-    terms = (
-        texts.select(whole_text().alias("text"))
-        .withColumn("address", text_address(F.col("text")))
-        .select("address", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
-        .withColumn("term", F.xxhash64("term"))
-    )
+    terms = texts.select("address", F.posexplode(_terms(F.col("text"))).alias("place", "term"))
+    terms = terms.withColumn("term", F.xxhash64("term"))
     if lexicon.count() <= _BROADCAST_TERMS:
         marked = terms.join(F.broadcast(lexicon), "term", "left")
     else:
@@ -89,6 +113,27 @@ def _known_terms(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def _all_terms(texts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Like ``_known_terms``, with every term of the texts at these ``addresses``."""
+    terms = F.transform(F.array_remove(_terms(F.col("text")), ""), lambda term: F.hash(F.xxhash64(term)))
+    wanted = narrowed(texts, addresses).dropDuplicates(["address"]).join(addresses, "address")
+    # Generating the list as a row keeps Spark from splitting each text again for every subset.
+    return wanted.select("address", F.explode(F.array(F.sort_array(F.array_distinct(terms)))).alias("terms"))
+
+
+def _fingerprints(terms: DataFrame, large: int, levels: Sequence[int], min_terms: int) -> DataFrame:
+    """A stored table ``(address, fingerprint)``, with null for the texts that have fewer than ``min_terms`` terms."""
+    subsets = _with_subsets(terms, large, levels)
+    whole = F.hex(F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.xxhash64("address")))
+    # Small subsets serve to compare two fingerprints, not to look one up, so 32 bits are enough for them.
+    hashes = (
+        _subset_hash(F.col(name), bits=64 if name.startswith("large") else 32)
+        for name in subsets.drop("address", "terms").columns
+    )
+    fingerprint = F.when(F.size("terms") >= min_terms, F.concat_ws("-", whole, *hashes))
+    return materialize(subsets.select("address", fingerprint.alias("fingerprint")), "prints")
+
+
 def fingerprint_texts(
     texts: DataFrame, lexicon: DataFrame, large: int = 3, levels: Sequence[int] = (6, 3, 1, 1, 1), min_terms: int = 5
 ) -> DataFrame:
@@ -98,17 +143,16 @@ def fingerprint_texts(
     with nothing for a subset in which the text has no term. ``large`` subsets hold three quarters of the lexicon each.
     The first of the ``levels`` draws that many quarters of it, the next that many quarters of each of those, and so on.
 
-    Fewer than ``min_terms`` terms of the lexicon do not identify a text, so the first hash is then that of the text
-    itself. Null and empty texts thus share one fingerprint, and an empty lexicon tells only exact copies.
+    Fewer than ``min_terms`` terms of the lexicon do not identify a text, so all its terms are then used, within the
+    band or not. Only a text without any term is hashed as it stands. Null and empty texts share one fingerprint.
     """
-    subsets = _with_subsets(_known_terms(texts, lexicon), large, levels)
-    whole = F.hex(F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.xxhash64("address")))
-    # Small subsets serve to compare two fingerprints, not to look one up, so 32 bits are enough for them.
-    hashes = (
-        _subset_hash(F.col(name), bits=64 if name.startswith("large") else 32)
-        for name in subsets.drop("address", "terms").columns
-    )
-    return materialize(subsets.select("address", F.concat_ws("-", whole, *hashes).alias("fingerprint")), "prints")
+    texts = texts.select(whole_text().alias("text")).withColumn("address", text_address(F.col("text")))
+    prints = _fingerprints(_known_terms(texts, lexicon), large, levels, min_terms)
+    unidentified = materialize(prints.where("fingerprint IS NULL").select("address"), "unidentified")
+    if unidentified.isEmpty():
+        return prints
+    by_all_terms = _fingerprints(_all_terms(texts, unidentified), large, levels, min_terms=0)
+    return prints.where("fingerprint IS NOT NULL").unionByName(by_all_terms)
 
 
 def with_fingerprint(docs: DataFrame, lexicon: DataFrame) -> DataFrame:

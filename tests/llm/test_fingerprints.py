@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.llm.fingerprints import build_lexicon, likeness, with_fingerprint
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, with_clashes, without_clashes
+from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashes, without_clashes
 
 
 def test_lexicon_holds_the_terms_within_the_band(spark):
@@ -30,11 +30,35 @@ def test_fingerprints_ignore_order_and_terms_outside_the_band(spark):
     assert same == shuffled == 1 > partly > unrelated
 
 
+def likeness_to_first(spark, texts: list[str], lexicon) -> list[float]:
+    rows = sorted(rows_of(with_fingerprint(documents(spark, list(enumerate(texts))), lexicon)))
+    return list(spark.range(1).select([likeness(F.lit(rows[0][2]), F.lit(row[2])) for row in rows[1:]]).first())
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    base, other = prose(0, 150) + ["everywhere"], prose(1, 150) + ["everywhere"]
+    crowd = [edited(base, seed, 1 + seed % 3) for seed in range(150)]
+    others = [prose(seed, 150) + ["everywhere"] for seed in range(1, 301)]
+    lexicon = build_lexicon(documents(spark, list(enumerate(map(" ".join, crowd + others)))))
+    texts = [*map(" ".join, [base, base[:-1], crowd[0], base[:100] + other[:50], other]), "\n ".join(base).upper()]
+    without_common, near, partly, unrelated, respelled = likeness_to_first(spark, texts, lexicon)
+    assert without_common == respelled == 1 > near > 0.7 > partly > 0.05 > unrelated
+
+
+def test_texts_outside_the_lexicon_are_compared_by_all_their_terms(spark, no_documents):
+    base = prose(0, 150)
+    texts = [*map(" ".join, [base, edited(base, 0, 1), prose(1, 150)]), "\n ".join(base).upper()]
+    near, unrelated, respelled = likeness_to_first(spark, texts, build_lexicon(no_documents))
+    assert respelled == 1 > near > 0.7 and unrelated < 0.05
+
+
 def test_odd_rows_agree_only_where_their_texts_do(spark, split_finely):
     docs = with_clashes(documents(spark, odd_rows()))
     rows = rows_of(without_clashes(with_fingerprint(docs, build_lexicon(docs))))
     pairs = {(text or "", fingerprint) for _, text, fingerprint in rows}
     assert len(rows) == len(odd_rows())
+    assert len(pairs) == len({text for text, _ in pairs})
+    pairs = {(text.lower().strip() or text, fingerprint) for text, fingerprint in pairs}
     assert len(pairs) == len({text for text, _ in pairs}) == len({fingerprint for _, fingerprint in pairs})
 
 
