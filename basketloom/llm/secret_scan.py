@@ -65,8 +65,9 @@ RULES = (
     ),
     SecretRule("forge_token", 1, r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", 1, r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("web_token", 1, r"eyJ[\w-]{8,2048}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("url_login", 1, r"://[^\s/:@]{1,128}:[^\s/@]{3,128}@"),
+    # A lone header matches with an empty group and is dropped, so it is not rescanned from each "eyJ" in it.
+    SecretRule("web_token", 2, r"eyJ[\w-]{8,}+(\.eyJ[\w-]{8,}+\.[\w-]{8,}+|)", group=1),
+    SecretRule("url_login", 2, r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
 
 

@@ -1,5 +1,6 @@
 """All credentials here are made up for the tests."""
 
+import time
 from dataclasses import replace
 
 from basketloom.llm.secret_scan import RULES, SecretLedger, SecretRule, redact_secrets
@@ -45,6 +46,22 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(history, stricter) == ([0, 0, 0, 1], 3 * len(RULES) + 3)
 
 
+def test_long_logins_and_web_tokens_are_found_in_blobs_that_older_rules_passed(spark, tmp_path):
+    login, token = f"://{'u' * 200}:{'p' * 5000}@", f"eyJ{'x' * 5000}.eyJ{'y' * 20}.{'z' * 20}"
+    docs = documents(spark, [(1, f"https{login}example.org"), (2, token), (3, f"Bearer%20{token}")])
+    path = str(tmp_path / "ledger")
+    SecretLedger(spark, path, [SecretRule(kind, 1, "absent") for kind in ("web_token", "url_login")]).scan(docs)
+    redacted = redact_secrets(SecretLedger(spark, path).scan(docs)).drop("secrets")
+    assert_rows(redacted, [(1, "https[SECRET]example.org"), (2, "[SECRET]"), (3, "Bearer%20[SECRET]")])
+
+
+def test_unfinished_logins_and_web_tokens_take_linear_time():
+    texts = ["eyJ" * 200_000, "eyJ" * 100_000 + "." + "eyJ" * 100_000, "://u:" * 100_000, "://" + "u:" * 200_000]
+    started = time.process_time()
+    assert not any(rule.spans(text) for rule in RULES for text in texts)
+    assert time.process_time() - started < 5
+
+
 def test_redaction_merges_overlapping_spans(spark, tmp_path):
     docs = documents(spark, [(1, f"é secret={HEX} and AKIA123456789012."), (2, None), (3, "clean")])
     redacted = redact_secrets(SecretLedger(spark, str(tmp_path / "ledger")).scan(docs))
