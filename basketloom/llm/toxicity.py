@@ -38,12 +38,11 @@ _STEP_SIZE = 0.2
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``max_examples`` distinct labelled texts, drawn by a hash, and their
-    ``max_features`` most telling features. ``penalty`` is the L1 cost of a unit of weight, in examples.
+    """The model is fitted on at most ``max_examples`` distinct labelled texts, drawn by a hash, and all their
+    telling features. ``penalty``, the L1 cost of a unit of weight in examples, selects among these.
     """
 
     max_examples: int = 40_000
-    max_features: int = 1_024
     penalty: float = 1.0
 
 
@@ -132,8 +131,8 @@ def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "clean": texts - toxic})
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that toxic examples have most surely more often than clean ones."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """The features that several toxic examples have, and markedly more often than clean ones."""
     toxic, clean = examples.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     lift = (F.col("toxic") / max(toxic, 1)) / ((F.col("clean") + 1) / (clean + 1))
     chosen = (
@@ -141,10 +140,9 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") > 1) & (lift >= _LEAST_LIFT))
-        .orderBy((F.col("toxic") * F.log(lift)).desc(), "feature")
-        .limit(limit)
+        .select("feature")
     )
-    return chosen.toArrow()["feature"].to_numpy().view(np.uint64)
+    return chosen.toArrow().sort_by("feature")["feature"].to_numpy().view(np.uint64)
 
 
 def _sparse_rows(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +169,7 @@ def train_severity_model(
     and of several the highest counts. Without a toxic example the model finds everything clean.
     """
     examples = _examples(docs, labels, training.max_examples)
-    features = _telling_features(examples, training.max_features)
+    features = _telling_features(examples)
     schema = "example bigint, grade int, columns array<bigint>, values array<double>"
     rows = examples.mapInArrow(partial(_sparse_rows, features), schema).toArrow().sort_by("example")
     grades = rows["grade"].to_numpy()

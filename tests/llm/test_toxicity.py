@@ -51,6 +51,16 @@ def test_flags_become_grades_and_odd_rows_stay(spark):
     assert_rows(without_clashes(drop_toxic(docs, model)), [row for row in rows if row[0] % 5 < 3] + odd_rows())
 
 
+def test_every_term_of_a_wide_toxic_vocabulary_counts(spark):
+    insults = [f"{number:04d}zork" for number in range(600)]
+    texts = [" ".join([*prose(seed, 8, vocabulary=50), insults[seed % 600]]) for seed in range(3600)]
+    texts += [" ".join(prose(seed, 9, vocabulary=50)) for seed in range(3600, 12_000)]
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_severity_model(docs, labels_of(spark, [(n, int(n < 3600)) for n in range(600, 11_400)]))
+    held_out = with_severity(docs, model).where("doc_id NOT BETWEEN 600 AND 11399")
+    assert_rows(held_out.groupBy(F.col("doc_id") < 600, "toxic").count(), [(True, True, 600), (False, False, 600)])
+
+
 def test_without_toxic_examples_everything_is_clean(spark, no_documents):
     model = train_severity_model(no_documents, labels_of(spark, []))
     assert rows_of(with_severity(no_documents, model)) == []
