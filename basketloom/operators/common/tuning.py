@@ -8,6 +8,9 @@ from basketloom.sources.scratch import materialize
 # Below this many bytes per core, Spark's splitting and coalescing by size leave cores idle.
 _SMALL_BYTES_PER_CORE = 32 << 20
 
+# Keys are hashed into this many cells, which bounds what a sieve broadcasts.
+_SIEVE_CELLS = 1 << 22
+
 
 def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -37,6 +40,16 @@ def narrowed(table: DataFrame, keys: DataFrame, stored: bool = True) -> DataFram
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def sieve(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a table, without shuffling it, into the rows that may have one of these keys and those that cannot.
+
+    There may be any number of keys. The more there are, the more other rows join the first part.
+    """
+    cell = F.pmod(F.xxhash64(*keys.columns), F.lit(_SIEVE_CELLS))
+    cells = F.broadcast(keys.select(cell.alias("_cell")).distinct())
+    return tuple(table.join(cells, cell == F.col("_cell"), how) for how in ("left_semi", "left_anti"))
+
+
 def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table over all cores ahead of costly per-row work. A large one is spread already and stays put."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -16,3 +16,17 @@ def split_finely(as_if_large, configure):
 @pytest.fixture
 def no_documents(spark):
     return documents(spark, [], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+
+
+@pytest.fixture
+def gathered_rows(spark, monkeypatch) -> list[int]:
+    """How many rows went into each shuffle that drops copies of whole texts."""
+    frame, counts = type(spark.range(0)), []
+    drop_duplicates = frame.dropDuplicates
+
+    def counted(rows, subset=None):
+        counts.append(rows.count())
+        return drop_duplicates(rows, subset)
+
+    monkeypatch.setattr(frame, "dropDuplicates", counted)
+    return counts

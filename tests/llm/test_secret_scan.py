@@ -3,6 +3,8 @@
 import time
 from dataclasses import replace
 
+import pyarrow as pa
+
 from basketloom.llm.secret_scan import RULES, SecretLedger, SecretRule, redact_secrets
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, with_clashes, without_clashes
@@ -70,3 +72,19 @@ def test_redaction_merges_overlapping_spans(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path, no_documents):
     assert rows_of(SecretLedger(spark, str(tmp_path / "ledger")).scan(no_documents)) == []
+
+
+def test_only_texts_with_copies_are_shuffled_for_a_scan(spark, tmp_path, gathered_rows):
+    rows = [(number, f"{HEX} note {min(number, 200)}") for number in range(203)]
+    ledger = SecretLedger(spark, str(tmp_path / "ledger"))
+    assert_rows(ledger.scan(documents(spark, rows)), [(*row, [("hex", 0, 32)]) for row in rows])
+    assert gathered_rows == [3]
+    assert ledger.entries().count() == 201
+
+
+def test_portable_rules_pass_over_clean_texts_and_no_others():
+    texts = ["nothing to see", *CASES, f"ghp_{HEX}0123", f"xoxb-{HEX}"]
+    for rule in (rule for rule in RULES if rule.portable):
+        suspects = set(rule.suspects(pa.array(texts)))
+        assert 0 not in suspects
+        assert suspects >= {row for row, text in enumerate(texts) if rule.spans(text)} != set()
