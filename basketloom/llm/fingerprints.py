@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketloom.llm.documents import text_address, whole_text
 from basketloom.operators.common.skew import lookup
-from basketloom.operators.common.tuning import narrowed
+from basketloom.operators.common.tuning import sieve
 from basketloom.sources.scratch import materialize
 
 # Terms are kept as 32-bit hashes. Two bits of these are both 0 for a random quarter of the lexicon.
@@ -116,7 +116,7 @@ def _known_terms(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _all_terms(texts: DataFrame, addresses: DataFrame) -> DataFrame:
     """Like ``_known_terms``, with every term of the texts at these ``addresses``."""
     terms = F.transform(F.array_remove(_terms(F.col("text")), ""), lambda term: F.hash(F.xxhash64(term)))
-    wanted = narrowed(texts, addresses).dropDuplicates(["address"]).join(addresses, "address")
+    wanted = sieve(texts, addresses)[0].dropDuplicates(["address"]).join(addresses, "address")
     # Generating the list as a row keeps Spark from splitting each text again for every subset.
     return wanted.select("address", F.explode(F.array(F.sort_array(F.array_distinct(terms)))).alias("terms"))
 

@@ -64,3 +64,11 @@ def test_odd_rows_agree_only_where_their_texts_do(spark, split_finely):
 
 def test_empty_table(no_documents):
     assert rows_of(with_fingerprint(no_documents, build_lexicon(no_documents))) == []
+
+
+def test_only_texts_outside_the_lexicon_are_shuffled_again(spark, split_finely, gathered_rows):
+    texts = [" ".join(prose(seed, 150)) for seed in range(60)] + ["short", "short", "two words"]
+    docs = documents(spark, list(enumerate(texts)))
+    rows = rows_of(with_fingerprint(docs, build_lexicon(docs)))
+    assert len(rows) == 63 and len({row[2] for row in rows}) == 62
+    assert gathered_rows == [3]
