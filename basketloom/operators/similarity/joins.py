@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets, unpack_baskets
 from basketloom.operators.common.sides import attach_sides, orient
 from basketloom.operators.common.skew import lookup
-from basketloom.operators.similarity.measures import Jaccard, Measure, Overlap, jaccard_similarity
+from basketloom.operators.similarity.measures import Jaccard, Measure, Overlap, Witnessed, jaccard_similarity
 from basketloom.operators.similarity.prefixes import cross_year_filter, signature_filter, token_matches
 from basketloom.operators.similarity.scoring import unique_pairs, with_overlap
 from basketloom.operators.similarity.sets import (
@@ -34,6 +34,20 @@ def candidate_sets(matches: DataFrame, measure: Measure) -> DataFrame:
     return signature_filter(matches, measure).select("node1", "node2").distinct()
 
 
+def self_join_candidates(collection: SetCollection, measure: Measure) -> DataFrame:
+    """``candidate_sets`` within one collection. Sets that are too long for their signature must share more tokens."""
+    if {"rests", "min_hashes"} & set(collection.sets.columns):
+        return candidate_sets(token_matches(collection, measure), measure)
+    bounds = Witnessed(measure)
+    return (
+        signature_filter(token_matches(collection, bounds), measure)
+        .groupBy("node1", "node2", bounds.witnesses(F.col("size1"), F.col("size2")).alias("witnesses"))
+        .count()
+        .where("count >= witnesses")
+        .select("node1", "node2")
+    )
+
+
 def verify(candidates: DataFrame, left: DataFrame, right: DataFrame, measure: Measure) -> DataFrame:
     """Score the candidates on their whole sets, and keep those that the measure accepts."""
     scored = with_overlap(candidates, left, right, ["node"], stored=False, similar_sizes=measure.bounds_sizes)
@@ -42,8 +56,7 @@ def verify(candidates: DataFrame, left: DataFrame, right: DataFrame, measure: Me
 
 def similar_sets(collection: SetCollection, measure: Measure) -> DataFrame:
     """Every matching pair of the collection's sets, once, with both sets' columns, ``overlap`` and ``similarity``."""
-    candidates = candidate_sets(token_matches(collection, measure), measure)
-    return verify(candidates, collection.sets, collection.sets, measure)
+    return verify(self_join_candidates(collection, measure), collection.sets, collection.sets, measure)
 
 
 def unfold_pairs(collection: SetCollection, set_pairs: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 _SLACK = 1 - 1e-12
 
+# One more shared token is asked of two prefixes for every so many that their sets must share, up to a limit.
+_OVERLAP_PER_WITNESS = 32
+_MOST_WITNESSES = 5
+
 
 def jaccard_similarity() -> Column:
     """Shared over united size, from the columns ``overlap``, ``size1`` and ``size2``."""
@@ -79,3 +83,31 @@ class Overlap:
 
 
 Measure = Jaccard | Overlap
+
+
+@dataclass(frozen=True)
+class Witnessed:
+    """A measure's bounds for unweighted sets, lowered so that long sets which match share several prefix tokens.
+
+    Of ``k`` shared tokens, the first ``w`` each have at least ``k - w + 1`` tokens from there on in both sets (Wang, Li
+    and Feng, 2012). Unrelated long sets often share one rare token by chance, but hardly ever several.
+    """
+
+    measure: Measure
+
+    @staticmethod
+    def _witnesses(overlap: Column) -> Column:
+        return F.least(F.floor(F.ceil(overlap) / _OVERLAP_PER_WITNESS) + 1, F.lit(_MOST_WITNESSES))
+
+    def _lowered(self, overlap: Column) -> Column:
+        return F.ceil(overlap) - self._witnesses(overlap) + 1
+
+    def least_overlap(self, size: Column, side: int = 1) -> Column:
+        return self._lowered(self.measure.least_overlap(size, side))
+
+    def needed_overlap(self, size1: Column, size2: Column) -> Column:
+        return self._lowered(self.measure.needed_overlap(size1, size2))
+
+    def witnesses(self, size1: Column, size2: Column) -> Column:
+        """How many tokens a match of these sizes shares within the lowered bounds, at least."""
+        return self._witnesses(self.measure.needed_overlap(size1, size2))

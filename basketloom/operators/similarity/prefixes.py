@@ -12,7 +12,7 @@ from basketloom import settings
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import Crowds
 from basketloom.operators.common.tuning import narrowed
-from basketloom.operators.similarity.measures import Jaccard, Measure
+from basketloom.operators.similarity.measures import Jaccard, Measure, Witnessed
 from basketloom.operators.similarity.sets import SetCollection
 
 _SIZE_BANDS_PER_DOUBLING = 2
@@ -124,7 +124,7 @@ class TokenIndex:
         return self._crowds.join(indexed, probes, may_match=allowed).where(allowed)
 
 
-def token_matches(collection: SetCollection, measure: Measure) -> DataFrame:
+def token_matches(collection: SetCollection, measure: Measure | Witnessed) -> DataFrame:
     """The prefix tokens that two sets of one collection share, after the year, size and position tests.
 
     Side 2 is the smaller set. Its partner being at least as large, it needs a shorter prefix than side 1.

@@ -16,13 +16,16 @@ from basketloom import settings
 from basketloom.operators.baskets.building import BASKET_KEYS
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import Crowds, lookup
-from basketloom.operators.common.tuning import narrowed
+from basketloom.operators.common.tuning import fits_broadcast, narrowed
 from basketloom.sources.scratch import materialize
 
 # A token is the item's frequency class in the high bits, followed by a serial number.
 _CLASSES_PER_DOUBLING = 8
 _SERIAL_BITS = 54
 
+# An item is frequent if it has more than one in so many of all uses, which bounds the number of such items.
+_FREQUENT_ITEMS = 1 << 19
+
 
 def first_token(uses: Column) -> Column:
     """The lowest token that an item with this many uses can get."""
@@ -126,6 +129,25 @@ def fold_copies(
     return SetCollection(materialize(sets, "sets"), members.select("set_key", "node", *keys), apart, dictionary)
 
 
+def _tokens_of(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, token: Column) -> DataFrame:
+    """``(*keys, token)`` for the rows whose item is in the dictionary, ready to be grouped by the keys.
+
+    Where frequent items make up most rows, as words do in texts, only the others are shuffled to find their tokens.
+    """
+    rows, token = rows.select(*keys, "item"), token.alias("token")
+    if fits_broadcast(dictionary):
+        return rows.join(F.broadcast(dictionary), "item").select(*keys, token)
+    total = dictionary.agg(F.sum("uses")).first()[0] or 0
+    is_frequent = F.col("uses") > total / _FREQUENT_ITEMS
+    frequent = dictionary.where(is_frequent)
+    if 2 * (frequent.agg(F.sum("uses")).first()[0] or 0) <= total:
+        # The join scatters each set, so lists made before the next shuffle would be a bulky wrapping of single tokens.
+        return lookup(rows, dictionary, ["item"], uses="uses").select(*keys, token).repartition(*keys)
+    others = rows.join(F.broadcast(frequent), "item", "left_anti")
+    others = lookup(others, dictionary.where(~is_frequent), ["item"], uses="uses")
+    return rows.join(F.broadcast(frequent), "item").unionByName(others).select(*keys, token)
+
+
 def encode_sets(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, whole: bool = True) -> DataFrame:
     """``(*keys, size, tokens)`` from ``(*keys, item)`` rows. Repeats and items that have no token do not count.
 
@@ -133,12 +155,9 @@ def encode_sets(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, who
     """
     is_kept = F.lit(True) if whole else F.col("uses") > 1
     return (
-        lookup(rows.select(*keys, "item"), dictionary, ["item"], uses="uses")
+        _tokens_of(rows, keys, dictionary, F.when(is_kept, F.col("token")))
         .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_set(F.when(is_kept, F.col("token")))).alias("tokens"),
-            F.count_if(~is_kept).alias("one_offs"),
-        )
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"), F.count_if(F.isnull("token")).alias("one_offs"))
         .select(*keys, F.expr("int(size(tokens) + one_offs) AS size"), "tokens")
     )
 
