@@ -6,13 +6,25 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strings that stand for one id wherever they occur: the vocabulary's own three, and the two added after its end.
 DEFAULT_MARKERS = {"<unk>": 0, "<s>": 1, "</s>": 2, "<image>": 32000, "<pad>": 32001}
 
+# An id takes some fifty bytes as a Python object, so only about this many bytes of text, or ids, are unpacked at once.
+_SLICE_LENGTH = 1 << 18
+
+
+def _short_slices(batch: pa.Array, lengths: pa.Array) -> Iterator[pa.Array]:
+    """Cut a batch between rows, so that the ``lengths`` of a slice's rows, the last aside, have a bounded sum."""
+    lengths = lengths.fill_null(0).to_numpy()
+    starts = np.unique((np.cumsum(lengths) - lengths) // _SLICE_LENGTH, return_index=True)[1].tolist()
+    return (batch.slice(start, end - start) for start, end in zip(starts, [*starts[1:], len(batch)]))
+
 
 def _load(model: bytes):
     import sentencepiece
@@ -78,7 +90,7 @@ def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = _load(model)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _short_slices(whole, pc.binary_length(whole))):
             texts = [at_markers.split(text or "") for text in batch.to_pylist()]
             # A template repeats the same stretches in every row, so each distinct one is encoded once.
             stretches = list({part for parts in texts for part in parts})
