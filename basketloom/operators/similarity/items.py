@@ -27,7 +27,7 @@ def _holding_both(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_of_large_baskets(holdings: DataFrame, min_together: int) -> DataFrame:
-    """Candidates ``(token1, token2)`` among these holdings for sharing ``min_together`` baskets.
+    """Candidates ``(token1, token2)``, with both items' counts, among these holdings for sharing ``min_together`` baskets.
 
     This is the prefix filter turned around. Such a pair also meets outside the ``min_together - 1`` largest baskets
     of either item, so these are set aside, and the very largest baskets yield no pairs at all.
@@ -36,9 +36,22 @@ def _pairs_of_large_baskets(holdings: DataFrame, min_together: int) -> DataFrame
     up_to = F.sum("copies").over(Window.partitionBy("token").orderBy(*largest_first))
     set_aside = first_rows(holdings, min_together, ["token"], largest_first).withColumn("up_to", up_to)
     kept = holdings.join(set_aside.where(F.col("up_to") < min_together), ["token", "node"], "left_anti")
-    kept = materialize(kept.select("node", "token"), "holdings")
-    pairs = fan_out(kept.toDF("node", "token1"), kept.toDF("node", "token2"), ["node"])
-    return pairs.where("token1 < token2").select("token1", "token2")
+    kept = materialize(kept.select("node", "token", "freq", "in_large"), "holdings")
+    first, second = (as_side(kept, side).withColumnRenamed(f"node{side}", "node") for side in (1, 2))
+    return fan_out(first, second, ["node"]).where("token1 < token2").drop("node")
+
+
+def _with_entries(sets: DataFrame, holdings: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(copies, entries)``: each set's holdings with their ``counts``, in as many tasks as their pairs call for."""
+    spark = sets.sparkSession
+    pairs = sets.selectExpr("sum(bigint(size(tokens)) * (size(tokens) - 1) div 2)").first()[0] or 0
+    tasks = max(pairs // settings.TASK_PAIRS.get(spark) + 1, spark.sparkContext.defaultParallelism)
+    return (
+        lookup(holdings.select("node", "copies", "token"), counts, ["token"], uses="freq")
+        .repartition(tasks, "node")
+        .groupBy("node", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("token", "freq", "in_large"))).alias("entries"))
+    )
 
 
 def item_counts(collection: SetCollection, min_baskets: int) -> DataFrame:
@@ -71,23 +84,27 @@ def co_occurrences(
         return (together >= min_together) & (similarity(together) >= min_similarity) & (confidence >= min_confidence)
 
     is_large = F.col("size") > settings.LARGE_BASKET_ITEMS.get(collection.sets.sparkSession)
-    recurring = F.filter("tokens", lambda token: collection.may_recur(token, min_together))
+    ordinary = collection.sets.where(~is_large)
+    recurring = _holdings(ordinary).where(collection.may_recur(F.col("token"), min_together))
+    # Counts are joined to the items before these are paired, as there are many times more pairs than items.
     listed = (
-        collection.sets.where(~is_large)
-        .select("copies", recurring.alias("tokens"))
-        .selectExpr("copies", "tokens", "posexplode(tokens) AS (earlier, token2)")
-        .selectExpr("explode(slice(tokens, 1, earlier)) AS token1", "token2", "copies")
+        _with_entries(ordinary, recurring, counts)
+        .selectExpr("copies", "entries", "posexplode(entries) AS (earlier, later)")
+        .selectExpr("inline(slice(entries, 1, earlier))", "later.*", "copies")
+        .toDF("token1", "freq1", "in_large1", "token2", "freq2", "in_large2", "copies")
     )
     # A pair that is in no ordinary basket needs two items that large baskets alone could carry over the bar.
     large = _holdings(collection.sets.where(is_large))
     mostly_large = counts.where((F.col("in_large") >= min_together) & (F.expr("in_large / freq") >= min_similarity))
     unlisted = _pairs_of_large_baskets(lookup(large, mostly_large, ["token"], uses="in_large"), min_together)
 
-    pair = ["token1", "token2"]
-    met = listed.union(unlisted.withColumn("copies", F.lit(0))).groupBy(*pair).agg(F.sum("copies").alias("listed"))
-    unknown = F.least("in_large1", "in_large2")
-    for side in (1, 2):
-        met = lookup(met, as_side(counts, side), [f"token{side}"], uses=f"freq{side}")
+    pair, unknown = ["token1", "token2"], F.col("unknown")
+    met = (
+        listed.unionByName(unlisted.withColumn("copies", F.lit(0)))
+        .where(qualifies(F.least("freq1", "freq2")))
+        .groupBy(*pair, "freq1", "freq2", F.least("in_large1", "in_large2").alias("unknown"))
+        .agg(F.sum("copies").alias("listed"))
+    )
     candidates = materialize(met.where(qualifies(F.col("listed") + unknown)), "candidates")
     found = _holding_both(large, candidates.where(unknown > 0)).groupBy(*pair).agg(F.sum("copies").alias("found"))
     together = F.col("listed") + F.coalesce("found", F.lit(0))

@@ -29,5 +29,8 @@ LONG_SET_ITEMS = Setting("spark.basketloom.longSetItems", 2_048)
 # Baskets with more items have only those of their item pairs listed that could still qualify.
 LARGE_BASKET_ITEMS = Setting("spark.basketloom.largeBasketItems", 48)
 
+# Pairs of items that one task lists and counts.
+TASK_PAIRS = Setting("spark.basketloom.taskPairs", 1_000_000)
+
 # Edges that one task of a graph algorithm works on at a time.
 TASK_EDGES = Setting("spark.basketloom.taskEdges", 500_000)
