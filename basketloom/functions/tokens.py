@@ -132,7 +132,7 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
                 start = end + 1
             yield processor.decode(sequence[start:])
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in _short_slices(whole, whole.value_lengths())):
             yield pa.array(["".join(spell(sequence)) for sequence in batch.to_pylist()], pa.string())
 
     return decoded(ids)

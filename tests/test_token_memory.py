@@ -30,3 +30,9 @@ def test_encoding_does_not_unpack_a_whole_batch(in_this_process):
     ids, megabytes = in_this_process(tokens.encode_text, pa.array([" ".join(["Hi"] * 1000), None, ""] * 1500))
     assert ids == [[1] + [15359] * 1000, [1], [1]] * 1500
     assert megabytes < 4
+
+
+def test_decoding_does_not_unpack_a_whole_batch(in_this_process):
+    texts, megabytes = in_this_process(tokens.decode_ids, pa.array([[15359] * 128, []] * 8000))
+    assert texts == [" ".join(["Hi"] * 128), ""] * 8000
+    assert megabytes < 20
