@@ -42,11 +42,11 @@ def nearest(
     heads = first_rows(targets, count + 1, ["set_key"], ["id"]).drop("rank")
     options = lookup(links.select("set_key1", "set_key2", "similarity"), as_side(heads, 2), ["set_key2"])
     order = [F.desc("similarity"), F.col("year2") if years is None else years, "id2"]
-    # An id may recur in every year. With at most ``count`` rows per id, twice as many rows are enough.
-    options = first_rows(options, count, ["set_key1", "id2"], order)
+    # An id may recur in every year, and a basket strikes out no more rows than its id has.
+    recurrences = collection.members.groupBy("id").count().agg(F.max("count")).first()[0] or 0
     partner = F.struct("set_key2", "node2", "year2", "id2", "similarity").alias("partner")
     shortlists = (
-        first_rows(options, 2 * count, ["set_key1"], order)
+        first_rows(options, count + recurrences, ["set_key1"], order)
         .groupBy("set_key1")
         .agg(F.sort_array(F.collect_list(F.struct("rank", partner)))["partner"].alias("shortlist"))
     )

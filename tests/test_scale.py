@@ -167,3 +167,16 @@ def test_a_giant_basket_is_not_handed_to_every_partner(spark, giant_and_small):
 def test_the_item_pairs_of_a_giant_basket_are_not_listed(giant_and_small):
     similar = items.similar_items(collect_sets(giant_and_small), 0.9, 2)
     assert rows_of(similar.groupBy("together").count()) == [(2, COPIES)]
+
+
+def test_nearest_baskets_are_ranked_in_one_shuffle_though_an_id_recurs(spark):
+    baskets = [(year, 1, "abc") for year in range(2000, 2009)] + [(2010, other, "abd") for other in (2, 3, 4, 5)]
+    lines = [(year, number, item) for year, number, held in baskets for item in held]
+    collection = collect_sets(spark.createDataFrame(lines, "year int, id bigint, item string"))
+    found = neighbours.nearest_baskets(collection, 3, 0.3)
+    assert_rows(
+        found,
+        [(year, 1, rank, 2010, rank + 1, 0.5) for year in range(2000, 2009) for rank in (1, 2, 3)]
+        + [(2010, other, rank, 1999 + rank, 1, 0.5) for other in (2, 3, 4, 5) for rank in (1, 2, 3)],
+    )
+    assert not [line for line in final_plan(found).splitlines() if "Exchange hash" in line and "id2" in line]
