@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets, unpack_baskets
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import lookup
-from basketloom.operators.common.tuning import narrowed
+from basketloom.operators.common.tuning import narrowed, sieve
 from basketloom.operators.similarity.joins import PAIR_KEYS, matching_pairs, unfold_pairs
 from basketloom.operators.similarity.measures import Jaccard
 from basketloom.operators.similarity.search import BasketSearch
@@ -27,14 +27,20 @@ class BasketStore:
 
     def merge(self, lines: DataFrame) -> int:
         """Add prepared lines, writing only the baskets that gain items. Returns the store's new version."""
-        arriving = build_baskets(lines.where(F.isnotnull("item")))
+        lines, keys = lines.where(F.isnotnull("item")).select(*BASKET_KEYS, "item"), list(BASKET_KEYS)
         if not self.table.version:
-            return self.table.commit(arriving.withColumnRenamed("size", "gained"))
+            # The table is sorted by id, so one shuffle by its ranges both gathers the baskets and places them.
+            return self.table.commit(build_baskets(lines.repartitionByRange("id")).withColumnRenamed("size", "gained"))
         with scratch_scope(self._spark):
-            arriving = materialize(arriving, "arriving")
-            stored = narrowed(self.table.read(near=arriving.select("id")), arriving.select(*BASKET_KEYS))
+            arriving = materialize(build_baskets(lines), "arriving")
+            # The keys alone tell which baskets are on both sides, and hardly any others bring their items to the join.
+            known = narrowed(self.table.read(near=arriving.select("id")).select(*keys), arriving.select(*keys))
+            known = materialize(known.join(arriving, keys, "left_semi"), "known")
+            stored = self.table.read(near=known.select("id"), keys=known).selectExpr(*keys, "basket AS stored")
+            arriving, new = sieve(arriving, known)
             merged = (
-                arriving.join(stored.selectExpr(*BASKET_KEYS, "basket AS stored"), list(BASKET_KEYS), "left")
+                arriving.join(stored, keys, "left")
+                .unionByName(new, allowMissingColumns=True)
                 .withColumn("stored", F.coalesce("stored", F.array()))
                 .withColumn("basket", F.sort_array(F.array_union("stored", "basket")))
                 .withColumn("gained", F.size("basket") - F.size("stored"))
@@ -138,11 +144,11 @@ class MatchStore:
             return matching_pairs(collect_sets(items(changed, True), whole=False), self._measure)
         partners = self._index.partners(version)
         others = (
-            self.baskets.table.read(version - 1, near=partners.select("id"))
+            self.baskets.table.read(version - 1, near=partners.select("id"), keys=partners)
             .join(partners, list(BASKET_KEYS), "left_semi")
             .join(changed.select(*BASKET_KEYS), list(BASKET_KEYS), "left_anti")
         )
-        rows = items(changed, True).union(items(others, False))
+        rows = items(changed, True).union(items(materialize(others, "others"), False))
         collection = collect_sets(rows, [*BASKET_KEYS, "changed"], ["year", "changed"], whole=False)
         search = BasketSearch(collection, self._measure)
         found = search.similar_sets(collection.sets.where("changed"), F.col("year1") != F.col("year2"))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketloom.operators.common.tuning import fits_broadcast
+from basketloom.operators.common.tuning import fits_broadcast, sieve
 from basketloom.sources import files
+from basketloom.sources.scratch import write_table
 
 # The keys that a reader asks for are summed up in about this many cells, and these in this many ranges.
 _CELLS = 4_096
@@ -71,10 +72,10 @@ class KeyedTable:
         rows = rows.withColumn("_version", F.lit(last)).to(self._stored)
         if self._cluster_by:
             rows = rows.orderBy(self._cluster_by, *self._keys)
-        rows.write.parquet(f"{self._path}/{name}")
+        write_table(rows, f"{self._path}/{name}")
         files.create_file(self._spark, f"{self._path}/_finished/{name}")
 
-    def _latest(self, first: int, last: int, near: DataFrame | None = None) -> DataFrame:
+    def _latest(self, first: int, last: int, near: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Each key's last change within these versions, deletions included. The oldest run is not aggregated."""
         runs, folders = self._runs(), []
         while last >= first:
@@ -85,6 +86,8 @@ class KeyedTable:
         if near is not None and folders and not fits_broadcast(oldest.union(recent)):
             wanted = _near(self._cluster_by, near)
             oldest, recent = oldest.where(wanted), recent.where(wanted)
+        if keys is not None:
+            oldest, recent = (sieve(rows, keys)[0] for rows in (oldest, recent))
         untouched = oldest.join(recent.select(*self._keys), self._keys, "left_anti")
         if len(folders) > 2:
             latest = F.max_by(F.struct(*recent.columns), "_version").alias("latest")
@@ -100,12 +103,15 @@ class KeyedTable:
         """The rows that one commit upserted or deleted."""
         return self._load([self._runs()[version, version]]).select(*self._columns)
 
-    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, version: int | None = None, near: DataFrame | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """The table as of a version, by default the latest.
 
         ``near`` is one stored column of ``cluster_by`` values. All rows with these are returned, and few others.
+        ``keys`` is a stored table of whole keys that does the same for rows which lie scattered, ahead of any shuffle.
         """
-        rows = self._latest(1, self.version if version is None else version, near)
+        rows = self._latest(1, self.version if version is None else version, near, keys)
         return rows.where("NOT _deleted").select(*self._columns)
 
     def commit(self, changes: DataFrame, deleted: str | None = None) -> int:
