@@ -1,9 +1,10 @@
 """Stored baskets and stored matches, kept current as purchase lines arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets, unpack_baskets
+from basketloom.operators.common.ranking import first_rows
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.common.tuning import narrowed, sieve
@@ -16,6 +17,9 @@ from basketloom.sources.scratch import materialize, scratch_scope
 
 PAIRS_SCHEMA = "year1 int, id1 bigint, year2 int, id2 bigint, similarity double"
 
+# A stored entry is compared with each arriving one of its item while they are fewer than this, else with their bound.
+_COMPARED_ENTRIES = 128
+
 
 class BasketStore:
     """The non-empty baskets of all lines merged so far. Merging is a union of sets, so repeating it is harmless."""
@@ -66,7 +70,7 @@ class PrefixStore:
     def __init__(self, spark: SparkSession, path: str, measure: Jaccard):
         self._measure = measure
         self.order = KeyedTable(spark, f"{path}/order", ["key"], "key bigint, uses bigint", cluster_by="key")
-        schema = "key bigint, year int, id bigint, size int, rest int"
+        schema = "key bigint, year int, id bigint, size int, rest int, signature bigint"
         self.entries = KeyedTable(spark, f"{path}/entries", ["key", *BASKET_KEYS], schema, cluster_by="key")
 
     def add(self, changed: DataFrame, version: int) -> None:
@@ -81,15 +85,33 @@ class PrefixStore:
         if self.entries.version < version:
             commonest_first = Window.partitionBy(*BASKET_KEYS).orderBy(F.coalesce("uses", "arriving").desc(), "key")
             placed = lookup(holdings, places, ["key"], uses="arriving")
-            placed = placed.withColumn("rest", F.row_number().over(commonest_first))
+            whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            signature = F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).over(whole)
+            placed = placed.withColumns({"rest": F.row_number().over(commonest_first), "signature": signature})
             self.entries.commit(placed.where(F.col("rest") >= self._measure.least_overlap(F.col("size"))))
 
     def partners(self, version: int) -> DataFrame:
         """``(year, id)`` of the earlier baskets that share a prefix item with one of this version, and may match it."""
-        room = F.max(F.col("rest") - self._measure.needed_overlap(F.col("size"), F.lit(0))).alias("room")
-        probes = materialize(self.entries.changes(version).groupBy("key").agg(room), "probes")
+        needed = self._measure.needed_overlap
+
+        def may_match(probe: Column) -> Column:
+            """Each bit that only one signature has proves an item that is not shared. An entry may have none."""
+            size, bits = F.col("size"), F.col("signature")
+            own = size - F.bit_count(bits.bitwiseAND(F.bitwise_not(probe["signature"])))
+            other = probe["size"] - F.bit_count(probe["signature"].bitwiseAND(F.bitwise_not(bits)))
+            at_most = F.least("rest", probe["rest"], own, other)
+            return (probe["year"] != F.col("year")) & (at_most >= needed(probe["size"], size))
+
+        arriving = self.entries.changes(version).withColumn("room", F.col("rest") - needed(F.col("size"), F.lit(0)))
+        probes = (
+            first_rows(arriving, _COMPARED_ENTRIES, ["key"], [F.desc("room")])
+            .groupBy("key")
+            .agg(F.max("room").alias("room"), F.expr("collect_list(struct(year, size, rest, signature)) AS probes"))
+        )
+        probes = materialize(probes, "probes")
         hits = lookup(self.entries.read(version - 1, near=probes.select("key")), probes, ["key"])
-        hits = hits.where(self._measure.needed_overlap(F.lit(0), F.col("size")) <= F.col("room"))
+        hits = hits.where(needed(F.lit(0), F.col("size")) <= F.col("room"))
+        hits = hits.where((F.size("probes") == _COMPARED_ENTRIES) | F.exists("probes", may_match))
         return materialize(hits.select(*BASKET_KEYS).distinct(), "partners")
 
 
