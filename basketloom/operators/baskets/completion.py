@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets.building import BASKET_KEYS, unpack_baskets
-from basketloom.operators.common.ranking import first_rows
+from basketloom.operators.common.ranking import first_rows, with_position
 from basketloom.operators.common.sides import both_ways
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.similarity.items import co_occurrences, item_counts
-from basketloom.operators.similarity.sets import collect_sets
+from basketloom.operators.similarity.sets import collect_sets, first_token, item_dictionary, serial_number
 from basketloom.sources.scratch import materialize
 
 # Baskets added to every item's count, so that a rule seen in two baskets out of two is not taken as certain.
@@ -26,12 +26,21 @@ def hide_one_item(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("hidden", hidden).withColumn("basket", F.array_remove("basket", F.col("hidden")))
 
 
+def _numbered_dictionary(rows: DataFrame) -> DataFrame:
+    """The item dictionary with a short ``key`` that each token ends in, so that no rule has to look up a name."""
+    numbered = with_position(item_dictionary(rows).drop("token"), [F.xxhash64("item"), "item"])
+    key = F.col("position").cast("int" if numbered.where(F.col("total") >= 2**31).isEmpty() else "bigint")
+    token = first_token(F.col("uses")) + F.col("position")
+    return materialize(numbered.select("item", "uses", token.alias("token"), key.alias("key")), "dictionary")
+
+
 @dataclass(frozen=True)
 class AssociationRules:
     """How often baskets with one item also held another. Both tables grow with the range and stay distributed.
 
-    ``items`` has ``(key, item, freq)``, where the key is a hash of the name. ``rules`` has, for each ``key``,
-    its ``votes``: the other keys with their ``confidence``. The least confidence bounds how many these can be.
+    ``items`` has ``(key, item, freq)``, where the keys number the names in the order of their hashes. ``rules`` has,
+    for each ``key``, its ``votes``: the other keys with their ``confidence``. The least confidence bounds how many
+    these can be.
     """
 
     items: DataFrame
@@ -40,27 +49,34 @@ class AssociationRules:
     @classmethod
     def learn(cls, baskets: DataFrame, min_together: int = 2, min_confidence: float = 0.05) -> "AssociationRules":
         """Count every two items exactly, in baskets of any size."""
-        sets = collect_sets(unpack_baskets(baskets), apart=(), whole=min_together < 2)
+        rows = unpack_baskets(baskets)
+        dictionary = _numbered_dictionary(rows)
+        sets = collect_sets(rows, apart=(), dictionary=dictionary.drop("key"), whole=min_together < 2)
         pairs = co_occurrences(sets, item_counts(sets, min_together), min_together, min_confidence=min_confidence)
+        key, other = (serial_number(F.col(f"token{side}")).cast(dictionary.schema["key"].dataType) for side in (1, 2))
+        confidence = F.expr(f"int(together * {_CERTAIN} div (freq1 + {_PRIOR_BASKETS}))")
         rules = (
             both_ways(pairs)
-            .selectExpr("token1", "token2", f"together * {_CERTAIN} div (freq1 + {_PRIOR_BASKETS}) AS confidence")
+            .select(key.alias("key"), other.alias("other"), confidence.alias("confidence"))
             .where(F.col("confidence") >= min_confidence * _CERTAIN)
+            .repartition("key")
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct("confidence", "other"))).alias("votes"))
+            .selectExpr("key", "transform(votes, vote -> struct(vote.other AS key, vote.confidence)) AS votes")
         )
-        for side in (1, 2):
-            rules = sets.with_items(rules, f"token{side}", f"item{side}")
-        votes = F.collect_list(F.expr("struct(xxhash64(item2) AS key, confidence)")).alias("votes")
-        rules = materialize(rules.groupBy(F.xxhash64("item1").alias("key")).agg(votes), "rules")
-        return cls(sets.dictionary.selectExpr("xxhash64(item) AS key", "item", "uses AS freq"), rules)
+        return cls(dictionary.selectExpr("key", "item", "uses AS freq"), materialize(rules, "rules"))
 
     def suggest(self, baskets: DataFrame, count: int) -> DataFrame:
         """Add up to ``count`` ``suggestions`` to each basket: the items it lacks with the most summed confidence."""
-        known = baskets.select(*BASKET_KEYS, F.explode_outer("basket").alias("item"))
-        known = materialize(known.select(*BASKET_KEYS, F.xxhash64("item").alias("key")), "known")
+        known = lookup(unpack_baskets(baskets), self.items, ["item"], uses="freq")
+        known = materialize(known.select(*BASKET_KEYS, "key"), "known")
+        # Two flat lists, with equal confidences side by side, compress far better than one list of structs.
+        rules = self.rules.selectExpr("key", "votes.key AS others", "votes.confidence AS confidences")
         # A known item casts one more vote, for itself and without a confidence, which rules it out.
-        votes = F.expr("concat(array(struct(key, NULL AS confidence)), coalesce(votes, array()))")
+        keys = F.array_append(F.coalesce("others", F.array()), F.col("key")).alias("key")
+        votes = F.arrays_zip(keys, F.coalesce("confidences", F.array()).alias("confidence"))
         scores = (
-            lookup(known, self.rules, ["key"], "left")
+            lookup(known, rules, ["key"], "left")
             # Votes cross the shuffle as lists, and are summed and ranked without another.
             .repartition(*BASKET_KEYS)
             .select(*BASKET_KEYS, F.inline(votes))

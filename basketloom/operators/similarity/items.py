@@ -109,7 +109,9 @@ def co_occurrences(
     found = _holding_both(large, candidates.where(unknown > 0)).groupBy(*pair).agg(F.sum("copies").alias("found"))
     together = F.col("listed") + F.coalesce("found", F.lit(0))
     return (
-        candidates.join(found, pair, "left")
+        candidates.where(unknown > 0)
+        .join(found, pair, "left")
+        .unionByName(candidates.where(unknown == 0), allowMissingColumns=True)
         .where(qualifies(together))
         .select(*pair, "freq1", "freq2", together.alias("together"), similarity(together).alias("similarity"))
     )

@@ -32,6 +32,11 @@ def first_token(uses: Column) -> Column:
     return F.shiftleft(F.floor(F.log2(uses) * _CLASSES_PER_DOUBLING), _SERIAL_BITS)
 
 
+def serial_number(token: Column) -> Column:
+    """A token without its frequency class."""
+    return token.bitwiseAND((1 << _SERIAL_BITS) - 1)
+
+
 @dataclass(frozen=True)
 class SetCollection:
     """Distinct sets, and the members (baskets, carts, documents) that hold them.
