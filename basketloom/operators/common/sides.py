@@ -22,7 +22,8 @@ def attach_sides(
     the splitting is left to Spark's adaptive skew join.
     """
     attached = pairs
-    for side, table in ((1, left), (2, right)):
+    # The side that comes first is shuffled once per pair. Among the candidates of a self-join, side 2 is the smaller.
+    for side, table in ((2, right), (1, left)) if left is right and not stored else ((1, left), (2, right)):
         on, table = [f"{key}{side}" for key in keys], as_side(table, side)
         attached = lookup(attached, table, on, how, uses=pairs) if stored else attached.join(table, on, how)
     return attached

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.common.sides import as_side, both_ways, orient
+from basketloom.operators.common.tuning import sieve
 from basketloom.operators.similarity.joins import LINK_COLUMNS, similar_sets
 from basketloom.operators.similarity.measures import Jaccard, jaccard_percent
 from basketloom.operators.similarity.sets import SetCollection
@@ -49,10 +50,19 @@ def shared_ids(collection: SetCollection) -> DataFrame:
     )
 
 
-def with_pair_counts(collection: SetCollection, links: DataFrame) -> DataFrame:
-    """Add to matching pairs of sets their ``level`` in percent and the ``pairs`` of baskets that they stand for."""
+def with_pair_counts(collection: SetCollection, links: DataFrame, stored: bool = False) -> DataFrame:
+    """Add to matching pairs of sets their ``level`` in percent and the ``pairs`` of baskets that they stand for.
+
+    Of ``stored`` links, which are cheap to read twice, only those whose sets may have an id in common are shuffled.
+    """
     collection.require(cross_year=True)
-    counted = links.join(shared_ids(collection), ["set_key1", "set_key2"], "left")
+    pair, shared = ["set_key1", "set_key2"], shared_ids(collection)
+    if stored:
+        shared = materialize(shared, "shared-ids")
+        suspect, clear = sieve(links, shared.select(*pair))
+        counted = suspect.join(shared, pair, "left").unionByName(clear, allowMissingColumns=True)
+    else:
+        counted = links.join(shared, pair, "left")
     pairs = F.expr("copies1 * copies2 - coalesce(shared_ids, 0)")
     return counted.withColumns({"level": jaccard_percent(), "pairs": pairs})
 
@@ -78,7 +88,8 @@ def _best_levels(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def threshold_sweep(collection: SetCollection, percents: Sequence[int]) -> DataFrame:
     """The matching ``pairs``, and the ``baskets`` in any of them, at each threshold. One join serves all."""
-    links = materialize(counted_links(collection, min(percents) / 100), "links")
+    links = similar_sets(collection, Jaccard(min(percents) / 100)).select(*LINK_COLUMNS)
+    links = with_pair_counts(collection, materialize(links.drop("year1", "year2", "similarity"), "links"), stored=True)
     counts = links.select("level", "pairs").unionByName(_best_levels(both_ways(links)), allowMissingColumns=True)
     return totals_by_percent(counts, percents)
 

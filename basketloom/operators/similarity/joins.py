@@ -56,7 +56,10 @@ def verify(candidates: DataFrame, left: DataFrame, right: DataFrame, measure: Me
 
 def similar_sets(collection: SetCollection, measure: Measure) -> DataFrame:
     """Every matching pair of the collection's sets, once, with both sets' columns, ``overlap`` and ``similarity``."""
-    return verify(self_join_candidates(collection, measure), collection.sets, collection.sets, measure)
+    # A set's key is its node, so it need not cross the shuffles a second time.
+    sets = collection.sets.drop("set_key")
+    found = verify(self_join_candidates(collection, measure), sets, sets, measure)
+    return found.withColumns({"set_key1": F.col("node1"), "set_key2": F.col("node2")})
 
 
 def unfold_pairs(collection: SetCollection, set_pairs: DataFrame) -> DataFrame:

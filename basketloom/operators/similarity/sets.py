@@ -16,7 +16,7 @@ from basketloom import settings
 from basketloom.operators.baskets.building import BASKET_KEYS
 from basketloom.operators.common.sides import as_side
 from basketloom.operators.common.skew import Crowds, lookup
-from basketloom.operators.common.tuning import fits_broadcast, narrowed
+from basketloom.operators.common.tuning import fits_broadcast, narrowed, sieve
 from basketloom.sources.scratch import materialize
 
 # A token is the item's frequency class in the high bits, followed by a serial number.
@@ -43,9 +43,9 @@ class SetCollection:
 
     ``sets`` has ``set_key``, ``node``, ``size``, ``tokens``, ``signature``, ``copies`` and the ``apart`` columns.
     ``members`` has ``set_key``, ``node`` and the members' own keys. A ``node`` is a number that is unique among
-    members, and a set goes by that of one of its members. Equal sets are folded only where the ``apart`` columns
-    agree; if these include ``year``, joins pair different years only. ``dictionary`` is the table from
-    :func:`with_tokens` that the tokens come from, if they do.
+    members, and a set goes by that of one of its members, which is also its ``set_key``. Equal sets are folded only
+    where the ``apart`` columns agree; if these include ``year``, joins pair different years only. ``dictionary`` is
+    the table from :func:`with_tokens` that the tokens come from, if they do.
     """
 
     sets: DataFrame
@@ -123,15 +123,22 @@ def fold_copies(
 ) -> SetCollection:
     """Make a collection of rows that have the ``keys``, ``size``, sorted ``tokens`` and perhaps weights."""
     content = [*apart, *(name for name in encoded.columns if name not in keys)]
-    # A digest of the content ties members to their set without a join on a key that may be hot.
-    set_key = F.unhex(F.md5(F.to_json(F.struct(*content))))
-    members = materialize(encoded.withColumns({"set_key": set_key, "node": F.monotonically_increasing_id()}), "members")
-    sets = (
-        members.groupBy("set_key", *content)
-        .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    # Copies find each other by a digest of their content. Pairs, which are many more, carry only a short number.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*content))))
+    numbered = materialize(encoded.withColumns({"_digest": digest, "node": F.monotonically_increasing_id()}), "encoded")
+    copied = numbered.groupBy("_digest").agg(F.min("node").alias("set_key"), F.count("*").alias("copies"))
+    copied = materialize(copied.where("copies > 1"), "copied")
+    suspect, single = sieve(numbered, copied.select("_digest"))
+    members = (
+        lookup(suspect, copied, ["_digest"], "left", uses="copies")
+        .unionByName(single, allowMissingColumns=True)
+        .withColumns({"set_key": F.coalesce("set_key", "node"), "copies": F.coalesce("copies", F.lit(1))})
         .withColumn("signature", F.expr(_signature("tokens")))
     )
-    return SetCollection(materialize(sets, "sets"), members.select("set_key", "node", *keys), apart, dictionary)
+    members = materialize(members.drop("_digest"), "members")
+    firsts = members.where("node = set_key")
+    sets = firsts.select(F.col("node").alias("set_key"), *content, "node", "copies", "signature")
+    return SetCollection(sets, members.select("set_key", "node", *keys), apart, dictionary)
 
 
 def _tokens_of(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, token: Column) -> DataFrame:
