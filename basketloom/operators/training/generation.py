@@ -22,6 +22,9 @@ ModelLoader = Callable[[], Model]
 # A model is given about this many tokens at a time, which bounds the memory for logits however long a text is.
 _TOKENS_PER_CALL = 128
 
+# Between these, a sum of odds in single precision has neither overflowed nor lost a term that matters.
+_SAFE_ODDS = (1e-20, 1e30)
+
 
 def onnx_model(model: str | Broadcast) -> ModelLoader:
     """A loader for an ONNX model with the three named inputs and ``state``, and ``logits`` and ``next_state``.
@@ -139,13 +142,26 @@ def generate_replies(
     )
 
 
+def _log_total_odds(logits: np.ndarray) -> np.ndarray:
+    """``ln(sum(exp(row)))`` of each row. A row is read once, into a buffer that stays in the processor's cache.
+
+    Only a row whose odds leave the safe range is read again, with its greatest logit taken off first.
+    """
+    odds, shifts = np.empty(logits.shape[1], np.result_type(logits, np.float32)), np.zeros(len(logits))
+    with np.errstate(over="ignore"):
+        totals = np.array([np.exp(row, out=odds, dtype=odds.dtype).sum() for row in logits], float)
+    for row in np.flatnonzero((totals < _SAFE_ODDS[0]) | (totals > _SAFE_ODDS[1])):
+        shifts[row] = greatest = logits[row].max()
+        totals[row] = np.exp(np.subtract(logits[row], greatest, out=odds), out=odds).sum()
+    return np.log(totals) + shifts
+
+
 def _surprises(model: Model, ids: np.ndarray, pixels: np.ndarray) -> np.ndarray:
     """-ln of the probability that the model gives each id after the first."""
     surprises, done = np.empty(len(ids) - 1), 0
     for (logits,), _ in _read(model, ids[None, :-1], np.ones_like(ids[None, :-1]), pixels):
-        logits = logits - logits.max(axis=1, keepdims=True)
         true = logits[np.arange(len(logits)), ids[done + 1 : done + 1 + len(logits)]]
-        surprises[done : done + len(logits)] = np.log(np.exp(logits, out=logits).sum(axis=1), dtype=float) - true
+        surprises[done : done + len(logits)] = _log_total_odds(logits) - true
         done += len(logits)
     return surprises
 
