@@ -168,13 +168,13 @@ def pair_differences(collection: SetCollection, threshold: float) -> DataFrame:
     def items_of(change: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("change") == change, F.col("item")))).alias(change)
 
-    pair = ["set_key1", "set_key2", "similarity"]
+    set_pairs = orient(similar_sets(collection, Jaccard(threshold)), "year1 < year2").withColumns(changes)
+    set_pairs = set_pairs.select("set_key1", "set_key2", *changes)
+    # Names are far longer than tokens, so they come last and cross one shuffle, as plain rows.
     tokens = (
-        orient(similar_sets(collection, Jaccard(threshold)), "year1 < year2")
-        .withColumns(changes)
-        .unpivot(pair, list(changes), "change", "tokens")
-        .select(*pair, "change", F.explode("tokens").alias("token"))
+        cross_year_filter(collection.unfold(collection.unfold(set_pairs, 1), 2))
+        .unpivot(list(PAIR_KEYS), list(changes), "change", "tokens")
+        .select(*PAIR_KEYS, "change", F.explode("tokens").alias("token"))
     )
-    explained = collection.with_items(tokens).groupBy(*pair).agg(*map(items_of, changes))
-    pairs = cross_year_filter(collection.unfold(collection.unfold(explained, 1), 2))
-    return pairs.select(*PAIR_KEYS, *changes, "similarity")
+    explained = collection.with_items(tokens).repartition(*PAIR_KEYS).groupBy(*PAIR_KEYS).agg(*map(items_of, changes))
+    return explained.withColumn("similarity", F.expr("size(kept) / (size(kept) + size(dropped) + size(added))"))

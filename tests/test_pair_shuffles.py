@@ -27,3 +27,10 @@ def test_a_sweep_scores_pairs_without_carrying_their_keys(collection):
     scored = [columns for columns in shuffles if {"tokens1", "tokens2"} & columns]
     assert scored and not any({"set_key1", "set_key2"} & columns for columns in scored)
     assert_rows(sweep, [(50, 3, 4), (60, 0, 0)])
+
+
+def test_the_names_that_explain_a_pair_cross_one_shuffle(collection):
+    explained = joins.pair_differences(collection, 0.5)
+    assert shuffles_of(explained)[-1] == {*joins.PAIR_KEYS, "change", "item"}
+    ids = [(1, 3), (2, 1), (2, 3)]
+    assert_rows(explained, [(2020, first, 2021, second, ["a", "b"], ["c"], ["d"], 0.5) for first, second in ids])
