@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from basketloom.operators.baskets.building import BASKET_KEYS, build_baskets, unpack_baskets
-from basketloom.operators.common.sides import attach_sides, orient
+from basketloom.operators.common.sides import orient
 from basketloom.operators.common.skew import lookup
 from basketloom.operators.similarity.measures import Jaccard, Measure, Overlap, Witnessed, jaccard_similarity
 from basketloom.operators.similarity.prefixes import cross_year_filter, signature_filter, token_matches
@@ -117,9 +117,8 @@ def any_year_join(collection: SetCollection, threshold: float) -> DataFrame:
 def candidate_pairs(encoded: DataFrame, threshold: float) -> DataFrame:
     """The pairs of encoded baskets that pass the prefix, year, length and position filters, with their sizes."""
     collection = fold_copies(encoded)
-    candidates = token_matches(collection, Jaccard(threshold)).select("node1", "node2").distinct()
-    sets = collection.sets.select("node", "set_key", "size")
-    set_pairs = attach_sides(candidates, sets, sets, ["node"], stored=False)
+    matches = token_matches(collection, Jaccard(threshold))
+    set_pairs = matches.selectExpr("node1 AS set_key1", "node2 AS set_key2", "size1", "size2").distinct()
     return unfold_pairs(collection, set_pairs).select(*PAIR_KEYS, "size1", "size2")
 
 

@@ -34,3 +34,11 @@ def test_the_names_that_explain_a_pair_cross_one_shuffle(collection):
     assert shuffles_of(explained)[-1] == {*joins.PAIR_KEYS, "change", "item"}
     ids = [(1, 3), (2, 1), (2, 3)]
     assert_rows(explained, [(2020, first, 2021, second, ["a", "b"], ["c"], ["d"], 0.5) for first, second in ids])
+
+
+def test_candidates_are_shuffled_only_to_drop_repeats_and_find_their_baskets(spark):
+    lines = lines_of(spark, BASKETS)
+    candidates = joins.candidate_pairs(encode_baskets(lines, rank_items(item_frequencies(lines))), 0.5)
+    pairs = [{"node1", "node2"}, {"set_key1", "node2"}, {"set_key1", "set_key2"}, {"id1", "set_key2"}]
+    assert sum(any(pair <= columns for pair in pairs) for columns in shuffles_of(candidates)) == 3
+    assert_rows(candidates, [(2020, 1, 2021, 3, 3, 3), (2021, 1, 2020, 2, 3, 3), (2020, 2, 2021, 3, 3, 3)])
