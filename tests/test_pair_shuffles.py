@@ -42,3 +42,11 @@ def test_candidates_are_shuffled_only_to_drop_repeats_and_find_their_baskets(spa
     pairs = [{"node1", "node2"}, {"set_key1", "node2"}, {"set_key1", "set_key2"}, {"id1", "set_key2"}]
     assert sum(any(pair <= columns for pair in pairs) for columns in shuffles_of(candidates)) == 3
     assert_rows(candidates, [(2020, 1, 2021, 3, 3, 3), (2021, 1, 2020, 2, 3, 3), (2020, 2, 2021, 3, 3, 3)])
+
+
+def test_dense_clusters_are_built_on_links_between_numbers(collection):
+    types = dict(neighbours.set_links(collection, 0.5).dtypes)
+    assert types["set_key1"] == types["set_key2"] == "bigint"
+    cores = [(2020, 2, "core", 2020, 2), (2021, 3, "core", 2020, 2)]
+    borders = [(2020, 1, "border", 2020, 2), (2021, 1, "border", 2020, 2)]
+    assert_rows(families.dense_basket_clusters(collection, 0.5, 2), [*cores, *borders, (2022, 4, "noise", None, None)])
