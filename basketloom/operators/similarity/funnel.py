@@ -29,12 +29,13 @@ def _index(sets: DataFrame, overlap: Column) -> DataFrame:
     return index.withColumn("before", F.slice("before", 1, F.col("pos")))
 
 
-def _meetings(collection: SetCollection, index: DataFrame) -> DataFrame:
+def _meetings(collection: SetCollection, index: DataFrame, crowded: bool = False) -> DataFrame:
     """Every two sets that share a token of this index, and each set with itself, at the first such token.
 
     The join itself sees whether two short sets have met before. Only pairs with a large set are shuffled to find out.
     """
-    indexed = TokenIndex(collection, index)
+    # A large set asks only whether its partner is short, so the tokens before stay out of that join.
+    indexed = TokenIndex(collection, index.withColumn("short", F.isnotnull("before")), crowded)
 
     def counted(matches: DataFrame) -> DataFrame:
         return (
@@ -47,7 +48,7 @@ def _meetings(collection: SetCollection, index: DataFrame) -> DataFrame:
     short = indexed.matches(index.where("before IS NOT NULL"), F.lit(True))
     large = indexed.matches(index.where("before IS NULL"), F.lit(True))
     return counted(short.where("node1 <= node2 AND NOT arrays_overlap(before1, before2)")).union(
-        counted(large.where("node1 <= node2 OR before2 IS NOT NULL"))
+        counted(large.where("node1 <= node2 OR short2"))
         .groupBy("node1", "node2")
         # All but the rests are the same at every token of a pair, and the rests are greatest at its first.
         .agg(*(F.max(name).alias(name) for name in _MEETING))
@@ -88,7 +89,7 @@ def _all_meetings(collection: SetCollection, overlap: Column) -> list[DataFrame]
     folded = folded.agg(F.min("node").alias("node"), F.sum("copies").alias("copies"))
     return [
         _meetings(collection, index.where(is_early)),
-        _meetings(collection, _index(materialize(folded, "tails"), overlap)),
+        _meetings(collection, _index(materialize(folded, "tails"), overlap), crowded=True),
         _taken_back(_meetings(collection, _index(with_tail, overlap).where(is_early)), tails, "node"),
     ]
 

@@ -98,10 +98,10 @@ class TokenIndex:
 
     A token's postings are grouped by year and band of size. Crowded groups are split over tasks, and a probe goes
     only to those that it could match, so even a token in a third of all prefixes causes no all-pairs comparison
-    that its results do not pay for.
+    that its results do not pay for. Postings that are known not to be ``crowded`` are spared the count.
     """
 
-    def __init__(self, collection: SetCollection, index_postings: DataFrame):
+    def __init__(self, collection: SetCollection, index_postings: DataFrame, crowded: bool = True):
         lane_rows = settings.PAIR_LANE_ROWS.get(index_postings.sparkSession)
         banded = index_postings.withColumn("band", F.floor(F.log2("size") * _SIZE_BANDS_PER_DOUBLING))
         self._postings = as_side(banded, 2).withColumnRenamed("token2", "token")
@@ -111,7 +111,7 @@ class TokenIndex:
             .groupBy("token", *traits)
             .agg(F.count("*").alias("count"), F.min("size2").alias("size2"), F.max("rest2").alias("rest2"))
         )
-        self._crowds = Crowds.find(groups, ["token"], lane_rows, traits)
+        self._crowds = Crowds.find(groups, ["token"], lane_rows, traits) if crowded else Crowds(["token"], traits, None)
 
     def matches(self, probes: DataFrame, allowed: Column, few_probes: bool = False) -> DataFrame:
         """One row per probe and posting with the same token for which ``allowed`` holds.

@@ -50,3 +50,9 @@ def test_dense_clusters_are_built_on_links_between_numbers(collection):
     cores = [(2020, 2, "core", 2020, 2), (2021, 3, "core", 2020, 2)]
     borders = [(2020, 1, "border", 2020, 2), (2021, 1, "border", 2020, 2)]
     assert_rows(families.dense_basket_clusters(collection, 0.5, 2), [*cores, *borders, (2022, 4, "noise", None, None)])
+
+
+def test_the_funnel_hands_earlier_tokens_to_short_sets_only(collection):
+    stages = funnel.pruning_funnel(collection, [50])
+    assert sum("before2" in columns for columns in shuffles_of(stages)) == 1
+    assert_rows(stages, [(50, 6, 3, 3, 3, 3)])
