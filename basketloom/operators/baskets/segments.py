@@ -71,8 +71,10 @@ def basket_segments(
     if model.summary.numIter == _MAX_ITERATIONS:
         _log.warning("The segments had not settled after %d iterations", _MAX_ITERATIONS)
 
-    sums = np.array([centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)])
-    segment = F.lit(_merge_clusters(sums, segments).tolist())[F.col("prediction")].alias("segment")
-    assigned = materialize(model.transform(vectors).select(*BASKET_KEYS, segment, "words"), "segments")
+    # The model's own summary would hash and assign every basket a second time to count them.
+    clustered = materialize(model.transform(vectors).select(*BASKET_KEYS, "prediction", "words"), "clusters")
+    sizes = dict(clustered.groupBy("prediction").count().collect())
+    sums = np.array([centre * sizes.get(number, 0) for number, centre in enumerate(model.clusterCenters())])
+    assigned = clustered.withColumn("segment", F.lit(_merge_clusters(sums, segments).tolist())[F.col("prediction")])
     labelled = assigned.join(F.broadcast(_keywords(assigned, spread.numDocs)), "segment", "left")
     return labelled.select(*BASKET_KEYS, "segment", F.coalesce("keywords", F.array()).alias("keywords"))
