@@ -34,6 +34,7 @@ _END = 0
 _COUNTED_AT_ONCE = 2_000_000
 _BATCH_TOKENS = 1024
 _MAX_LOGIT = 40
+_CACHE_LINE_BYTES = 128
 
 # A row of weights starts to learn as slowly as if it had been updated this often.
 _PRIOR_VISITS = 200
@@ -121,13 +122,12 @@ class _Choices:
     rows: np.ndarray
     outcomes: np.ndarray
 
-    def odds(self, priors: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each choice's odds, their sum, and the place of the true outcome among all the odds."""
-        logits = weights.take(self.rows[0], axis=0)
-        for rows in self.rows[1:]:
-            logits += weights.take(rows, axis=0)
-        odds = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        odds *= priors.take(self.priors, axis=0)
+    def odds(self, priors: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each choice's odds, their sum, and the place of the true outcome among all the odds.
+
+        ``factors`` are the exponentials of the logits, and are overwritten.
+        """
+        odds = np.multiply(factors, priors.take(self.priors, axis=0), out=factors)
         width = odds.shape[1]
         return odds, odds @ np.ones(width, np.float32), np.arange(0, odds.size, width) + self.outcomes
 
@@ -144,13 +144,97 @@ def _choices(numbers: Lists, cells: np.ndarray, settings: ModelSettings) -> Iter
         contexts.append((context >> (64 - settings.table_bits)).view(np.int64))
     classes, columns = np.divmod(cells[numbers.values], settings.classes)
     priors = np.stack([np.full(len(places), settings.classes), classes], axis=1).ravel()
-    rows = (np.repeat(contexts, 2, axis=1) + priors) & ((1 << settings.table_bits) - 1)
+    rows = np.repeat(contexts, 2, axis=1)
+    rows += priors
+    rows &= (1 << settings.table_bits) - 1
     outcomes = np.stack([classes, columns], axis=1).ravel()
     for start in range(0, len(priors), 2 * _BATCH_TOKENS):
         batch = slice(start, start + 2 * _BATCH_TOKENS)
         yield _Choices(priors[batch], rows[:, batch], outcomes[batch])
 
 
+def _aligned(rows: int, width: int, dtype: type) -> np.ndarray:
+    """An unfilled table that starts on a cache line, so that reading a row fetches no more lines than it must."""
+    size = rows * width * np.dtype(dtype).itemsize
+    memory = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    return memory[start : start + size].view(dtype).reshape(rows, width)
+
+
+class _Learner:
+    """One shard's copy of the weights, which takes a step of gradient descent for each batch."""
+
+    def __init__(self, weights: np.ndarray, priors: np.ndarray, settings: ModelSettings):
+        uses = 2 * _BATCH_TOKENS * len(settings.features)
+        self._priors, self._rate = priors, settings.learning_rate
+        # The last row is a spare one, for writes that are to have no effect.
+        self._table = _aligned(len(weights) + 1, settings.classes, np.float32)
+        self.weights = self._table[:-1]
+        self.weights[:] = weights
+        self._visits = np.full(len(weights), _PRIOR_VISITS)
+        self._used = _aligned(uses, settings.classes, np.float32)
+        self._turns = np.arange(uses, dtype=np.min_scalar_type(uses))
+        self._first_turns = np.empty(len(weights), self._turns.dtype)
+        self._columns = np.tile(np.arange(settings.classes // 2), uses)
+
+    def learn(self, choices: _Choices) -> None:
+        rows, width = choices.rows.ravel(), self._table.shape[1]
+        used = self._table.take(rows, axis=0, out=self._used[: len(rows)], mode="clip")
+        by_feature = used.reshape(len(choices.rows), -1)
+        logits = by_feature[0].copy()
+        for weights in by_feature[1:]:
+            logits += weights
+        factors = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        gradient, scale, true = choices.odds(self._priors, factors.reshape(-1, width))
+        gradient.ravel()[true] -= scale
+        np.add.at(self._visits, rows, 1)
+        steps = -self._rate / (np.sqrt(self._visits.take(choices.rows), dtype=np.float32) * scale)
+
+        # Scattered additions are slow, so the first change to each row is made in the copy and written back whole.
+        for weights, step in zip(by_feature, steps):
+            change = step.repeat(width)
+            weights += np.multiply(change, gradient.ravel(), out=change)
+        repeats, targets = self._repeats(rows), rows.copy()
+        targets[repeats] = len(self.weights)
+        whole_row = np.dtype((np.void, used.strides[0]))
+        self._table.view(whole_row).put(targets, used.view(whole_row), mode="clip")
+        changes = gradient.take(repeats, axis=0, mode="wrap").ravel()
+        changes *= steps.take(repeats).repeat(width)
+        self._scatter(rows[repeats], changes)
+
+    def _repeats(self, rows: np.ndarray) -> np.ndarray:
+        """The places of the rows that an earlier place has too."""
+        turns = self._turns[: len(rows)]
+        self._first_turns.put(rows[::-1], turns[::-1])
+        return np.flatnonzero(self._first_turns.take(rows) != turns)
+
+    def _scatter(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Add to rows that may recur. Seen as complex numbers, the weights need only half as many additions."""
+        pairs = self._table.view(np.complex64)
+        places = np.repeat(rows * pairs.shape[1], pairs.shape[1])
+        places += self._columns[: len(places)]
+        np.add.at(pairs.ravel(), places, changes.view(np.complex64))
+
+
+class _Scorer:
+    """Averaged weights are whole multiples of a step, so logits are sums of short integers that index their factors."""
+
+    def __init__(self, weights: np.ndarray, priors: np.ndarray):
+        is_short = max(weights.max(), -weights.min()) < 2**15 * _UPDATE_STEP
+        self._steps = _aligned(*weights.shape, np.int16 if is_short else np.int32)
+        np.divide(weights, _UPDATE_STEP, out=self._steps, casting="unsafe")
+        self._priors, self._middle = priors, round(_MAX_LOGIT / _UPDATE_STEP)
+        self._factors = np.exp(np.arange(-self._middle, self._middle + 1, dtype=np.float32) * _UPDATE_STEP)
+
+    def ratios(self, choices: _Choices) -> np.ndarray:
+        """How many times likelier than its prior each true outcome is."""
+        places = np.add(self._steps.take(choices.rows[0], axis=0), self._middle, dtype=np.int32)
+        for rows in choices.rows[1:]:
+            places += self._steps.take(rows, axis=0)
+        odds, total, true = choices.odds(self._priors, self._factors.take(places, mode="clip"))
+        return odds.take(true) / total.astype(np.float64) / self._priors[choices.priors, choices.outcomes]
+
+
 def _packed(update: np.ndarray) -> bytes:
     """Compressed, an update costs about what its shard has changed, and not the whole table."""
     return zstandard.compress(update.tobytes(), 1)
@@ -219,25 +303,17 @@ class _Network:
 
     def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Train a copy of the weights on one shard, and return how they changed."""
-        bins, weights = self.bins.value, self.weights.value.copy()
-        visits, seen = np.full(len(weights), _PRIOR_VISITS), 0
-        # Scattered additions are most of the work. Seen as complex numbers, the weights need only half as many.
-        pairs, width = weights.view(np.complex64).ravel(), self.settings.classes // 2
-        columns = np.tile(np.arange(width), 2 * _BATCH_TOKENS)
+        bins, seen = self.bins.value, 0
+        learner = _Learner(self.weights.value, bins["priors"], self.settings)
         for batch in small_slices(batches):
             numbers = self._numbered(_tokens(batch["text"]))
             seen += len(numbers.values)
             for choices in _choices(numbers, bins["cells"], self.settings):
-                gradient, scale, true = choices.odds(bins["priors"], weights)
-                gradient.ravel()[true] -= scale
-                np.add.at(visits, choices.rows.ravel(), 1)
-                steps = -self.settings.learning_rate / (np.sqrt(visits.take(choices.rows), dtype=np.float32) * scale)
-                for rows, step in zip(choices.rows * width, steps):
-                    places = np.repeat(rows, width)
-                    places += columns[: len(places)]
-                    np.add.at(pairs, places, np.einsum("ij,i->ij", gradient, step).view(np.complex64).ravel())
+                learner.learn(choices)
         if seen:
-            update = np.rint((weights - self.weights.value) / _UPDATE_STEP).clip(-(2**15), 2**15 - 1).astype(np.int16)
+            change = learner.weights - self.weights.value
+            change /= _UPDATE_STEP
+            update = np.rint(change, out=change).clip(-(2**15), 2**15 - 1, out=change).astype(np.int16)
             yield pa.record_batch(
                 {
                     "block": pa.array(range(_UPDATE_BLOCKS), pa.int32()),
@@ -248,14 +324,11 @@ class _Network:
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = self.bins.value
+        scorer = _Scorer(self.weights.value, bins["priors"])
         for batch in small_slices(batches):
             tokens = _tokens(batch["text"])
             numbers = self._numbered(tokens)
-            ratios = []
-            for choices in _choices(numbers, bins["cells"], self.settings):
-                odds, total, true = choices.odds(bins["priors"], self.weights.value)
-                chance = odds.take(true) / total.astype(np.float64)
-                ratios.append(chance / bins["priors"][choices.priors, choices.outcomes])
+            ratios = list(map(scorer.ratios, _choices(numbers, bins["cells"], self.settings)))
             rare = tokens.where(numbers.values < 0)
             distinct, uses = rare.distinct_hashes()
             listed = pa.StructArray.from_arrays([distinct.values.view(np.int64), uses], ["token", "uses"])
