@@ -39,12 +39,16 @@ def year_pairs(years: DataFrame) -> DataFrame:
     )
 
 
+def _namesakes(collection: SetCollection) -> DataFrame:
+    """Both orders of every two members that have the same id and different sets."""
+    members = collection.members.select("set_key", "id")
+    return as_side(members, 1).join(as_side(members, 2), F.expr("id1 = id2 AND set_key1 != set_key2"))
+
+
 def shared_ids(collection: SetCollection) -> DataFrame:
     """For both orders of two sets, how many ids they have in common and one of these. An id never matches itself."""
-    members = collection.members.select("set_key", "id")
     return (
-        as_side(members, 1)
-        .join(as_side(members, 2), F.expr("id1 = id2 AND set_key1 != set_key2"))
+        _namesakes(collection)
         .groupBy("set_key1", "set_key2")
         .agg(F.count("*").alias("shared_ids"), F.min("id1").alias("shared_id"))
     )
@@ -67,6 +71,27 @@ def with_pair_counts(collection: SetCollection, links: DataFrame, stored: bool =
     return counted.withColumns({"level": jaccard_percent(), "pairs": pairs})
 
 
+def with_match_counts(collection: SetCollection, links: DataFrame) -> DataFrame:
+    """Every member with its ``matches``: how many members with another id the stored ``links`` pair it with."""
+    collection.require(cross_year=True)
+    pair, member, members = ["set_key1", "set_key2"], ["set_key", "id"], collection.members
+    links = both_ways(links.select(*pair, "copies1", "copies2"))
+    # A year has at most one basket without an id, and that matches nothing.
+    nameless = members.where("id IS NULL").selectExpr("set_key AS set_key2", "1 AS nameless")
+    partners = (
+        links.join(F.broadcast(nameless), "set_key2", "left")
+        .groupBy(F.col("set_key1").alias("set_key"))
+        .agg(F.expr("sum(copies2 - zeroifnull(nameless)) AS partners"))
+    )
+    namesakes = materialize(_namesakes(collection).select(*pair, "id1"), "namesakes")
+    linked = sieve(links, namesakes.select(*pair))[0].join(namesakes, pair)
+    own = linked.groupBy("set_key1", "id1").count().toDF(*member, "own")
+    suspect, clear = sieve(members, namesakes.select("set_key1", "id1").toDF(*member))
+    with_own = suspect.join(own, member, "left").unionByName(clear, allowMissingColumns=True)
+    matches = "if(id IS NULL, 0, zeroifnull(partners) - zeroifnull(own)) AS matches"
+    return collection.unfold(partners, how="left", members=with_own).selectExpr(*members.columns, matches)
+
+
 def counted_links(collection: SetCollection, threshold: float) -> DataFrame:
     """All matching pairs of sets, with their counts."""
     return with_pair_counts(collection, similar_sets(collection, Jaccard(threshold)).select(*LINK_COLUMNS))

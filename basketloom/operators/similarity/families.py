@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.common.graph import connected_components, greedily_covered
 from basketloom.operators.common.ranking import first_rows
-from basketloom.operators.common.sides import attach_sides, both_ways, orient
+from basketloom.operators.common.sides import as_side, attach_sides, both_ways, orient
 from basketloom.operators.common.skew import lookup
+from basketloom.operators.similarity.counting import with_match_counts
 from basketloom.operators.similarity.joins import similar_sets
 from basketloom.operators.similarity.measures import Jaccard, jaccard_similarity
 from basketloom.operators.similarity.neighbours import nearest, set_links
@@ -31,7 +32,7 @@ def _clusters(collection: SetCollection, links: DataFrame, members: DataFrame) -
     links = attach_sides(links.select("set_key1", "set_key2", "copies1", "copies2"), delegates, delegates, ["set_key"])
     partner = F.struct("id2", "node2")
     anchors = (
-        both_ways(links)
+        both_ways(links.where(F.greatest("copies1", "copies2") > _DELEGATES))
         .where(F.col("copies1") > _DELEGATES)
         .groupBy("set_key1")
         .agg(F.array(F.min(partner), F.max(partner)).alias("anchors"))
@@ -40,7 +41,7 @@ def _clusters(collection: SetCollection, links: DataFrame, members: DataFrame) -
     edges = hanging.unionByName(links.select(*hanging.columns)).where("id1 != id2")
 
     labelled = members.join(connected_components(edges), "node", "left")
-    labelled = labelled.select("node", "year", "id", F.coalesce("component", "node").alias("component"))
+    labelled = labelled.select(*members.columns, F.coalesce("component", "node").alias("component"))
     clusters = (
         labelled.groupBy("component")
         .agg(F.min(F.struct("year", "id")).alias("first"), F.count("*").alias("cluster_size"))
@@ -55,6 +56,25 @@ def basket_clusters(collection: SetCollection, threshold: float) -> DataFrame:
     return clustered.select("year", "id", "cluster_year", "cluster_id", "cluster_size")
 
 
+def _borders(collection: SetCollection, links: DataFrame, sparse: DataFrame, cores: DataFrame) -> DataFrame:
+    """The ``sparse`` members, which have few matches, with the cluster of the most similar of the ``cores``, if any."""
+    links = both_ways(links.select("set_key1", "set_key2", "similarity"))
+    links = materialize(links.join(as_side(sparse, 1).select("set_key1").distinct(), "set_key1"), "sparse-links")
+    # Of two copies of a set, one differs in id from any partner.
+    heads = first_rows(cores, 2, ["set_key"], ["id"])
+    option = F.expr("struct(-similarity, year2, id2, cluster_year2, cluster_id2)")
+    options = (
+        lookup(links, as_side(heads, 2), ["set_key2"])
+        .groupBy(F.col("set_key1").alias("set_key"))
+        .agg(F.collect_list(option).alias("options"))
+    )
+    return (
+        collection.unfold(options, how="left", members=sparse)
+        .withColumn("core", F.expr("array_min(filter(options, core -> core.id2 != id))"))
+        .selectExpr("year", "id", "core.cluster_year2 AS cluster_year", "core.cluster_id2 AS cluster_id")
+    )
+
+
 def dense_basket_clusters(collection: SetCollection, threshold: float, min_matches: int) -> DataFrame:
     """Density-based clusters (Ester et al., 1996): every basket with its ``kind`` and its cluster.
 
@@ -62,18 +82,17 @@ def dense_basket_clusters(collection: SetCollection, threshold: float, min_match
     basket joins the cluster of its most similar core. The rest is ``noise``.
     """
     links = set_links(collection, threshold)
-    cores = nearest(collection, both_ways(links), min_matches).where(F.col("rank") == min_matches)
-    cores = materialize(cores.selectExpr(*(f"{name}1 AS {name}" for name in collection.members.columns)), "cores")
-    clustered = _clusters(collection, links, cores).select("node", "cluster_year", "cluster_id")
-    clustered = materialize(clustered, "clustered")
-    closest = nearest(collection, both_ways(links), 1, targets=cores).selectExpr("node1 AS node", "node2 AS core")
-    attached = (
-        closest.join(cores, "node", "left_anti")
-        .join(clustered.withColumnRenamed("node", "core"), "core")
-        .select(*clustered.columns, F.lit("border").alias("kind"))
-        .union(clustered.withColumn("kind", F.lit("core")))
+    counted = materialize(with_match_counts(collection, links), "counted")
+    is_core = F.col("matches") >= min_matches
+    cores = _clusters(collection, links, counted.where(is_core).drop("matches"))
+    cores = materialize(cores.select("set_key", "year", "id", "cluster_year", "cluster_id"), "cores")
+    others = counted.where(~is_core).drop("node")
+    labelled = (
+        _borders(collection, links, others.where("matches > 0"), cores)
+        .unionByName(others.where("matches = 0"), allowMissingColumns=True)
+        .withColumn("kind", F.expr("if(cluster_id IS NULL, 'noise', 'border')"))
+        .unionByName(cores.withColumn("kind", F.lit("core")), allowMissingColumns=True)
     )
-    labelled = collection.members.join(attached, "node", "left").fillna({"kind": "noise"})
     return labelled.select("year", "id", "kind", "cluster_year", "cluster_id")
 
 

@@ -26,6 +26,8 @@ _SERIAL_BITS = 54
 # An item is frequent if it has more than one in so many of all uses, which bounds the number of such items.
 _FREQUENT_ITEMS = 1 << 19
 
+_HASH_BYTES = 8
+
 
 def first_token(uses: Column) -> Column:
     """The lowest token that an item with this many uses can get."""
@@ -141,7 +143,19 @@ def fold_copies(
     return SetCollection(sets, members.select("set_key", "node", *keys), apart, dictionary)
 
 
-def _tokens_of(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, token: Column) -> DataFrame:
+def _name_hash() -> Column:
+    return F.xxhash64("item")
+
+
+def _hashes_suit(dictionary: DataFrame) -> bool:
+    """Whether the items are names that are longer than their hashes, and no two of them have the same hash."""
+    if dict(dictionary.dtypes)["item"] != "string":
+        return False
+    saved = dictionary.agg(F.sum(F.col("uses") * (F.octet_length("item") - _HASH_BYTES))).first()[0] or 0
+    return saved > 0 and dictionary.groupBy(_name_hash()).count().where("count > 1").isEmpty()
+
+
+def _tokens_of(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, token: Column, complete: bool) -> DataFrame:
     """``(*keys, token)`` for the rows whose item is in the dictionary, ready to be grouped by the keys.
 
     Where frequent items make up most rows, as words do in texts, only the others are shuffled to find their tokens.
@@ -149,6 +163,8 @@ def _tokens_of(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, toke
     rows, token = rows.select(*keys, "item"), token.alias("token")
     if fits_broadcast(dictionary):
         return rows.join(F.broadcast(dictionary), "item").select(*keys, token)
+    if complete and _hashes_suit(dictionary):
+        rows, dictionary = (df.where(F.isnotnull("item")).withColumn("item", _name_hash()) for df in (rows, dictionary))
     total = dictionary.agg(F.sum("uses")).first()[0] or 0
     is_frequent = F.col("uses") > total / _FREQUENT_ITEMS
     frequent = dictionary.where(is_frequent)
@@ -160,14 +176,18 @@ def _tokens_of(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, toke
     return rows.join(F.broadcast(frequent), "item").unionByName(others).select(*keys, token)
 
 
-def encode_sets(rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, whole: bool = True) -> DataFrame:
+def encode_sets(
+    rows: DataFrame, keys: Sequence[str], dictionary: DataFrame, whole: bool = True, complete: bool = False
+) -> DataFrame:
     """``(*keys, size, tokens)`` from ``(*keys, item)`` rows. Repeats and items that have no token do not count.
 
     Unless the sets must be ``whole``, an item that is used only once counts towards the size but leaves no token.
+    A ``complete`` dictionary holds every item of the rows. It can prove that hashes tell all their names apart, and the
+    rows then carry these through the shuffle instead.
     """
     is_kept = F.lit(True) if whole else F.col("uses") > 1
     return (
-        _tokens_of(rows, keys, dictionary, F.when(is_kept, F.col("token")))
+        _tokens_of(rows, keys, dictionary, F.when(is_kept, F.col("token")), complete)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("token")).alias("tokens"), F.count_if(F.isnull("token")).alias("one_offs"))
         .select(*keys, F.expr("int(size(tokens) + one_offs) AS size"), "tokens")
@@ -180,15 +200,19 @@ def collect_sets(
     apart: Sequence[str] = ("year",),
     dictionary: DataFrame | None = None,
     whole: bool = True,
+    complete: bool = False,
 ) -> SetCollection:
     """Make a collection of ``(*keys, item)`` rows. Repeats and null items do not count, and no set is empty.
 
     No two members can share an item that is used only once, so scores among them need only the number of such items.
     With ``whole=False`` members that differ in nothing else are folded too: a standard order with a serial number,
     say. Such a collection cannot be searched from outside or list its items, and needs one token per name.
+    ``complete`` promises that a given ``dictionary`` holds every item of the rows.
     """
-    dictionary = item_dictionary(rows) if dictionary is None else dictionary
-    return replace(fold_copies(encode_sets(rows, keys, dictionary, whole), keys, apart, dictionary), whole=whole)
+    if dictionary is None:
+        dictionary, complete = item_dictionary(rows), True
+    encoded = encode_sets(rows, keys, dictionary, whole, complete)
+    return replace(fold_copies(encoded, keys, apart, dictionary), whole=whole)
 
 
 def collect_weighted_sets(weights: DataFrame, dictionary: DataFrame) -> SetCollection:

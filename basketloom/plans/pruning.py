@@ -61,7 +61,8 @@ WHERE a.size <= 2 * b.size AND b.size <= 2 * a.size
 def pruning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs each filter leaves at thresholds of 50, 70 and 90 percent."""
     items, ranks = items_and_ranks(spark, data_dir)
-    encoded = encode_sets(items, BASKET_KEYS, ranks.selectExpr("item", "freq AS uses", "rank AS token"), whole=False)
+    dictionary = ranks.selectExpr("item", "freq AS uses", "rank AS token")
+    encoded = encode_sets(items, BASKET_KEYS, dictionary, whole=False, complete=True)
     return funnel.pruning_funnel(fold_copies(encoded), (50, 70, 90))
 
 

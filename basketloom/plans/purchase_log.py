@@ -28,7 +28,8 @@ def basket_collection(
 ) -> SetCollection:
     """All non-empty baskets, prepared for joining. The dictionary is counted from the item column alone."""
     lines = purchase_lines(spark, data_dir)
-    return collect_sets(prepare_lines(lines, "drop"), apart=apart, dictionary=item_dictionary(lines), whole=whole)
+    dictionary = item_dictionary(lines)
+    return collect_sets(prepare_lines(lines, "drop"), apart=apart, dictionary=dictionary, whole=whole, complete=True)
 
 
 def items_and_ranks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
